@@ -1,3 +1,10 @@
 """Code property graphs of Python checkouts, built, shipped, stored and analysed with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks receive their Python helpers with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -77,6 +77,9 @@ IDENTIFYING_FIELDS = {
 # Of several messages of a topic, the last one is the greatest in these columns.
 LOG_ORDER = ("msg_offset", "partition_id")
 
+# Of several edits of a file, the latest one is the greatest in these columns.
+EDIT_ORDER = ("edited_at", "edit_id")
+
 
 @dataclass(frozen=True)
 class Stamp:

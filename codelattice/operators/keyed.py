@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
@@ -13,6 +15,11 @@ def latest_per_key(
 
     Every task reduces its own rows first, so a hot key sends one row per task to the shuffle.
     """
+    if not aggregates:
+        # Unlike a struct in an aggregate, this lets Spark drop the columns that nobody reads.
+        latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
+        ranked = rows.withColumn("_rank", F.row_number().over(latest_first))
+        return ranked.where("_rank = 1").drop("_rank")
     values = F.struct(*(name for name in rows.columns if name not in keys))
     grouped = rows.groupBy(*keys).agg(
         F.max_by(values, F.struct(*order)).alias("_latest"), *aggregates
@@ -33,6 +40,11 @@ def lookup(
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def broadcast_if_small(rows: DataFrame, counted: int) -> DataFrame:
+    """Mark narrow rows for broadcast if they were counted and are few. Others are shuffled."""
+    return F.broadcast(rows) if counted <= MAX_BROADCAST_ROWS else rows
+
+
 def with_endpoint(edges: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
     """Join edges to the node at one end, 'source' or 'target', prefixing its columns with that."""
     prefixed = nodes.toDF(*(f"{end}_{name}" for name in nodes.columns))

@@ -1,7 +1,6 @@
 """The node table: one row per syntax tree node of each file, in pre-order."""
 
 import ast
-import sys
 import traceback
 import warnings
 from collections.abc import Iterator, Sequence
@@ -9,12 +8,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
-from codelattice.operators import syntax_tree
 from codelattice.operators.syntax_tree import SLOTS, FlatTree
 
 STATEMENT_TYPES = tuple(kind.__name__ for kind in ast.stmt.__subclasses__())
@@ -152,8 +149,3 @@ def syntax_nodes(
         schema.add(name, StringType())
     parser = _Parser(columns, keys, per_file, expressions, failures, to_arrow_schema(schema))
     return needed.mapInArrow(parser, schema)
-
-
-# Tasks receive this code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(syntax_tree)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

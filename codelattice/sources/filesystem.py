@@ -1,11 +1,11 @@
 """Folders on any file system that Spark can write to."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from codelattice.session import new_folder
 
@@ -37,10 +37,10 @@ class Folder:
         filesystem, path = self._open()
         return filesystem.getContentSummary(path).getLength()
 
-    def add(self, name: str, writer: DataFrameWriter) -> "Folder":
+    def add(self, name: str, save: Callable[[str], None]) -> "Folder":
         """Write a new subfolder that appears whole or not at all. Nothing is overwritten."""
         draft, target = self / f"_drafts/{uuid.uuid4().hex}", self / name
-        writer.save(draft.path)
+        save(draft.path)
         filesystem, draft_path = draft._open()
         _, target_path = target._open()
         if filesystem.exists(target_path) or not filesystem.rename(draft_path, target_path):

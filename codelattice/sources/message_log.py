@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from codelattice.model import TOPICS
 from codelattice.sources.filesystem import Folder
-from codelattice.sources.snapshots import current_version, next_version
+from codelattice.sources.snapshots import current_version, read_snapshot, write_snapshot
 from codelattice.sources.tables import LOG_COLUMNS, SCHEMAS, no_rows, stream_files, table_pattern
 
+ORIGIN_HEADER = "origin_file"
+
 
 class LogSource(Protocol):
     """Messages with the columns of the table ``topic_log``."""
@@ -77,7 +79,11 @@ class FolderLog:
 
     def add_segment(self, rows: DataFrame) -> None:
         """Add rows that already have their positions, such as those of another log."""
-        self.folder.add(next_version(self.folder), rows.select(LOG_COLUMNS).write.format("parquet"))
+        write_snapshot(rows.select(LOG_COLUMNS), self.folder)
+
+    def read_last_segment(self) -> DataFrame:
+        """The messages of the latest append."""
+        return read_snapshot(self.folder, SCHEMAS["topic_log"])
 
     def _pattern(self) -> str:
         return (self.folder / "v*").path
@@ -112,7 +118,9 @@ class FolderLog:
         )
 
 
-ORIGIN_HEADER = "origin_file"
+def log_in(output: Folder) -> FolderLog:
+    """The log that belongs to an output folder."""
+    return FolderLog(output / "log")
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ place, and a job may replace a table that it is reading.
 
 import re
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -36,8 +37,15 @@ def current_version(folder: Folder) -> str | None:
     return max(filter(_VERSION.fullmatch, folder.names()), default=None)
 
 
-def next_version(folder: Folder) -> str:
-    """The name for a version that replaces the current one."""
+def current_path(folder: Folder) -> str:
+    """Where the current version lies."""
+    version = current_version(folder)
+    if version is None:
+        raise FileNotFoundError(f"nothing has been written to {folder.path}")
+    return (folder / version).path
+
+
+def _next_version(folder: Folder) -> str:
     current = current_version(folder)
     return f"v{int(current[1:]) + 1 if current else 1:08d}"
 
@@ -45,7 +53,7 @@ def next_version(folder: Folder) -> str:
 def write_snapshot(rows: DataFrame, folder: Folder, file_format: str = "parquet") -> DataFrame:
     """Make the rows the folder's current version, and return them as read back from there."""
     writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-    folder.add(next_version(folder), writer)
+    folder.add(_next_version(folder), writer.save)
     return read_snapshot(folder, rows.schema, file_format)
 
 
@@ -53,8 +61,10 @@ def read_snapshot(
     folder: Folder, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
     """The rows of the current version, read with a declared schema."""
-    version = current_version(folder)
-    if version is None:
-        raise FileNotFoundError(f"nothing has been written to {folder.path}")
     reader = folder.spark.read.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-    return reader.schema(schema).load((folder / version).path)
+    return reader.schema(schema).load(current_path(folder))
+
+
+def save_model(model: MLWritable, folder: Folder) -> None:
+    """Make a fitted Spark ML model the folder's current version."""
+    folder.add(_next_version(folder), model.save)
