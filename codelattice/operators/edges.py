@@ -67,6 +67,8 @@ _PARTICIPANTS = {
     "CALL": "type = 'Call'",
 }
 
+_CARRIED_BY = {"name": "DFG", "callee": "CALL"}
+
 
 def identified_nodes(
     files: DataFrame,
@@ -133,7 +135,7 @@ def _edge_id() -> Column:
 
 
 def edges_of(nodes: DataFrame, *details: str, kinds: Sequence[str] = EDGE_TYPES) -> DataFrame:
-    """One row per edge between ``identified_nodes``, with the given columns of its target."""
+    """One row per edge between ``identified_nodes``, with details 'name' or 'callee'."""
     taking_part = reduce(operator.or_, (F.expr(_PARTICIPANTS[kind]) for kind in kinds))
     return (
         link(nodes.where(taking_part), kinds)
@@ -145,7 +147,7 @@ def edges_of(nodes: DataFrame, *details: str, kinds: Sequence[str] = EDGE_TYPES)
             "source_id",
             F.col("id").alias("target_id"),
             F.col("edge_type").alias("type"),
-            *details,
+            *(F.expr(f"if(edge_type = '{_CARRIED_BY[d]}', {d}, NULL) AS {d}") for d in details),
         )
     )
 

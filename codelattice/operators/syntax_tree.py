@@ -11,8 +11,8 @@ from functools import cached_property
 # For each node class, its fields from last to first with their slot names, like "If.body".
 SLOTS = {
     kind: [(field, f"{kind.__name__}.{field}") for field in reversed(kind._fields)]
-    for kind in vars(ast).values()
-    if isinstance(kind, type) and issubclass(kind, ast.AST)
+    for name, kind in vars(ast).items()
+    if isinstance(kind, type) and issubclass(kind, ast.AST) and not name.startswith("_")
 }
 
 # The field that holds the identifier of each node class that has one.
