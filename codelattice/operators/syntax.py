@@ -21,7 +21,8 @@ POSITION = ("start_line", "start_column", "end_line", "end_column")
 ERROR_COLUMNS = ("error_type", "error_message", "stack_trace")
 
 _ATTRIBUTE_TYPES = {
-    **dict.fromkeys(("seq", "parent_seq", "last_seq", "depth", "level", *POSITION), IntegerType()),
+    **dict.fromkeys(("seq", "parent_seq", "last_seq", "depth", "level"), IntegerType()),
+    **dict.fromkeys(("line", *POSITION), IntegerType()),
     **dict.fromkeys(("type", "slot", "ast_path", "code", "name", "const_value"), StringType()),
     **dict.fromkeys(("context", "callee", "module", "bound_as"), StringType()),
     **dict.fromkeys(("has_docstring", "always_entered"), BooleanType()),

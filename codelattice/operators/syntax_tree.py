@@ -113,6 +113,12 @@ class FlatTree:
     def type(self) -> list[str]:
         return [node.__class__.__name__ for node in self.nodes]
 
+    @cached_property
+    def line(self) -> list[int | None]:
+        """Like ``start_line``, but a ``case``, which has no position, takes that of its pattern."""
+        lines = self.start_line
+        return [lines[seq + (kind == "match_case")] for seq, kind in enumerate(self.type)]
+
     @cached_property
     def depth(self) -> list[int]:
         depths = [0]

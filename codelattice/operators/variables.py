@@ -30,6 +30,7 @@ ACCESS_COLUMNS = {
     "bound_after": nearest(["NamedExpr.target", "withitem", "match_case.pattern"], "last_seq"),
     "annotated": nearest(["AnnAssign.target"], "filled_fields"),
     "skippable_in": nearest(_MAY_BE_SKIPPED),
+    "starts_loop": nearest(["For.iter", "AsyncFor.iter"]),
 }
 
 _END_OF_STEP = 2**31 - 1
@@ -69,8 +70,9 @@ def variable_accesses(nodes: DataFrame) -> DataFrame:
     """Each read, binding and deletion of a variable, with the ``scope`` that owns the variable.
 
     Names are resolved as Python does: in the innermost scope that binds them, skipping classes
-    further out, and following ``global`` and ``nonlocal``. Builtins and undefined names give no
-    row. ``in_flow`` is true if the access runs as part of the owning scope's own statements.
+    further out, and following ``global`` and ``nonlocal``. The module owns all other names.
+    ``in_flow`` is true if the access runs as part of the owning scope's own statements,
+    and ``on_entry`` if it runs when its loop is entered, not each time around.
     """
     own_step = f"if(type IN {STEP_TYPES}, seq, outer_steps[0])"
     accesses = (
@@ -83,6 +85,7 @@ def variable_accesses(nodes: DataFrame) -> DataFrame:
             _MOMENT,
             _SCOPES,
             f"{own_step} AS step",
+            "starts_loop IS NOT NULL AS on_entry",
             "if(type = 'arg', signature_of, activation) AS activation",
             "if(type = 'arg', signature_of = outer_steps[0], activation = flow_seq) AS has_flow",
         )
@@ -101,11 +104,12 @@ def variable_accesses(nodes: DataFrame) -> DataFrame:
         .where("NOT is_nonlocal")
         .join(classes.hint("merge"), ["file_path", "scope"], "left")
     )
-    identity = ["file_path", "seq", "variable", "effect", "step", "moment"]
+    identity = ["file_path", "seq", "variable", "effect", "step", "on_entry", "moment"]
     return (
         accesses.where("effect IN ('read', 'bind', 'offer', 'unbind')")
         .withColumn("scope", F.explode("scopes"))
-        .join(owners.hint("merge"), ["file_path", "scope", "variable"])
+        .join(owners.hint("merge"), ["file_path", "scope", "variable"], "left")
+        .where("is_global IS NOT NULL OR scope = 0")
         .where("is_class IS NULL OR scope = activation")
         .where("array_contains(iterable_of, clause) IS NOT TRUE")
         .groupBy(*identity, "activation", "has_flow")
@@ -117,32 +121,37 @@ def variable_accesses(nodes: DataFrame) -> DataFrame:
 def _solve_scope(rows: Iterator[tuple]) -> Iterator[tuple]:
     """The fixed point of reaching definitions in one flow, with sets of bindings as bit masks."""
     successors, accesses = defaultdict(list), defaultdict(list)
-    bindings, bindings_of = [], defaultdict(int)
-    for step, _, effect, other, variable in rows:
-        if variable is None:
-            successors[step].append((other, effect))
+    bindings, bindings_of, reaching = [], defaultdict(int), defaultdict(int)
+    for step, on_entry, _, effect, seq, variable, target, carries in rows:
+        if target is not None:
+            successors[step].append((target, on_entry, carries))
             continue
         bit = 1 << len(bindings) if effect in ("bind", "offer") else 0
         if bit:
-            bindings.append(other)
+            bindings.append(seq)
             bindings_of[variable] |= bit
-        accesses[step].append((effect, other, variable, bit))
+        accesses[step, on_entry].append((effect, seq, variable, bit))
 
-    # The entry has the lowest number of all steps; points that end something are negative.
-    entry = min((step for step in successors if step >= 0), default=0)
-    arriving, reaching, waiting = {entry: 0}, {}, [entry]
-    while waiting:
-        step = heappop(waiting)
-        before = after = arriving[step]
-        for effect, seq, variable, bit in accesses[step]:
+    def run(step: int, on_entry: bool, live: int) -> int:
+        for effect, seq, variable, bit in accesses.get((step, on_entry), ()):
             if effect == "read":
-                reaching[seq, variable] = after & bindings_of[variable]
+                reaching[seq, variable] |= live & bindings_of[variable]
             else:
-                after = (after if effect == "offer" else after & ~bindings_of[variable]) | bit
-        for target, carries in successors[step]:
-            passed = {"before": before, "after": after, "either": before | after}[carries]
-            if target not in arriving or passed & ~arriving[target]:
-                arriving[target] = arriving.get(target, 0) | passed
+                live = (live if effect == "offer" else live & ~bindings_of[variable]) | bit
+        return live
+
+    # The flow's own node has the lowest number of all steps; points without a node are negative.
+    start = min((step for step in successors if step >= 0), default=0)
+    arriving, waiting = {start: 0}, [start]
+    while waiting:
+        step = heappop(waiting)
+        before = arriving[step]
+        after = run(step, False, before)
+        for target, enters, carries in successors[step]:
+            live = {"before": before, "after": after, "either": before | after}[carries]
+            live = run(target, True, live) if enters else live
+            if target not in arriving or live & ~arriving[target]:
+                arriving[target] = arriving.get(target, 0) | live
                 heappush(waiting, target)
 
     for (seq, variable), mask in reaching.items():
@@ -163,17 +172,23 @@ def reaching_bindings(accesses: DataFrame, flow: DataFrame, nodes: DataFrame) ->
     carries = """
         CASE WHEN kind = 'false' AND type IN ('For', 'AsyncFor', 'ExceptHandler') THEN 'before'
              WHEN kind = 'exception' OR kind = 'false' AND type = 'match_case' THEN 'either'
-             ELSE 'after' END
+             ELSE 'after' END AS carries
     """
+    goes_forward = "greatest(source, -source - 1) < target AS on_entry"
     source_types = nodes.selectExpr("file_path", "seq AS source", "type").hint("merge")
     arcs = flow.join(source_types, ["file_path", "source"], "left").selectExpr(
-        "file_path", "flow_seq", "source", "0", carries, "target", "NULL"
+        "file_path", "flow_seq AS scope", "source AS step", goes_forward, "target", carries
     )
     work = accesses.where("in_flow").select(
-        "file_path", "scope", "step", "moment", "effect", "seq", "variable"
+        "file_path", "scope", "step", "on_entry", "moment", "effect", "seq", "variable"
+    )
+    by_flow = map_groups(
+        work.unionByName(arcs, allowMissingColumns=True),
+        keys=["file_path", "scope"],
+        order=["moment", "seq"],
+        function=_solve_scope,
+        schema="variable string, source int, target int",
     )
-    schema = "variable string, source int, target int"
-    by_flow = map_groups(work.union(arcs), ["file_path", "scope"], ["moment", "seq"], _solve_scope, schema)
 
     def pairs(bindings: str, reads: str) -> DataFrame:
         variable = ["file_path", "scope", "variable"]

@@ -22,7 +22,7 @@ def _nodes(
     spark: SparkSession, data_dir: str, types: tuple[str, ...], columns: dict[str, NodeColumn]
 ) -> DataFrame:
     files = source_files(read_checkout(spark, data_dir))
-    nodes = syntax_nodes(files, "name", "ast_path", "start_line", **columns)
+    nodes = syntax_nodes(files, "name", "ast_path", "line", **columns)
     chosen = nodes.where(F.col("type").isin(*types))
     return checkpoint(chosen.withColumn("id", node_id("file_path", "ast_path")).drop("ast_path"))
 
@@ -30,7 +30,7 @@ def _nodes(
 def _with_ends(edges: DataFrame, points: DataFrame) -> DataFrame:
     """Add the id, type and line of the points numbered ``source`` and ``target``."""
     for end in ("source", "target"):
-        described = points.select("file_path", "seq", "id", "type", "start_line").toDF(
+        described = points.select("file_path", "seq", "id", "type", "line").toDF(
             "file_path", end, f"{end}_id", f"{end}_type", f"{end}_line"
         )
         edges = edges.join(described.hint("merge"), ["file_path", end])
@@ -50,7 +50,7 @@ def branching_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
             "seq": -F.col("seq") - 1,
             "id": uuid5(F.concat("id", F.lit(":end"))),
             "type": F.when(is_function, "Exit").otherwise("FinallyEnd"),
-            "start_line": F.lit(None),
+            "line": F.lit(None),
         }
     )
     functions = steps.where(is_function).selectExpr(

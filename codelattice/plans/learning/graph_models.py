@@ -47,7 +47,8 @@ def _assign_clusters(shares: DataFrame, clusters: int) -> DataFrame:
             "file_path"
         )
     )
-    model = KMeans(k=clusters, seed=_SEED, maxIter=30, tol=1e-3, predictionCol="cluster_id")
+    # The default block solver fails if there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=_SEED, tol=1e-3, solver="row", predictionCol="cluster_id")
     return model.fit(profiles).transform(profiles).drop("features")
 
 

@@ -7,17 +7,20 @@ views of the same names. ``{{path}}`` in a statement stands for another file of
 import re
 from collections.abc import Callable
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"\{\{([\w/]+\.sql)}}")
 
 
-def _expand(file: Traversable) -> str:
-    text = file.read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: _expand(files(__package__) / include[1]), text)
+def expand_sql(statement: str) -> str:
+    """The statement with the files that it names filled in."""
+
+    def included(match: re.Match) -> str:
+        return expand_sql((files(__package__) / match[1]).read_text(encoding="utf-8"))
+
+    return _INCLUDE.sub(included, statement)
 
 
 def equivalent_sql(job: Callable) -> str | None:
     """The statement that returns the same rows as the job, if SQL can express them."""
     file = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return _expand(file) if file.is_file() else None
+    return expand_sql(file.read_text(encoding="utf-8")) if file.is_file() else None

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -10,12 +11,21 @@ from codelattice.sources.filesystem import Folder
 
 @dataclass(frozen=True)
 class Consumer[Source](ABC):
-    """A streaming job that keeps its tables and its checkpoint in one folder.
+    """A streaming job that keeps its tables and its checkpoint in its part of an output folder.
 
-    Making the same consumer on the same folder again resumes it where it stopped.
+    Making the same consumer on the same output again resumes it where it stopped.
     """
 
-    folder: Folder
+    name: ClassVar[str]
+    output: Folder
+
+    @property
+    def folder(self) -> Folder:
+        return self.output / self.name
+
+    @property
+    def checkpoint_folder(self) -> Folder:
+        return self.folder / "checkpoint"
 
     @abstractmethod
     def writer(self, source: Source) -> DataStreamWriter:
@@ -24,16 +34,17 @@ class Consumer[Source](ABC):
     def start(self, source: Source, interval: str | None = None) -> StreamingQuery:
         """Run a batch at every interval; without one, process what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        location = (self.folder / "checkpoint").path
-        return self.writer(source).option("checkpointLocation", location).trigger(**trigger).start()
+        writer = self.writer(source).option("checkpointLocation", self.checkpoint_folder.path)
+        return writer.trigger(**trigger).start()
 
-    def catch_up(self, source: Source) -> None:
+    def catch_up(self, source: Source) -> Self:
         """Process all input that is there now, in as many batches as that takes."""
         finish(self.start(source))
+        return self
 
     def committed_batch(self) -> int:
         """The number of the last finished batch, or -1 before the first."""
-        names = (self.folder / "checkpoint" / "commits").names()
+        names = (self.checkpoint_folder / "commits").names()
         return max((int(name) for name in names if name.isdigit()), default=-1)
 
 

@@ -32,6 +32,7 @@ class IncrementalParser(Consumer[DataFrame]):
     same ids, which the sinks absorb.
     """
 
+    name = "incremental_parser"
     log: MessageLog
 
     @property
@@ -78,6 +79,6 @@ def stream_incremental_parse(
 ) -> DataFrame:
     """Parse and publish files as their edits arrive, and return each file's current state."""
     output = output_folder(spark, output_dir)
-    parser = IncrementalParser(output / "incremental_parser", log_in(output))
+    parser = IncrementalParser(output, log_in(output))
     parser.catch_up(stream_files(spark, table_pattern(data_dir, "file_edits"), SCHEMAS["file_edits"]))
     return parser.files.read()

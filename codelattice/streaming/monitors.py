@@ -27,6 +27,7 @@ BURST_GAP = timedelta(minutes=10)
 class DistinctEvents(Consumer[LogSource]):
     """Appends each combination of topic, id and event time to a table exactly once."""
 
+    name = "distinct_events"
     _SCHEMA = "topic string, id string, event_time timestamp, msg_offset bigint"
 
     def writer(self, source: LogSource) -> DataStreamWriter:
@@ -74,6 +75,7 @@ class _RunningTotals(Consumer[LogSource]):
 class TopicThroughput(_RunningTotals):
     """Deliveries, bytes, events and late events per topic and hour of arrival."""
 
+    name = "topic_throughput"
     keys = "topic string, hour_start timestamp"
     measures = "deliveries bigint, payload_bytes bigint, events bigint, late_events bigint"
 
@@ -99,6 +101,7 @@ class ErrorBursts(_RunningTotals):
     Reading chains the slots, of which a file has at most 144 a day.
     """
 
+    name = "error_bursts"
     keys = "file_path string, slot timestamp"
     measures = "first_error timestamp, last_error timestamp, failures bigint"
 
@@ -139,6 +142,7 @@ class EmissionCompleteness(_RunningTotals):
     The three topics are counted in one aggregation, so none has to wait in a join for another.
     """
 
+    name = "emission_completeness"
     keys = "origin_file string, event_time timestamp"
     measures = "nodes bigint, edges bigint, ast_edges bigint, has_metadata boolean"
 
@@ -169,41 +173,33 @@ class EmissionCompleteness(_RunningTotals):
         return emissions.withColumn("complete", F.expr("has_metadata AND ast_edges = nodes - 1"))
 
 
-def _caught_up(
-    monitor: type[DistinctEvents | _RunningTotals],
-    name: str,
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-) -> DataFrame:
-    consumer = monitor(output_folder(spark, output_dir) / name)
-    consumer.catch_up(LogDump(spark, data_dir))
-    return consumer.read()
-
-
 def stream_distinct_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Filter resent and repeated events out of the stream, for consumers that only append."""
-    return _caught_up(DistinctEvents, "distinct_events", spark, data_dir, output_dir)
+    monitor = DistinctEvents(output_folder(spark, output_dir))
+    return monitor.catch_up(LogDump(spark, data_dir)).read()
 
 
 def stream_topic_throughput(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Monitor volume and lateness per topic and hour. Repeated rows count as deliveries."""
-    return _caught_up(TopicThroughput, "topic_throughput", spark, data_dir, output_dir)
+    monitor = TopicThroughput(output_folder(spark, output_dir))
+    return monitor.catch_up(LogDump(spark, data_dir)).read()
 
 
 def stream_error_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group each file's errors into bursts, so that a retry loop raises one alert, not many."""
-    return _caught_up(ErrorBursts, "error_bursts", spark, data_dir, output_dir)
+    monitor = ErrorBursts(output_folder(spark, output_dir))
+    return monitor.catch_up(LogDump(spark, data_dir)).read()
 
 
 def stream_emission_completeness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell for each parser run over a file whether its messages have all arrived."""
-    return _caught_up(EmissionCompleteness, "emission_completeness", spark, data_dir, output_dir)
+    monitor = EmissionCompleteness(output_folder(spark, output_dir))
+    return monitor.catch_up(LogDump(spark, data_dir)).read()

@@ -32,7 +32,7 @@ def restart_drill(before_stop: DataFrame, after_stop: DataFrame, output: Folder)
     Raises ``CheckFailed`` if new input does not advance the checkpoint.
     """
     log = log_in(output)
-    sink = AuditedMetadataSink(output / "metadata_store")
+    sink = AuditedMetadataSink(output)
 
     def run(delivery: DataFrame) -> DataFrame:
         resumed_after = sink.committed_batch()
