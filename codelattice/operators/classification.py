@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codelattice.functions.evaluation import once
 from codelattice.functions.paths import last_segment
 from codelattice.functions.text import count_lf_lines, source_text
 
@@ -48,7 +49,8 @@ def is_python_file() -> Column:
 def with_text(files: DataFrame) -> DataFrame:
     """Add the decoded ``text`` and the raw ``size_bytes``; null and -1 without content."""
     size = F.coalesce(F.length("content"), F.lit(-1)).cast("bigint")
-    return files.withColumns({"text": source_text(F.col("content")), "size_bytes": size})
+    text = once(source_text(F.col("content")))
+    return files.withColumn("size_bytes", size).withColumn("text", text)
 
 
 def python_files(checkout: DataFrame) -> DataFrame:
@@ -70,5 +72,5 @@ def python_files(checkout: DataFrame) -> DataFrame:
 
 
 def source_files(checkout: DataFrame) -> DataFrame:
-    """The files that a full run parses."""
-    return python_files(checkout).where("category = 'source'")
+    """The files that a full run parses. Those that their path excludes are not even decoded."""
+    return python_files(checkout).where(" AND ".join(f"NOT {rule}" for rule in RULES))

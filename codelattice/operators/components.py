@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codelattice.operators.groups import map_groups
-from codelattice.operators.keyed import lookup, with_endpoints
+from codelattice.operators.keyed import broadcast_if_small, lookup, with_endpoints
 from codelattice.operators.traversal import ARC_COLUMNS, Graph, nearest_origins, reversed_arcs
-from codelattice.session import checkpoint
+from codelattice.session import checkpoint, counted_checkpoint
+from codelattice.sources.filesystem import output_folder
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """Every vertex ``id`` with its ``component``: the smallest id that arcs join it to."""
+    """Every vertex's ``part``, ``id`` and ``component``: the smallest id that arcs join it to."""
     both_ways = graph.arcs.union(reversed_arcs(graph.arcs))
     smallest = nearest_origins(both_ways, graph.seeds("true"), arc_length=0)
-    return smallest.selectExpr("id", "origin AS component")
+    return smallest.selectExpr("part", "id", "origin AS component")
 
 
-def _post_order(start: str, neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
+def _post_order[V](start: V, neighbours: dict[V, list[V]], seen: set[V]) -> Iterator[V]:
     stack = [(None, iter([start]))]
     while stack:
         following = next((vertex for vertex in stack[-1][1] if vertex not in seen), None)
@@ -45,6 +46,32 @@ def _cycles_in_part(arcs: Iterator[tuple]) -> Iterator[tuple]:
             yield from ((member, leader) for member in members)
 
 
+def _arcs_for_cycles(graph: Graph) -> DataFrame:
+    """The arcs that may lie on a cycle, with as few as possible still running between parts.
+
+    A cycle through several parts is also a cycle in the much smaller graph of the parts. Parts
+    that form such a knot are merged if they fit into one, and arcs between knots are dropped.
+    """
+    links, count = counted_checkpoint(
+        graph.arcs.where("source_part != target_part").select("source_part", "target_part").distinct()
+    )
+    if not 0 < count <= graph.max_part_size:
+        return graph.arcs
+    bounded_group = links.withColumn("group", F.lit(0))
+    knots = map_groups(bounded_group, ["group"], [], _cycles_in_part, "part bigint, knot bigint")
+    knots, count = counted_checkpoint(knots.drop("group"))
+
+    arcs = graph.arcs
+    for end in ("source", "target"):
+        marks = broadcast_if_small(knots.toDF(f"{end}_part", f"{end}_knot"), count)
+        arcs = arcs.join(marks, f"{end}_part", "left")
+    arcs = arcs.where("source_part = target_part OR source_knot = target_knot")
+    sizes = broadcast_if_small(arcs.groupBy("source_knot").count(), count)
+    merged = F.when(F.col("count") <= graph.max_part_size, F.col("source_knot"))
+    parts = {part: F.coalesce(merged, part) for part in ("source_part", "target_part")}
+    return checkpoint(arcs.join(sizes, "source_knot", "left").withColumns(parts).select(*ARC_COLUMNS))
+
+
 def _pivots_around(arcs: DataFrame, crossing: DataFrame) -> DataFrame:
     """Per vertex, the least pivot that reaches it (``before``) and that it reaches (``after``).
 
@@ -89,7 +116,8 @@ def _components_across_parts(arcs: DataFrame) -> Iterator[DataFrame]:
         yield pivots.where("before = after").selectExpr("id", "before AS leader")
         undecided = with_endpoints(arcs, pivots.where("before != after"))
         alike = undecided.where("source_before = target_before AND source_after = target_after")
-        arcs = checkpoint(alike.select(*ARC_COLUMNS))
+        # A checkpoint would keep the joins' size estimates, which grow beyond bounds in a loop.
+        arcs = output_folder(arcs.sparkSession).stage("arcs", alike.select(*ARC_COLUMNS))
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -97,9 +125,10 @@ def strong_components(graph: Graph) -> DataFrame:
 
     One row per member ``id``, with ``component`` (the group's smallest id) and its ``size``.
     """
-    inner = graph.arcs.where("source_part = target_part").drop("target_part")
+    arcs = _arcs_for_cycles(graph)
+    inner = arcs.where("source_part = target_part").drop("target_part")
     members = map_groups(inner, ["source_part"], [], _cycles_in_part, "id string, leader string")
-    if found := list(_components_across_parts(graph.arcs)):
+    if found := list(_components_across_parts(arcs)):
         across = reduce(DataFrame.union, found)
         members = members.join(across, "id", "left_anti").select(across.columns).union(across)
     members = checkpoint(members)

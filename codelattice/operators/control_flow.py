@@ -175,7 +175,8 @@ def control_flow(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` has the FLOW_COLUMNS and is read several times. The kinds are 'entry', 'next',
     'true', 'false', 'break', 'continue', 'return', 'raise' and, from an ``assert`` or from any
-    step under a ``try``, 'exception'. Context managers are assumed not to swallow exceptions.
+    step under a ``try``, 'exception'. Other steps get no edge for the exceptions that they might
+    raise, and context managers are assumed not to swallow any.
     """
     steps = _with_siblings(nodes.where(F.col("type").isin(*STEP_TYPES)))
     return _entries(steps).unionByName(_exits(steps))

@@ -6,9 +6,7 @@ sources are projections. CFG and DFG sources are windows over a file, which shar
 never hold more than the parser has already held in one task.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,52 +47,39 @@ _IS_DEFINITION = f"context = 'Store' AND holder_type IN {ASSIGNMENT_TYPES}"
 class _Ancestor(NamedTuple):
     """An ancestor whose id a kind of edge needs, and the nodes for which it is needed."""
 
-    column: str
+    name: str
     types: Sequence[str]
     needed: str
 
 
 _ANCESTORS = {
-    "AST": _Ancestor("parent_id", NODE_TYPES, "seq > 0"),
-    "DFG": _Ancestor("assignment_id", _HOLDER_TYPES, _IS_DEFINITION),
-    "CALL": _Ancestor("caller_id", FUNCTION_TYPES, "type = 'Call'"),
+    "AST": _Ancestor("parent", NODE_TYPES, "seq > 0"),
+    "DFG": _Ancestor("assignment", _HOLDER_TYPES, _IS_DEFINITION),
+    "CALL": _Ancestor("caller", FUNCTION_TYPES, "type = 'Call'"),
 }
 
-_PARTICIPANTS = {
-    "AST": "seq > 0",
-    "CFG": _IS_FLOW,
-    "DFG": f"{_IS_READ} OR {_IS_DEFINITION}",
-    "CALL": "type = 'Call'",
-}
+# The node types that a kind of edge is derived from, where that is not all of them.
+EDGE_NODE_TYPES = {"CFG": STATEMENT_TYPES + EXPRESSION_TYPES, "DFG": ("Name",), "CALL": ("Call",)}
 
 _CARRIED_BY = {"name": "DFG", "callee": "CALL"}
 
 
 def identified_nodes(
-    files: DataFrame,
-    *attributes: str,
-    kinds: Sequence[str] = EDGE_TYPES,
-    stable_ids: bool = True,
-    **options,
+    files: DataFrame, *attributes: str, kinds: Sequence[str] = EDGE_TYPES, **options
 ) -> DataFrame:
     """The node table with ``id`` and all that ``link`` needs for the given kinds of edges.
 
-    An ancestor's tree path is a prefix of the node's, so its id needs no join. With
-    ``stable_ids`` false, nodes go by their ``seq``: enough for counting, and much cheaper.
+    An ancestor's tree path is a prefix of the node's, so its id needs no join.
     """
     ancestors = [_ANCESTORS[kind] for kind in kinds if kind in _ANCESTORS]
     columns = {name: column for kind in kinds for name, column in _NODE_COLUMNS[kind].items()}
-    for ancestor in ancestors:
-        columns[ancestor.column] = nearest(ancestor.types, "depth" if stable_ids else "seq")
-    if stable_ids:
-        columns["ast_path"] = NodeColumn("ast_path")
-
-    ids = {"id": node_id("file_path", "ast_path") if stable_ids else F.col("seq")}
-    for column, _, needed in ancestors:
-        ids[column] = F.when(F.expr(needed), F.col(column))
-        if stable_ids:
-            ids[column] = node_id("file_path", leading_segments("ast_path", ids[column] + 1))
-    return syntax_nodes(files, *attributes, **options, **columns).withColumns(ids)
+    ids = {"id": node_id("file_path", "ast_path")}
+    for name, types, needed in ancestors:
+        columns[f"{name}_depth"] = nearest(types, "depth")
+        length = F.expr(f"if({needed}, {name}_depth + 1, NULL)")
+        ids[f"{name}_id"] = node_id("file_path", leading_segments("ast_path", length))
+    nodes = syntax_nodes(files, "ast_path", *attributes, **options, **columns)
+    return nodes.withColumns(ids).drop(*(f"{ancestor.name}_depth" for ancestor in ancestors))
 
 
 def _latest_before(value: Column | str, keys: Sequence[str], order: Column | str) -> Column:
@@ -110,7 +95,7 @@ def _source(kind: str, keys: Sequence[str]) -> Column:
         # A definition counts from the start of its statement, so "z = h(z)" reads itself.
         moment = F.expr(f"if({_IS_DEFINITION}, holder_seq, seq)")
         return F.when(F.expr(_IS_READ), _latest_before("assignment_id", [*keys, "name"], moment))
-    return F.col(_ANCESTORS[kind].column)
+    return F.col(f"{_ANCESTORS[kind].name}_id")
 
 
 def link(
@@ -136,9 +121,8 @@ def _edge_id() -> Column:
 
 def edges_of(nodes: DataFrame, *details: str, kinds: Sequence[str] = EDGE_TYPES) -> DataFrame:
     """One row per edge between ``identified_nodes``, with details 'name' or 'callee'."""
-    taking_part = reduce(operator.or_, (F.expr(_PARTICIPANTS[kind]) for kind in kinds))
     return (
-        link(nodes.where(taking_part), kinds)
+        link(nodes, kinds)
         .select("file_path", "id", *details, F.inline(F.array(*_incoming(kinds))))
         .where("source_id IS NOT NULL")
         .select(
@@ -173,3 +157,38 @@ def graph_elements(files: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.when(is_edge, F.col("id")).alias("target_id"),
         )
     )
+
+
+def count_elements(files: DataFrame, per_file: Sequence[str]) -> DataFrame:
+    """Each file's numbers of ``nodes`` and of edges per kind, its ``error_type`` and ``per_file``.
+
+    Counting needs no ids, and only DFG edges depend on the order of nodes. All nodes but names
+    are therefore summed up in the task that parsed them, before anything is shuffled.
+    """
+    nodes = syntax_nodes(
+        files,
+        per_file=per_file,
+        failures=True,
+        caller_seq=nearest(FUNCTION_TYPES),
+        **_NODE_COLUMNS["DFG"],
+    )
+    facts = (*per_file, "error_type")
+    of_names = (F.expr(f"if(type = 'Name', {c}, NULL) AS {c}") for c in ("seq", *_NODE_COLUMNS["DFG"]))
+    summed = nodes.groupBy("file_path", *facts, *of_names).agg(
+        F.expr("count(type) AS nodes"),
+        F.expr(f"count_if({_IS_FLOW}) AS flow_nodes"),
+        F.expr("count_if(type = 'Call' AND caller_seq IS NOT NULL) AS calls"),
+    )
+    definitions = summed.withColumn("assignment_id", F.expr(f"if({_IS_DEFINITION}, seq, NULL)"))
+    return (
+        link(definitions, ["DFG"])
+        .groupBy("file_path")
+        .agg(
+            *(F.max(name).alias(name) for name in facts),
+            F.expr("sum(nodes) AS nodes"),
+            F.expr("greatest(sum(nodes) - 1, 0) AS ast_edges"),
+            F.expr("greatest(sum(flow_nodes) - 1, 0) AS cfg_edges"),
+            F.expr("count(DFG) AS dfg_edges"),
+            F.expr("sum(calls) AS call_edges"),
+        )
+    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from codelattice.functions.evaluation import once
 from codelattice.functions.times import format_iso, parse_iso
 from codelattice.model import (
     EDGES,
@@ -33,8 +34,7 @@ def with_json_object(rows: DataFrame, text: Column, schema: str, name: str) -> D
     """
     wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     envelope = f"items array<{schema}>, closed boolean, malformed string"
-    # Behind a generator the text is parsed once, instead of once more in every later filter.
-    parsed = F.explode(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)))
+    parsed = once(F.from_json(wrapped, envelope, _STRICT_JSON))
     whole = "_json.closed AND _json.malformed IS NULL AND size(_json.items) = 1"
     return (
         rows.withColumn("_json", parsed)
@@ -45,7 +45,7 @@ def with_json_object(rows: DataFrame, text: Column, schema: str, name: str) -> D
 
 def _typed(name: str) -> Column:
     if name in PROPERTY_KEYS:
-        return F.get_json_object("_payload.properties", f"$.{PROPERTY_KEYS[name]}")
+        return F.expr(f"get_json_object(nullif(_payload.properties, '{{}}'), '$.{PROPERTY_KEYS[name]}')")
     if _FIELD_TYPES[name] == "timestamp":
         return parse_iso(F.col(f"_payload.{name}"))
     return F.expr(f"try_cast(_payload.{name} AS {_FIELD_TYPES[name]})")
@@ -73,11 +73,12 @@ def decode(log: DataFrame, fields: Sequence[str], topics: Sequence[str] = TOPICS
              WHEN NOT ({identified}) THEN 'unidentified' END
     """
     usable = F.col("problem").isNull()
+    typed = F.struct(*(F.when(usable, _typed(name)).alias(name) for name in dict.fromkeys(fields)))
     return (
         with_json_object(log, F.col("msg_value"), f"struct<{schema}>", "_payload")
-        .withColumn("problem", F.expr(problem))
-        .withColumns({name: F.when(usable, _typed(name)) for name in fields})
-        .drop("_payload")
+        .withColumn("problem", once(F.expr(problem)))
+        .withColumn("_fields", once(typed))
+        .select(*log.columns, "problem", "_fields.*")
     )
 
 

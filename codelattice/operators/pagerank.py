@@ -1,10 +1,10 @@
 """PageRank by a fixed number of power iterations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codelattice.operators.keyed import broadcast_if_small, lookup
-from codelattice.session import checkpoint
+from codelattice.session import checkpoint, measured_checkpoint
 from codelattice.sources.tables import no_rows
 
 
@@ -24,12 +24,13 @@ def page_rank(
     received = no_rows(vertices.sparkSession, "id string, received double")
 
     def with_score(rows: DataFrame) -> DataFrame:
-        score: Column = F.lit(shared) + F.expr("coalesce(received, 0)")
+        score = F.lit(shared) + F.expr("coalesce(received, 0)")
         joined = rows.join(broadcast_if_small(received, count), "id", "left")
         return joined.select(*rows.columns, score.alias("score"))
 
     for _ in range(iterations if count else 0):
         sent = with_score(links).groupBy(F.col("target_id").alias("id"))
-        received = checkpoint(sent.agg(F.expr(f"{damping}D * sum(score / degree) AS received")))
-        shared = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / count
+        received = sent.agg(F.expr(f"{damping}D * sum(score / degree) AS received"))
+        received, total = measured_checkpoint(received, "sum(received)")
+        shared = (1 - (total or 0)) / count
     return with_score(vertices)

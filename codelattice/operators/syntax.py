@@ -71,7 +71,7 @@ class _Parser:
     columns: dict[str, NodeColumn]
     keys: Sequence[str]
     per_file: Sequence[str]
-    expressions: bool
+    wanted: frozenset[type]
     failures: bool
     schema: pa.Schema
 
@@ -96,7 +96,7 @@ class _Parser:
             if text is None:
                 raise FileNotFoundError(f"cannot read {path}")
             with warnings.catch_warnings(action="ignore"):
-                tree = FlatTree(text, path, self.expressions)
+                tree = FlatTree(text, path, self.wanted)
         except _PARSE_ERRORS as error:
             kind = type(error).__name__
             details = (kind, str(error) or kind, traceback.format_exc())
@@ -123,7 +123,7 @@ def syntax_nodes(
     *attributes: str,
     keys: Sequence[str] = ("file_path",),
     per_file: Sequence[str] = (),
-    expressions: bool = True,
+    types: Sequence[str] = (),
     failures: bool = False,
     **ancestors: NodeColumn,
 ) -> DataFrame:
@@ -134,7 +134,8 @@ def syntax_nodes(
     :param attributes: further lists of ``FlatTree`` to return as columns.
     :param keys: columns of ``files`` that identify a tree. They are repeated on every node.
     :param per_file: columns of ``files`` to carry on each file's first row only.
-    :param expressions: false leaves out expressions and everything below them.
+    :param types: return only nodes of these types. ``seq`` then keeps their order, but does not
+        count all the nodes in between.
     :param failures: true gives one row, with ``seq`` 0, a null ``type`` and the ``ERROR_COLUMNS``,
         for each file that has no text or does not parse. Otherwise such files give no rows.
     :param ancestors: columns made with ``nearest`` or ``enclosing``.
@@ -148,5 +149,7 @@ def syntax_nodes(
         schema.add(name, _ATTRIBUTE_TYPES[column.attribute])
     for name in ERROR_COLUMNS if failures else ():
         schema.add(name, StringType())
-    parser = _Parser(columns, keys, per_file, expressions, failures, to_arrow_schema(schema))
-    return needed.mapInArrow(parser, schema)
+    wanted = frozenset(getattr(ast, name) for name in types)
+    parser = _Parser(columns, keys, per_file, wanted, failures, to_arrow_schema(schema))
+    nodes = needed.mapInArrow(parser, schema)
+    return nodes.where(f"type IS NULL OR type IN ({', '.join(map(repr, types))})") if types else nodes

@@ -6,6 +6,8 @@ every analysis are derived from these lists with DataFrame operations.
 
 import ast
 import decimal
+from collections import defaultdict
+from collections.abc import Container
 from functools import cached_property
 
 # For each node class, its fields from last to first with their slot names, like "If.body".
@@ -20,9 +22,44 @@ _NAME_FIELDS = {
     kind: field for kind in SLOTS for field in kind._fields if field in ("name", "id", "attr")
 } | {ast.arg: "arg"}
 
+# The node classes that never occur inside an expression.
+_BLOCK_CLASSES = {ast.Module, ast.ExceptHandler, ast.match_case, *ast.stmt.__subclasses__()}
+
+_Entry = tuple[ast.AST, int | None, str | None]
+
 _DOCUMENTED = (ast.Module, ast.ClassDef, ast.FunctionDef, ast.AsyncFunctionDef)
 
 
+def _pre_order(root: ast.AST, entered: Container[type]) -> list[_Entry]:
+    """Each node with its parent's position and its slot there. The stack allows any depth."""
+    entries, waiting = [], [(root, None, None)]
+    while waiting:
+        entry = waiting.pop()
+        node, position = entry[0], len(entries)
+        entries.append(entry)
+        for field, slot in SLOTS[type(node)]:
+            value = getattr(node, field)
+            if type(value) in entered:
+                waiting.append((value, position, slot))
+            elif type(value) is list:
+                waiting += [(item, position, slot) for item in value[::-1] if type(item) in entered]
+    return entries
+
+
+def _pruned(entries: list[_Entry], wanted: Container[type]) -> list[_Entry]:
+    """The wanted nodes, their ancestors, and the earlier siblings that may be their twins."""
+    kept, needed, classes_below = [], {0}, defaultdict(set)
+    for position in reversed(range(len(entries))):
+        node, parent, _ = entries[position]
+        kind = type(node)
+        if kind in wanted or position in needed or kind in classes_below.get(parent, ()):
+            kept.append(position)
+            needed.add(parent)
+            classes_below[parent].add(kind)
+    moved = {old: new for new, old in enumerate(reversed(kept))}
+    return [(entries[old][0], moved.get(entries[old][1]), entries[old][2]) for old in moved]
+
+
 def _identifier(node: ast.AST) -> str | None:
     name = getattr(node, _NAME_FIELDS[type(node)])
     return name.id if type(name) is ast.Name else name
@@ -61,22 +98,15 @@ def _only_for(kinds, value_of) -> cached_property:
 class FlatTree:
     """One list per node attribute, indexed by pre-order position and computed on first use."""
 
-    def __init__(self, text: str, file_path: str, expressions: bool = True):
+    def __init__(self, text: str, file_path: str, wanted: frozenset[type] = frozenset()):
+        """Parse a text. Given wanted node classes, keep little but them and their ancestors."""
+        entered = _BLOCK_CLASSES if wanted and wanted <= _BLOCK_CLASSES else SLOTS
+        entries = _pre_order(ast.parse(text, file_path), entered)
+        if wanted:
+            entries = _pruned(entries, wanted)
         self.text = text
-        skipped = () if expressions else ast.expr
-        visited = []
-        waiting = [(ast.parse(text, file_path), None, None)]
-        while waiting:
-            entry = waiting.pop()
-            node, position = entry[0], len(visited)
-            visited.append(entry)
-            for field, slot in SLOTS[type(node)]:
-                value = getattr(node, field)
-                for child in reversed(value) if type(value) is list else (value,):
-                    if type(child) in SLOTS and not isinstance(child, skipped):
-                        waiting.append((child, position, slot))
-        self.nodes, self.parent_seq, self.slot = zip(*visited)
-        self.seq = range(len(visited))
+        self.nodes, self.parent_seq, self.slot = zip(*entries)
+        self.seq = range(len(entries))
 
     start_line = _attribute("lineno")
     start_column = _attribute("col_offset")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from codelattice.operators.groups import map_groups
 from codelattice.operators.keyed import broadcast_if_small, with_endpoints
-from codelattice.session import checkpoint
+from codelattice.session import checkpoint, counted_checkpoint
 
 MAX_PART_SIZE = 500_000
 ARC_COLUMNS = ("source_id", "target_id", "source_part", "target_part")
@@ -36,6 +36,7 @@ class Graph:
 
     vertices: DataFrame
     arcs: DataFrame
+    max_part_size: int
 
     def seeds(self, condition: Column | str) -> DataFrame:
         """The vertices that meet a condition, each as the origin of a search."""
@@ -50,20 +51,22 @@ def build_graph(
     A home with more than ``max_part_size`` vertices and arcs is split evenly into several parts.
     """
 
-    def joined(placed: DataFrame, pairs: DataFrame) -> Graph:
-        placed = checkpoint(placed)
+    def joined(placed: DataFrame, pairs: DataFrame) -> tuple[Graph, int]:
+        placed, vertex_count = counted_checkpoint(placed)
         ends = with_endpoints(pairs.select("source_id", "target_id"), placed.select("id", "part"))
-        return Graph(placed, checkpoint(ends.select(*ARC_COLUMNS)))
+        ends, arc_count = counted_checkpoint(ends.select(*ARC_COLUMNS))
+        return Graph(placed, ends, max_part_size), vertex_count + arc_count
 
-    graph = joined(vertices.withColumn("part", F.xxhash64(home)), arcs)
-    oversized = (
+    graph, size = joined(vertices.withColumn("part", F.xxhash64(home)), arcs)
+    if size <= max_part_size:
+        return graph
+    oversized, homes_to_split = counted_checkpoint(
         graph.vertices.select("part")
         .union(graph.arcs.where("source_part = target_part").select("source_part"))
         .groupBy("part")
         .agg(F.ceil(F.count("*") / max_part_size).alias("pieces"))
         .where("pieces > 1")
     )
-    homes_to_split = oversized.count()
     if not homes_to_split:
         return graph
     split = (
@@ -71,7 +74,7 @@ def build_graph(
         .withColumn("part", F.expr("xxhash64(part, pmod(xxhash64(id), pieces))"))
         .drop("pieces")
     )
-    return joined(split, graph.arcs)
+    return joined(split, graph.arcs)[0]
 
 
 def reversed_arcs(arcs: DataFrame) -> DataFrame:
@@ -104,7 +107,8 @@ def _search_part(rows: Iterator[tuple], keep: int, arc_length: int) -> Iterator[
                 heappush(queue, (hops + arc_length, origin, successor))
 
 
-def _best_labels(labels: DataFrame, keep: int | None) -> DataFrame:
+def _best_labels(found: list[DataFrame], keep: int | None) -> DataFrame:
+    labels = reduce(DataFrame.union, found)
     if keep != 1:
         labels = labels.groupBy("part", "id", "origin").agg(F.min("hops").alias("hops"))
     if keep is None:
@@ -141,8 +145,7 @@ def nearest_origins(
         "target_id AS other",
         "0 AS hops",
     )
-    crossing = checkpoint(arcs.where("source_part != target_part"))
-    crossings = crossing.count()
+    crossing, crossings = counted_checkpoint(arcs.where("source_part != target_part"))
     exits = crossing.withColumnsRenamed({"source_part": "part", "source_id": "id"})
     search_part = partial(_search_part, keep=keep or 1, arc_length=arc_length)
 
@@ -151,18 +154,25 @@ def nearest_origins(
         schema = "id string, origin string, hops int"
         return checkpoint(map_groups(rows, ["part"], ["search"], search_part, schema))
 
-    steps = [improved_by(seeds, inner)]
-    while crossings:
-        passed_on = steps[-1].join(broadcast_if_small(exits, crossings), ["part", "id"]).selectExpr(
+    first_step = improved_by(seeds, inner)
+    if not crossings:
+        return first_step
+
+    # Only the parts that an arc enters can still change.
+    entered = broadcast_if_small(crossing.selectExpr("target_part AS part"), crossings)
+    base = inner.unionByName(work(first_step, _KNOWN))
+    base = checkpoint(base.join(entered, "part", "left_semi"))
+    latest, later_steps = first_step, []
+    while True:
+        passed_on = latest.join(broadcast_if_small(exits, crossings), ["part", "id"]).selectExpr(
             "target_part AS part", "target_id AS id", "origin", f"hops + {arc_length} AS hops"
         )
-        offers = checkpoint(_best_labels(passed_on, keep))
-        offered = offers.count()
+        offers, offered = counted_checkpoint(_best_labels([passed_on], keep))
         if not offered:
-            break
-        if len(steps) >= _MAX_UNMERGED_STEPS:
-            steps = [checkpoint(_best_labels(reduce(DataFrame.union, steps), keep))]
+            return _best_labels([first_step, *later_steps], keep)
+        if len(later_steps) >= _MAX_UNMERGED_STEPS:
+            later_steps = [checkpoint(_best_labels(later_steps, keep))]
+        context = reduce(DataFrame.union, (work(step, _KNOWN) for step in later_steps), base)
         active = broadcast_if_small(offers.select("part"), offered)
-        context = inner.unionByName(work(reduce(DataFrame.union, steps), _KNOWN))
-        steps.append(improved_by(offers, context.join(active, "part", "left_semi")))
-    return _best_labels(reduce(DataFrame.union, steps), keep) if len(steps) > 1 else steps[0]
+        latest = improved_by(offers, context.join(active, "part", "left_semi"))
+        later_steps.append(latest)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codelattice.model import Stamp
 from codelattice.operators.classification import source_files
-from codelattice.operators.edges import edges_of, identified_nodes
+from codelattice.operators.edges import EDGE_NODE_TYPES, edges_of, identified_nodes
 from codelattice.operators.extraction import (
     error_records,
     graph_sizes,
@@ -27,7 +27,8 @@ def _nodes(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
 
 def _edges(spark: SparkSession, data_dir: str, kind: str, *details: str) -> DataFrame:
     files = source_files(read_checkout(spark, data_dir))
-    return edges_of(identified_nodes(files, kinds=[kind]), *details, kinds=[kind])
+    nodes = identified_nodes(files, kinds=[kind], types=EDGE_NODE_TYPES.get(kind, ()))
+    return edges_of(nodes, *details, kinds=[kind])
 
 
 def extract_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,10 @@ def symbol_index(spark: SparkSession, data_dir: str) -> DataFrame:
     definitions = syntax_nodes(
         source_files(read_checkout(spark, data_dir)),
         *("name", "ast_path", "start_line", "end_line", "has_docstring"),
-        expressions=False,
+        types=DEFINITION_TYPES,
         parent_depth=nearest(DEFINITION_TYPES, "depth"),
         parent_type=nearest(DEFINITION_TYPES, "type"),
-    ).where(F.col("type").isin(*DEFINITION_TYPES))
+    )
     kind = "if(type = 'ClassDef', 'class', if(parent_type = 'ClassDef', 'method', 'function'))"
     names = F.regexp_extract_all("ast_path", F.lit(rf"/(?:{'|'.join(DEFINITION_TYPES)})\[(.+?)]"))
     parent_path = leading_segments("ast_path", F.col("parent_depth") + 1)

@@ -22,9 +22,8 @@ def _nodes(
     spark: SparkSession, data_dir: str, types: tuple[str, ...], columns: dict[str, NodeColumn]
 ) -> DataFrame:
     files = source_files(read_checkout(spark, data_dir))
-    nodes = syntax_nodes(files, "name", "ast_path", "line", **columns)
-    chosen = nodes.where(F.col("type").isin(*types))
-    return checkpoint(chosen.withColumn("id", node_id("file_path", "ast_path")).drop("ast_path"))
+    nodes = syntax_nodes(files, "name", "ast_path", "line", types=types, **columns)
+    return checkpoint(nodes.withColumn("id", node_id("file_path", "ast_path")).drop("ast_path"))
 
 
 def _with_ends(edges: DataFrame, points: DataFrame) -> DataFrame:

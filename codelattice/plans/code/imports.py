@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.functions.paths import first_segment, leading_segments, segments
-from codelattice.operators.classification import python_files
+from codelattice.operators.classification import is_python_file, python_files, with_text
 from codelattice.operators.components import strong_components
 from codelattice.operators.keyed import lookup, with_endpoints
 from codelattice.operators.pagerank import page_rank
@@ -29,13 +29,12 @@ def _modules(files: DataFrame) -> DataFrame:
 
 def _mentions(files: DataFrame) -> DataFrame:
     """Each imported name as the module that it may be, and the module that it may be part of."""
-    statements = syntax_nodes(files, "module", "level", "names", expressions=False)
+    statements = syntax_nodes(files, "module", "level", "names", types=["Import", "ImportFrom"])
     folders_kept = F.size(segments("file_path")) - F.col("level")
     start = F.when(F.col("level") > 0, leading_segments("file_path", folders_kept))
     parent = F.concat_ws("/", start, F.translate("module", ".", "/"))
     return (
-        statements.where("type IN ('Import', 'ImportFrom')")
-        .where(start.isNull() | (folders_kept > 0))
+        statements.where(start.isNull() | (folders_kept > 0))
         .select("file_path", F.nullif(parent, F.lit("")).alias("parent"), F.explode("names"))
         .selectExpr(
             "file_path AS importer",
@@ -45,10 +44,11 @@ def _mentions(files: DataFrame) -> DataFrame:
     )
 
 
-def resolve_imports(files: DataFrame) -> DataFrame:
+def resolve_imports(checkout: DataFrame) -> DataFrame:
     """The ``importer`` and ``imported`` file of each dependency, with its ``mentions``."""
+    files = checkout.where(is_python_file())
     modules = _modules(files)
-    mentions = _mentions(files)
+    mentions = _mentions(with_text(files))
     for reading in ("itself", "parent"):
         mentions = lookup(mentions, modules.toDF(reading, f"{reading}_file"), reading, "left")
     return (
@@ -64,22 +64,22 @@ def import_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``from m import x`` names the module ``m.x`` if there is one, and else ``m``.
     """
-    return resolve_imports(python_files(read_checkout(spark, data_dir)))
+    return resolve_imports(read_checkout(spark, data_dir))
 
 
-def _import_arcs(files: DataFrame) -> DataFrame:
-    return resolve_imports(files).selectExpr("importer AS source_id", "imported AS target_id")
+def _import_arcs(checkout: DataFrame) -> DataFrame:
+    return resolve_imports(checkout).selectExpr("importer AS source_id", "imported AS target_id")
 
 
-def _module_graph(spark: SparkSession, data_dir: str, *attributes: str) -> Graph:
-    files = python_files(read_checkout(spark, data_dir))
-    vertices = files.select(F.col("file_path").alias("id"), *attributes)
-    return build_graph(vertices, _import_arcs(files), home=first_segment("id"))
+def _module_graph(checkout: DataFrame, files: DataFrame) -> Graph:
+    vertices = files.withColumnRenamed("file_path", "id")
+    return build_graph(vertices, _import_arcs(checkout), home=first_segment("id"))
 
 
 def import_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of modules that import each other in a circle."""
-    graph = _module_graph(spark, data_dir)
+    checkout = read_checkout(spark, data_dir)
+    graph = _module_graph(checkout, checkout.where(is_python_file()).select("file_path"))
     members = checkpoint(strong_components(graph))
     return (
         with_endpoints(graph.arcs, members)
@@ -95,7 +95,8 @@ def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows of category 'test' are the tests to run again.
     """
-    graph = _module_graph(spark, data_dir, "category")
+    checkout = read_checkout(spark, data_dir)
+    graph = _module_graph(checkout, python_files(checkout).select("file_path", "category"))
     changed = detect_changed_files(spark, data_dir).where("change IN ('modified', 'deleted')")
     seeds = graph.seeds("true").join(changed.selectExpr("file_path AS id"), "id", "left_semi")
     affected = nearest_origins(reversed_arcs(graph.arcs), seeds)
@@ -106,7 +107,7 @@ def change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def module_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank modules by how much of the code depends on them, with PageRank over the imports."""
-    files = python_files(read_checkout(spark, data_dir))
+    files = read_checkout(spark, data_dir).where(is_python_file())
     arcs = checkpoint(_import_arcs(files))
     importers = arcs.groupBy(F.col("target_id").alias("id")).count()
     return (

@@ -42,7 +42,7 @@ def nearest_functions(graph: Graph) -> DataFrame:
     return (
         nearest_origins(onward, seeds, keep=2)
         .where("origin != id")
-        .groupBy("id")
+        .groupBy("part", "id")
         .agg(F.min(F.struct("hops", "origin")).alias("nearest"))
         .selectExpr("id", "nearest.origin AS function_id", "nearest.hops AS distance")
     )
@@ -65,10 +65,10 @@ def graph_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the graph into connected pieces. One without a root was cut off from its file."""
     nodes = read_nodes(spark, data_dir, "type", "file_path")
     graph = build_graph(nodes, read_edges(spark, data_dir), home=F.col("file_path"))
-    degrees = graph.arcs.groupBy(F.col("source_id").alias("id")).count()
+    degrees = graph.arcs.groupBy("source_part", "source_id").count().toDF("part", "id", "count")
     return (
-        graph.vertices.join(connected_components(graph), "id")
-        .join(degrees, "id", "left")
+        graph.vertices.join(connected_components(graph), ["part", "id"])
+        .join(degrees, ["part", "id"], "left")
         .groupBy(F.col("component").alias("piece_id"), "file_path")
         .agg(
             F.expr("count(*) AS nodes"),

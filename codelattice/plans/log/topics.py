@@ -135,7 +135,7 @@ def compact_log(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     log = read_table(spark, data_dir, "topic_log")
     about = events(log, TOPICS, "id", "file_path").selectExpr(*LOG_COLUMNS, subject)
     superseded = F.expr("count(DISTINCT partition_id, msg_offset) - 1 AS superseded")
-    last = latest_per_key(about, ["topic", "subject"], LOG_ORDER, superseded)
+    last = latest_per_key(about, ["subject", "topic"], LOG_ORDER, superseded)
     written = write_snapshot(
         last.select(*LOG_COLUMNS, "subject", "superseded"),
         output_folder(spark, output_dir) / "compacted_log",

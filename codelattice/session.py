@@ -6,7 +6,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -62,6 +63,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *aggregates: str) -> tuple:
+    """A checkpoint followed by SQL aggregates of its rows, which then cost no further pass."""
+    observation = Observation()
+    named = [F.expr(aggregate).alias(aggregate) for aggregate in aggregates]
+    saved = checkpoint(rows.observe(observation, *named))
+    return saved, *map(observation.get.get, aggregates)
+
+
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint and its number of rows."""
+    return measured_checkpoint(rows, "count(*)")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost partitions are computed again."""

@@ -54,7 +54,7 @@ class Folder:
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
-def output_folder(spark: SparkSession, path: str | None) -> Folder:
+def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The folder that the caller named, or else a new one in the shared folder."""
     return Folder(spark, path or new_folder(spark))
 

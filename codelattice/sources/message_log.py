@@ -29,7 +29,7 @@ class MessageLog(LogSource, Protocol):
     """A log that can also be written to."""
 
     def append(self, messages: DataFrame) -> None:
-        """Publish rows of ``topic, msg_key, msg_value, origin_file``."""
+        """Publish rows of ``topic, msg_key, msg_value, origin_file`` on the four topics."""
 
 
 def _stream_topics(
@@ -95,12 +95,12 @@ class FolderLog:
         starts where the sizes of the slices before it say. Counting reads the keys only.
         """
         slices = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        placed = messages.withColumns(
-            {
-                "partition_id": F.expr(f"int(pmod(xxhash64(msg_key), {self.partitions}))"),
-                "slice": F.expr(f"pmod(hash(msg_key), {slices})"),
-            }
-        )
+        # Slices are numbered through all topics and partitions, as one number sorts fastest.
+        number = f"array_position(array{TOPICS}, topic) * {self.partitions} + partition_id"
+        placed = messages.withColumn(
+            "partition_id", F.expr(f"int(pmod(xxhash64(msg_key), {self.partitions}))")
+        ).withColumn("slice", F.expr(f"({number}) * {slices} + pmod(hash(msg_key), {slices})"))
+
         partition = ["topic", "partition_id"]
         ends = self.read().groupBy(partition).agg(F.expr("max(msg_offset) + 1 AS end_offset"))
         so_far = F.sum("count").over(Window.partitionBy(partition).orderBy("slice"))
@@ -108,13 +108,14 @@ class FolderLog:
             placed.groupBy(*partition, "slice")
             .count()
             .join(ends, partition, "left")
-            .withColumn("start", so_far + F.expr("coalesce(end_offset, 0) - count"))
-            .select(*partition, "slice", "start")
+            .select("slice", (so_far + F.expr("coalesce(end_offset, 0) - count")).alias("start"))
         )
-        rank = F.row_number().over(Window.partitionBy(*partition, "slice").orderBy("msg_key"))
+        rank = F.row_number().over(Window.partitionBy("slice").orderBy(F.lit(0)))
         # At most topics x partitions x slices rows, whatever the number of messages.
-        return placed.join(F.broadcast(starts), [*partition, "slice"], "left").withColumns(
-            {"msg_offset": F.col("start") + rank - 1, "logged_at": F.current_timestamp()}
+        return (
+            placed.withColumn("rank", rank)
+            .join(F.broadcast(starts), "slice", "left")
+            .selectExpr("*", "start + rank - 1 AS msg_offset", "current_timestamp() AS logged_at")
         )
 
 

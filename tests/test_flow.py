@@ -149,7 +149,9 @@ class RandomProgram:
             plan, taken, trace = plans.pop(), [], [1]
             with suppress(LookupError):
                 names["f"](1, 1)
-            steps.update(pairwise([*trace, sys.maxsize]))
+            # A failing call that nothing in the function reacts to has no edge.
+            unhandled = taken and taken[-1] in (KeyError, IndexError)
+            steps.update(pairwise(trace if unhandled else [*trace, sys.maxsize]))
         return steps, flows
 
     def reporting_steps(self, edges):
