@@ -146,8 +146,8 @@ class FlatTree:
     @cached_property
     def line(self) -> list[int | None]:
         """Like ``start_line``, but a ``case``, which has no position, takes that of its pattern."""
-        lines = self.start_line
-        return [lines[seq + (kind == "match_case")] for seq, kind in enumerate(self.type)]
+        placed = (node.pattern if type(node) is ast.match_case else node for node in self.nodes)
+        return [getattr(node, "lineno", None) for node in placed]
 
     @cached_property
     def depth(self) -> list[int]:

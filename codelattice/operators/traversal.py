@@ -9,7 +9,7 @@ graph'", VLDB 2013.)
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from heapq import heapify, heappop, heappush
@@ -23,7 +23,7 @@ from codelattice.operators.groups import map_groups
 from codelattice.operators.keyed import broadcast_if_small, with_endpoints
 from codelattice.session import checkpoint, counted_checkpoint
 
-MAX_PART_SIZE = 500_000
+MAX_PART_SIZE = 200_000
 ARC_COLUMNS = ("source_id", "target_id", "source_part", "target_part")
 
 _ARC, _KNOWN, _OFFER = range(3)
@@ -44,11 +44,15 @@ class Graph:
 
 
 def build_graph(
-    vertices: DataFrame, arcs: DataFrame, home: Column, max_part_size: int = MAX_PART_SIZE
+    vertices: DataFrame,
+    arcs: DataFrame,
+    homes: Sequence[Column | str],
+    max_part_size: int = MAX_PART_SIZE,
 ) -> Graph:
-    """Put vertices with the same ``home`` into one part, and drop arcs with an unknown end.
+    """Cut a graph into parts, and drop the arcs that have an unknown end.
 
-    A home with more than ``max_part_size`` vertices and arcs is split evenly into several parts.
+    Vertices that agree in the first of the ``homes`` share a part. A part with more than
+    ``max_part_size`` vertices and arcs is split by the next one, and in the end by id.
     """
 
     def joined(placed: DataFrame, pairs: DataFrame) -> tuple[Graph, int]:
@@ -57,24 +61,25 @@ def build_graph(
         ends, arc_count = counted_checkpoint(ends.select(*ARC_COLUMNS))
         return Graph(placed, ends, max_part_size), vertex_count + arc_count
 
-    graph, size = joined(vertices.withColumn("part", F.xxhash64(home)), arcs)
+    graph, size = joined(vertices.withColumn("part", F.xxhash64(homes[0])), arcs)
     if size <= max_part_size:
         return graph
-    oversized, homes_to_split = counted_checkpoint(
-        graph.vertices.select("part")
-        .union(graph.arcs.where("source_part = target_part").select("source_part"))
-        .groupBy("part")
-        .agg(F.ceil(F.count("*") / max_part_size).alias("pieces"))
-        .where("pieces > 1")
-    )
-    if not homes_to_split:
-        return graph
-    split = (
-        graph.vertices.join(broadcast_if_small(oversized, homes_to_split), "part", "left")
-        .withColumn("part", F.expr("xxhash64(part, pmod(xxhash64(id), pieces))"))
-        .drop("pieces")
-    )
-    return joined(split, graph.arcs)[0]
+    for finer in (*homes[1:], "id"):
+        oversized, count = counted_checkpoint(
+            graph.vertices.select("part")
+            .union(graph.arcs.where("source_part = target_part").select("source_part"))
+            .groupBy("part")
+            .count()
+            .where(F.col("count") > max_part_size)
+            .selectExpr("part", f"ceil(2 * count / {max_part_size}) AS pieces")
+        )
+        if not count:
+            break
+        piece = F.pmod(F.xxhash64(finer), F.col("pieces"))
+        marked = graph.vertices.join(broadcast_if_small(oversized, count), "part", "left")
+        split = marked.withColumn("part", F.xxhash64("part", piece)).drop("pieces")
+        graph, _ = joined(split, graph.arcs)
+    return graph
 
 
 def reversed_arcs(arcs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codelattice.functions.paths import first_segment, leading_segments, segments
+from codelattice.functions.paths import leading_segments, segments
 from codelattice.operators.classification import is_python_file, python_files, with_text
 from codelattice.operators.components import strong_components
 from codelattice.operators.keyed import lookup, with_endpoints
@@ -73,7 +73,8 @@ def _import_arcs(checkout: DataFrame) -> DataFrame:
 
 def _module_graph(checkout: DataFrame, files: DataFrame) -> Graph:
     vertices = files.withColumnRenamed("file_path", "id")
-    return build_graph(vertices, _import_arcs(checkout), home=first_segment("id"))
+    packages = [leading_segments("id", F.lit(depth)) for depth in (1, 2, 3)]
+    return build_graph(vertices, _import_arcs(checkout), packages)
 
 
 def import_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def _call_graph(spark: SparkSession, data_dir: str) -> Graph:
         .selectExpr("caller_id AS source_id", "function_id AS target_id")
         .distinct()
     )
-    return build_graph(functions, arcs, home=F.col("package"))
+    return build_graph(functions, arcs, homes=["package", "file_path"])
 
 
 def resolve_calls(spark: SparkSession, data_dir: str) -> DataFrame:

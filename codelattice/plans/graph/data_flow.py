@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from codelattice.model import ASSIGNMENT_TYPES
 from codelattice.operators.keyed import with_endpoint
 from codelattice.operators.traversal import build_graph, nearest_origins
+from codelattice.plans.graph.structure import NODE_HOMES
 from codelattice.sources.tables import read_nodes, read_table
 
 # Calls that bring in outside input, and calls that execute what they are given.
@@ -59,7 +60,7 @@ def tainted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     Taint moves from an assignment to the reads of its name, and from an expression up to the one
     that contains it. Returns each origin and sink with the fewest steps between them.
     """
-    nodes = read_nodes(spark, data_dir, "type", "file_path")
+    nodes = read_nodes(spark, data_dir, "type", *NODE_HOMES)
     edges = with_endpoint(
         read_table(spark, data_dir, "graph_edges").where("type IN ('AST', 'DFG', 'CALL')"),
         nodes.select("id", "type"),
@@ -77,7 +78,7 @@ def tainted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
         "if(type = 'DFG', source_id, target_id) AS source_id",
         "if(type = 'DFG', target_id, source_id) AS target_id",
     )
-    graph = build_graph(nodes.join(roles, "id", "left"), steps, home=F.col("file_path"))
+    graph = build_graph(nodes.join(roles, "id", "left"), steps, NODE_HOMES)
 
     sinks = (
         read_table(spark, data_dir, "graph_nodes")

@@ -14,7 +14,6 @@ from codelattice.operators.sequences import with_neighbours
 from codelattice.sources.tables import read_table
 
 _BATCH_FILE = r"\A[^/]*/(offsets|commits)/(0|[1-9][0-9]{0,17})\z"
-_BATCH_BLOCK_BITS = 12
 
 
 def _batches(files: DataFrame) -> DataFrame:
@@ -78,8 +77,7 @@ def checkpoint_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each batch moved each offset. A rewind means that messages are read again."""
     offsets = _end_offsets(_readable_batches(read_table(spark, data_dir, "checkpoint_files")))
-    block = F.shiftright("batch_id", _BATCH_BLOCK_BITS)
-    ordered = with_neighbours(offsets, ["consumer", *PARTITION], ["batch_id"], block, ["end_offset"])
+    ordered = with_neighbours(offsets, ["consumer", *PARTITION], ["batch_id"], ["end_offset"])
     return ordered.selectExpr(
         "consumer",
         "batch_id",

@@ -4,12 +4,9 @@ An emission is one parser run over one file: the node and edge events that share
 ``origin_file`` and an ``event_time``.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codelattice.functions.times import time_slot
 from codelattice.model import EDGES, LOG_ORDER, NODES
 from codelattice.operators.keyed import lookup
 from codelattice.operators.messages import events
@@ -69,10 +66,7 @@ def emission_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"count_if(topic = '{EDGES}') AS {prefix}edges"),
         )
 
-    minute = time_slot("event_time", timedelta(minutes=1))
-    sequence = with_neighbours(
-        sizes(members), ["origin_file"], ["event_time"], minute, ["event_time", "nodes", "edges"]
-    )
+    sequence = with_neighbours(sizes(members), ["origin_file"], ["event_time"], ["nodes", "edges"])
     pairs = checkpoint(
         sequence.where("previous IS NOT NULL").selectExpr(
             *EMISSION, "nodes", "edges", "previous", "previous.event_time AS previous_time"

@@ -1,11 +1,9 @@
 """What happened to each file over time, according to the metadata and error topics."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codelattice.functions.times import micros_between, time_slot, utc_date
+from codelattice.functions.times import micros_between, utc_date
 from codelattice.model import ERRORS, LOG_ORDER, METADATA
 from codelattice.operators.keyed import latest_per_key, lookup
 from codelattice.operators.messages import events
@@ -13,9 +11,6 @@ from codelattice.operators.sequences import consecutive_runs
 from codelattice.session import checkpoint
 from codelattice.sources.tables import read_table
 
-# A file's events are sorted in blocks of this length, so a flood of them spreads over tasks.
-_BLOCK = timedelta(minutes=1)
-
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes and failures that have a ``time``."""
@@ -60,8 +55,7 @@ def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*fields, *LOG_ORDER)
     )
     runs = latest_per_key(runs, ["file_path", "processed_at"], LOG_ORDER).select(*fields)
-    block = time_slot("processed_at", _BLOCK)
-    return consecutive_runs(runs, ["file_path"], ["processed_at"], block, "sha256").selectExpr(
+    return consecutive_runs(runs, ["file_path"], ["processed_at"], "sha256").selectExpr(
         "file_path",
         "int(run_no) AS version_no",
         "first.sha256",
@@ -77,9 +71,8 @@ def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each period in which a file kept failing, and how long its graph was out of date."""
     outcomes = _outcomes(spark, data_dir).select("file_path", "time", "succeeded").distinct()
-    block = time_slot("time", _BLOCK)
     return (
-        consecutive_runs(outcomes, ["file_path"], ["time", "succeeded"], block, "succeeded")
+        consecutive_runs(outcomes, ["file_path"], ["time", "succeeded"], "succeeded")
         .where("NOT first.succeeded")
         .withColumn("outage", micros_between("first.time", "next_first.time"))
         .selectExpr(

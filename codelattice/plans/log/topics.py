@@ -112,7 +112,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.bool_or("opens").alias("opens"))
     )
     return (
-        with_neighbours(ends, PARTITION, ["msg_offset"], offset_block(), ["msg_offset", "logged_at"])
+        with_neighbours(ends, PARTITION, ["msg_offset"], ["logged_at"])
         .where("opens AND previous.msg_offset < msg_offset - 1")
         .selectExpr(
             *PARTITION,

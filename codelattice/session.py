@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkConf
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -65,10 +65,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measured_checkpoint(rows: DataFrame, *aggregates: str) -> tuple:
     """A checkpoint followed by SQL aggregates of its rows, which then cost no further pass."""
-    observation = Observation()
-    named = [F.expr(aggregate).alias(aggregate) for aggregate in aggregates]
-    saved = checkpoint(rows.observe(observation, *named))
-    return saved, *map(observation.get.get, aggregates)
+    observed = rows.observe("measures", *map(F.expr, aggregates))
+    saved = checkpoint(observed)
+    # An Observation object would leave a Spark 4.1 session unable to serialize its ML models.
+    measures = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return saved, *map(measures.get, range(len(aggregates)))
 
 
 def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:

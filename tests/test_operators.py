@@ -20,10 +20,12 @@ def labelled_times():
     return sorted([*rows, ("alone", 5, "a")])
 
 
-@pytest.mark.parametrize("block_length", [1, 16, 1000])
-def test_neighbours_and_runs_do_not_depend_on_blocks(spark, labelled_times, block_length):
-    rows = spark.createDataFrame(labelled_times, "key string, t int, label string")
-    block = F.floor(F.col("t") / block_length)
+@pytest.mark.parametrize("blocks", [1, 12, 120])
+def test_neighbours_and_runs_do_not_depend_on_blocks(spark, labelled_times, blocks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", blocks)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.createDataFrame(labelled_times, "key string, t int, label string")
     neighbours, runs = [], []
     for key, group in groupby(labelled_times, lambda row: row[0]):
         stretches = [[row[1] for row in run] for _, run in groupby(group, lambda row: row[2])]
@@ -32,9 +34,9 @@ def test_neighbours_and_runs_do_not_depend_on_blocks(spark, labelled_times, bloc
         starts = [None, *(stretch[0] for stretch in stretches), None]
         runs += [(key, n, len(s), s[-1], *starts[n - 1 : n + 2]) for n, s in enumerate(stretches, 1)]
 
-    found = with_neighbours(rows, ["key"], ["t"], block, ["t"])
+    found = with_neighbours(rows, ["key"], ["t"])
     assert sorted(found.select("key", "position", "previous.t", "t", "following.t").collect()) == neighbours
-    found = consecutive_runs(rows, ["key"], ["t"], block, "label").select(
+    found = consecutive_runs(rows, ["key"], ["t"], "label").select(
         "key", "run_no", "length", "last.t", "previous_first.t", "first.t", "next_first.t"
     )
     assert sorted(found.collect()) == runs
@@ -59,7 +61,7 @@ class RandomGraph:
         self.graph = build_graph(
             spark.createDataFrame([(v,) for v in self.ids], "id string"),
             spark.createDataFrame([*arcs, ("a00", "unknown")], "source_id string, target_id string"),
-            home=F.substring("id", 1, 1),
+            homes=[F.substring("id", 1, 1)],
             max_part_size=max_part_size,
         )
 
@@ -80,10 +82,10 @@ def example(spark, request):
 def test_large_homes_are_split(spark):
     vertices = spark.range(3000).selectExpr("string(id) AS id")
     star = vertices.selectExpr("'0' AS source_id", "id AS target_id")
-    graph = build_graph(vertices, star, home=F.lit("hot"), max_part_size=500)
+    graph = build_graph(vertices, star, homes=[F.lit("hot"), F.length("id")], max_part_size=500)
     inner = graph.arcs.where("source_part = target_part").select("source_part")
     sizes = graph.vertices.select("part").union(inner).groupBy("part").count()
-    assert sizes.agg(F.max("count")).first()[0] < 600
+    assert sizes.agg(F.max("count")).first()[0] <= 500
     assert nearest_origins(graph.arcs, graph.seeds("id = '0'")).count() == 3000
 
 

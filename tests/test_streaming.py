@@ -97,7 +97,7 @@ def test_batches_order_and_restarts_do_not_matter(piecemeal, stream):
         assert_same_rows(collect(frames[stream]), query(data_dir, equivalent_sql(stream)))
 
 
-@pytest.mark.parametrize("sink", [sinks.NodeSink, sinks.GraphSink, sinks.MetadataSink])
+@pytest.mark.parametrize("sink", [sinks.NodeSink, sinks.EdgeSink, sinks.MetadataSink])
 def test_unusable_messages_are_quarantined_once(piecemeal, sink):
     data_dir, output, _ = piecemeal
     rejected = expand_sql(
