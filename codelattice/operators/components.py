@@ -52,9 +52,8 @@ def _arcs_for_cycles(graph: Graph) -> DataFrame:
     A cycle through several parts is also a cycle in the much smaller graph of the parts. Parts
     that form such a knot are merged if they fit into one, and arcs between knots are dropped.
     """
-    links, count = counted_checkpoint(
-        graph.arcs.where("source_part != target_part").select("source_part", "target_part").distinct()
-    )
+    crossing = graph.arcs.where("source_part != target_part")
+    links, count = counted_checkpoint(crossing.select("source_part", "target_part").distinct())
     if not 0 < count <= graph.max_part_size:
         return graph.arcs
     bounded_group = links.withColumn("group", F.lit(0))
@@ -69,7 +68,8 @@ def _arcs_for_cycles(graph: Graph) -> DataFrame:
     sizes = broadcast_if_small(arcs.groupBy("source_knot").count(), count)
     merged = F.when(F.col("count") <= graph.max_part_size, F.col("source_knot"))
     parts = {part: F.coalesce(merged, part) for part in ("source_part", "target_part")}
-    return checkpoint(arcs.join(sizes, "source_knot", "left").withColumns(parts).select(*ARC_COLUMNS))
+    arcs = arcs.join(sizes, "source_knot", "left").withColumns(parts)
+    return checkpoint(arcs.select(*ARC_COLUMNS))
 
 
 def _pivots_around(arcs: DataFrame, crossing: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def _pivots_around(arcs: DataFrame, crossing: DataFrame) -> DataFrame:
         parts = (f"{copy(part, direction)} AS {part}" for part in ("source_part", "target_part"))
         return some_arcs.selectExpr("source_id", "target_id", *parts)
 
-    seeds = crossing.select("target_part", "target_id").distinct().selectExpr(
+    pivots = crossing.select("target_part", "target_id").distinct()
+    seeds = pivots.selectExpr(
         f"explode(array({copy('target_part', 0)}, {copy('target_part', 1)})) AS part",
         "target_id AS id",
         "concat(hex(xxhash64(target_id)), ' ', target_id) AS origin",
@@ -117,7 +118,7 @@ def _components_across_parts(arcs: DataFrame) -> Iterator[DataFrame]:
         undecided = with_endpoints(arcs, pivots.where("before != after"))
         alike = undecided.where("source_before = target_before AND source_after = target_after")
         # A checkpoint would keep the joins' size estimates, which grow beyond bounds in a loop.
-        arcs = output_folder(arcs.sparkSession).stage("arcs", alike.select(*ARC_COLUMNS))
+        arcs = output_folder(arcs.sparkSession).stage(alike.select(*ARC_COLUMNS))
 
 
 def strong_components(graph: Graph) -> DataFrame:

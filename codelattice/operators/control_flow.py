@@ -1,4 +1,4 @@
-"""Control flow between statements, derived from the node table with windows and joins.
+"""Control flow between statements, derived from the node table with windows over each file.
 
 A *step* is a statement, an ``except`` clause or a ``case``; for a compound statement it stands
 for the header, such as the test of an ``if``. Modules, classes and functions each have a flow of
@@ -10,18 +10,24 @@ each step gets its stack of *frames*, one per enclosing block. A frame says wher
 it arrives at that level in a certain way, and is null where that is up to the next frame.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codelattice.model import FUNCTION_TYPES
-from codelattice.operators.syntax import STATEMENT_TYPES, NodeColumn, enclosing, nearest
+from codelattice.operators.syntax import STATEMENT_TYPES, NodeColumn, enclosing, has_type, nearest
 
-STEP_TYPES = (*STATEMENT_TYPES, "ExceptHandler", "match_case")
+_CLAUSES = ("ExceptHandler", "match_case")
+STEP_TYPES = STATEMENT_TYPES + _CLAUSES
 FLOW_BODIES = tuple(f"{kind}.body" for kind in ("Module", "ClassDef", *FUNCTION_TYPES))
 
 # What ``control_flow`` needs in the node table.
 FLOW_COLUMNS = {
-    **{name: NodeColumn(name) for name in ("parent_seq", "slot", "filled_fields", "always_entered")},
+    "parent_seq": NodeColumn("parent_seq"),
+    "slot": NodeColumn("slot"),
+    "filled_fields": NodeColumn("filled_fields"),
+    "always_entered": NodeColumn("always_entered"),
     "flow_seq": nearest(FLOW_BODIES),
     "outer_steps": enclosing(STEP_TYPES),
 }
@@ -29,8 +35,9 @@ FLOW_COLUMNS = {
 _LOOPS = ("For", "AsyncFor", "While")
 _TRIES = ("Try", "TryStar")
 _JUMPS = ("Return", "Raise", "Break", "Continue")
-_ALWAYS_ENTER_A_BLOCK = ("With", "AsyncWith", "Match", *_TRIES)
-_CANNOT_RAISE = ("Pass", "Break", "Continue", "Global", "Nonlocal", *_TRIES)
+_TESTS = ("If", *_LOOPS)
+_WRAPPERS = ("With", "AsyncWith", "Match", *_TRIES)
+_NO_IMPLICIT_RAISE = ("Pass", "Break", "Continue", "Global", "Nonlocal", "Raise", *_TRIES)
 
 _FRAME = f"""
     named_struct(
@@ -47,46 +54,31 @@ _FRAME = f"""
         'on_exit', if(parent_seq = flow_seq, -parent_seq - 1, NULL),
         'cleanup', if(field = 'finalbody', NULL, first_final),
         'cleanup_end', -parent_seq - 1
-    ) AS frame
+    )
 """
 
-_ENTRY_KIND = f"""
-    CASE WHEN field IN ('handlers', 'cases') THEN if(elder IS NULL, 'next', 'false')
-         WHEN parent_seq = flow_seq THEN 'entry'
-         WHEN field = 'orelse' THEN 'false'
-         WHEN parent_type IN {_ALWAYS_ENTER_A_BLOCK} THEN 'next'
-         ELSE 'true' END AS kind
-"""
 
-# The ways to leave a step: when it applies, from which point, how it travels, and the edge's kind.
+class _Departure(NamedTuple):
+    """A way to leave a step, in SQL: when, how control travels, the edge's kind and its source."""
+
+    condition: str
+    mode: str = "'next'"
+    kind: str = "'next'"
+    point: str = "seq"
+
+
 _DEPARTURES = (
-    (f"type IN {_JUMPS}", "seq", "lower(type)", "lower(type)"),
-    (
-        f"type NOT IN {('If', 'ExceptHandler', 'match_case', *_LOOPS, *_JUMPS, *_ALWAYS_ENTER_A_BLOCK)}",
-        "seq",
-        "'next'",
-        "'next'",
-    ),
-    (
-        f"""(type IN {("If", *_LOOPS)} AND NOT array_contains(filled_fields, 'orelse')
-            OR type = 'match_case' AND sibling IS NULL) AND always_entered IS NOT TRUE""",
-        "seq",
-        "'next'",
-        "'false'",
-    ),
-    (
-        "type = 'ExceptHandler' AND sibling IS NULL AND NOT always_entered",
-        "seq",
-        "'raise'",
-        "'false'",
-    ),
-    ("array_contains(filled_fields, 'finalbody')", "-seq - 1", "'next'", "'next'"),
-    (
-        f"""type = 'Assert' OR type NOT IN {("Raise", "ExceptHandler", *_CANNOT_RAISE)}
+    _Departure(f"type NOT IN {_JUMPS + _TESTS + _WRAPPERS + _CLAUSES}"),
+    _Departure(f"type IN {_JUMPS}", mode="lower(type)", kind="lower(type)"),
+    _Departure(f"type IN {_TESTS} AND NOT has_else AND can_fail", kind="'false'"),
+    _Departure("type = 'match_case' AND is_last AND can_fail", kind="'false'"),
+    _Departure("type = 'ExceptHandler' AND is_last AND can_fail", mode="'raise'", kind="'false'"),
+    _Departure("has_finally", point="-seq - 1"),
+    _Departure(
+        f"""type = 'Assert' OR type NOT IN {("ExceptHandler", *_NO_IMPLICIT_RAISE)}
             AND exists(frames, f -> f.on_error IS NOT NULL OR f.cleanup IS NOT NULL)""",
-        "seq",
-        "'raise'",
-        "'exception'",
+        mode="'raise'",
+        kind="'exception'",
     ),
 )
 
@@ -95,18 +87,19 @@ def _with_siblings(steps: DataFrame) -> DataFrame:
     """Add each step's neighbours in its block, and the first steps of its parent's other blocks."""
     family = Window.partitionBy("file_path", "parent_seq").orderBy("seq")
     whole = family.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = {"first_else": "orelse", "first_handler": "handlers", "first_final": "finalbody"}
-    return steps.selectExpr(
-        "*", "substring_index(slot, '.', 1) AS parent_type", "substring_index(slot, '.', -1) AS field"
-    ).withColumns(
-        {
-            name: F.when(shift("slot").over(family) == F.col("slot"), shift("seq").over(family))
-            for name, shift in (("elder", F.lag), ("sibling", F.lead))
-        }
-        | {
-            name: F.min(F.expr(f"if(field = '{field}', seq, NULL)")).over(whole)
-            for name, field in firsts.items()
-        }
+    neighbours = {
+        name: F.when(shift("slot").over(family) == F.col("slot"), shift("seq").over(family))
+        for name, shift in (("elder", F.lag), ("sibling", F.lead))
+    }
+    blocks = {"first_else": "orelse", "first_handler": "handlers", "first_final": "finalbody"}
+    firsts = {
+        name: F.min(F.expr(f"if(field = '{field}', seq, NULL)")).over(whole)
+        for name, field in blocks.items()
+    }
+    return (
+        steps.withColumn("parent_type", F.substring_index("slot", ".", 1))
+        .withColumn("field", F.substring_index("slot", ".", -1))
+        .withColumns(neighbours | firsts)
     )
 
 
@@ -117,55 +110,67 @@ def _entries(steps: DataFrame) -> DataFrame:
              WHEN field = 'handlers' THEN elder IS NOT NULL
              ELSE elder IS NULL AND (field = 'body' OR parent_type NOT IN {_TRIES}) END
     """
+    kind = f"""
+        CASE WHEN field IN ('handlers', 'cases') THEN if(elder IS NULL, 'next', 'false')
+             WHEN parent_seq = flow_seq THEN 'entry'
+             WHEN field = 'orelse' THEN 'false'
+             WHEN parent_type IN {_WRAPPERS} THEN 'next'
+             ELSE 'true' END AS kind
+    """
     return steps.where(is_entered).selectExpr(
-        "file_path", "flow_seq", "coalesce(elder, parent_seq) AS source", "seq AS target", _ENTRY_KIND
+        "file_path", "flow_seq", "coalesce(elder, parent_seq) AS source", "seq AS target", kind
     )
 
 
 def _with_frames(steps: DataFrame) -> DataFrame:
-    """Add ``frames``, innermost first. Their number is the step's depth of nesting."""
-    levels = "explode(array_prepend(filter(outer_steps, s -> s > flow_seq), seq)) AS level"
-    stacks = (
-        steps.selectExpr("file_path", "seq", levels)
-        .join(steps.selectExpr("file_path", "seq AS level", _FRAME).hint("merge"), ["file_path", "level"])
-        .groupBy("file_path", "seq")
+    """Each step with its ``frames``, innermost first. Their number is its depth of nesting."""
+    levels = F.expr("explode(array_prepend(filter(outer_steps, s -> s > flow_seq), seq))")
+    # Among the steps at or below a level, the level's own step comes first in pre-order.
+    frame = F.first("frame").over(Window.partitionBy("file_path", "level").orderBy("seq"))
+    traits = (
+        "array_contains(filled_fields, 'orelse') AS has_else",
+        "array_contains(filled_fields, 'finalbody') AS has_finally",
+        "always_entered IS NOT TRUE AS can_fail",
+        "sibling IS NULL AS is_last",
+    )
+    return (
+        steps.withColumn("frame", F.expr(_FRAME))
+        .withColumn("level", levels)
+        .withColumn("frame", frame)
+        .groupBy("file_path", "seq", "flow_seq", "type", *map(F.expr, traits))
         .agg(F.sort_array(F.collect_list("frame"), asc=False).alias("frames"))
     )
-    return steps.join(stacks.hint("merge"), ["file_path", "seq"])
 
 
 def _exits(steps: DataFrame) -> DataFrame:
     """Edges that leave a step, by way of every ``finally`` block between it and its target."""
-    departures = ", ".join(
-        f"if({applies}, named_struct('point', {point}, 'mode', {mode}, 'kind', {kind}), NULL)"
-        for applies, point, mode, kind in _DEPARTURES
-    )
+    departures = f"""
+        stack({len(_DEPARTURES)}, {", ".join(sql for way in _DEPARTURES for sql in way)})
+        AS (applies, mode, kind, point)
+    """
     stops = """
         transform(frames, f -> CASE mode WHEN 'next' THEN f.on_next
                                          WHEN 'return' THEN f.on_exit
                                          WHEN 'raise' THEN coalesce(f.on_error, f.on_exit)
                                          ELSE f.on_loop_jump END)
     """
+    level = "int(array_position(transform(stops, stop -> stop IS NOT NULL), true)) - 1"
     # A break goes on from its loop as if that had ended.
-    target = """
-        if(mode = 'break', get(filter(frames, (f, i) -> i > level AND f.on_next IS NOT NULL), 0).on_next,
-           stops[level])
-    """
+    after_loop = "filter(frames, (f, i) -> i > level AND f.on_next IS NOT NULL)[0].on_next"
     passed = "filter(frames, (f, i) -> mode != 'next' AND i < level AND f.cleanup IS NOT NULL)"
-    hops = """
-        posexplode(zip_with(array_prepend(passed.cleanup_end, point),
-                            array_append(passed.cleanup, target),
-                            (source, target) -> named_struct('source', source, 'target', target)))
-    """
     return (
         _with_frames(steps)
-        .selectExpr("file_path", "flow_seq", "frames", f"inline(array_compact(array({departures})))")
+        .selectExpr("file_path", "flow_seq", "frames", departures)
+        .where("applies")
         .withColumn("stops", F.expr(stops))
-        .withColumn("level", F.expr("int(array_position(transform(stops, s -> s IS NULL), false)) - 1"))
+        .withColumn("level", F.expr(level))
         .where("level >= 0")
-        .withColumns({"target": F.expr(target), "passed": F.expr(passed)})
-        .selectExpr("file_path", "flow_seq", "mode", "kind", hops)
-        .selectExpr("file_path", "flow_seq", "col.*", "if(pos = 0, kind, mode) AS kind")
+        .withColumn("last_stop", F.expr(f"if(mode = 'break', {after_loop}, stops[level])"))
+        .withColumn("passed", F.expr(passed))
+        .withColumn("source", F.expr("array_prepend(passed.cleanup_end, point)"))
+        .withColumn("target", F.expr("array_append(passed.cleanup, last_stop)"))
+        .selectExpr("*", "posexplode(arrays_zip(source, target)) AS (hop_no, hop)")
+        .selectExpr("file_path", "flow_seq", "hop.*", "if(hop_no = 0, kind, mode) AS kind")
         .distinct()
     )
 
@@ -173,10 +178,10 @@ def _exits(steps: DataFrame) -> DataFrame:
 def control_flow(nodes: DataFrame) -> DataFrame:
     """The edges ``file_path, flow_seq, source, target, kind`` between the steps of a node table.
 
-    ``nodes`` has the FLOW_COLUMNS and is read several times. The kinds are 'entry', 'next',
-    'true', 'false', 'break', 'continue', 'return', 'raise' and, from an ``assert`` or from any
-    step under a ``try``, 'exception'. Other steps get no edge for the exceptions that they might
-    raise, and context managers are assumed not to swallow any.
+    ``nodes`` has the FLOW_COLUMNS and is read twice. The kinds are 'entry', 'next', 'true',
+    'false', 'break', 'continue', 'return', 'raise' and, from an ``assert`` or from any step under
+    a ``try``, 'exception'. Other steps get no edge for the exceptions that they might raise, and
+    context managers are assumed not to swallow any.
     """
-    steps = _with_siblings(nodes.where(F.col("type").isin(*STEP_TYPES)))
+    steps = _with_siblings(nodes.where(has_type(STEP_TYPES)).repartition("file_path"))
     return _entries(steps).unionByName(_exits(steps))

@@ -7,7 +7,8 @@ WITH parsed AS (
         WHEN json_type(payload) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
         WHEN CASE WHEN topic = 'cpg-nodes' THEN payload ->> 'id'
                   WHEN topic = 'cpg-edges'
-                      THEN (payload ->> 'id') || (payload ->> 'source_id') || (payload ->> 'target_id')
+                      THEN (payload ->> 'id') || (payload ->> 'source_id')
+                          || (payload ->> 'target_id')
                   WHEN topic IN ('cpg-metadata', 'cpg-errors') THEN payload ->> 'file_path'
              END IS NULL THEN 'unidentified'
     END AS problem

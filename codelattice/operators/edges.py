@@ -1,161 +1,167 @@
 """The four kinds of edges, derived from the node table.
 
-A node is the target of at most one edge of each kind, so each kind is one nullable column that
-holds the source. All kinds therefore come out of a single pass over the nodes. AST and CALL
-sources are projections. CFG and DFG sources are windows over a file, which share one shuffle and
-never hold more than the parser has already held in one task.
+A node is the target of at most one edge of each kind, so a kind is defined by one expression that
+gives a node's source. AST and CALL sources are ancestors, and need no shuffle. CFG and DFG sources
+are windows over one file's nodes, which are never more than the parser has held in one task.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from codelattice.functions.evaluation import once
 from codelattice.functions.ids import edge_name, node_id, uuid5
 from codelattice.functions.paths import leading_segments
-from codelattice.model import ASSIGNMENT_TYPES, EDGE_TYPES, FUNCTION_TYPES
+from codelattice.model import ASSIGNMENT_TYPES, FUNCTION_TYPES
 from codelattice.operators.syntax import (
     EXPRESSION_TYPES,
     NODE_TYPES,
     STATEMENT_TYPES,
     NodeColumn,
+    has_type,
     nearest,
     syntax_nodes,
 )
 
+_FLOW_TYPES = STATEMENT_TYPES + EXPRESSION_TYPES
+
 # A name's holder is its nearest ancestor that is not an unpacking pattern.
 _HOLDER_TYPES = tuple(kind for kind in NODE_TYPES if kind not in ("Tuple", "List"))
+_IS_DEFINITION = f"context = 'Store' AND holder_type IN {ASSIGNMENT_TYPES}"
 
-_NODE_COLUMNS = {
-    "AST": {},
-    "CFG": {},
-    "DFG": {
-        "name": NodeColumn("name"),
-        "context": NodeColumn("context"),
-        "holder_type": nearest(_HOLDER_TYPES, "type"),
-        "holder_seq": nearest(_HOLDER_TYPES),
-    },
-    "CALL": {"callee": NodeColumn("callee")},
-}
 
-_IS_FLOW = f"type IN {STATEMENT_TYPES + EXPRESSION_TYPES}"
-_IS_READ = "context = 'Load'"
-_IS_DEFINITION = f"context = 'Store' AND holder_type IN {ASSIGNMENT_TYPES}"
+@dataclass(frozen=True)
+class EdgeKind:
+    """How edges of one type follow from the node table.
 
+    :param source: given the columns that identify a tree, each node's source id or null.
+    :param node_types: the only nodes that have to be looked at; empty for all.
+    :param columns: what the node table must hold.
+    :param ancestor_ids: further id columns, each with SQL for the depth of that ancestor.
+    :param details: columns of the target that the edge carries.
+    """
 
-class _Ancestor(NamedTuple):
-    """An ancestor whose id a kind of edge needs, and the nodes for which it is needed."""
+    type: str
+    source: Callable[[Sequence[str]], Column]
+    node_types: Sequence[str] = ()
+    columns: dict[str, NodeColumn] = field(default_factory=dict)
+    ancestor_ids: dict[str, str] = field(default_factory=dict)
+    details: Sequence[str] = ()
 
-    name: str
-    types: Sequence[str]
-    needed: str
 
+def _latest_before(value: Column | str, keys: Sequence[str], order: Column | str) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(earlier)
 
-_ANCESTORS = {
-    "AST": _Ancestor("parent", NODE_TYPES, "seq > 0"),
-    "DFG": _Ancestor("assignment", _HOLDER_TYPES, _IS_DEFINITION),
-    "CALL": _Ancestor("caller", FUNCTION_TYPES, "type = 'Call'"),
-}
 
-# The node types that a kind of edge is derived from, where that is not all of them.
-EDGE_NODE_TYPES = {"CFG": STATEMENT_TYPES + EXPRESSION_TYPES, "DFG": ("Name",), "CALL": ("Call",)}
+def _previous_flow_node(keys: Sequence[str]) -> Column:
+    is_flow = has_type(_FLOW_TYPES)
+    return F.when(is_flow, _latest_before(F.when(is_flow, F.col("id")), keys, "seq"))
 
-_CARRIED_BY = {"name": "DFG", "callee": "CALL"}
 
+def _latest_assignment(keys: Sequence[str]) -> Column:
+    # A definition counts from the start of its statement, so "z = h(z)" reads itself.
+    moment = F.expr(f"if({_IS_DEFINITION}, holder_seq, seq)")
+    is_read = F.expr("context = 'Load'")
+    return F.when(is_read, _latest_before("assignment_id", [*keys, "name"], moment))
 
-def identified_nodes(
-    files: DataFrame, *attributes: str, kinds: Sequence[str] = EDGE_TYPES, **options
-) -> DataFrame:
-    """The node table with ``id`` and all that ``link`` needs for the given kinds of edges.
 
-    An ancestor's tree path is a prefix of the node's, so its id needs no join.
-    """
-    ancestors = [_ANCESTORS[kind] for kind in kinds if kind in _ANCESTORS]
-    columns = {name: column for kind in kinds for name, column in _NODE_COLUMNS[kind].items()}
-    ids = {"id": node_id("file_path", "ast_path")}
-    for name, types, needed in ancestors:
-        columns[f"{name}_depth"] = nearest(types, "depth")
-        length = F.expr(f"if({needed}, {name}_depth + 1, NULL)")
-        ids[f"{name}_id"] = node_id("file_path", leading_segments("ast_path", length))
-    nodes = syntax_nodes(files, "ast_path", *attributes, **options, **columns)
-    return nodes.withColumns(ids).drop(*(f"{ancestor.name}_depth" for ancestor in ancestors))
+# From the parent to each of its children.
+AST = EdgeKind(
+    "AST",
+    source=lambda keys: F.col("parent_id"),
+    columns={"depth": NodeColumn("depth")},
+    ancestor_ids={"parent_id": "nullif(depth, 0) - 1"},
+)
 
+# From each statement or expression to the next in pre-order.
+CFG = EdgeKind("CFG", source=_previous_flow_node, node_types=_FLOW_TYPES)
 
-def _latest_before(value: Column | str, keys: Sequence[str], order: Column | str) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(value, ignorenulls=True).over(earlier)
+# From the latest earlier assignment to a name, anywhere in the file, to a read of that name.
+DFG = EdgeKind(
+    "DFG",
+    source=_latest_assignment,
+    node_types=["Name"],
+    columns={
+        "name": NodeColumn("name"),
+        "context": NodeColumn("context"),
+        **{f"holder_{name}": nearest(_HOLDER_TYPES, name) for name in ("type", "seq", "depth")},
+    },
+    ancestor_ids={"assignment_id": f"if({_IS_DEFINITION}, holder_depth, NULL)"},
+    details=["name"],
+)
 
+# From the innermost function around a call to that call.
+CALL = EdgeKind(
+    "CALL",
+    source=lambda keys: F.col("caller_id"),
+    node_types=["Call"],
+    columns={"callee": NodeColumn("callee"), "caller_depth": nearest(FUNCTION_TYPES, "depth")},
+    ancestor_ids={"caller_id": "if(type = 'Call', caller_depth, NULL)"},
+    details=["callee"],
+)
 
-def _source(kind: str, keys: Sequence[str]) -> Column:
-    if kind == "CFG":
-        is_flow = F.expr(_IS_FLOW)
-        return F.when(is_flow, _latest_before(F.when(is_flow, F.col("id")), keys, "seq"))
-    if kind == "DFG":
-        # A definition counts from the start of its statement, so "z = h(z)" reads itself.
-        moment = F.expr(f"if({_IS_DEFINITION}, holder_seq, seq)")
-        return F.when(F.expr(_IS_READ), _latest_before("assignment_id", [*keys, "name"], moment))
-    return F.col(f"{_ANCESTORS[kind].name}_id")
+ALL_KINDS = (AST, CFG, DFG, CALL)
 
 
-def link(
-    nodes: DataFrame, kinds: Sequence[str] = EDGE_TYPES, keys: Sequence[str] = ("file_path",)
+def identified_nodes(
+    files: DataFrame, *attributes: str, kinds: Sequence[EdgeKind] = ALL_KINDS, **options
 ) -> DataFrame:
-    """Add one column per kind, named after it: the source of the node's incoming edge.
+    """The table of ``syntax_nodes`` with ``id`` and all that the given kinds of edges need.
 
-    - ``AST``: the parent.
-    - ``CFG``: for a statement or expression, the one before it in pre-order.
-    - ``DFG``: for a read of a name, the latest earlier assignment to that name in the file.
-    - ``CALL``: for a call, the innermost function around it.
+    An ancestor's tree path is a prefix of the node's, so its id needs no join.
     """
-    return nodes.withColumns({kind: _source(kind, keys) for kind in kinds})
-
-
-def _incoming(kinds: Sequence[str]) -> list[Column]:
-    return [F.expr(f"named_struct('edge_type', '{kind}', 'source_id', `{kind}`)") for kind in kinds]
+    columns, ids = {}, {"id": node_id("file_path", "ast_path")}
+    for kind in kinds:
+        columns |= kind.columns
+        for name, depth in kind.ancestor_ids.items():
+            ids[name] = node_id("file_path", leading_segments("ast_path", F.expr(f"{depth} + 1")))
+    return syntax_nodes(files, "ast_path", *attributes, **options, **columns).withColumns(ids)
 
 
 def _edge_id() -> Column:
-    return uuid5(edge_name("file_path", "source_id", "id", "edge_type"))
+    return uuid5(edge_name("file_path", "source_id", "target_id", "type"))
 
 
-def edges_of(nodes: DataFrame, *details: str, kinds: Sequence[str] = EDGE_TYPES) -> DataFrame:
-    """One row per edge between ``identified_nodes``, with details 'name' or 'callee'."""
-    return (
-        link(nodes, kinds)
-        .select("file_path", "id", *details, F.inline(F.array(*_incoming(kinds))))
-        .where("source_id IS NOT NULL")
-        .select(
-            _edge_id().alias("id"),
-            "file_path",
-            "source_id",
-            F.col("id").alias("target_id"),
-            F.col("edge_type").alias("type"),
-            *(F.expr(f"if(edge_type = '{_CARRIED_BY[d]}', {d}, NULL) AS {d}") for d in details),
+def edges_of(nodes: DataFrame, kinds: Sequence[EdgeKind] = ALL_KINDS) -> DataFrame:
+    """The edges between ``identified_nodes``. Each kind reads just its own rows and columns."""
+
+    def of_kind(kind: EdgeKind) -> DataFrame:
+        involved = nodes.where(has_type(kind.node_types)) if kind.node_types else nodes
+        return involved.withColumn("source_id", kind.source(["file_path"])).selectExpr(
+            "file_path", "source_id", "id AS target_id", f"'{kind.type}' AS type", *kind.details
         )
-    )
+
+    edges = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(of_kind, kinds))
+    linked = edges.withColumn("source_id", once(F.col("source_id"))).where("source_id IS NOT NULL")
+    return linked.select(_edge_id().alias("id"), "*")
 
 
-def graph_elements(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ids of all nodes and edges of several versions of each file, in one pass.
+def graph_elements(files: DataFrame, keys: Sequence[str] = ("file_path",)) -> DataFrame:
+    """All nodes and edges in a single pass, for files or for versions that ``keys`` tell apart.
 
-    Rows have the keys, ``element`` ('node' or 'edge'), ``id`` and, for edges, ``source_id`` and
-    ``target_id``. They stay partitioned by file, so comparing versions needs no further shuffle.
+    Rows have the keys, ``element`` ('node' or 'edge') and ``id``. Edges also have ``source_id``,
+    ``target_id``, ``type`` and ``callee``. The rows stay partitioned by file, so comparing its
+    versions needs no further shuffle.
+    """
+    incoming = ", ".join(
+        f"'edge', `{kind.type}`, id, '{kind.type}', {'callee' if kind is CALL else 'NULL'}"
+        for kind in ALL_KINDS
+    )
+    elements = f"""
+        stack({len(ALL_KINDS) + 1}, {incoming}, 'node', NULL, NULL, NULL, NULL)
+        AS (element, source_id, target_id, type, callee)
     """
-    nodes = identified_nodes(files, keys=keys).repartition("file_path")
-    itself = F.expr("named_struct('edge_type', string(NULL), 'source_id', string(NULL))")
-    is_edge = F.col("edge_type").isNotNull()
     return (
-        link(nodes, keys=keys)
-        .select(*keys, "id", F.inline(F.array(itself, *_incoming(EDGE_TYPES))))
-        .where("edge_type IS NULL OR source_id IS NOT NULL")
-        .select(
-            *keys,
-            F.when(is_edge, "edge").otherwise("node").alias("element"),
-            F.coalesce(_edge_id(), "id").alias("id"),
-            "source_id",
-            F.when(is_edge, F.col("id")).alias("target_id"),
-        )
+        identified_nodes(files, keys=keys)
+        .repartition("file_path")
+        .withColumns({kind.type: kind.source(keys) for kind in ALL_KINDS})
+        .selectExpr(*keys, "id", elements)
+        .where("element = 'node' OR source_id IS NOT NULL")
+        .withColumn("id", F.coalesce(_edge_id(), "id"))
     )
 
 
@@ -165,30 +171,26 @@ def count_elements(files: DataFrame, per_file: Sequence[str]) -> DataFrame:
     Counting needs no ids, and only DFG edges depend on the order of nodes. All nodes but names
     are therefore summed up in the task that parsed them, before anything is shuffled.
     """
-    nodes = syntax_nodes(
-        files,
-        per_file=per_file,
-        failures=True,
-        caller_seq=nearest(FUNCTION_TYPES),
-        **_NODE_COLUMNS["DFG"],
-    )
+    caller = nearest(FUNCTION_TYPES)
+    nodes = syntax_nodes(files, per_file=per_file, failures=True, caller=caller, **DFG.columns)
     facts = (*per_file, "error_type")
-    of_names = (F.expr(f"if(type = 'Name', {c}, NULL) AS {c}") for c in ("seq", *_NODE_COLUMNS["DFG"]))
-    summed = nodes.groupBy("file_path", *facts, *of_names).agg(
-        F.expr("count(type) AS nodes"),
-        F.expr(f"count_if({_IS_FLOW}) AS flow_nodes"),
-        F.expr("count_if(type = 'Call' AND caller_seq IS NOT NULL) AS calls"),
-    )
-    definitions = summed.withColumn("assignment_id", F.expr(f"if({_IS_DEFINITION}, seq, NULL)"))
+    of_names = (F.expr(f"if(type = 'Name', {c}, NULL) AS {c}") for c in ("seq", *DFG.columns))
     return (
-        link(definitions, ["DFG"])
+        nodes.groupBy("file_path", *facts, *of_names)
+        .agg(
+            F.count("type").alias("nodes"),
+            F.count_if(has_type(_FLOW_TYPES)).alias("flow_nodes"),
+            F.expr("count_if(type = 'Call' AND caller IS NOT NULL) AS calls"),
+        )
+        .withColumn("assignment_id", F.expr(f"if({_IS_DEFINITION}, seq, NULL)"))
+        .withColumn("assignment", DFG.source(["file_path"]))
         .groupBy("file_path")
         .agg(
             *(F.max(name).alias(name) for name in facts),
             F.expr("sum(nodes) AS nodes"),
             F.expr("greatest(sum(nodes) - 1, 0) AS ast_edges"),
             F.expr("greatest(sum(flow_nodes) - 1, 0) AS cfg_edges"),
-            F.expr("count(DFG) AS dfg_edges"),
+            F.expr("count(assignment) AS dfg_edges"),
             F.expr("sum(calls) AS call_edges"),
         )
     )

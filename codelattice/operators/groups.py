@@ -46,7 +46,7 @@ def map_groups(
         groups = groupby(_tuples(batches), key_of)
         made = (key + row for key, group in groups for row in function(map(values_of, group)))
         for chunk in batched(made, _BATCH_ROWS):
-            arrays = [pa.array(column, kind) for column, kind in zip(zip(*chunk), arrow_schema.types)]
+            arrays = list(map(pa.array, zip(*chunk), arrow_schema.types))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return keyed.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, result)

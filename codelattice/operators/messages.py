@@ -45,12 +45,18 @@ def with_json_object(rows: DataFrame, text: Column, schema: str, name: str) -> D
 
 def _typed(name: str) -> Column:
     if name in PROPERTY_KEYS:
-        return F.expr(f"get_json_object(nullif(_payload.properties, '{{}}'), '$.{PROPERTY_KEYS[name]}')")
+        properties = F.expr("nullif(_payload.properties, '{}')")
+        return F.get_json_object(properties, f"$.{PROPERTY_KEYS[name]}")
     if _FIELD_TYPES[name] == "timestamp":
         return parse_iso(F.col(f"_payload.{name}"))
     return F.expr(f"try_cast(_payload.{name} AS {_FIELD_TYPES[name]})")
 
 
+def _is_event_of(topic: str) -> str:
+    present = (f"_payload.{name} IS NOT NULL" for name in IDENTIFYING_FIELDS[topic])
+    return " AND ".join([f"topic = '{topic}'", *present])
+
+
 def decode(log: DataFrame, fields: Sequence[str], topics: Sequence[str] = TOPICS) -> DataFrame:
     """Add ``problem`` and the given payload fields to every row of a log.
 
@@ -61,12 +67,7 @@ def decode(log: DataFrame, fields: Sequence[str], topics: Sequence[str] = TOPICS
     identifying = [name for topic in topics for name in IDENTIFYING_FIELDS[topic]]
     members = {"properties" if name in PROPERTY_KEYS else name for name in (*fields, *identifying)}
     schema = ", ".join(f"{name} string" for name in sorted(members))
-    identified = " OR ".join(
-        " AND ".join(
-            [f"topic = '{topic}'", *(f"_payload.{n} IS NOT NULL" for n in IDENTIFYING_FIELDS[topic])]
-        )
-        for topic in topics
-    )
+    identified = " OR ".join(map(_is_event_of, topics))
     problem = f"""
         CASE WHEN msg_value IS NULL THEN 'no_value'
              WHEN _payload IS NULL THEN 'not_object'

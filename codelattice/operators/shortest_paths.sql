@@ -1,4 +1,4 @@
--- The fewest hops from each of origins (id) to everything it reaches over arcs (source_id, target_id).
+-- The fewest hops from each of origins (id) to all that it reaches over arcs (source_id, target_id).
 WITH RECURSIVE paths (origin, id, hops) USING KEY (origin, id) AS (
     SELECT DISTINCT id, id, 0 FROM origins
     UNION ALL

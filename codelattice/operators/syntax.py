@@ -3,12 +3,14 @@
 import ast
 import traceback
 import warnings
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
@@ -31,6 +33,9 @@ _ATTRIBUTE_TYPES = {
 }
 _PARSE_ERRORS = (FileNotFoundError, SyntaxError, ValueError, RecursionError, MemoryError)
 _BATCH_ROWS = 4096
+_BUFFER_ROWS = 8 * _BATCH_ROWS
+
+_Lists = dict[str, Sequence]
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,18 @@ def enclosing(places: Sequence[str]) -> NodeColumn:
     return nearest(places, "chain")
 
 
+def has_type(types: Sequence[str]) -> Column:
+    """Whether a node's ``type`` is one of these."""
+    return F.expr(f"type IN ({', '.join(map(repr, types))})")
+
+
+def _failure_row(error: Exception) -> _Lists:
+    kind = type(error).__name__
+    texts = (kind, str(error) or kind, "".join(traceback.format_exception(error)))
+    encoded = ([text.encode(errors="backslashreplace")] for text in texts)
+    return {"seq": [0], **dict(zip(ERROR_COLUMNS, encoded))}
+
+
 @dataclass(frozen=True)
 class _Parser:
     """Turns Arrow batches of files into Arrow batches of nodes, holding one tree at a time."""
@@ -76,40 +93,38 @@ class _Parser:
     schema: pa.Schema
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = self.schema.names[len(self.keys) + len(self.per_file) :]
         for files in batches:
-            owners, values = [], {name: [] for name in self._made_columns()}
+            owners, lists = [], defaultdict(list)
             for index, (path, text) in enumerate(zip(files["file_path"], files["text"])):
                 parsed = self._parse(path.as_py(), text.as_py())
-                blank = [None] * len(parsed["seq"])
-                owners += [index] * len(blank)
-                for name, column in values.items():
-                    column += parsed.get(name, blank)
-                if len(owners) >= 8 * _BATCH_ROWS or index == len(files) - 1:
-                    yield from self._to_arrow(files, owners, values)
-                    owners, values = [], {name: [] for name in values}
-
-    def _made_columns(self) -> list[str]:
-        return self.schema.names[len(self.keys) + len(self.per_file) :]
-
-    def _parse(self, path: str, text: str | None) -> dict[str, Sequence]:
+                nulls = [None] * len(parsed["seq"])
+                owners += [index] * len(nulls)
+                for name in made:
+                    lists[name] += parsed.get(name, nulls)
+                if len(owners) >= _BUFFER_ROWS or index == len(files) - 1:
+                    yield from self._to_arrow(files, owners, lists)
+                    owners, lists = [], defaultdict(list)
+
+    def _parse(self, path: str, text: str | None) -> _Lists:
         try:
             if text is None:
                 raise FileNotFoundError(f"cannot read {path}")
             with warnings.catch_warnings(action="ignore"):
                 tree = FlatTree(text, path, self.wanted)
         except _PARSE_ERRORS as error:
-            kind = type(error).__name__
-            details = (kind, str(error) or kind, traceback.format_exc())
-            encoded = ([detail.encode(errors="backslashreplace")] for detail in details)
-            return {"seq": [0], **dict(zip(ERROR_COLUMNS, encoded))} if self.failures else {"seq": []}
+            return _failure_row(error) if self.failures else {"seq": []}
         return {name: column.values(tree) for name, column in self.columns.items()}
 
-    def _to_arrow(self, files, owners, values) -> Iterator[pa.RecordBatch]:
+    def _to_arrow(
+        self, files: pa.RecordBatch, owners: list[int], lists: _Lists
+    ) -> Iterator[pa.RecordBatch]:
+        """Batches of the buffered nodes. ``owners`` has the row in ``files`` of each."""
         for start in range(0, len(owners), _BATCH_ROWS):
             part = slice(start, start + _BATCH_ROWS)
             made = {
-                name: pa.array(column[part], self.schema.field(name).type)
-                for name, column in values.items()
+                name: pa.array(values[part], self.schema.field(name).type)
+                for name, values in lists.items()
             }
             rows = pa.array(owners[part], pa.int32())
             roots = pc.if_else(pc.equal(made["seq"], 0), rows, None)
@@ -125,7 +140,7 @@ def syntax_nodes(
     per_file: Sequence[str] = (),
     types: Sequence[str] = (),
     failures: bool = False,
-    **ancestors: NodeColumn,
+    **named: NodeColumn,
 ) -> DataFrame:
     """Parse the ``text`` of each file into rows with ``seq`` (pre-order position) and ``type``.
 
@@ -138,9 +153,9 @@ def syntax_nodes(
         count all the nodes in between.
     :param failures: true gives one row, with ``seq`` 0, a null ``type`` and the ``ERROR_COLUMNS``,
         for each file that has no text or does not parse. Otherwise such files give no rows.
-    :param ancestors: columns made with ``nearest`` or ``enclosing``.
+    :param named: columns under names of their own, such as those of ``nearest`` and ``enclosing``.
     """
-    columns = {name: NodeColumn(name) for name in ("seq", "type", *attributes)} | ancestors
+    columns = {name: NodeColumn(name) for name in ("seq", "type", *attributes)} | named
     needed = files.select(*keys, *per_file, "text")
     schema = StructType()
     for name in (*keys, *per_file):
@@ -152,4 +167,4 @@ def syntax_nodes(
     wanted = frozenset(getattr(ast, name) for name in types)
     parser = _Parser(columns, keys, per_file, wanted, failures, to_arrow_schema(schema))
     nodes = needed.mapInArrow(parser, schema)
-    return nodes.where(f"type IS NULL OR type IN ({', '.join(map(repr, types))})") if types else nodes
+    return nodes.where(has_type(types) | F.isnull("type")) if types else nodes

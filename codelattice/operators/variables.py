@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from codelattice.model import FUNCTION_TYPES
 from codelattice.operators.control_flow import FLOW_BODIES, STEP_TYPES
 from codelattice.operators.groups import map_groups
-from codelattice.operators.syntax import NodeColumn, enclosing, nearest
+from codelattice.operators.syntax import NodeColumn, enclosing, has_type, nearest
 
 _COMPREHENSIONS = ("ListComp", "SetComp", "DictComp", "GeneratorExp")
 _ACTIVATIONS = (*FLOW_BODIES, "Lambda.body")
@@ -76,7 +76,7 @@ def variable_accesses(nodes: DataFrame) -> DataFrame:
     """
     own_step = f"if(type IN {STEP_TYPES}, seq, outer_steps[0])"
     accesses = (
-        nodes.where(F.col("type").isin(*ACCESS_TYPES))
+        nodes.where(has_type(ACCESS_TYPES))
         .withColumn("variable", F.explode(F.expr(_VARIABLE_NAMES)))
         .withColumn("effect", F.explode(F.expr(_EFFECTS)))
         .where("variable != '*'")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from codelattice.model import Stamp
+from codelattice.operators import edges
 from codelattice.operators.classification import source_files
-from codelattice.operators.edges import EDGE_NODE_TYPES, edges_of, identified_nodes
 from codelattice.operators.extraction import (
     error_records,
     graph_sizes,
@@ -21,14 +21,14 @@ SHORT_HASH_LENGTH = 12
 
 def _nodes(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     files = source_files(read_checkout(spark, data_dir))
-    nodes = identified_nodes(files, *attributes, kinds=())
+    nodes = edges.identified_nodes(files, *attributes, kinds=())
     return nodes.select("id", "file_path", "type", *attributes)
 
 
-def _edges(spark: SparkSession, data_dir: str, kind: str, *details: str) -> DataFrame:
+def _edges(spark: SparkSession, data_dir: str, kind: edges.EdgeKind) -> DataFrame:
     files = source_files(read_checkout(spark, data_dir))
-    nodes = identified_nodes(files, kinds=[kind], types=EDGE_NODE_TYPES.get(kind, ()))
-    return edges_of(nodes, *details, kinds=[kind])
+    nodes = edges.identified_nodes(files, kinds=[kind], types=kind.node_types)
+    return edges.edges_of(nodes, [kind])
 
 
 def extract_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def node_code_and_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every node to its parent with an AST edge."""
-    return _edges(spark, data_dir, "AST")
+    return _edges(spark, data_dir, edges.AST)
 
 
 def flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The chain has no branches. ``branching_flow_edges`` gives the real control flow.
     """
-    return _edges(spark, data_dir, "CFG")
+    return _edges(spark, data_dir, edges.CFG)
 
 
 def def_use_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,17 +62,20 @@ def def_use_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file is one scope here. ``reaching_definitions`` respects scopes and branches.
     """
-    return _edges(spark, data_dir, "DFG", "name")
+    return _edges(spark, data_dir, edges.DFG)
 
 
 def call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each function to the calls inside it with CALL edges that carry the called name."""
-    return _edges(spark, data_dir, "CALL", "callee")
+    return _edges(spark, data_dir, edges.CALL)
 
 
 def all_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the edges of all four kinds, from a single parse of each source file."""
-    return edges_of(identified_nodes(source_files(read_checkout(spark, data_dir))), "callee")
+    elements = edges.graph_elements(source_files(read_checkout(spark, data_dir)))
+    return elements.where("element = 'edge'").select(
+        "id", "file_path", "source_id", "target_id", "type", "callee"
+    )
 
 
 def file_metadata_records(

@@ -110,13 +110,16 @@ def _function_shapes(files: DataFrame, min_nodes: int) -> DataFrame:
     placed = members.withColumns(
         {name: F.col(name) - F.min(name).over(body) for name in ("seq", "depth")}
     )
-    halves = (f"bit_xor(xxhash64({salt}, seq, depth, type)) FILTER (WHERE seq >= 0)" for salt in "12")
+    halves = (
+        F.expr(f"bit_xor(xxhash64({salt}, seq, depth, type)) FILTER (WHERE seq IS NOT NULL)")
+        for salt in (1, 2)
+    )
     return (
         placed.groupBy("file_path", "owner")
         .agg(
             F.first("header", ignorenulls=True).alias("header"),
             F.count("seq").alias("body_nodes"),
-            F.struct(*map(F.expr, halves)).alias("shape"),
+            F.struct(*halves).alias("shape"),
         )
         .where(F.col("body_nodes") >= min_nodes)
         .select(
@@ -133,7 +136,8 @@ def function_clones(
     spark: SparkSession, data_dir: str, min_nodes: int = MIN_CLONE_NODES
 ) -> DataFrame:
     """Group the functions whose bodies differ only in names and constants."""
-    functions = checkpoint(_function_shapes(source_files(read_checkout(spark, data_dir)), min_nodes))
+    files = source_files(read_checkout(spark, data_dir))
+    functions = checkpoint(_function_shapes(files, min_nodes))
     groups = functions.groupBy("body_nodes", "shape").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )

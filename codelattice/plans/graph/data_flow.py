@@ -74,7 +74,8 @@ def tainted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"any(callee IN {EXECUTING_CALLS}) AS is_sink"),
         )
     )
-    steps = edges.where(f"type = 'DFG' OR type = 'AST' AND source_type IN {CARRIER_TYPES}").selectExpr(
+    carries_taint = f"type = 'DFG' OR type = 'AST' AND source_type IN {CARRIER_TYPES}"
+    steps = edges.where(carries_taint).selectExpr(
         "if(type = 'DFG', source_id, target_id) AS source_id",
         "if(type = 'DFG', target_id, source_id) AS target_id",
     )

@@ -1,4 +1,5 @@
-WITH functions AS ({{plans/graph/stored_functions.sql}}), calls AS ({{plans/graph/resolve_calls.sql}})
+WITH functions AS ({{plans/graph/stored_functions.sql}}),
+calls AS ({{plans/graph/resolve_calls.sql}})
 SELECT *, fan_in = 0 AS uncalled
 FROM (
     SELECT id, file_path, name,

@@ -38,18 +38,14 @@ def _assign_clusters(shares: DataFrame, clusters: int) -> DataFrame:
                             {known} + pmod(hash(type), {_SLOTS_FOR_OTHER_TYPES}))) AS slot"""
     cells = shares.groupBy("file_path", F.expr(slot)).agg(F.sum("share").alias("value"))
     profiles = _as_vectors(cells, ["file_path"], known + _SLOTS_FOR_OTHER_TYPES)
-    files = shares.select("file_path").distinct().count()
+    profiles, files = counted_checkpoint(profiles)
     if not files:
         return profiles.selectExpr("file_path", "0 AS cluster_id")
     # The seed picks rows by their place, so that place must depend on the data alone.
-    profiles = checkpoint(
-        profiles.repartition(clusters + files // _FILES_PER_TASK, "file_path").sortWithinPartitions(
-            "file_path"
-        )
-    )
+    placed = profiles.repartition(clusters + files // _FILES_PER_TASK, "file_path")
     # The default block solver fails if there are fewer distinct profiles than clusters.
-    model = KMeans(k=clusters, seed=_SEED, tol=1e-3, solver="row", predictionCol="cluster_id")
-    return model.fit(profiles).transform(profiles).drop("features")
+    means = KMeans(k=clusters, seed=_SEED, tol=1e-3, solver="row", predictionCol="cluster_id")
+    return means.fit(placed.sortWithinPartitions("file_path")).transform(profiles).drop("features")
 
 
 def cluster_files_by_shape(
@@ -59,27 +55,27 @@ def cluster_files_by_shape(
 
     ``distance`` is the Euclidean distance from a file's shares to the mean of its cluster.
     """
-    counts = (
-        read_nodes(spark, data_dir, "file_path", "type").dropna().groupBy("file_path", "type").count()
-    )
+    nodes = read_nodes(spark, data_dir, "file_path", "type").dropna()
+    counts = nodes.groupBy("file_path", "type").count()
     sizes = counts.groupBy("file_path").agg(F.sum("count").alias("nodes"))
-    shares = checkpoint(counts.join(sizes, "file_path").withColumn("share", F.expr("count / nodes")))
+    shares = counts.join(sizes, "file_path").withColumn("share", F.expr("count / nodes"))
+    shares = checkpoint(shares.drop("count"))
 
     assigned = _assign_clusters(shares, clusters)
-    members = shares.drop("count").join(assigned, "file_path")
-    means = (
+    members = shares.join(assigned, "file_path")
+    # Both broadcast tables have one row per cluster.
+    means = checkpoint(
         members.groupBy("cluster_id", "type")
         .agg(F.sum("share").alias("total"))
-        .join(assigned.groupBy("cluster_id").count(), "cluster_id")
+        .join(F.broadcast(assigned.groupBy("cluster_id").count()), "cluster_id")
         .selectExpr("cluster_id", "type", "total / count AS mean")
     )
-    means = checkpoint(means)
     norms = means.groupBy("cluster_id").agg(F.expr("sum(mean * mean) AS norm"))
     # The types that a file lacks contribute what its own types leave of the mean's squared norm.
     squared = "sum(pow(share - mean, 2)) + greatest(round(max(norm) - sum(mean * mean), 15), 0)"
     return (
         members.join(means, ["cluster_id", "type"])
-        .join(norms, "cluster_id")
+        .join(F.broadcast(norms), "cluster_id")
         .groupBy("file_path", "nodes", "cluster_id")
         .agg(F.expr(f"sqrt({squared}) AS distance"))
     )

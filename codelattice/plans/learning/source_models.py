@@ -18,7 +18,7 @@ from codelattice.sources.tables import read_checkout
 
 SIZE_MODEL_SCHEMA = "intercept double, per_byte double, per_line double"
 
-_SYNTAX_FEATURES = 2**14
+_FEATURES = 2**14
 
 
 def is_held_out() -> Column:
@@ -53,9 +53,8 @@ def predict_graph_size(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit, save and apply a linear model of a file's nodes, to plan capacity before parsing."""
-    roots = syntax_nodes(
-        source_files(read_checkout(spark, data_dir)), "last_seq", per_file=["size_bytes", "num_lines"]
-    ).where("seq = 0")
+    sources = source_files(read_checkout(spark, data_dir))
+    roots = syntax_nodes(sources, "last_seq", per_file=["size_bytes", "num_lines"]).where("seq = 0")
     files = checkpoint(
         roots.withColumns({"nodes": F.expr("last_seq + 1L"), "held_out": is_held_out()})
     )
@@ -98,7 +97,7 @@ def fit_test_classifier(examples: DataFrame) -> PipelineModel | None:
     is_test = F.col("category") == "test"
     weight = F.when(is_test, max(sources, 1) / max(tests, 1)).otherwise(1.0)
     stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=_SYNTAX_FEATURES, binary=True),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True),
         LogisticRegression(weightCol="weight", regParam=0.01, standardization=False, maxIter=25),
     ]
     labelled = examples.withColumns({"label": is_test.cast("double"), "weight": weight})
@@ -117,6 +116,5 @@ def learn_test_code(spark: SparkSession, data_dir: str, output_dir: str | None =
         save_model(model, output_folder(spark, output_dir) / "test_code_model")
         # Rounding hides the last bits, which depend on the order in which tasks finish.
         scored, score = model.transform(scored), F.round(vector_to_array("probability")[1], 6)
-    return scored.withColumn("test_score", score).selectExpr(
-        "file_path", "category", "test_score", "if(test_score >= 0.5, 'test', 'source') AS predicted"
-    )
+    scores = scored.select("file_path", "category", score.alias("test_score"))
+    return scores.withColumn("predicted", F.expr("if(test_score >= 0.5, 'test', 'source')"))

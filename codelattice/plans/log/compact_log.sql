@@ -4,4 +4,5 @@ SELECT topic, subject, partition_id, msg_offset, msg_key, msg_value,
 FROM (
     SELECT *, if(topic IN ('cpg-nodes', 'cpg-edges'), id, file_path) AS subject FROM log_events
 )
-QUALIFY row_number() OVER (PARTITION BY topic, subject ORDER BY msg_offset DESC, partition_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY topic, subject ORDER BY msg_offset DESC, partition_id DESC) = 1

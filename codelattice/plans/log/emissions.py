@@ -88,6 +88,6 @@ def emission_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             "kept_edges",
             "edges - kept_edges AS added_edges",
             "previous.edges - kept_edges AS removed_edges",
+            "added_nodes + removed_nodes + added_edges + removed_edges = 0 AS stable",
         )
-        .withColumn("stable", F.expr("added_nodes + removed_nodes + added_edges + removed_edges = 0"))
     )

@@ -3,7 +3,8 @@ per_file AS (
     SELECT make_timestamp(epoch_us(occurred_at))::DATE AS error_day, error_type, file_path,
         count(*) AS n
     FROM (
-        SELECT DISTINCT file_path, occurred_at, error_type FROM log_events WHERE topic = 'cpg-errors'
+        SELECT DISTINCT file_path, occurred_at, error_type
+        FROM log_events WHERE topic = 'cpg-errors'
     )
     GROUP BY ALL
 )

@@ -8,4 +8,5 @@ SELECT file_path, if(ok, 'SUCCESS', 'FAILED') AS status, last_success,
         AS open_failures
 FROM marked
 WINDOW file AS (PARTITION BY file_path)
-QUALIFY row_number() OVER (file ORDER BY moment DESC, ok DESC, msg_offset DESC, partition_id DESC) = 1
+QUALIFY row_number() OVER (
+    file ORDER BY moment DESC, ok DESC, msg_offset DESC, partition_id DESC) = 1

@@ -21,7 +21,8 @@ SAMPLED_TOPICS = (NODES, EDGES, METADATA)
 
 def missing_topics(broker_topics: DataFrame) -> list[str]:
     """The topics that the parser needs and the broker does not list."""
-    listed = broker_topics.where(F.col("topic").isin(*TOPICS)).agg(F.collect_set("topic")).first()[0]
+    required = broker_topics.where(F.col("topic").isin(*TOPICS))
+    (listed,) = required.agg(F.collect_set("topic")).first()
     return [topic for topic in TOPICS if topic not in listed]
 
 

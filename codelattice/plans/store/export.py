@@ -1,7 +1,5 @@
 """Live stores as input tables, so that every batch job can run on them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +40,7 @@ def export_tables(stores: Stores, target: Folder, checkout: DataFrame | None = N
         ],
     }
     for name, schema in SCHEMAS.items():
-        empty = no_rows(target.spark, schema)
-        table = reduce(DataFrame.union, (rows.to(empty.schema) for rows in sources.get(name, [])), empty)
+        table = no_rows(target.spark, schema)
+        for rows in sources.get(name, []):
+            table = table.union(rows.to(table.schema))
         target.add(f"{name}.parquet", table.write.parquet)

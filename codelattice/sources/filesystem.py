@@ -47,9 +47,9 @@ class Folder:
             raise OSError(f"cannot create {target.path}; is another writer at work?")
         return target
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and read them back, for several readers of few columns each."""
-        path = (self / name).path
+        path = (self / uuid.uuid4().hex).path
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -61,7 +61,9 @@ def stream_files(
 ) -> DataFrame:
     """Parquet files as a stream, oldest first, in batches of at most ``batch_bytes``."""
     limit = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(pattern)
+    # By default Spark would skip a file that is copied in with a modification time of a week ago.
+    reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+    return reader.schema(schema).parquet(pattern)
 
 
 def read_checkout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from codelattice.operators.classification import is_python_file, with_text
 from codelattice.operators.extraction import with_status
 from codelattice.operators.keyed import broadcast_if_small, latest_per_key
 from codelattice.plans.checkout.publishing import publish
-from codelattice.session import checkpoint, use_all_cores
+from codelattice.session import checkpoint, counted_checkpoint, use_all_cores
 from codelattice.sources.filesystem import output_folder
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
 from codelattice.sources.message_log import MessageLog, log_in
@@ -38,13 +38,14 @@ class IncrementalParser(Consumer[DataFrame]):
     @property
     def files(self) -> KeyedTable:
         """The outcome of each file's latest edit."""
-        return KeyedTable(self.folder / "files", _FILE_STATE, keep_latest(["file_path"], EDIT_ORDER))
+        merge = keep_latest(["file_path"], EDIT_ORDER)
+        return KeyedTable(self.folder / "files", _FILE_STATE, merge)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return source.where(is_python_file()).writeStream.foreachBatch(self.store)
 
     def store(self, edits: DataFrame, batch_id: int) -> None:
-        fresh = self._newer_than_stored(checkpoint(latest_per_key(edits, ["file_path"], EDIT_ORDER)))
+        fresh = self._newer_than_stored(latest_per_key(edits, ["file_path"], EDIT_ORDER))
         states = fresh.where("content IS NULL").selectExpr(
             "file_path",
             *EDIT_ORDER,
@@ -63,12 +64,13 @@ class IncrementalParser(Consumer[DataFrame]):
 
     def _newer_than_stored(self, edits: DataFrame) -> DataFrame:
         """Leave out late and repeated edits, whose graphs would overwrite newer ones."""
+        edits, count = counted_checkpoint(edits)
         if self.files.is_new():
             return edits
         offered = edits.select("file_path", F.struct(*EDIT_ORDER).alias("offered"))
         outdated = (
             self.files.read_unmerged()
-            .join(broadcast_if_small(offered, edits.count()), "file_path")
+            .join(broadcast_if_small(offered, count), "file_path")
             .where(F.struct(*EDIT_ORDER) >= F.col("offered"))
         )
         return checkpoint(edits.join(outdated, "file_path", "left_anti"))
@@ -80,5 +82,5 @@ def stream_incremental_parse(
     """Parse and publish files as their edits arrive, and return each file's current state."""
     output = output_folder(spark, output_dir)
     parser = IncrementalParser(output, log_in(output))
-    parser.catch_up(stream_files(spark, table_pattern(data_dir, "file_edits"), SCHEMAS["file_edits"]))
-    return parser.files.read()
+    edits = stream_files(spark, table_pattern(data_dir, "file_edits"), SCHEMAS["file_edits"])
+    return parser.catch_up(edits).files.read()

@@ -6,12 +6,7 @@ import logging
 import pytest
 
 from codelattice.model import EDGES, ERRORS, METADATA, NODES, Stamp
-from codelattice.operators.extraction import (
-    extract_graph,
-    graph_messages,
-    graph_sizes,
-    reject_invalid,
-)
+from codelattice.operators.extraction import extract_graph, graph_messages, graph_sizes, validated
 from codelattice.operators.syntax import syntax_nodes
 from codelattice.plans.checkout.discovery import summarise
 from codelattice.plans.checkout.publishing import dry_run
@@ -65,7 +60,7 @@ def test_huge_integers_are_printed(spark):
 
 @pytest.mark.parametrize("damage", ["repeated node", "repeated edge", "lost node"])
 def test_an_invalid_graph_sends_only_an_error(spark, folder, damage):
-    graph = extract_graph(files_of(spark, good="x = 1", bad="y = 2"), folder)
+    graph = extract_graph(files_of(spark, good="x = 1", bad="y = 2"), folder.stage)
     nodes, edges = graph.nodes, graph.edges
     victim = "file_path = 'bad.py' AND type IN ('Constant', 'CFG')"
     if damage == "repeated node":
@@ -75,7 +70,7 @@ def test_an_invalid_graph_sends_only_an_error(spark, folder, damage):
     else:
         nodes = nodes.where(f"NOT ({victim})")
 
-    checked = reject_invalid(graph.outcomes.drop("nodes", "edges"), nodes, edges)
+    checked = validated(graph._replace(nodes=nodes, edges=edges))
     messages = graph_messages(checked, Stamp()).collect()
     assert {row.topic for row in messages if row.origin_file == "good.py"} == {NODES, EDGES, METADATA}
     (error,) = [row for row in messages if row.origin_file == "bad.py"]

@@ -97,6 +97,12 @@ def test_a_test_in_disguise_is_found_and_the_model_is_saved(spark, folder, tmp_p
     assert PipelineModel.load(current_path(folder / "test_code_model")).stages
 
 
+@pytest.mark.parametrize("place", ["lib", "tests"])
+def test_with_one_category_that_one_is_predicted(spark, tmp_path, place):
+    data_dir = write_checkout(tmp_path, {f"{place}/{n}.py": f"x = {n}" for n in range(12)})
+    assert balanced_accuracy(collect(source_models.learn_test_code(spark, data_dir))) == 1
+
+
 @on(graph_models.cluster_files_by_shape)
 def test_clusters_are_tight_and_distances_exact(result):
     nodes = {row["id"]: row for row in read_rows(result.data_dir, "graph_nodes")}.values()

@@ -77,7 +77,7 @@ def test_a_failed_write_leaves_the_previous_snapshot(spark, folder):
 def test_scratch_space_lies_in_the_shared_folder_and_goes_away(spark):
     with scratch_folder(spark) as scratch:
         assert scratch.path.startswith(shared_folder(spark))
-        assert scratch.stage("rows", spark.range(2)).count() == 2
+        assert scratch.stage(spark.range(2)).count() == 2
     assert scratch.names() == []
 
 

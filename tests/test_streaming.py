@@ -140,6 +140,20 @@ def test_a_batch_that_is_run_again_counts_once(spark, folder, tmp_path):
     assert monitors.TopicThroughput(folder).read().first().deliveries == 2
 
 
+def test_a_running_sink_picks_up_a_log_that_did_not_exist_at_its_start(spark, folder):
+    log, sink = log_in(folder), sinks.MetadataSink(folder)
+    running = sink.start(log, "100 milliseconds")
+    try:
+        for offset in range(2):
+            rows = [message(METADATA, offset, {"file_path": f"{offset}.py"})]
+            log.add_segment(spark.createDataFrame(arrow_table("topic_log", rows)))
+            while sink.committed_batch() < offset:
+                assert not running.awaitTermination(0.1)
+            assert sink.documents.read().count() == offset + 1
+    finally:
+        running.stop()
+
+
 def test_a_late_error_joins_two_bursts(spark, folder, tmp_path):
     def bursts_after(*seconds):
         errors = [{"file_path": "a.py", "occurred_at": at(second)} for second in seconds]
