@@ -11,7 +11,7 @@ import pytest
 
 from codelattice.sources.filesystem import Folder
 from tests.support.awkward_tables import awkward_tables
-from tests.support.tables import collect, start_test_session, write_tables
+from tests.support.tables import collect, plan_of, start_test_session, write_tables
 
 BUILT_DATA_SETS = {"awkward": awkward_tables, "empty": dict}
 CONCURRENT_JOBS = 5
@@ -53,9 +53,10 @@ def locate(tmp_path_factory) -> Callable[[str], str]:
 
 @dataclass(frozen=True)
 class Result:
-    """What a job returned, what it read and where it wrote."""
+    """What a job returned, by which plan, what it read and where it wrote."""
 
     rows: list[dict]
+    plan: str
     data_dir: str
     output: Path
 
@@ -67,7 +68,7 @@ def results(request, spark, locate, tmp_path_factory):
     def run(job, data_dir, output):
         writes = "output_dir" in inspect.signature(job).parameters
         rows = job(spark, data_dir, **({"output_dir": str(output)} if writes else {}))
-        return Result(collect(rows), data_dir, output)
+        return Result(collect(rows), plan_of(rows), data_dir, output)
 
     wanted = dict.fromkeys(
         (item.callspec.params["job"], item.callspec.params["data_set"])

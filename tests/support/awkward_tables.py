@@ -147,7 +147,8 @@ def _log(random):
             for payload in payloads:
                 offset += random.choice([1] * 40 + [2, 3, 2**BLOCK_BITS * partition + 1])
                 logged_at = at(random.choice([0, 10, 10.5, 70, 3600]), random.choice([0, 8, 20]))
-                rows.append(message(topic, offset, payload, partition, random.choice(_FILES), logged_at))
+                origin = random.choice(_FILES)
+                rows.append(message(topic, offset, payload, partition, origin, logged_at))
     rows.append(message(NODES, 2**40, ' \n{"id": "padded"}\t', partition=7))
     whole_run = {"file_path": "done.py", "event_time": at(1), "id": "root"}
     rows += [message(topic, 0, whole_run, origin="done.py") for topic in (NODES, METADATA)]
@@ -156,20 +157,31 @@ def _log(random):
 
 def _checkpoints(random):
     def offsets():
-        ends = {str(p): 2**BLOCK_BITS * random.choice([1, 1, 2]) + random.randint(-60, 60) for p in range(3)}
+        ends = {
+            partition: 2**BLOCK_BITS * random.choice([1, 1, 2]) + random.randint(-60, 60)
+            for partition in "012"
+        }
         topics = random.sample([NODES, METADATA, "unknown"], 2)
         return json.dumps({topic: dict(random.sample(sorted(ends.items()), 2)) for topic in topics})
 
-    unreadable = ['{"cpg-nodes":{"0":', '{"logOffset":3}', '{"t":{"x":1}}', '{"t":{"0":null}}', '{"t":{"0":1.5}}']
+    unreadable = [
+        '{"cpg-nodes":{"0":',
+        '{"logOffset":3}',
+        '{"t":{"x":1}}',
+        '{"t":{"0":null}}',
+        '{"t":{"0":1.5}}',
+    ]
     files = {"idle/metadata": "{}", "loose file": "", "only commits/commits/3": "v1"}
     for consumer in "abcdefgh":
         for batch in (0, 1, 9, 10, 4095, 4096, 10**17):
             line = offsets() if random.random() < 0.75 else random.choice(unreadable)
             if random.random() < 0.85:
-                files[f"{consumer}/offsets/{batch}"] = random.choice([f"v1\n{{}}\n{line}"] * 8 + [line, None])
+                contents = [f"v1\n{{}}\n{line}"] * 8 + [line, None]
+                files[f"{consumer}/offsets/{batch}"] = random.choice(contents)
             if random.random() < 0.7:
                 files[f"{consumer}/commits/{batch}"] = random.choice(["v1", None])
-        for stray in ("offsets/007", "offsets/5.tmp", "offsets/6\n", "x/offsets/8", f"commits/{10**18}"):
+        strays = ("offsets/007", "offsets/5.tmp", "offsets/6\n", "x/offsets/8", f"commits/{10**18}")
+        for stray in strays:
             files[f"{consumer}/{stray}"] = f"v1\n{{}}\n{offsets()}"
     return [{"path": path, "content": text, "modified_at": at()} for path, text in files.items()]
 
@@ -198,7 +210,9 @@ def awkward_tables(seed=7):
     late = {"edit_id": 99, "file_path": "pkg/new.py", "content": b"late", "edited_at": at()}
     topics = {NODES: 3, EDGES: 1, METADATA: 2, "unused": 1, "no partitions": 0}
     return {
-        "repo_files": [{"path": path, "content": _as_bytes(text)} for path, text in CHECKOUT.items()],
+        "repo_files": [
+            {"path": path, "content": _as_bytes(text)} for path, text in CHECKOUT.items()
+        ],
         "file_edits": [*edits, late, edits[0]],
         "parse_requests": [
             {"request_id": number, "path": path, "requested_at": at()}

@@ -144,7 +144,9 @@ class File:
         header = "\n".join((self.text or "").split("\n")[:10]).lower()
         phrases = ("auto-generated", "autogenerated", "do not edit", "do not modify")
         return {
-            "generated_path": any(f in ("build", "dist") or f.endswith(".egg-info") for f in folders),
+            "generated_path": any(
+                folder in ("build", "dist") or folder.endswith(".egg-info") for folder in folders
+            ),
             "generated_header": any(phrase in header for phrase in phrases),
             "setup_name": name.lower() in ("setup.py", "conftest.py", "__init__.py"),
             "test_folder": any(folder.lower() in ("test", "tests") for folder in folders),
@@ -240,7 +242,8 @@ class Checkout:
                 return "deleted"
             return "unchanged" if old.text == new.text else "modified"
 
-        versions = [(self[path], File(path, rows[-1]["content"])) for path, rows in self.edits.items()]
+        edited = [File(path, rows[-1]["content"]) for path, rows in self.edits.items()]
+        versions = [(self[new.path], new) for new in edited]
         return [(kind(old, new), old, new) for old, new in versions]
 
     def _module(self, parts):
@@ -259,7 +262,8 @@ class Checkout:
 
     @cached_property
     def imports(self):
-        pairs = ((f.path, self._imported(alias)) for f in self.python for alias in f.find(ast.alias))
+        aliases = (alias for file in self.python for alias in file.find(ast.alias))
+        pairs = ((alias.file.path, self._imported(alias)) for alias in aliases)
         return Counter(pair for pair in pairs if pair[1] not in (None, pair[0]))
 
     @cached_property

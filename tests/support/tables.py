@@ -28,7 +28,8 @@ def start_test_session():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Short jobs finish sooner if the JVM does not try to optimize them.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -101,6 +102,11 @@ def collect(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame):
+    """The physical plan as text; for a frame that was collected, the plan as it finally ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def query(data_dir, statement):
     """Run SQL in an in-process DuckDB that sees the tables of a data folder."""
     with duckdb.connect() as database:

@@ -141,5 +141,6 @@ def test_module_rank(result):
 
     importers = Counter(imported for _, imported in checkout.imports)
     assert len(result.rows) == len(paths)
-    assert {row["file_path"]: row["score"] for row in result.rows} == pytest.approx(scores, rel=1e-9)
+    found = {row["file_path"]: row["score"] for row in result.rows}
+    assert found == pytest.approx(scores, rel=1e-9)
     assert all(row["importers"] == importers[row["file_path"]] for row in result.rows)

@@ -31,7 +31,8 @@ def files_of(spark, **texts):
 
 
 def test_counts_of_small_programs(spark):
-    files = files_of(spark, empty="", plain="def f(a):\n x = a\n return g(x)\ny = 1", deco=DECORATED)
+    plain = "def f(a):\n x = a\n return g(x)\ny = 1"
+    files = files_of(spark, empty="", plain=plain, deco=DECORATED)
     counts = ("nodes", "ast_edges", "cfg_edges", "dfg_edges", "call_edges")
     assert sorted(graph_sizes(files).select("file_path", *counts).collect()) == [
         ("deco.py", 58, 57, 32, 5, 2),
@@ -72,7 +73,8 @@ def test_an_invalid_graph_sends_only_an_error(spark, folder, damage):
 
     checked = validated(graph._replace(nodes=nodes, edges=edges))
     messages = graph_messages(checked, Stamp()).collect()
-    assert {row.topic for row in messages if row.origin_file == "good.py"} == {NODES, EDGES, METADATA}
+    topics = {row.topic for row in messages if row.origin_file == "good.py"}
+    assert topics == {NODES, EDGES, METADATA}
     (error,) = [row for row in messages if row.origin_file == "bad.py"]
     assert (error.topic, json.loads(error.msg_value)["error_type"]) == (ERRORS, "ValueError")
 
@@ -82,7 +84,7 @@ def test_a_dry_run_shows_one_payload_per_topic(spark, caplog):
         summary = dry_run(files_of(spark, a="", b="x = 1", c="("), Stamp(at(), "9.9")).first()
     assert summary == (3, 2, 1, 6, 6)
     samples = [text for text in caplog.messages if '"schema_version":"9.9"' in text]
-    assert sorted(text.split()[2] for text in samples) == [f"{t}:" for t in (EDGES, METADATA, NODES)]
+    assert [text.split()[2].rstrip(":") for text in samples] == [EDGES, METADATA, NODES]
     assert all('"event_time":"2025-03-01T00:00:00Z"' in text for text in samples)
 
 

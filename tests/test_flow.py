@@ -86,7 +86,7 @@ class RandomProgram:
             self._block(depth + 1, in_loop)
 
     def _block(self, depth, in_loop):
-        compound = ["if", "while", "for", "with", *["try"] * 2 * self.exceptions] if depth < 4 else []
+        compound = ["if", "while", "for", "with", *["try"] * 2 * self.exceptions] * (depth < 4)
         for _ in range(self.random.randint(1, 2) + (depth == 1)):
             kind = self.random.choice(["assign"] * depth + compound)
             if kind == "assign":
@@ -195,7 +195,8 @@ def test_the_analyses_cover_every_run_and_without_exceptions_nothing_else(analys
     for path, program in PROGRAMS.items():
         steps, flows = program.observe()
         edges = program.reporting_steps(analysed[branching_flow_edges][path])
-        links = {(r["definition_line"], r["use_line"]) for r in analysed[reaching_definitions][path]}
+        rows = analysed[reaching_definitions][path]
+        links = {(row["definition_line"], row["use_line"]) for row in rows}
         assert steps <= edges and flows <= links, program.text
         if not program.exceptions:
             assert (steps, flows) == (edges, links), program.text

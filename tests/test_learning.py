@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from codelattice.model import FUNCTION_TYPES
 from codelattice.plans.learning import graph_models, source_models
 from codelattice.sources.snapshots import current_path
 from tests.support.brute_force import File, checkout_of, digest
@@ -145,7 +146,7 @@ def test_clusters_do_not_depend_on_partitioning(spark, locate):
 @on(graph_models.function_embeddings)
 def test_every_function_gets_a_unit_vector(result):
     nodes = read_rows(result.data_dir, "graph_nodes")
-    functions = {node["id"] for node in nodes if node["type"] in ("FunctionDef", "AsyncFunctionDef")}
+    functions = {node["id"] for node in nodes if node["type"] in FUNCTION_TYPES}
     assert sorted(row["id"] for row in result.rows) == sorted(functions)
     for row in result.rows:
         assert len(row["embedding"]) == graph_models.EMBEDDING_SIZE
@@ -171,9 +172,15 @@ def test_the_most_similar_functions_are_of_the_same_family(spark, tmp_path):
         for node in file.nodes
     ]
     edges = [
-        {"id": e.id, "source_id": e.source.id, "target_id": e.target.id, "type": e.type, "callee": e.callee}
+        {
+            "id": edge.id,
+            "source_id": edge.source.id,
+            "target_id": edge.target.id,
+            "type": edge.type,
+            "callee": edge.callee,
+        }
         for file in files
-        for e in file.edges
+        for edge in file.edges
     ]
     data_dir = write_tables(tmp_path, graph_nodes=nodes, graph_edges=edges)
     embeddings = spark.createDataFrame(graph_models.function_embeddings(spark, data_dir).toArrow())

@@ -32,10 +32,12 @@ def test_neighbours_and_runs_do_not_depend_on_blocks(spark, labelled_times, bloc
         times = [None, *(t for stretch in stretches for t in stretch), None]
         neighbours += [(key, n, *times[n - 1 : n + 2]) for n in range(1, len(times) - 1)]
         starts = [None, *(stretch[0] for stretch in stretches), None]
-        runs += [(key, n, len(s), s[-1], *starts[n - 1 : n + 2]) for n, s in enumerate(stretches, 1)]
+        for n, stretch in enumerate(stretches, 1):
+            runs.append((key, n, len(stretch), stretch[-1], *starts[n - 1 : n + 2]))
 
     found = with_neighbours(rows, ["key"], ["t"])
-    assert sorted(found.select("key", "position", "previous.t", "t", "following.t").collect()) == neighbours
+    found = found.select("key", "position", "previous.t", "t", "following.t")
+    assert sorted(found.collect()) == neighbours
     found = consecutive_runs(rows, ["key"], ["t"], "label").select(
         "key", "run_no", "length", "last.t", "previous_first.t", "first.t", "next_first.t"
     )
@@ -60,7 +62,7 @@ class RandomGraph:
         self.arcs = arcs
         self.graph = build_graph(
             spark.createDataFrame([(v,) for v in self.ids], "id string"),
-            spark.createDataFrame([*arcs, ("a00", "unknown")], "source_id string, target_id string"),
+            spark.createDataFrame([*arcs, ("a00", "unknown")], ["source_id", "target_id"]),
             homes=[F.substring("id", 1, 1)],
             max_part_size=max_part_size,
         )
@@ -93,12 +95,17 @@ def test_large_homes_are_split(spark):
 def test_nearest_origins(example, keep):
     reach = example.reach()
     origins = [vertex for vertex in example.ids if vertex.endswith(("00", "07"))]
+
+    def ranked(vertex):
+        return sorted((reach[start][vertex], start) for start in origins if vertex in reach[start])
+
     expected = [
         (vertex, hops, origin)
         for vertex in sorted(example.ids)
-        for hops, origin in sorted((reach[o][vertex], o) for o in origins if vertex in reach[o])[:keep]
+        for hops, origin in ranked(vertex)[:keep]
     ]
-    found = nearest_origins(example.graph.arcs, example.graph.seeds(F.col("id").isin(origins)), keep)
+    seeds = example.graph.seeds(F.col("id").isin(origins))
+    found = nearest_origins(example.graph.arcs, seeds, keep)
     assert sorted(found.select("id", "hops", "origin").collect()) == expected
 
 

@@ -59,9 +59,10 @@ def test_a_scan_gives_sizes_and_hashes(spark, tree):
 
 def test_a_new_file_list_replaces_the_old_one_and_keeps_any_name(spark, folder):
     def checkout(*paths):
-        return spark.createDataFrame([(path, b"") for path in paths], "file_path string, content binary")
+        return spark.createDataFrame([(path, b"") for path in paths], ["file_path", "content"])
 
-    names = [" a.py", '"b",.py', "c\r\nd.py", "e\rf.py", "#g.py", "\ufeffh.py", "\ti\x01.py", '"".py']
+    stems = [" a", '"b",', "c\r\nd", "e\rf", "#g", "\ufeffh", "\ti\x01", '""']
+    names = [f"{stem}.py" for stem in stems]
     save_file_list(checkout("old.py"), folder)
     save_file_list(checkout(*names), folder)
     assert sorted(row.relative_path for row in read_file_list(folder).collect()) == sorted(names)

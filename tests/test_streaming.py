@@ -59,7 +59,9 @@ def cut_off(consumer):
 
 
 def assert_distinct_events(rows, data_dir):
-    events = expand_sql("FROM ({{operators/log_events.sql}}) WHERE id IS NOT NULL AND event_time IS NOT NULL")
+    events = expand_sql(
+        "FROM ({{operators/log_events.sql}}) WHERE id IS NOT NULL AND event_time IS NOT NULL"
+    )
     keys = query(data_dir, f"SELECT DISTINCT topic, id, event_time {events}")
     assert_same_rows(pick(rows, "topic", "id", "event_time"), keys)
     messages = query(data_dir, f"SELECT topic, id, event_time, msg_offset {events}")
@@ -167,10 +169,14 @@ def test_a_late_error_joins_two_bursts(spark, folder, tmp_path):
 
 def test_the_restart_drill_reports_both_runs(spark, folder):
     def rows(*events):
-        messages = [message(METADATA, n, {"file_path": path, "sha256": str(n)}) for n, path in events]
+        messages = [
+            message(METADATA, offset, {"file_path": path, "sha256": str(offset)})
+            for offset, path in events
+        ]
         return spark.createDataFrame(arrow_table("topic_log", messages))
 
-    report = restart_drill(rows((5, "a"), (5, "a"), (1, "b")), rows((2, "a"), (3, "b"), (4, "c")), folder)
+    before, after = rows((5, "a"), (5, "a"), (1, "b")), rows((2, "a"), (3, "b"), (4, "c"))
+    report = restart_drill(before, after, folder)
     assert sorted(report.drop("processed_at").collect()) == [
         ("a", 2, 1, "5", "5"),
         ("b", 1, 1, "1", "3"),
@@ -184,10 +190,12 @@ def test_a_late_or_repeated_edit_is_neither_published_nor_stored(spark, folder,
 
     parser = IncrementalParser(folder, log_in(folder))
     first = [edit(1, "a.py", 10, b"x = 1"), edit(2, "b.py", 10, b""), edit(3, "c.py", 10, None)]
-    second = [first[0], edit(4, "a.py", 5, b"("), edit(5, "b.py", 10, None), edit(6, "c.py", 11, b"(")]
+    late, repeated = edit(4, "a.py", 5, b"("), first[0]
+    second = [repeated, late, edit(5, "b.py", 10, None), edit(6, "c.py", 11, b"(")]
+    arrivals = f"{tmp_path}/file_edits.parquet"
     for edits in (first, second):
         deliver(tmp_path, edits, "file_edits")
-        parser.catch_up(stream_files(spark, f"{tmp_path}/file_edits.parquet", SCHEMAS["file_edits"]))
+        parser.catch_up(stream_files(spark, arrivals, SCHEMAS["file_edits"]))
 
     assert sorted(parser.files.read().select("edit_id", "status", "nodes").collect()) == [
         (1, "SUCCESS", 5),

@@ -74,7 +74,8 @@ def test_the_merged_table_is_whole_and_merging_again_skips_everything(job, resul
             assert pick([row], *columns) == pick([changed[row["id"]]], *columns)
         else:
             assert row == stored[row["id"]]
-    assert all(row["action"] == "skipped" for row in rerun(job, result, tmp_path, graph_nodes=merged))
+    again = rerun(job, result, tmp_path, graph_nodes=merged)
+    assert all(row["action"] == "skipped" for row in again)
 
 
 @on(maintenance.prune_stale_graph)
@@ -107,7 +108,8 @@ def test_replaced_files_get_the_new_graph_and_others_stay(result):
 
     replacing = {(row["file_path"], row["replaced_at"]) for row in result.rows}
     statement = "FROM ({{plans/log/emitted_events.sql}}) WHERE is_edge"
-    sent = query(result.data_dir, f"{expand_sql(statement)} ORDER BY event_time, msg_offset, partition_id")
+    oldest_first = "ORDER BY event_time, msg_offset, partition_id"
+    sent = query(result.data_dir, expand_sql(f"{statement} {oldest_first}"))
     expected = by_id(edge for edge in old_edges.values() if edge["source_id"] not in touched)
     expected |= by_id(e for e in sent if (e["origin_file"], e["event_time"]) in replacing)
     attached = [e for e in expected.values() if not deleted & {e["source_id"], e["target_id"]}]
