@@ -74,6 +74,9 @@ IDENTIFYING_FIELDS = {
     ERRORS: ("file_path",),
 }
 
+# The columns that name a partition of the log.
+PARTITION = ("topic", "partition_id")
+
 # Of several messages of a topic, the last one is the greatest in these columns.
 LOG_ORDER = ("msg_offset", "partition_id")
 

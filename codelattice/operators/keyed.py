@@ -27,17 +27,20 @@ def latest_per_key(
     return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows that may crowd on one key to an aggregate that has one row per key.
+def splittable(table: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows that may crowd on one of its keys.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
     straight from a shuffle. An aggregate is already partitioned by its key and would not be
     shuffled again, which would leave all rows of the hot key in a single task. Rebalancing it
     restores the split. It is still broadcast if it turns out to be small.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    return table.hint("rebalance")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row per key, splitting hot keys over tasks."""
+    return rows.join(splittable(table), on, how)
 
 
 def broadcast_if_small(rows: DataFrame, counted: int) -> DataFrame:
@@ -48,7 +51,7 @@ def broadcast_if_small(rows: DataFrame, counted: int) -> DataFrame:
 def with_endpoint(edges: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
     """Join edges to the node at one end, 'source' or 'target', prefixing its columns with that."""
     prefixed = nodes.toDF(*(f"{end}_{name}" for name in nodes.columns))
-    return lookup(edges, prefixed, f"{end}_id", how)
+    return edges.join(prefixed, f"{end}_id", how)
 
 
 def with_endpoints(edges: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:

@@ -83,6 +83,11 @@ def decode(log: DataFrame, fields: Sequence[str], topics: Sequence[str] = TOPICS
     )
 
 
+def without_usable_values(decoded: DataFrame) -> DataFrame:
+    """Keep the bulky ``msg_value`` only where there is a problem, for the quarantine."""
+    return decoded.withColumn("msg_value", F.expr("if(problem IS NULL, NULL, msg_value)"))
+
+
 def events(log: DataFrame, topics: Sequence[str], *fields: str) -> DataFrame:
     """The log rows that are events of the topics, with the given payload fields."""
     chosen = log.where(F.col("topic").isin(*topics))

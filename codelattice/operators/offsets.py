@@ -1,26 +1,36 @@
-"""Counting and ordering log positions without sending a whole partition to one task."""
+"""Counting log positions exactly, without shuffling every message."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PARTITION = ("topic", "partition_id")
-BLOCK_BITS = 18
+from codelattice.model import PARTITION
 
 
-def offset_block() -> Column:
-    """The number of the range of 2 ** BLOCK_BITS offsets in which ``msg_offset`` lies."""
-    return F.shiftright("msg_offset", BLOCK_BITS)
+def word_of(offset: str) -> Column:
+    """The number, as ``word``, of the range of 64 offsets in which an offset lies."""
+    return F.shiftright(offset, 6).alias("word")
 
 
 def tally_messages(log: DataFrame, *columns: Column | str) -> DataFrame:
     """Count messages, repeated rows once, in partial sums that the caller adds up.
 
-    Each row covers up to 64 neighbouring offsets of a partition that agree in the given columns,
-    and has ``messages``, ``first_offset`` and ``last_offset``. The offsets are bits of one word,
-    so the count is exact although only a fraction of the rows is shuffled.
+    Each row covers the offsets of one partition and ``word`` that agree in the given columns.
+    They are marked in ``bits``, so tasks can combine their rows before the shuffle without
+    counting any twice. Rows also have ``messages``, ``first_offset``, ``last_offset`` and the
+    earliest ``logged_at``.
     """
-    return log.groupBy(*PARTITION, F.shiftright("msg_offset", 6).alias("word"), *columns).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, int(msg_offset & 63)))) AS messages"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
+    return (
+        log.groupBy(*PARTITION, word_of("msg_offset"), *columns)
+        .agg(
+            F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS bits"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.min("logged_at").alias("logged_at"),
+        )
+        .withColumn("messages", F.bit_count("bits"))
     )
+
+
+def tallied_offsets() -> Column:
+    """The offsets that a row of ``tally_messages`` covers, in ascending order."""
+    return F.expr("filter(sequence(first_offset, last_offset), n -> getbit(bits, int(n & 63)) = 1)")

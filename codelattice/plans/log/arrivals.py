@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.model import EDGES, LOG_ORDER, NODES
-from codelattice.operators.keyed import latest_per_key
+from codelattice.operators.keyed import latest_per_key, splittable
 from codelattice.operators.messages import events
 from codelattice.operators.validation import with_missing_side
-from codelattice.sources.tables import read_table
+from codelattice.sources.tables import read_payloads, read_table
 
 
 def _known_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored or delivered node ``id`` with ``known_at``, which is null for a stored one."""
     stored = read_table(spark, data_dir, "graph_nodes").selectExpr("id", "timestamp(NULL)")
-    delivered = events(read_table(spark, data_dir, "topic_log"), [NODES], "id")
+    delivered = events(read_payloads(spark, data_dir), [NODES], "id")
     known_at = F.expr("if(bool_or(logged_at IS NULL), NULL, min(logged_at)) AS known_at")
-    return delivered.select("id", "logged_at").union(stored).groupBy("id").agg(known_at)
+    return splittable(delivered.select("id", "logged_at").union(stored).groupBy("id").agg(known_at))
 
 
 def _edge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ("id", "source_id", "target_id", "type")
-    found = events(read_table(spark, data_dir, "topic_log"), [EDGES], *fields)
+    found = events(read_payloads(spark, data_dir), [EDGES], *fields)
     return found.select(*fields, "origin_file", "logged_at", *LOG_ORDER)
 
 

@@ -8,7 +8,7 @@ from codelattice.model import EDGES, METADATA, NODES, SCHEMA_VERSION, TOPICS
 from codelattice.operators.keyed import with_expected_rows
 from codelattice.operators.messages import decode, events
 from codelattice.operators.offsets import tally_messages
-from codelattice.sources.tables import read_table
+from codelattice.sources.tables import read_payloads
 
 _FORMAT_CHECKS = {
     "events": "problem IS NULL",
@@ -22,7 +22,7 @@ _FORMAT_CHECKS = {
 
 def message_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per topic the unusable messages, and the events with a bad version, time or key."""
-    log = read_table(spark, data_dir, "topic_log").where(F.col("topic").isin(*TOPICS))
+    log = read_payloads(spark, data_dir).where(F.col("topic").isin(*TOPICS))
     decoded = decode(log, ["id", "schema_version", "event_time"])
     findings = (F.expr(condition).alias(name) for name, condition in _FORMAT_CHECKS.items())
     counts = (
@@ -50,7 +50,7 @@ def audit_message_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fields = ("id", "schema_version", "file_path", "ast_path", "source_id", "target_id", "type")
     judged = (
-        events(read_table(spark, data_dir, "topic_log"), TOPICS, *fields)
+        events(read_payloads(spark, data_dir), TOPICS, *fields)
         .withColumn("is_wrong", F.col("id") != uuid5(name))
         .withColumn("wrong_file", F.expr("if(is_wrong, origin_file, NULL)"))
     )

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codelattice.functions.paths import first_segment
-from codelattice.operators.keyed import latest_per_key
+from codelattice.model import PARTITION
+from codelattice.operators.keyed import broadcast_if_small, latest_per_key
 from codelattice.operators.messages import with_json_object
-from codelattice.operators.offsets import PARTITION, offset_block
+from codelattice.operators.offsets import tally_messages, word_of
 from codelattice.operators.sequences import with_neighbours
+from codelattice.session import counted_checkpoint
 from codelattice.sources.tables import read_table
 
+# A block has 2 ** BLOCK_BITS offsets, which make about a quarter of a million tallies.
+BLOCK_BITS = 24
+
 _BATCH_FILE = r"\A[^/]*/(offsets|commits)/(0|[1-9][0-9]{0,17})\z"
 
 
@@ -90,55 +95,62 @@ def checkpoint_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the messages that each consumer has yet to read, and those that expired unread.
-
-    Joining consumers to messages would read a partition once for each of them. Instead their
-    positions are sorted in among the messages, and what lies ahead is a running total: inside a
-    block of offsets first, then over the totals of the later blocks.
-    """
-    done = _readable_batches(read_table(spark, data_dir, "checkpoint_files")).where("committed")
-    positions = _end_offsets(latest_per_key(done, ["consumer"], ["batch_id"])).selectExpr(
-        *PARTITION, "end_offset AS msg_offset", "consumer", "batch_id"
-    )
-    entries = (
-        read_table(spark, data_dir, "topic_log")
-        .select(*PARTITION, "msg_offset", "logged_at")
-        .unionByName(positions, allowMissingColumns=True)
-        .withColumn("block", offset_block())
-        .repartition(*PARTITION, "block")
-        .distinct()
+def _tally_between(log: DataFrame, positions: DataFrame, count: int) -> DataFrame:
+    """Tally the log such that no row spans a position: next to one, each message stays single."""
+    near = positions.select(*PARTITION, word_of("first_offset"), F.lit(True).alias("is_near"))
+    marked = log.select("*", word_of("msg_offset")).join(
+        broadcast_if_small(near.distinct(), count), [*PARTITION, "word"], "left"
     )
+    return tally_messages(marked, F.expr("if(is_near, msg_offset, NULL) AS single"))
 
-    ahead = Window.partitionBy(*PARTITION, "block").orderBy(F.desc("msg_offset"))
-    in_block = entries.withColumns(
+
+def _with_totals_ahead(entries: DataFrame) -> DataFrame:
+    """Each consumer's entry with the sum and the earliest time of the tallies from there on.
+
+    The running total is taken inside blocks of offsets first, and then over the blocks.
+    """
+    ahead = Window.partitionBy(*PARTITION, "block").orderBy(F.desc("first_offset"))
+    in_block = entries.withColumn("block", F.shiftright("first_offset", BLOCK_BITS)).withColumns(
         {
-            "unread": F.count("logged_at").over(ahead),
+            "unread": F.sum("messages").over(ahead),
             "oldest": F.min("logged_at").over(ahead),
-            "lowest": F.min(F.expr("if(consumer IS NULL, msg_offset, NULL)")).over(ahead),
-            "is_block_total": F.lead("msg_offset").over(ahead).isNull(),
+            "lowest": F.min(F.expr("if(messages > 0, first_offset, NULL)")).over(ahead),
+            "is_block_total": F.lead("first_offset").over(ahead).isNull(),
         }
-    ).where("consumer IS NOT NULL OR is_block_total")
-
+    )
     blocks = Window.partitionBy(*PARTITION).orderBy(F.desc("block"))
     later = blocks.rangeBetween(Window.unboundedPreceding, -1)
     everywhere = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        in_block.withColumns(
-            {
-                "unread_later": F.sum(F.expr("if(is_block_total, unread, 0)")).over(later),
-                "oldest_later": F.min("oldest").over(later),
-                "begin_offset": F.min("lowest").over(everywhere),
-            }
-        )
-        .where("consumer IS NOT NULL")
-        .selectExpr(
-            "consumer",
-            *PARTITION,
-            "batch_id",
-            "msg_offset AS next_offset",
-            "unread + coalesce(unread_later, 0) AS unread",
-            "least(oldest, oldest_later) AS oldest_unread",
-            "greatest(begin_offset - msg_offset, 0) AS expired",
+    unread_later = F.sum(F.expr("if(is_block_total, unread, 0)")).over(later)
+    totals = in_block.where("consumer IS NOT NULL OR is_block_total").withColumns(
+        {
+            "unread": F.col("unread") + F.coalesce(unread_later, F.lit(0)),
+            "oldest_unread": F.least("oldest", F.min("oldest").over(later)),
+            "begin_offset": F.min("lowest").over(everywhere),
+        }
+    )
+    return totals.where("consumer IS NOT NULL")
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the messages that each consumer has yet to read, and those that expired unread.
+
+    Joining consumers to messages would read a partition once for each of them. Instead their
+    positions are sorted in among the messages, and what lies ahead is a running total.
+    """
+    done = _readable_batches(read_table(spark, data_dir, "checkpoint_files")).where("committed")
+    positions, count = counted_checkpoint(
+        _end_offsets(latest_per_key(done, ["consumer"], ["batch_id"])).selectExpr(
+            *PARTITION, "end_offset AS first_offset", "0 AS messages", "consumer", "batch_id"
         )
     )
+    tallies = _tally_between(read_table(spark, data_dir, "topic_log"), positions, count)
+    return _with_totals_ahead(tallies.unionByName(positions, allowMissingColumns=True)).selectExpr(
+        "consumer",
+        *PARTITION,
+        "batch_id",
+        "first_offset AS next_offset",
+        "unread",
+        "oldest_unread",
+        "greatest(begin_offset - first_offset, 0) AS expired",
+    )

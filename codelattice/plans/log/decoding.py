@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.model import EDGES, ERRORS, METADATA, NODES, PAYLOAD_FIELDS
-from codelattice.operators.messages import decode
+from codelattice.operators.messages import decode, without_usable_values
 from codelattice.session import checkpoint
 from codelattice.sources.filesystem import output_folder
 from codelattice.sources.snapshots import write_snapshot
@@ -23,8 +23,7 @@ def _decode_topic(
     fields = list(PAYLOAD_FIELDS[topic])
     log = read_table(spark, data_dir, "topic_log").where(F.col("topic") == topic)
     messages = log.select(*_POSITION, "msg_value").distinct()
-    raw_if_rejected = F.expr("if(problem IS NULL, NULL, msg_value)")
-    decoded = checkpoint(decode(messages, fields, [topic]).withColumn("msg_value", raw_if_rejected))
+    decoded = checkpoint(without_usable_values(decode(messages, fields, [topic])))
     write_snapshot(
         decoded.where("problem IS NOT NULL").select(*_POSITION, "msg_value", "problem"),
         output_folder(spark, output_dir) / "quarantine" / topic,

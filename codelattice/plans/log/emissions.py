@@ -12,7 +12,7 @@ from codelattice.operators.keyed import lookup
 from codelattice.operators.messages import events
 from codelattice.operators.sequences import with_neighbours
 from codelattice.session import checkpoint
-from codelattice.sources.tables import read_table
+from codelattice.sources.tables import read_payloads
 
 EMISSION = ["origin_file", "event_time"]
 
@@ -25,7 +25,7 @@ def emitted(log: DataFrame, topics: list[str], *fields: str) -> DataFrame:
 
 def validate_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each emission on its own for repeated ids and for edges without their nodes."""
-    log = read_table(spark, data_dir, "topic_log")
+    log = read_payloads(spark, data_dir)
     copies = F.count_distinct(*LOG_ORDER).alias("copies")
     nodes = checkpoint(emitted(log, [NODES]).groupBy(*EMISSION, "id").agg(copies))
 
@@ -57,7 +57,7 @@ def validate_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emission_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the node and edge ids that each emission kept, added and removed since the last."""
-    log = read_table(spark, data_dir, "topic_log")
+    log = read_payloads(spark, data_dir)
     members = checkpoint(emitted(log, [NODES, EDGES]).select(*EMISSION, "topic", "id").distinct())
 
     def sizes(rows: DataFrame, prefix: str = "") -> DataFrame:

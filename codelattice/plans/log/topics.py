@@ -2,17 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codelattice.model import EDGES, LOG_ORDER, METADATA, NODES, TOPICS
-from codelattice.operators.keyed import latest_per_key
+from codelattice.model import EDGES, LOG_ORDER, METADATA, NODES, PARTITION, TOPICS
+from codelattice.operators.keyed import broadcast_if_small, latest_per_key
 from codelattice.operators.messages import events, with_json_object
-from codelattice.operators.offsets import PARTITION, offset_block, tally_messages
+from codelattice.operators.offsets import tallied_offsets, tally_messages
 from codelattice.operators.sequences import with_neighbours
+from codelattice.session import counted_checkpoint
 from codelattice.sources.filesystem import output_folder
 from codelattice.sources.snapshots import write_snapshot
-from codelattice.sources.tables import LOG_COLUMNS, read_table
+from codelattice.sources.tables import LOG_COLUMNS, read_payloads, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -97,32 +98,30 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Consumers that tolerate data loss skip these without notice.
     """
     log = read_table(spark, data_dir, "topic_log")
-    block = Window.partitionBy(*PARTITION, offset_block()).orderBy("msg_offset")
-    # Only the two ends of an unbroken stretch can border on a gap.
-    ends = (
-        log.select(
-            *PARTITION,
-            "msg_offset",
-            "logged_at",
-            F.lag("msg_offset").over(block).alias("below"),
-            F.lead("msg_offset").over(block).alias("above"),
-        )
-        .withColumn("opens", F.expr("below IS NULL OR below < msg_offset - 1"))
-        .where("opens OR above IS NULL OR above - 1 > msg_offset")
-        .groupBy(*PARTITION, "msg_offset", "logged_at")
-        .agg(F.bool_or("opens").alias("opens"))
+    gaps, count = counted_checkpoint(
+        with_neighbours(tally_messages(log), PARTITION, ["word"], ["last_offset"])
+        .where("messages < last_offset - coalesce(previous.last_offset, first_offset - 1)")
+        .withColumn("after", tallied_offsets())
+        .withColumn("before", F.expr("array_prepend(after, previous.last_offset)"))
+        .selectExpr(*PARTITION, "inline(arrays_zip(before, after))")
+        .where("after - before > 1")
     )
-    return (
-        with_neighbours(ends, PARTITION, ["msg_offset"], ["logged_at"])
-        .where("opens AND previous.msg_offset < msg_offset - 1")
-        .selectExpr(
-            *PARTITION,
-            "previous.msg_offset + 1 AS gap_start",
-            "msg_offset - 1 AS gap_end",
-            "msg_offset - previous.msg_offset - 1 AS missing",
-            "previous.logged_at AS logged_before",
-            "logged_at AS logged_after",
-        )
+
+    borders = gaps.selectExpr(*PARTITION, "explode(array(before, after)) AS msg_offset")
+    times = (
+        log.join(broadcast_if_small(borders, 2 * count), borders.columns, "left_semi")
+        .select(*borders.columns, "logged_at")
+        .distinct()
+    )
+    for side in ("before", "after"):
+        gaps = gaps.join(times.toDF(*PARTITION, side, f"logged_{side}"), [*PARTITION, side])
+    return gaps.selectExpr(
+        *PARTITION,
+        "before + 1 AS gap_start",
+        "after - 1 AS gap_end",
+        "after - before - 1 AS missing",
+        "logged_before",
+        "logged_after",
     )
 
 
@@ -133,7 +132,7 @@ def compact_log(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     the events that were dropped in favour of this one.
     """
     subject = f"if(topic IN ('{NODES}', '{EDGES}'), id, file_path) AS subject"
-    log = read_table(spark, data_dir, "topic_log")
+    log = read_payloads(spark, data_dir)
     about = events(log, TOPICS, "id", "file_path").selectExpr(*LOG_COLUMNS, subject)
     superseded = F.expr("count(DISTINCT partition_id, msg_offset) - 1 AS superseded")
     last = latest_per_key(about, ["subject", "topic"], LOG_ORDER, superseded)

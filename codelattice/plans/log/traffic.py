@@ -7,7 +7,7 @@ from codelattice.functions.times import micros_between, utc_date
 from codelattice.model import TOPICS
 from codelattice.operators.keyed import lookup
 from codelattice.operators.messages import events
-from codelattice.sources.tables import read_table
+from codelattice.sources.tables import read_payloads, read_table
 
 # 2 ** 14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -46,7 +46,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_message_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of payload size and delivery delay, to set limits and waiting times."""
     return (
-        events(read_table(spark, data_dir, "topic_log"), TOPICS, "event_time")
+        events(read_payloads(spark, data_dir), TOPICS, "event_time")
         .select(
             "topic",
             F.octet_length("msg_value").cast("bigint").alias("payload_bytes"),

@@ -15,7 +15,7 @@ from codelattice.session import checkpoint
 from codelattice.sources.filesystem import output_folder
 from codelattice.sources.message_log import log_in
 from codelattice.sources.snapshots import write_snapshot
-from codelattice.sources.tables import EDGE_COLUMNS, NODE_COLUMNS, read_table
+from codelattice.sources.tables import EDGE_COLUMNS, NODE_COLUMNS, read_payloads, read_table
 
 _NEWEST = ("event_time", *LOG_ORDER)
 
@@ -27,7 +27,7 @@ def merge_nodes_by_time(
 
     Writes the whole merged table, and returns what was done for each id in the log.
     """
-    log = read_table(spark, data_dir, "topic_log")
+    log = read_payloads(spark, data_dir)
     delivered = events(log, [NODES], *NODE_COLUMNS).select(*NODE_COLUMNS, *LOG_ORDER).distinct()
     newest = latest_per_key(delivered, ["id"], _NEWEST, F.count("*").alias("events"))
     stored = read_table(spark, data_dir, "graph_nodes").dropDuplicates(["id"])
@@ -121,7 +121,7 @@ def replace_file_graphs(
     them. Writes both tables, and returns what became of each node of the replaced files.
     """
     output = output_folder(spark, output_dir)
-    log = read_table(spark, data_dir, "topic_log")
+    log = read_payloads(spark, data_dir)
     stored = read_table(spark, data_dir, "graph_nodes")
     node_events = checkpoint(
         emitted(log, [NODES], *NODE_COLUMNS).select("origin_file", *NODE_COLUMNS, *LOG_ORDER)

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -14,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SQL_DEFAULTS = {
@@ -92,7 +93,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores if it has fewer splits; a large input is not shuffled."""
+def use_all_cores(rows: DataFrame, key: Column | str, scan: DataFrame | None = None) -> DataFrame:
+    """Spread a scan over all cores if it has fewer splits; a large input is not shuffled.
+
+    A stream has no splits to count, so it is judged by a batch ``scan`` of the same files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    return rows if (scan or rows).rdd.getNumPartitions() >= cores else rows.repartition(cores, key)

@@ -7,13 +7,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codelattice.model import TOPICS
+from codelattice.model import PARTITION, TOPICS
+from codelattice.session import use_all_cores
 from codelattice.sources.filesystem import Folder
-from codelattice.sources.snapshots import current_version, read_snapshot, write_snapshot
+from codelattice.sources.snapshots import current_version, read_snapshot, versions, write_snapshot
 from codelattice.sources.tables import LOG_COLUMNS, SCHEMAS, no_rows, stream_files, table_pattern
 
 ORIGIN_HEADER = "origin_file"
 
+_POSITION = "topic string, partition_id int, msg_offset bigint"
+
 
 class LogSource(Protocol):
     """Messages with the columns of the table ``topic_log``."""
@@ -51,7 +54,8 @@ class LogDump:
         return self.spark.read.schema(SCHEMAS["topic_log"]).parquet(self._pattern())
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
-        return _stream_topics(self.spark, self._pattern(), topics, self.batch_bytes)
+        messages = _stream_topics(self.spark, self._pattern(), topics, self.batch_bytes)
+        return use_all_cores(messages, "msg_offset", scan=self.read())
 
     def _pattern(self) -> str:
         return table_pattern(self.data_dir, "topic_log")
@@ -88,6 +92,19 @@ class FolderLog:
     def _pattern(self) -> str:
         return (self.folder / "v*").path
 
+    def _last_offsets(self) -> DataFrame:
+        """Each partition's greatest ``msg_offset``. It is noted, so a segment is scanned once."""
+        spark, notes = self.folder.spark, self.folder / "last_offsets"
+        noted = current_version(notes) or ""
+        known = read_snapshot(notes, _POSITION) if noted else no_rows(spark, _POSITION)
+        newer = [name for name in versions(self.folder) if name > noted]
+        if not newer:
+            return known
+        scan = spark.read.schema(_POSITION).parquet(*((self.folder / name).path for name in newer))
+        last = scan.union(known).groupBy(*PARTITION).agg(F.max("msg_offset").alias("msg_offset"))
+        notes.add(newer[-1], last.write.parquet)
+        return read_snapshot(notes, _POSITION)
+
     def _with_positions(self, messages: DataFrame) -> DataFrame:
         """Give each message its key's partition and the next free offset there.
 
@@ -101,14 +118,12 @@ class FolderLog:
             "partition_id", F.expr(f"int(pmod(xxhash64(msg_key), {self.partitions}))")
         ).withColumn("slice", F.expr(f"({number}) * {slices} + pmod(hash(msg_key), {slices})"))
 
-        partition = ["topic", "partition_id"]
-        ends = self.read().groupBy(partition).agg(F.expr("max(msg_offset) + 1 AS end_offset"))
-        so_far = F.sum("count").over(Window.partitionBy(partition).orderBy("slice"))
+        so_far = F.sum("count").over(Window.partitionBy(*PARTITION).orderBy("slice"))
         starts = (
-            placed.groupBy(*partition, "slice")
+            placed.groupBy(*PARTITION, "slice")
             .count()
-            .join(ends, partition, "left")
-            .select("slice", (so_far + F.expr("coalesce(end_offset, 0) - count")).alias("start"))
+            .join(self._last_offsets(), list(PARTITION), "left")
+            .select("slice", (so_far + F.expr("nvl(msg_offset + 1, 0) - count")).alias("start"))
         )
         rank = F.row_number().over(Window.partitionBy("slice").orderBy(F.lit(0)))
         # At most topics x partitions x slices rows, whatever the number of messages.
@@ -162,6 +177,7 @@ class KafkaLog:
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "includeHeaders": "true",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

@@ -32,9 +32,14 @@ _FORMAT_OPTIONS = {
 }
 
 
+def versions(folder: Folder) -> list[str]:
+    """The names of all versions, oldest first."""
+    return list(filter(_VERSION.fullmatch, folder.names()))
+
+
 def current_version(folder: Folder) -> str | None:
     """The name of the current version, or None if nothing was written yet."""
-    return max(filter(_VERSION.fullmatch, folder.names()), default=None)
+    return max(versions(folder), default=None)
 
 
 def current_path(folder: Folder) -> str:

@@ -1,6 +1,7 @@
 """The input tables. Each is a Parquet file or folder ``NAME.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from codelattice.functions.paths import with_slashes
 from codelattice.session import use_all_cores
@@ -72,6 +73,11 @@ def read_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(with_slashes("path").alias("file_path"), "content")
 
 
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log for a job that decodes much of it. Neighbouring offsets stay together."""
+    return use_all_cores(read_table(spark, data_dir, "topic_log"), F.shiftright("msg_offset", 8))
+
+
 def read_nodes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each stored node once: its id and the given columns."""
     return read_table(spark, data_dir, "graph_nodes").select("id", *columns).distinct()

@@ -9,7 +9,7 @@ from random import Random
 
 from codelattice.functions.ids import NAMESPACE
 from codelattice.model import EDGES, ERRORS, METADATA, NODES
-from codelattice.operators.offsets import BLOCK_BITS
+from codelattice.plans.log.consumers import BLOCK_BITS
 from tests.support.awkward_checkout import CHECKOUT, EDITS, REQUESTS
 from tests.support.tables import at, message
 

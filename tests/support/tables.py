@@ -30,6 +30,7 @@ def start_test_session():
             "spark.driver.memory": "6g",
             # Short jobs finish sooner if the JVM does not try to optimize them.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

@@ -111,7 +111,8 @@ def test_a_folder_log_numbers_each_partition_without_gaps(spark, folder):
 
     log = FolderLog(folder, partitions=4)
     log.append(messages("first"))
-    log.append(messages("nothing").limit(0))
+    for _ in range(2):
+        log.append(messages("nothing").limit(0))
     log.append(messages("second"))
 
     ranges = offset_ranges(log.read()).collect()
