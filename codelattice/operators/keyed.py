@@ -48,6 +48,16 @@ def broadcast_if_small(rows: DataFrame, counted: int) -> DataFrame:
     return F.broadcast(rows) if counted <= MAX_BROADCAST_ROWS else rows
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame, counted: int) -> DataFrame:
+    """Drop the bulky rows that a later join with few ``keys`` cannot match, right at the scan.
+
+    With many keys this would cost a shuffle of its own, so the rows are left to that join.
+    """
+    if counted > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def with_endpoint(edges: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
     """Join edges to the node at one end, 'source' or 'target', prefixing its columns with that."""
     prefixed = nodes.toDF(*(f"{end}_{name}" for name in nodes.columns))

@@ -1,4 +1,10 @@
-"""Real control flow and data flow, where the graph's plain CFG and DFG edges are too coarse."""
+"""Real control flow and data flow, where the graph's plain CFG and DFG edges are too coarse.
+
+Spark estimates a node table to be as small as the text that it came from. Joins with one are
+therefore hinted to merge, so that it is never broadcast.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +13,8 @@ from codelattice.functions.ids import edge_name, node_id, uuid5
 from codelattice.model import FUNCTION_TYPES
 from codelattice.operators.classification import source_files
 from codelattice.operators.control_flow import FLOW_COLUMNS, STEP_TYPES, control_flow
-from codelattice.operators.syntax import NodeColumn, syntax_nodes
+from codelattice.operators.syntax import NodeColumn, has_type, syntax_nodes
+from codelattice.operators.traversal import ARC_COLUMNS, nearest_origins
 from codelattice.operators.variables import (
     ACCESS_COLUMNS,
     ACCESS_TYPES,
@@ -43,7 +50,7 @@ def branching_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     point of type 'Exit'. All paths through a ``finally`` block meet in a 'FinallyEnd' point.
     """
     steps = _nodes(spark, data_dir, STEP_TYPES, FLOW_COLUMNS)
-    is_function = F.col("type").isin(*FUNCTION_TYPES)
+    is_function = has_type(FUNCTION_TYPES)
     ends = steps.where(is_function | F.array_contains("filled_fields", "finalbody")).withColumns(
         {
             "seq": -F.col("seq") - 1,
@@ -64,14 +71,48 @@ def branching_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreachable_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the statements that no path from the start of their function leads to."""
+    edges = checkpoint(branching_flow_edges(spark, data_dir).drop("id"))
+    # A flow stays within its function, so each function is a part of its own.
+    part = "xxhash64(function_id)"
+    arcs = edges.selectExpr("source_id", "target_id", part, part).toDF(*ARC_COLUMNS)
+    starts = edges.where("kind = 'entry'").selectExpr(
+        f"{part} AS part", "source_id AS id", "source_id AS origin", "0 AS hops"
+    )
+    reached = nearest_origins(arcs, starts).selectExpr("origin AS function_id", "id AS source_id")
+    return (
+        edges.where("source_type != 'FinallyEnd'")
+        .join(reached, reached.columns, "left_anti")
+        .selectExpr(
+            "source_id AS id",
+            *("file_path", "function_id", "function_name"),
+            "source_type AS type",
+            "source_line AS line",
+        )
+        .distinct()
+    )
+
+
+class _DataFlow(NamedTuple):
+    nodes: DataFrame
+    accesses: DataFrame
+    links: DataFrame
+
+
+def _data_flow(spark: SparkSession, data_dir: str) -> _DataFlow:
+    nodes = _nodes(spark, data_dir, STEP_TYPES + ACCESS_TYPES, FLOW_COLUMNS | ACCESS_COLUMNS)
+    accesses = checkpoint(variable_accesses(nodes))
+    return _DataFlow(nodes, accesses, reaching_bindings(accesses, control_flow(nodes), nodes))
+
+
 def reaching_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each read of a name to all bindings that can reach it, given scopes and branches.
 
     Bindings are assignments of every form, parameters, imports, definitions and the targets of
     ``for``, ``with``, ``except`` and ``case``. Both ends are ids of ``extract_nodes``.
     """
-    nodes = _nodes(spark, data_dir, STEP_TYPES + ACCESS_TYPES, FLOW_COLUMNS | ACCESS_COLUMNS)
-    links = reaching_bindings(checkpoint(variable_accesses(nodes)), control_flow(nodes), nodes)
+    nodes, _, links = _data_flow(spark, data_dir)
     return _with_ends(links, nodes).selectExpr(
         "file_path",
         "variable AS name",
@@ -82,3 +123,23 @@ def reaching_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_line AS use_line",
         "via",
     )
+
+
+def unread_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find unused imports, and the parameters and local values of functions that are never read.
+
+    Other names of modules and classes are left out, since code elsewhere may use them.
+    """
+    nodes, accesses, links = _data_flow(spark, data_dir)
+    functions = nodes.where(has_type(FUNCTION_TYPES)).selectExpr(
+        "file_path", "seq AS scope", "name AS function_name"
+    )
+    read = links.selectExpr("file_path", "source AS seq")
+    return (
+        accesses.where("effect IN ('bind', 'offer')")
+        .join(read, read.columns, "left_anti")
+        .join(nodes.hint("merge"), read.columns)
+        .join(functions.hint("merge"), ["file_path", "scope"], "left")
+        .where("type = 'alias' OR function_name IS NOT NULL")
+        .selectExpr("id", "file_path", "function_name", "variable AS name", "type", "line")
+    )

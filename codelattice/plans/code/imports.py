@@ -73,7 +73,8 @@ def _import_arcs(checkout: DataFrame) -> DataFrame:
 
 def _module_graph(checkout: DataFrame, files: DataFrame) -> Graph:
     vertices = files.withColumnRenamed("file_path", "id")
-    packages = [leading_segments("id", F.lit(depth)) for depth in (1, 2, 3)]
+    folder = leading_segments("id", F.size(segments("id")) - 1)
+    packages = [leading_segments(folder, F.lit(depth)) for depth in (1, 2, 3)]
     return build_graph(vertices, _import_arcs(checkout), packages)
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.model import ASSIGNMENT_TYPES
-from codelattice.operators.keyed import with_endpoint
+from codelattice.operators.keyed import broadcast_if_small, with_endpoint
 from codelattice.operators.traversal import build_graph, nearest_origins
 from codelattice.plans.graph.structure import NODE_HOMES
+from codelattice.session import counted_checkpoint
 from codelattice.sources.tables import read_nodes, read_table
 
 # Calls that bring in outside input, and calls that execute what they are given.
@@ -81,9 +82,10 @@ def tainted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     graph = build_graph(nodes.join(roles, "id", "left"), steps, NODE_HOMES)
 
+    sink_ids, count = counted_checkpoint(graph.vertices.where("is_sink").select("id"))
     sinks = (
         read_table(spark, data_dir, "graph_nodes")
-        .join(graph.vertices.where("is_sink"), "id", "left_semi")
+        .join(broadcast_if_small(sink_ids, count), "id", "left_semi")
         .select("id", "file_path", "start_line", "code")
         .distinct()
     )

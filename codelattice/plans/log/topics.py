@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.model import EDGES, LOG_ORDER, METADATA, NODES, PARTITION, TOPICS
-from codelattice.operators.keyed import broadcast_if_small, latest_per_key
+from codelattice.operators.keyed import broadcast_if_small, latest_per_key, with_expected_rows
 from codelattice.operators.messages import events, with_json_object
 from codelattice.operators.offsets import tallied_offsets, tally_messages
 from codelattice.operators.sequences import with_neighbours
@@ -66,16 +66,24 @@ def verify_topic_offsets(
 
 
 def first_messages(log: DataFrame) -> DataFrame:
-    """The first message of each sampled topic, and whether it has the two mandatory fields."""
-    message = "struct(partition_id, msg_offset, msg_key, msg_value)"
-    firsts = (
+    """The first message of each sampled topic, and whether it has the two mandatory fields.
+
+    The three positions are found first, so that only the row groups that hold them are read whole.
+    """
+    positions = (
         log.where(F.col("topic").isin(*SAMPLED_TOPICS))
-        .selectExpr(
-            *(f"min({message}) FILTER (WHERE topic = '{t}') AS `{t}`" for t in SAMPLED_TOPICS)
-        )
-        .unpivot([], None, "topic", "message")
-        .select("topic", "message.*")
+        .groupBy(*PARTITION)
+        .agg(F.min("msg_offset").alias("msg_offset"))
+        .groupBy("topic")
+        .agg(F.min("partition_id"), F.min_by("msg_offset", "partition_id"))
+        .collect()
+    )
+    is_first = " OR ".join(
+        f"topic = '{topic}' AND partition_id = {partition} AND msg_offset = {offset}"
+        for topic, partition, offset in positions
     )
+    found = log.where(is_first or "false").select(*PARTITION, "msg_offset", "msg_key", "msg_value")
+    firsts = with_expected_rows(found.distinct(), "topic", SAMPLED_TOPICS)
     fields = "struct<schema_version string, event_time string>"
     return with_json_object(firsts, F.col("msg_value"), fields, "payload").selectExpr(
         *firsts.columns,

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codelattice.model import TOPICS
+from codelattice.operators.keyed import with_expected_rows
 from codelattice.plans.checkout.loading import Stores
 from codelattice.sources.filesystem import Folder
 from codelattice.sources.source_folder import read_folder
@@ -19,6 +21,13 @@ def _checkpoint_files(name: str, consumer: Consumer) -> DataFrame:
     )
 
 
+def _topics_in_use(log: DataFrame) -> DataFrame:
+    """The four topics, each with as many partitions as its messages show."""
+    sizes = log.groupBy("topic").agg(F.expr("max(partition_id) + 1 AS num_partitions"))
+    topics = with_expected_rows(sizes, "topic", TOPICS).fillna(1)
+    return topics.withColumn("replication_factor", F.lit(1))
+
+
 def export_tables(stores: Stores, target: Folder, checkout: DataFrame | None = None) -> None:
     """Write the log, the stores and their checkpoints, and any checkout, to a new data folder.
 
@@ -28,6 +37,7 @@ def export_tables(stores: Stores, target: Folder, checkout: DataFrame | None = N
     sources = {
         "repo_files": [checkout.withColumnRenamed("file_path", "path")] if checkout else [],
         "topic_log": [stores.log.read()],
+        "broker_topics": [_topics_in_use(stores.log.read())],
         "graph_nodes": [stores.graph.nodes.read()],
         "graph_edges": [stores.graph.edges.read()],
         "source_metadata": [

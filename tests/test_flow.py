@@ -1,6 +1,7 @@
 """Control flow and reaching definitions, compared with what programs do when they run."""
 
 import inspect
+import re
 import sys
 from collections import defaultdict
 from contextlib import nullcontext, suppress
@@ -9,7 +10,12 @@ from random import Random
 
 import pytest
 
-from codelattice.plans.code.flow import branching_flow_edges, reaching_definitions
+from codelattice.plans.code.flow import (
+    branching_flow_edges,
+    reaching_definitions,
+    unreachable_statements,
+    unread_bindings,
+)
 from tests.support.brute_force import checkout_of, distances
 from tests.support.tables import collect, on, write_checkout
 
@@ -65,6 +71,16 @@ else:
     n
 """
 
+UNUSED = """\
+import os, sys
+EXPORTED = 1
+class C:
+    attribute = 2
+def f(used, spare):
+    lost = kept = used
+    return lambda: (kept, sys)
+"""
+
 
 class RandomProgram:
     """A function whose statements report their line, and whose values are their line."""
@@ -182,9 +198,10 @@ PROGRAMS = {f"{seed}.py": RandomProgram(seed, exceptions=seed % 2) for seed in r
 @pytest.fixture(scope="module")
 def analysed(spark, tmp_path_factory):
     texts = {path: program.text for path, program in PROGRAMS.items()}
-    texts |= {"jumps.py": JUMPS, "scopes.py": SCOPES}
+    texts |= {"jumps.py": JUMPS, "scopes.py": SCOPES, "unused.py": UNUSED}
     data_dir = write_checkout(tmp_path_factory.mktemp("programs"), texts)
-    found = {job: defaultdict(list) for job in (branching_flow_edges, reaching_definitions)}
+    jobs = (branching_flow_edges, reaching_definitions, unreachable_statements, unread_bindings)
+    found = {job: defaultdict(list) for job in jobs}
     for job, per_file in found.items():
         for row in collect(job(spark, data_dir)):
             per_file[row["file_path"]].append(row)
@@ -202,6 +219,26 @@ def test_the_analyses_cover_every_run_and_without_exceptions_nothing_else(analys
             assert (steps, flows) == (edges, links), program.text
 
 
+def test_dead_code_is_what_never_runs_and_dead_values_are_what_is_never_read(analysed):
+    for path, program in PROGRAMS.items():
+        steps, flows = program.observe()
+        numbered = list(enumerate(program.lines, 1))[1:]
+        reporting = {line for line, text in numbered if "(" in text}
+        binding = {line for line, text in numbered if re.search(" = | as |for ", text)}
+        never_run = reporting - {line for step in steps for line in step}
+        never_read = binding - {line for line, _ in flows}
+        dead_code = {row["line"] for row in analysed[unreachable_statements][path]} & reporting
+        dead_values = {row["line"] for row in analysed[unread_bindings][path]} & binding
+        assert dead_code <= never_run and dead_values <= never_read, program.text
+        if not program.exceptions:
+            assert (dead_code, dead_values) == (never_run, never_read), program.text
+
+
+def test_unread_bindings_leave_out_what_other_modules_may_use(analysed):
+    found = {(row["name"], row["type"]) for row in analysed[unread_bindings]["unused.py"]}
+    assert found == {("os", "alias"), ("spare", "arg"), ("lost", "Name")}
+
+
 def test_jumps_and_their_kinds(analysed):
     edges = {
         f"{e['source_line'] or e['source_type']} {e['kind']} {e['target_line'] or e['target_type']}"

@@ -25,6 +25,7 @@ from tests.support.tables import (
     message,
     on,
     pick,
+    plan_of,
     query,
 )
 
@@ -156,6 +157,18 @@ def test_a_running_sink_picks_up_a_log_that_did_not_exist_at_its_start(spark, fo
         running.stop()
 
 
+def test_a_sink_can_split_hot_keys_in_its_batches(spark, folder, tmp_path):
+    adaptive = []
+
+    class Probe(sinks.NodeSink):
+        def store(self, events, batch_id):
+            adaptive.append("AdaptiveSparkPlan" in plan_of(events.groupBy("id").count()))
+
+    deliver(tmp_path, [message(NODES, 0, {"id": "a"})])
+    Probe(folder).catch_up(LogDump(spark, str(tmp_path)))
+    assert adaptive == [True]
+
+
 def test_a_late_error_joins_two_bursts(spark, folder, tmp_path):
     def bursts_after(*seconds):
         errors = [{"file_path": "a.py", "occurred_at": at(second)} for second in seconds]
