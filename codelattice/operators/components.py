@@ -54,7 +54,7 @@ def _arcs_for_cycles(graph: Graph) -> DataFrame:
     """
     crossing = graph.arcs.where("source_part != target_part")
     links, count = counted_checkpoint(crossing.select("source_part", "target_part").distinct())
-    if not 0 < count <= graph.max_part_size:
+    if not 0 < count <= graph.max_part_arcs:
         return graph.arcs
     bounded_group = links.withColumn("group", F.lit(0))
     knots = map_groups(bounded_group, ["group"], [], _cycles_in_part, "part bigint, knot bigint")
@@ -66,7 +66,7 @@ def _arcs_for_cycles(graph: Graph) -> DataFrame:
         arcs = arcs.join(marks, f"{end}_part", "left")
     arcs = arcs.where("source_part = target_part OR source_knot = target_knot")
     sizes = broadcast_if_small(arcs.groupBy("source_knot").count(), count)
-    merged = F.when(F.col("count") <= graph.max_part_size, F.col("source_knot"))
+    merged = F.when(F.col("count") <= graph.max_part_arcs, F.col("source_knot"))
     parts = {part: F.coalesce(merged, part) for part in ("source_part", "target_part")}
     arcs = arcs.join(sizes, "source_knot", "left").withColumns(parts)
     return checkpoint(arcs.select(*ARC_COLUMNS))

@@ -23,10 +23,11 @@ from codelattice.operators.groups import map_groups
 from codelattice.operators.keyed import broadcast_if_small, with_endpoints
 from codelattice.session import checkpoint, counted_checkpoint
 
-MAX_PART_SIZE = 200_000
+MAX_PART_ARCS = 200_000
 ARC_COLUMNS = ("source_id", "target_id", "source_part", "target_part")
 
 _ARC, _KNOWN, _OFFER = range(3)
+_ARCS_PER_VERTEX = 4
 _MAX_UNMERGED_STEPS = 8
 
 
@@ -36,50 +37,60 @@ class Graph:
 
     vertices: DataFrame
     arcs: DataFrame
-    max_part_size: int
+    max_part_arcs: int
 
     def seeds(self, condition: Column | str) -> DataFrame:
         """The vertices that meet a condition, each as the origin of a search."""
         return self.vertices.where(condition).selectExpr("part", "id", "id AS origin", "0 AS hops")
 
 
+def _split_parts(
+    vertices: DataFrame, load: DataFrame, limit: int, by: Column | str
+) -> DataFrame | None:
+    """Split the parts that have over ``limit`` rows in ``load``. None if there are no such."""
+    oversized, count = counted_checkpoint(
+        load.groupBy("part")
+        .count()
+        .where(F.col("count") > limit)
+        .selectExpr("part", f"ceil(2 * count / {limit}) AS pieces")
+    )
+    if not count:
+        return None
+    marked = vertices.join(broadcast_if_small(oversized, count), "part", "left")
+    piece = F.pmod(F.xxhash64(by), F.col("pieces"))
+    return checkpoint(marked.withColumn("part", F.xxhash64("part", piece)).drop("pieces"))
+
+
+def _place_arcs(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
+    ends = with_endpoints(arcs.select("source_id", "target_id"), vertices.select("id", "part"))
+    return ends.select(*ARC_COLUMNS)
+
+
 def build_graph(
     vertices: DataFrame,
     arcs: DataFrame,
     homes: Sequence[Column | str],
-    max_part_size: int = MAX_PART_SIZE,
+    max_part_arcs: int = MAX_PART_ARCS,
 ) -> Graph:
     """Cut a graph into parts, and drop the arcs that have an unknown end.
 
-    Vertices that agree in the first of the ``homes`` share a part. A part with more than
-    ``max_part_size`` vertices and arcs is split by the next one, and in the end by id.
+    Vertices that agree in the first of the ``homes`` share a part. A part with too many vertices
+    is split by the next one, and in the end by id. So is one with too many arcs inside it.
     """
-
-    def joined(placed: DataFrame, pairs: DataFrame) -> tuple[Graph, int]:
-        placed, vertex_count = counted_checkpoint(placed)
-        ends = with_endpoints(pairs.select("source_id", "target_id"), placed.select("id", "part"))
-        ends, arc_count = counted_checkpoint(ends.select(*ARC_COLUMNS))
-        return Graph(placed, ends, max_part_size), vertex_count + arc_count
-
-    graph, size = joined(vertices.withColumn("part", F.xxhash64(homes[0])), arcs)
-    if size <= max_part_size:
-        return graph
-    for finer in (*homes[1:], "id"):
-        oversized, count = counted_checkpoint(
-            graph.vertices.select("part")
-            .union(graph.arcs.where("source_part = target_part").select("source_part"))
-            .groupBy("part")
-            .count()
-            .where(F.col("count") > max_part_size)
-            .selectExpr("part", f"ceil(2 * count / {max_part_size}) AS pieces")
-        )
-        if not count:
-            break
-        piece = F.pmod(F.xxhash64(finer), F.col("pieces"))
-        marked = graph.vertices.join(broadcast_if_small(oversized, count), "part", "left")
-        split = marked.withColumn("part", F.xxhash64("part", piece)).drop("pieces")
-        graph, _ = joined(split, graph.arcs)
-    return graph
+    max_part_vertices = max_part_arcs // _ARCS_PER_VERTEX
+    vertices, count = counted_checkpoint(vertices.withColumn("part", F.xxhash64(homes[0])))
+    if count > max_part_vertices:
+        for finer in (*homes[1:], "id"):
+            split = _split_parts(vertices, vertices, max_part_vertices, finer)
+            if split is None:
+                break
+            vertices = split
+
+    arcs, count = counted_checkpoint(_place_arcs(arcs, vertices))
+    inner = arcs.where("source_part = target_part").selectExpr("source_part AS part")
+    if count > max_part_arcs and (split := _split_parts(vertices, inner, max_part_arcs, "id")):
+        vertices, arcs = split, checkpoint(_place_arcs(arcs, split))
+    return Graph(vertices, arcs, max_part_arcs)
 
 
 def reversed_arcs(arcs: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from codelattice.model import ASSIGNMENT_TYPES
 from codelattice.operators.keyed import broadcast_if_small, with_endpoint
-from codelattice.operators.traversal import build_graph, nearest_origins
-from codelattice.plans.graph.structure import NODE_HOMES
+from codelattice.operators.traversal import nearest_origins
+from codelattice.plans.graph.structure import PLACE_COLUMNS, stored_graph
 from codelattice.session import counted_checkpoint
 from codelattice.sources.tables import read_nodes, read_table
 
@@ -61,7 +61,7 @@ def tainted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     Taint moves from an assignment to the reads of its name, and from an expression up to the one
     that contains it. Returns each origin and sink with the fewest steps between them.
     """
-    nodes = read_nodes(spark, data_dir, "type", *NODE_HOMES)
+    nodes = read_nodes(spark, data_dir, "type", *PLACE_COLUMNS)
     edges = with_endpoint(
         read_table(spark, data_dir, "graph_edges").where("type IN ('AST', 'DFG', 'CALL')"),
         nodes.select("id", "type"),
@@ -80,7 +80,7 @@ def tainted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
         "if(type = 'DFG', source_id, target_id) AS source_id",
         "if(type = 'DFG', target_id, source_id) AS target_id",
     )
-    graph = build_graph(nodes.join(roles, "id", "left"), steps, NODE_HOMES)
+    graph = stored_graph(nodes.join(roles, "id", "left"), steps)
 
     sink_ids, count = counted_checkpoint(graph.vertices.where("is_sink").select("id"))
     sinks = (

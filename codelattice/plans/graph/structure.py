@@ -12,15 +12,21 @@ from codelattice.operators.components import connected_components
 from codelattice.operators.traversal import Graph, build_graph, nearest_origins
 from codelattice.sources.tables import read_edges, read_nodes, read_table
 
-# Edges mostly stay within a file, and within the run that last sent its nodes.
-NODE_HOMES = ("file_path", "event_time")
+# What ``stored_graph`` needs to know of a node.
+PLACE_COLUMNS = ("file_path", "event_time", "start_line")
+_LINES_PER_SECTION = 1000
+
+
+def stored_graph(nodes: DataFrame, arcs: DataFrame) -> Graph:
+    """A graph of stored nodes. Most edges stay within a file, a run over it, and a few lines."""
+    section = F.expr(f"start_line div {_LINES_PER_SECTION}")
+    return build_graph(nodes, arcs, homes=["file_path", "event_time", section])
 
 
 def syntax_graph(spark: SparkSession, data_dir: str) -> Graph:
     """The stored nodes, with type, file and name, and the AST edges between them."""
-    nodes = read_nodes(spark, data_dir, "type", "name", *NODE_HOMES)
-    edges = read_table(spark, data_dir, "graph_edges").where("type = 'AST'")
-    return build_graph(nodes, edges, NODE_HOMES)
+    nodes = read_nodes(spark, data_dir, "type", "name", *PLACE_COLUMNS)
+    return stored_graph(nodes, read_table(spark, data_dir, "graph_edges").where("type = 'AST'"))
 
 
 def syntax_depths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +72,8 @@ def enclosing_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the graph into connected pieces. One without a root was cut off from its file."""
-    nodes = read_nodes(spark, data_dir, "type", *NODE_HOMES)
-    graph = build_graph(nodes, read_edges(spark, data_dir), NODE_HOMES)
+    nodes = read_nodes(spark, data_dir, "type", *PLACE_COLUMNS)
+    graph = stored_graph(nodes, read_edges(spark, data_dir))
     degrees = graph.arcs.groupBy("source_part", "source_id").count().toDF("part", "id", "count")
     return (
         graph.vertices.join(connected_components(graph), ["part", "id"])

@@ -16,6 +16,8 @@ from codelattice.sources.tables import LOG_COLUMNS, SCHEMAS, no_rows, stream_fil
 ORIGIN_HEADER = "origin_file"
 
 _POSITION = "topic string, partition_id int, msg_offset bigint"
+# Fewer slices than this would be hashed unevenly onto the tasks of a small session.
+_MIN_SLICES = 64
 
 
 class LogSource(Protocol):
@@ -111,7 +113,7 @@ class FolderLog:
         A partition is numbered by many tasks at once. It is cut into slices, and each slice
         starts where the sizes of the slices before it say. Counting reads the keys only.
         """
-        slices = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = max(int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SLICES)
         # Slices are numbered through all topics and partitions, as one number sorts fastest.
         number = f"array_position(array{TOPICS}, topic) * {self.partitions} + partition_id"
         placed = messages.withColumn(

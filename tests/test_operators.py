@@ -47,7 +47,7 @@ def test_neighbours_and_runs_do_not_depend_on_blocks(spark, labelled_times, bloc
 class RandomGraph:
     """Sparse arcs in four homes, some arcs and cycles between them, and a long ring in a fifth."""
 
-    def __init__(self, spark, seed, max_part_size):
+    def __init__(self, spark, seed, max_part_arcs):
         random = Random(seed)
         self.ids = [f"{home}{number:02d}" for home in "abcd" for number in range(12)]
         arcs = [(v, f"{v[0]}{random.randrange(12):02d}") for v in random.choices(self.ids, k=70)]
@@ -55,7 +55,7 @@ class RandomGraph:
         for _ in range(3):
             first, second, third = random.sample(self.ids, 3)
             arcs += [(first, second), (second, third), (third, first)]
-        if max_part_size > 1000:
+        if max_part_arcs > 1000:
             ring = [f"r{number}" for number in random.sample(range(300), 300)]
             self.ids += ring
             arcs += zip(ring, ring[1:] + ring[:1])
@@ -64,7 +64,7 @@ class RandomGraph:
             spark.createDataFrame([(v,) for v in self.ids], "id string"),
             spark.createDataFrame([*arcs, ("a00", "unknown")], ["source_id", "target_id"]),
             homes=[F.substring("id", 1, 1)],
-            max_part_size=max_part_size,
+            max_part_arcs=max_part_arcs,
         )
 
     def reach(self, both_ways=False):
@@ -84,13 +84,21 @@ def example(spark, request):
 def test_large_homes_are_split(spark):
     vertices = spark.range(3000).selectExpr("string(id) AS id")
     star = vertices.selectExpr("'0' AS source_id", "id AS target_id")
-    graph = build_graph(vertices, star, homes=[F.lit("hot"), F.length("id")], max_part_size=500)
+    graph = build_graph(vertices, star, homes=[F.lit("hot"), F.length("id")], max_part_arcs=500)
     inner = graph.arcs.where("source_part = target_part").select("source_part")
     sizes = graph.vertices.select("part").union(inner).groupBy("part").count()
     assert sizes.agg(F.max("count")).first()[0] <= 500
     assert nearest_origins(graph.arcs, graph.seeds("id = '0'")).count() == 3000
 
 
+def test_dense_homes_are_split(spark):
+    vertices = spark.range(100).selectExpr("string(id) AS id")
+    arcs = spark.range(5000).selectExpr("string(id % 100) source_id", "string(id div 50) target_id")
+    graph = build_graph(vertices, arcs, homes=[F.lit("dense")], max_part_arcs=500)
+    sizes = graph.arcs.where("source_part = target_part").groupBy("source_part").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 500 and graph.arcs.count() == 5000
+
+
 @pytest.mark.parametrize("keep", [1, 2, None])
 def test_nearest_origins(example, keep):
     reach = example.reach()
