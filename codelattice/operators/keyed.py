@@ -59,7 +59,10 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, counted: int) -> DataFrame:
 
 
 def with_endpoint(edges: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
-    """Join edges to the node at one end, 'source' or 'target', prefixing its columns with that."""
+    """Join edges to the node at one end, 'source' or 'target', prefixing its columns with that.
+
+    If ``nodes`` was just grouped or joined by ``id``, make it ``splittable`` first.
+    """
     prefixed = nodes.toDF(*(f"{end}_{name}" for name in nodes.columns))
     return edges.join(prefixed, f"{end}_id", how)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.model import ASSIGNMENT_TYPES
-from codelattice.operators.keyed import broadcast_if_small, with_endpoint
+from codelattice.operators.keyed import broadcast_if_small, splittable, with_endpoint
 from codelattice.operators.traversal import nearest_origins
 from codelattice.plans.graph.structure import PLACE_COLUMNS, stored_graph
 from codelattice.session import counted_checkpoint
@@ -47,8 +47,9 @@ def unused_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     unread = of_type(ASSIGNMENT_TYPES, "file_path", "start_line", "code").join(
         sources(edges.where("type = 'DFG'")), "id", "left_anti"
     )
+    below_unread = with_endpoint(tree, splittable(unread.select("id")), "source")
     names = (
-        with_endpoint(with_endpoint(tree, unread.select("id"), "source"), targets, "target")
+        with_endpoint(below_unread, targets, "target")
         .groupBy(F.col("source_id").alias("id"))
         .agg(F.array_join(F.array_sort(F.collect_set("target_name")), ",").alias("names"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.model import FUNCTION_TYPES
-from codelattice.operators.keyed import with_endpoint
+from codelattice.operators.keyed import splittable, with_endpoint
 from codelattice.operators.syntax import NODE_TYPES
 from codelattice.plans.graph.structure import nearest_functions, syntax_graph
 from codelattice.session import checkpoint, counted_checkpoint
@@ -99,7 +99,8 @@ def function_embeddings(
     graph = syntax_graph(spark, data_dir)
     types = graph.vertices.select("id", "type")
     inside = nearest_functions(graph).join(types, "id").select("id", "type", "function_id")
-    edges = with_endpoint(read_edges(spark, data_dir, "type", "callee"), inside, "target")
+    edges = read_edges(spark, data_dir, "type", "callee")
+    edges = with_endpoint(edges, splittable(inside), "target")
     functions = graph.vertices.where(F.col("type").isin(*FUNCTION_TYPES))
     patterns = (
         with_endpoint(edges, types, "source")
