@@ -26,7 +26,7 @@ _ATTRIBUTE_TYPES = {
     **dict.fromkeys(("seq", "parent_seq", "last_seq", "depth", "level"), IntegerType()),
     **dict.fromkeys(("line", *POSITION), IntegerType()),
     **dict.fromkeys(("type", "slot", "ast_path", "code", "name", "const_value"), StringType()),
-    **dict.fromkeys(("context", "callee", "module", "bound_as"), StringType()),
+    **dict.fromkeys(("context", "callee", "module", "bound_as", "statement_path"), StringType()),
     **dict.fromkeys(("has_docstring", "always_entered"), BooleanType()),
     **dict.fromkeys(("names", "filled_fields"), ArrayType(StringType())),
     "chain": ArrayType(IntegerType()),
@@ -74,7 +74,10 @@ def has_type(types: Sequence[str]) -> Column:
     return F.expr(f"type IN ({', '.join(map(repr, types))})")
 
 
-def _failure_row(error: Exception) -> _Lists:
+def _failure_row(error: Exception, path: str) -> _Lists:
+    if isinstance(error, SyntaxError):
+        # Given the path earlier, the parser would quote from an executor's file of that name.
+        error.filename = path
     kind = type(error).__name__
     texts = (kind, str(error) or kind, "".join(traceback.format_exception(error)))
     encoded = ([text.encode(errors="backslashreplace")] for text in texts)
@@ -111,9 +114,9 @@ class _Parser:
             if text is None:
                 raise FileNotFoundError(f"cannot read {path}")
             with warnings.catch_warnings(action="ignore"):
-                tree = FlatTree(text, path, self.wanted)
+                tree = FlatTree(text, self.wanted)
         except _PARSE_ERRORS as error:
-            return _failure_row(error) if self.failures else {"seq": []}
+            return _failure_row(error, path) if self.failures else {"seq": []}
         return {name: column.values(tree) for name, column in self.columns.items()}
 
     def _to_arrow(

@@ -7,8 +7,9 @@ every analysis are derived from these lists with DataFrame operations.
 import ast
 import decimal
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Callable, Container, Iterable
 from functools import cached_property
+from operator import attrgetter
 
 # For each node class, its fields from last to first with their slot names, like "If.body".
 SLOTS = {
@@ -27,6 +28,8 @@ _BLOCK_CLASSES = {ast.Module, ast.ExceptHandler, ast.match_case, *ast.stmt.__sub
 
 _Entry = tuple[ast.AST, int | None, str | None]
 
+_span_of = attrgetter("lineno", "col_offset", "end_lineno", "end_col_offset")
+
 _DOCUMENTED = (ast.Module, ast.ClassDef, ast.FunctionDef, ast.AsyncFunctionDef)
 
 
@@ -48,14 +51,13 @@ def _pre_order(root: ast.AST, entered: Container[type]) -> list[_Entry]:
 
 def _pruned(entries: list[_Entry], wanted: Container[type]) -> list[_Entry]:
     """The wanted nodes, their ancestors, and the earlier siblings that may be their twins."""
-    kept, needed, classes_below = [], {0}, defaultdict(set)
+    kept, kept_below = [], defaultdict(set, {0: set()})
     for position in reversed(range(len(entries))):
         node, parent, _ = entries[position]
         kind = type(node)
-        if kind in wanted or position in needed or kind in classes_below.get(parent, ()):
+        if kind in wanted or position in kept_below or kind in kept_below.get(parent, ()):
             kept.append(position)
-            needed.add(parent)
-            classes_below[parent].add(kind)
+            kept_below[parent].add(kind)
     moved = {old: new for new, old in enumerate(reversed(kept))}
     return [(entries[old][0], moved.get(entries[old][1]), entries[old][2]) for old in moved]
 
@@ -65,6 +67,13 @@ def _identifier(node: ast.AST) -> str | None:
     return name.id if type(name) is ast.Name else name
 
 
+def _segment(node: ast.AST) -> str:
+    kind = type(node)
+    name = _identifier(node) if kind in _NAME_FIELDS else None
+    span = "%d:%d-%d:%d" % _span_of(node) if kind._attributes else "0:0-0:0"
+    return f"{kind.__name__}[{name}]@{span}" if name else f"{kind.__name__}@{span}"
+
+
 def _printed(value: object) -> str:
     """A constant as ``print`` shows it, also for huge integers and lone surrogates."""
     if type(value) is int:
@@ -88,7 +97,8 @@ def _attribute(name: str) -> cached_property:
     return cached_property(lambda tree: [getattr(node, name, None) for node in tree.nodes])
 
 
-def _only_for(kinds, value_of) -> cached_property:
+def _only_for(kinds: Iterable[type], value_of: Callable[[ast.AST], object]) -> cached_property:
+    """A list with a value for the nodes of some classes, and None for all others."""
     kinds = frozenset(kinds)
     return cached_property(
         lambda tree: [value_of(node) if type(node) in kinds else None for node in tree.nodes]
@@ -98,10 +108,10 @@ def _only_for(kinds, value_of) -> cached_property:
 class FlatTree:
     """One list per node attribute, indexed by pre-order position and computed on first use."""
 
-    def __init__(self, text: str, file_path: str, wanted: frozenset[type] = frozenset()):
+    def __init__(self, text: str, wanted: frozenset[type] = frozenset()):
         """Parse a text. Given wanted node classes, keep little but them and their ancestors."""
         entered = _BLOCK_CLASSES if wanted and wanted <= _BLOCK_CLASSES else SLOTS
-        entries = _pre_order(ast.parse(text, file_path), entered)
+        entries = _pre_order(ast.parse(text), entered)
         if wanted:
             entries = _pruned(entries, wanted)
         self.text = text
@@ -165,21 +175,25 @@ class FlatTree:
             last[parent] = max(last[parent], last[position])
         return last
 
-    def _spans(self):
-        return zip(self.start_line, self.start_column, self.end_line, self.end_column)
-
-    @cached_property
-    def ast_path(self) -> list[str]:
+    def _paths(self, positions: Iterable[int]) -> list[str | None]:
         """Segments ``Type[name]@span`` from the root down; twins get ``#1``, ``#2`` and so on."""
-        paths, twins = [], {}
-        for parent, kind, name, span in zip(self.parent_seq, self.type, self.name, self._spans()):
-            label = kind if name is None else f"{kind}[{name}]"
-            place = "0:0-0:0" if span[0] is None else "%d:%d-%d:%d" % span
-            path = f"{label}@{place}" if parent is None else f"{paths[parent]}/{label}@{place}"
+        paths, twins = [None] * len(self.nodes), {}
+        for position in positions:
+            parent, segment = self.parent_seq[position], _segment(self.nodes[position])
+            path = segment if parent is None else f"{paths[parent]}/{segment}"
             ordinal = twins[path] = twins.get(path, -1) + 1
-            paths.append(f"{path}#{ordinal}" if ordinal else path)
+            paths[position] = f"{path}#{ordinal}" if ordinal else path
         return paths
 
+    @cached_property
+    def ast_path(self) -> list[str]:
+        return self._paths(self.seq)
+
+    @cached_property
+    def statement_path(self) -> list[str | None]:
+        """The ``ast_path`` of statements only, which is much less work."""
+        return self._paths(seq for seq in self.seq if self.nodes[seq].__class__ in _BLOCK_CLASSES)
+
     @cached_property
     def code(self) -> list[str]:
         """The bytes between a node's columns if it lies on one line, else its whole lines."""
@@ -189,7 +203,7 @@ class FlatTree:
             cut = lines[first][start:end] if first == last else b"\n".join(lines[first : last + 1])
             return cut.decode(errors="ignore")
 
-        return ["" if span[0] is None else snippet(*span) for span in self._spans()]
+        return [snippet(*_span_of(node)) if node._attributes else "" for node in self.nodes]
 
     def nearest(self, slots: frozenset[str], attribute: str) -> list:
         """An attribute of the nearest ancestor that holds the node below one of the slots."""

@@ -1,8 +1,9 @@
 """Where names are read and bound, which variable each means, and which bindings reach a read."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,47 +119,63 @@ def variable_accesses(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _solve_scope(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The fixed point of reaching definitions in one flow, with sets of bindings as bit masks."""
-    successors, accesses = defaultdict(list), defaultdict(list)
-    bindings, bindings_of, reaching = [], defaultdict(int), defaultdict(int)
-    for step, on_entry, _, effect, seq, variable, target, carries in rows:
-        if target is not None:
-            successors[step].append((target, on_entry, carries))
-            continue
-        bit = 1 << len(bindings) if effect in ("bind", "offer") else 0
-        if bit:
-            bindings.append(seq)
-            bindings_of[variable] |= bit
-        accesses[step, on_entry].append((effect, seq, variable, bit))
-
-    def run(step: int, on_entry: bool, live: int) -> int:
-        for effect, seq, variable, bit in accesses.get((step, on_entry), ()):
+class _Scope:
+    """One flow's arcs and accesses. A set of its bindings is a number with a field per variable."""
+
+    def __init__(self, rows: Iterator[tuple]):
+        self.successors, self.accesses = defaultdict(list), defaultdict(list)
+        self.bindings, self.reaching = defaultdict(list), defaultdict(int)
+        for step, on_entry, _, effect, seq, variable, target, carries in rows:
+            if target is not None:
+                self.successors[step].append((target, on_entry, carries))
+                continue
+            earlier = self.bindings[variable]
+            self.accesses[step, on_entry].append((effect, seq, variable, len(earlier)))
+            if effect in ("bind", "offer"):
+                earlier.append(seq)
+        widths = map(len, self.bindings.values())
+        self.offsets = dict(zip(self.bindings, accumulate(widths, initial=0)))
+
+    def run(self, step: int, on_entry: bool, live: int) -> int:
+        """The bindings in force after a step. Notes those that its reads see."""
+        for effect, seq, variable, index in self.accesses.get((step, on_entry), ()):
+            offset = self.offsets[variable]
+            old = (live >> offset) & ((1 << len(self.bindings[variable])) - 1)
             if effect == "read":
-                reaching[seq, variable] |= live & bindings_of[variable]
+                self.reaching[seq, variable] |= old
             else:
-                live = (live if effect == "offer" else live & ~bindings_of[variable]) | bit
+                new = {"bind": 1 << index, "offer": old | 1 << index, "unbind": 0}[effect]
+                live ^= (old ^ new) << offset
         return live
 
+
+def _solve_scope(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The fixed point of reaching definitions. Sets are stored only where paths meet."""
+    scope = _Scope(rows)
+    ways_in = Counter(arc[0] for arcs in scope.successors.values() for arc in arcs)
     # The flow's own node has the lowest number of all steps; points without a node are negative.
-    start = min((step for step in successors if step >= 0), default=0)
-    arriving, waiting = {start: 0}, [start]
+    start = min((step for step in scope.successors if step >= 0), default=0)
+    merged, waiting = {}, [(start, 0)]
     while waiting:
-        step = heappop(waiting)
-        before = arriving[step]
-        after = run(step, False, before)
-        for target, enters, carries in successors[step]:
+        step, before = heappop(waiting)
+        if merged.get(step, before) != before:
+            continue
+        after = scope.run(step, False, before)
+        for target, enters, carries in scope.successors[step]:
             live = {"before": before, "after": after, "either": before | after}[carries]
-            live = run(target, True, live) if enters else live
-            if target not in arriving or live & ~arriving[target]:
-                arriving[target] = arriving.get(target, 0) | live
-                heappush(waiting, target)
-
-    for (seq, variable), mask in reaching.items():
+            live = scope.run(target, True, live) if enters else live
+            if ways_in[target] > 1:
+                live |= merged.get(target, 0)
+                if merged.get(target) == live:
+                    continue
+                merged[target] = live
+            heappush(waiting, (target, live))
+
+    for (seq, variable), mask in scope.reaching.items():
         while mask:
             index = mask.bit_length() - 1
             mask ^= 1 << index
-            yield variable, bindings[index], seq
+            yield variable, scope.bindings[variable][index], seq
 
 
 def reaching_bindings(accesses: DataFrame, flow: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -62,12 +62,11 @@ def function_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     owned = syntax_nodes(
         source_files(read_checkout(spark, data_dir)),
-        "ast_path",
         "depth",
         owner_depth=nearest(FUNCTION_TYPES, "depth"),
+        owner_path=nearest(FUNCTION_TYPES, "statement_path"),
     ).where("owner_depth IS NOT NULL")
-    owner_path = leading_segments("ast_path", F.col("owner_depth") + 1).alias("ast_path")
-    measures = owned.groupBy("file_path", owner_path).agg(
+    measures = owned.groupBy("file_path", F.col("owner_path").alias("ast_path")).agg(
         F.expr("count(*) AS own_nodes"),
         F.expr("count_if(type = 'Call') AS calls"),
         F.expr(f"1 + count_if(type IN {BRANCH_TYPES}) AS complexity"),
@@ -95,7 +94,7 @@ def _function_shapes(files: DataFrame, min_nodes: int) -> DataFrame:
     bodies = enclosing([f"{kind}.body" for kind in FUNCTION_TYPES])
     owners = f"explode(if(type IN {FUNCTION_TYPES}, array_append(bodies, seq), bodies))"
     members = (
-        syntax_nodes(files, "depth", "name", "ast_path", bodies=bodies)
+        syntax_nodes(files, "depth", "name", "statement_path", bodies=bodies)
         .withColumn("owner", F.expr(owners))
         .selectExpr(
             "file_path",
@@ -103,7 +102,7 @@ def _function_shapes(files: DataFrame, min_nodes: int) -> DataFrame:
             "type",
             "nullif(seq, owner) AS seq",
             "if(seq = owner, NULL, depth) AS depth",
-            "if(seq = owner, struct(name, ast_path), NULL) AS header",
+            "if(seq = owner, struct(name, statement_path), NULL) AS header",
         )
     )
     body = Window.partitionBy("file_path", "owner")
@@ -123,7 +122,7 @@ def _function_shapes(files: DataFrame, min_nodes: int) -> DataFrame:
         )
         .where(F.col("body_nodes") >= min_nodes)
         .select(
-            node_id("file_path", "header.ast_path").alias("id"),
+            node_id("file_path", "header.statement_path").alias("id"),
             "file_path",
             "header.name",
             "body_nodes",

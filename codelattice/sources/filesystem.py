@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codelattice.session import new_folder
 
+# Small row groups let many tasks read what one task wrote, such as the nodes of a huge file.
+_STAGED_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -50,7 +53,7 @@ class Folder:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and read them back, for several readers of few columns each."""
         path = (self / uuid.uuid4().hex).path
-        rows.write.parquet(path)
+        rows.write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

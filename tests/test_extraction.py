@@ -54,6 +54,13 @@ def test_extreme_files_are_parsed_whole_or_fail_alone(spark):
     assert sizes["too_deep.py"].error_type in ("MemoryError", "RecursionError")
 
 
+def test_an_error_quotes_the_parsed_text_and_not_a_local_file_of_that_name(spark, tmp_path):
+    (tmp_path / "twin.py").write_text("on_the_executor = 1\n")
+    failure = syntax_nodes(files_of(spark, **{f"{tmp_path}/twin": "a b"}), failures=True).first()
+    assert "twin.py" in failure.error_message and "a b" in failure.stack_trace
+    assert "on_the_executor" not in failure.stack_trace
+
+
 def test_huge_integers_are_printed(spark):
     nodes = syntax_nodes(files_of(spark, a=hex(10**5000)), "const_value")
     assert nodes.where("type = 'Constant'").first().const_value == "1" + "0" * 5000
