@@ -1,5 +1,6 @@
 """Message logs: Kafka, or Parquet files with the same columns where there is no broker."""
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -65,11 +66,14 @@ class LogDump:
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log in a folder, with one Parquet segment per append and one writer at a time."""
+    """A log in a folder, with one Parquet segment per append and one writer at a time.
+
+    A stream takes whole segments. Their files are filled by key hash, so smaller batches would
+    part most edges from their nodes and leave them pending until the last one.
+    """
 
     folder: Folder
     partitions: int = 6
-    batch_bytes: int | None = None
 
     def read(self) -> DataFrame:
         spark = self.folder.spark
@@ -78,7 +82,7 @@ class FolderLog:
         return spark.read.schema(SCHEMAS["topic_log"]).parquet(self._pattern())
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
-        return _stream_topics(self.folder.spark, self._pattern(), topics, self.batch_bytes)
+        return _stream_topics(self.folder.spark, self._pattern(), topics, batch_bytes=sys.maxsize)
 
     def append(self, messages: DataFrame) -> None:
         self.add_segment(self._with_positions(messages))

@@ -157,6 +157,14 @@ def test_a_running_sink_picks_up_a_log_that_did_not_exist_at_its_start(spark, fo
         running.stop()
 
 
+def test_the_files_of_one_append_reach_a_sink_together(spark, folder, monkeypatch):
+    monkeypatch.setattr("codelattice.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    rows = [message(NODES, offset, {"id": str(offset)}) for offset in range(9)]
+    log = log_in(folder)
+    log.add_segment(spark.createDataFrame(arrow_table("topic_log", rows)).repartition(3))
+    assert sinks.NodeSink(folder).catch_up(log).committed_batch() == 0
+
+
 def test_a_sink_can_split_hot_keys_in_its_batches(spark, folder, tmp_path):
     adaptive = []
 
