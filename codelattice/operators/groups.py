@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 _BATCH_ROWS = 10_000
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as plain tuples."""
+
     def values(column: pa.Array) -> list:
         # NumPy converts much faster, but would turn integers with nulls into floats.
         if column.null_count and not pa.types.is_string(column.type):
@@ -43,7 +45,7 @@ def map_groups(
     key_of, values_of = itemgetter(slice(width)), itemgetter(slice(width, None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(_tuples(batches), key_of)
+        groups = groupby(rows_of(batches), key_of)
         made = (key + row for key, group in groups for row in function(map(values_of, group)))
         for chunk in batched(made, _BATCH_ROWS):
             arrays = list(map(pa.array, zip(*chunk), arrow_schema.types))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codelattice.session import new_folder
+from codelattice.session import new_folder, sql_settings
 
 # Small row groups let many tasks read what one task wrote, such as the nodes of a huge file.
 _STAGED_ROW_GROUP_BYTES = 8 * 1024 * 1024
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as programs other than Spark need it."""
+        filesystem, path = self._open()
+        return filesystem.makeQualified(path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist yet."""
         filesystem, path = self._open()
@@ -56,6 +62,11 @@ class Folder:
         rows.write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def stage_and_release(self, rows: DataFrame) -> DataFrame:
+        """Stage rows, and let Spark free the disk that their shuffles took right afterwards."""
+        with sql_settings(self.spark, _RELEASE_SHUFFLES):
+            return self.stage(rows)
+
 
 def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
     """The folder that the caller named, or else a new one in the shared folder."""
