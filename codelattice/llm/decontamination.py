@@ -9,7 +9,7 @@ shuffled: the benchmark comes to them, in blocks of bounded size.
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +69,7 @@ class BenchmarkBlock:
         self.settings, self.item_ids = settings, items["item_ids"].to_pylist()
         self.items = [words.view(np.uint64).copy() for words in items["words"].to_numpy()]
         counted = zip(shared["shingle"].to_pylist(), shared["items"].to_pylist())
-        self.weights = {tuple(shingle): 1 / (1 + log(count)) for shingle, count in counted}
+        self.weights = {tuple(shingle): 1 / count for shingle, count in counted}
         by_size = defaultdict(list)
         for item, words in enumerate(self.items):
             by_size[window_size(len(words))].append(item)
@@ -97,7 +97,7 @@ class BenchmarkBlock:
     def similarity(self, item: np.ndarray, window: np.ndarray) -> float:
         """The weight of the shingles that both have, over that of the shingles that either has.
 
-        An item's shingle weighs less the more items have it, such as those of a common preamble.
+        A shingle that ``n`` items have weighs ``1 / n``, so a common preamble counts for little.
         Any other shingle weighs 1, and a repeated shingle counts as often as it occurs.
         """
         wanted, seen = (_shingles(words, self.settings.shingle_words) for words in (item, window))
