@@ -46,6 +46,7 @@ class TrainingSettings:
     :param max_examples: at most so many labelled documents, chosen by a hash of their ids, are
         learned from. Scoring always covers every whole text.
     :param max_terms: the most words and stems in the lexicon, which goes to every task.
+    :param min_gain: the squared error that a split must save, so that a few wrong labels make none.
     """
 
     max_examples: int = 40_000
@@ -53,6 +54,8 @@ class TrainingSettings:
     trees: int = 20
     depth: int = 3
     step_size: float = 0.2
+    min_leaf: int = 4
+    min_gain: float = 16.0
 
 
 def _features(lexicons: Sequence[Lexicon], text: Column, choice: Column) -> Column:
@@ -184,7 +187,8 @@ def train_toxicity_model(
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.step_size,
-        minInstancesPerNode=3,
+        minInstancesPerNode=settings.min_leaf,
+        minInfoGain=settings.min_gain / count,
         maxBins=256,
         checkpointInterval=-1,
         seed=0,
