@@ -7,21 +7,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codelattice.operators.contraction import linked_components, renamed
 from codelattice.operators.groups import map_groups
-from codelattice.operators.keyed import broadcast_if_small, lookup, with_endpoints
+from codelattice.operators.keyed import lookup, with_endpoints
 from codelattice.operators.traversal import ARC_COLUMNS, Graph, nearest_origins, reversed_arcs
-from codelattice.session import checkpoint, counted_checkpoint
-from codelattice.sources.filesystem import output_folder
+from codelattice.session import checkpoint
+from codelattice.sources.filesystem import Folder, scratch_folder
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """Every vertex's ``part``, ``id`` and ``component``: the smallest id that arcs join it to."""
-    both_ways = graph.arcs.union(reversed_arcs(graph.arcs))
-    smallest = nearest_origins(both_ways, graph.seeds("true"), arc_length=0)
-    return smallest.selectExpr("part", "id", "origin AS component")
+    """Every vertex's ``part``, ``id`` and ``component``: the smallest id that arcs join it to.
 
+    Each task contracts the pieces of its part, and the arcs between pieces are contracted further.
+    """
+    inner = graph.arcs.where("source_part = target_part")
+    pieces = nearest_origins(inner.union(reversed_arcs(inner)), graph.seeds("true"), arc_length=0)
+    pieces = pieces.selectExpr("part", "id", "origin AS component")
+    crossing = graph.arcs.where("source_part != target_part")
+    links = with_endpoints(crossing, pieces.select("id", "component"))
+    with scratch_folder(pieces.sparkSession) as scratch:
+        links = scratch.stage(links.select("source_component", "target_component").distinct())
+        names, count = linked_components(links, scratch)
+        return checkpoint(renamed(pieces, "component", names, count)) if count else pieces
 
-def _post_order[V](start: V, neighbours: dict[V, list[V]], seen: set[V]) -> Iterator[V]:
+
+def post_order[V](start: V, neighbours: dict[V, list[V]], seen: set[V]) -> Iterator[V]:
+    """The vertices not yet ``seen`` that a depth-first search finds, each after those below it."""
     stack = [(None, iter([start]))]
     while stack:
         following = next((vertex for vertex in stack[-1][1] if vertex not in seen), None)
@@ -39,39 +50,13 @@ def _cycles_in_part(arcs: Iterator[tuple]) -> Iterator[tuple]:
         forward[source].append(target)
         backward[target].append(source)
     seen, assigned = set(), set()
-    finished = [vertex for start in forward for vertex in _post_order(start, forward, seen)]
+    finished = [vertex for start in forward for vertex in post_order(start, forward, seen)]
     for leader in reversed(finished):
-        members = list(_post_order(leader, backward, assigned))
+        members = list(post_order(leader, backward, assigned))
         if len(members) > 1:
             yield from ((member, leader) for member in members)
 
 
-def _arcs_for_cycles(graph: Graph) -> DataFrame:
-    """The arcs that may lie on a cycle, with as few as possible still running between parts.
-
-    A cycle through several parts is also a cycle in the much smaller graph of the parts. Parts
-    that form such a knot are merged if they fit into one, and arcs between knots are dropped.
-    """
-    crossing = graph.arcs.where("source_part != target_part")
-    links, count = counted_checkpoint(crossing.select("source_part", "target_part").distinct())
-    if not 0 < count <= graph.max_part_arcs:
-        return graph.arcs
-    bounded_group = links.withColumn("group", F.lit(0))
-    knots = map_groups(bounded_group, ["group"], [], _cycles_in_part, "part bigint, knot bigint")
-    knots, count = counted_checkpoint(knots.drop("group"))
-
-    arcs = graph.arcs
-    for end in ("source", "target"):
-        marks = broadcast_if_small(knots.toDF(f"{end}_part", f"{end}_knot"), count)
-        arcs = arcs.join(marks, f"{end}_part", "left")
-    arcs = arcs.where("source_part = target_part OR source_knot = target_knot")
-    sizes = broadcast_if_small(arcs.groupBy("source_knot").count(), count)
-    merged = F.when(F.col("count") <= graph.max_part_arcs, F.col("source_knot"))
-    parts = {part: F.coalesce(merged, part) for part in ("source_part", "target_part")}
-    arcs = arcs.join(sizes, "source_knot", "left").withColumns(parts)
-    return checkpoint(arcs.select(*ARC_COLUMNS))
-
-
 def _pivots_around(arcs: DataFrame, crossing: DataFrame) -> DataFrame:
     """Per vertex, the least pivot that reaches it (``before``) and that it reaches (``after``).
 
@@ -106,7 +91,7 @@ def _pivots_around(arcs: DataFrame, crossing: DataFrame) -> DataFrame:
     )
 
 
-def _components_across_parts(arcs: DataFrame) -> Iterator[DataFrame]:
+def _components_across_parts(arcs: DataFrame, scratch: Folder) -> Iterator[DataFrame]:
     """Whole components as ``id`` and ``leader``, among them all that span several parts.
 
     A vertex with the same pivot before and after it lies in that pivot's component. Any other
@@ -118,7 +103,7 @@ def _components_across_parts(arcs: DataFrame) -> Iterator[DataFrame]:
         undecided = with_endpoints(arcs, pivots.where("before != after"))
         alike = undecided.where("source_before = target_before AND source_after = target_after")
         # A checkpoint would keep the joins' size estimates, which grow beyond bounds in a loop.
-        arcs = output_folder(arcs.sparkSession).stage(alike.select(*ARC_COLUMNS))
+        arcs = scratch.stage(alike.select(*ARC_COLUMNS))
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -126,10 +111,11 @@ def strong_components(graph: Graph) -> DataFrame:
 
     One row per member ``id``, with ``component`` (the group's smallest id) and its ``size``.
     """
-    arcs = _arcs_for_cycles(graph)
-    inner = arcs.where("source_part = target_part").drop("target_part")
+    inner = graph.arcs.where("source_part = target_part").drop("target_part")
     members = map_groups(inner, ["source_part"], [], _cycles_in_part, "id string, leader string")
-    if found := list(_components_across_parts(arcs)):
+    with scratch_folder(inner.sparkSession) as scratch:
+        found = list(_components_across_parts(graph.arcs, scratch))
+    if found:
         across = reduce(DataFrame.union, found)
         members = members.join(across, "id", "left_anti").select(across.columns).union(across)
     members = checkpoint(members)

@@ -2,18 +2,19 @@
 
 A join for every hop would shuffle the graph as often as its longest path has arcs. But code
 graphs are local: syntax and flow edges stay in a file, calls and most imports in a package. So
-a task follows all paths inside a part at once, and only the arcs between parts are joined. The
-number of iterations is the number of times that a path changes parts. Locality affects speed
-alone; any graph gives exact results. (Tian et al., "From 'think like a vertex' to 'think like a
-graph'", VLDB 2013.)
+a task follows all paths inside a part at once, and only the arcs between parts are joined. (Tian
+et al., "From 'think like a vertex' to 'think like a graph'", VLDB 2013.) Where a path keeps
+changing parts, as in a huge file that had to be split, shortcuts that double their length in each
+round take it in a logarithmic number of rounds. Both only affect speed; any graph gives exact
+results.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,14 +22,20 @@ from pyspark.sql import functions as F
 
 from codelattice.operators.groups import map_groups
 from codelattice.operators.keyed import broadcast_if_small, with_endpoints
-from codelattice.session import checkpoint, counted_checkpoint
+from codelattice.session import checkpoint, counted_checkpoint, measured_checkpoint
+from codelattice.sources.filesystem import Folder, scratch_folder
 
 MAX_PART_ARCS = 200_000
 ARC_COLUMNS = ("source_id", "target_id", "source_part", "target_part")
 
 _ARC, _KNOWN, _OFFER = range(3)
 _ARCS_PER_VERTEX = 4
-_MAX_UNMERGED_STEPS = 8
+# Two let a chain be crossed quickly even if its arcs run both ways.
+_SHORTCUTS_PER_VERTEX = 2
+# Most searches end within so few rounds that making shortcuts would not pay.
+_PLAIN_ROUNDS = 2
+# Longer shortcuts than 2 ** 30 arcs would not fit the type of ``hops``.
+_DOUBLINGS = 30
 
 
 @dataclass(frozen=True)
@@ -99,39 +106,69 @@ def reversed_arcs(arcs: DataFrame) -> DataFrame:
 
 
 def _search_part(rows: Iterator[tuple], keep: int, arc_length: int) -> Iterator[tuple]:
-    """Dijkstra's search from the offers to one part; yields labels that beat the known ones."""
+    """Dijkstra's search from the offers to one part; yields its best labels and which are new."""
     successors = defaultdict(list)
     for _, search in groupby(rows, itemgetter(0)):
         labels, queue = defaultdict(list), []
         for _, role, vertex, other, hops in search:
             if role == _ARC:
                 successors[vertex].append(other)
-            elif role == _KNOWN:
-                labels[vertex].append((hops, other))
             else:
-                queue.append((hops, other, vertex))
+                queue.append((hops, other, vertex, role == _OFFER))
         heapify(queue)
         while queue:
-            hops, origin, vertex = heappop(queue)
-            if vertex in labels:
-                as_good = {label[1] for label in labels[vertex] if label <= (hops, origin)}
-                if origin in as_good or len(as_good) >= keep:
-                    continue
-            labels[vertex].append((hops, origin))
-            yield vertex, origin, hops
-            for successor in successors.get(vertex, ()):
-                heappush(queue, (hops + arc_length, origin, successor))
-
-
-def _best_labels(found: list[DataFrame], keep: int | None) -> DataFrame:
-    labels = reduce(DataFrame.union, found)
+            hops, origin, vertex, is_new = heappop(queue)
+            better = labels[vertex]
+            if len(better) < keep and origin not in better:
+                better.append(origin)
+                yield vertex, origin, hops, is_new
+                for successor in successors.get(vertex, ()) if is_new else ():
+                    heappush(queue, (hops + arc_length, origin, successor, True))
+
+
+def _first_few(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int) -> DataFrame:
+    # Spark applies this limit in each task before the shuffle, so a hub is not a hot key.
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _best_labels(labels: DataFrame, keep: int | None) -> DataFrame:
     if keep != 1:
         labels = labels.groupBy("part", "id", "origin").agg(F.min("hops").alias("hops"))
-    if keep is None:
-        return labels
-    # Spark applies this limit in each task before the shuffle, so a hub is not a hot key.
-    rank = F.row_number().over(Window.partitionBy("part", "id").orderBy("hops", "origin"))
-    return labels.withColumn("rank", rank).where(F.col("rank") <= keep).drop("rank")
+    return labels if keep is None else _first_few(labels, ["part", "id"], ["hops", "origin"], keep)
+
+
+def _shortcuts(arcs: DataFrame, scratch: Folder) -> Iterator[DataFrame]:
+    """Some walks of 2 arcs, then of 4, of 8 and so on, as their ends and their ``length``.
+
+    A vertex keeps a few of the walks that start at it and a few of those that end at it, and
+    doubles them with those of the vertex at their far end. So the walks never outgrow the graph,
+    yet they include all there are on chains and in trees, whichever way their arcs point.
+    """
+    walks = arcs.selectExpr(
+        """stack(2, true, source_id, source_part, target_id, target_part,
+                    false, target_id, target_part, source_id, source_part)
+           AS (forward, near, near_part, far, far_part)"""
+    )
+
+    def thinned(some: DataFrame) -> DataFrame:
+        keys, order = ["near", "near_part", "forward"], [F.xxhash64("near", "far")]
+        proper = some.where("near != far").distinct()
+        return scratch.stage(_first_few(proper, keys, order, _SHORTCUTS_PER_VERTEX))
+
+    walks, length = thinned(walks), 1
+    while True:
+        firsts = walks.withColumnsRenamed({"far": "id", "far_part": "part"})
+        seconds = walks.withColumnsRenamed({"near": "id", "near_part": "part"})
+        walks = thinned(firsts.join(seconds, ["id", "part", "forward"]).drop("id", "part"))
+        length *= 2
+        yield walks.selectExpr(
+            "if(forward, near, far) AS id",
+            "if(forward, near_part, far_part) AS part",
+            "if(forward, far, near) AS target_id",
+            "if(forward, far_part, near_part) AS target_part",
+            f"{length} AS length",
+        )
 
 
 def nearest_origins(
@@ -140,7 +177,8 @@ def nearest_origins(
     """For each vertex that paths from the seeds reach, its nearest origins and their distances.
 
     Seeds and result both have ``part``, ``id``, ``origin`` and ``hops``. Among equally near
-    origins the smaller wins. Paths may be of any length and cycles are harmless.
+    origins the smaller wins. Paths may be of any length and cycles are harmless. There are never
+    more rounds than a shortest path changes parts, and on chains and trees logarithmically few.
 
     :param keep: how many origins to find for a vertex; None finds all that reach it.
     :param arc_length: 0 makes all origins equally near, and so finds the smallest.
@@ -153,42 +191,39 @@ def nearest_origins(
             "part", f"{search} AS search", f"{role} AS role", "id", "origin AS other", "hops"
         )
 
-    inner = arcs.where("source_part = target_part").selectExpr(
-        "source_part AS part",
-        "string(NULL) AS search",
-        f"{_ARC} AS role",
-        "source_id AS id",
-        "target_id AS other",
-        "0 AS hops",
-    )
-    crossing, crossings = counted_checkpoint(arcs.where("source_part != target_part"))
-    exits = crossing.withColumnsRenamed({"source_part": "part", "source_id": "id"})
-    search_part = partial(_search_part, keep=keep or 1, arc_length=arc_length)
+    def searched(rows: DataFrame) -> DataFrame:
+        search_part = partial(_search_part, keep=keep or 1, arc_length=arc_length)
+        schema = "id string, origin string, hops int, is_new boolean"
+        return map_groups(rows, ["part"], ["search"], search_part, schema)
 
-    def improved_by(offers: DataFrame, context: DataFrame) -> DataFrame:
-        rows = context.unionByName(work(offers, _OFFER))
-        schema = "id string, origin string, hops int"
-        return checkpoint(map_groups(rows, ["part"], ["search"], search_part, schema))
+    def passed_on(labels: DataFrame, ways: DataFrame) -> DataFrame:
+        hops = f"hops + {arc_length} * length AS hops"
+        arrivals = labels.join(ways, ["id", "part"])
+        return arrivals.selectExpr("target_part AS part", "target_id AS id", "origin", hops)
 
-    first_step = improved_by(seeds, inner)
+    def inside(some_arcs: DataFrame) -> DataFrame:
+        return some_arcs.where("source_part = target_part").selectExpr(
+            "source_part", "string(NULL)", str(_ARC), "source_id", "target_id", "0"
+        )
+
+    first_step = checkpoint(searched(work(seeds, _OFFER).union(inside(arcs))))
+    crossing, crossings = counted_checkpoint(arcs.where("source_part != target_part"))
     if not crossings:
-        return first_step
+        return first_step.drop("is_new")
 
     # Only the parts that an arc enters can still change.
     entered = broadcast_if_small(crossing.selectExpr("target_part AS part"), crossings)
-    base = inner.unionByName(work(first_step, _KNOWN))
-    base = checkpoint(base.join(entered, "part", "left_semi"))
-    latest, later_steps = first_step, []
-    while True:
-        passed_on = latest.join(broadcast_if_small(exits, crossings), ["part", "id"]).selectExpr(
-            "target_part AS part", "target_id AS id", "origin", f"hops + {arc_length} AS hops"
-        )
-        offers, offered = counted_checkpoint(_best_labels([passed_on], keep))
-        if not offered:
-            return _best_labels([first_step, *later_steps], keep)
-        if len(later_steps) >= _MAX_UNMERGED_STEPS:
-            later_steps = [checkpoint(_best_labels(later_steps, keep))]
-        context = reduce(DataFrame.union, (work(step, _KNOWN) for step in later_steps), base)
-        active = broadcast_if_small(offers.select("part"), offered)
-        latest = improved_by(offers, context.join(active, "part", "left_semi"))
-        later_steps.append(latest)
+    arcs = checkpoint(arcs.join(entered, F.col("target_part") == F.col("part"), "left_semi"))
+    exits = crossing.withColumnsRenamed({"source_id": "id", "source_part": "part"})
+    exits = broadcast_if_small(exits.withColumn("length", F.lit(1)), crossings)
+    labels, offers = first_step.join(entered, "part", "left_semi"), passed_on(first_step, exits)
+    with scratch_folder(arcs.sparkSession) as scratch:
+        shortcuts = chain([None] * _PLAIN_ROUNDS, islice(_shortcuts(arcs, scratch), _DOUBLINGS))
+        while True:
+            rows = work(_best_labels(offers, keep), _OFFER).union(work(labels, _KNOWN))
+            labels, news = measured_checkpoint(searched(rows.union(inside(arcs))), "any(is_new)")
+            if not news:
+                return first_step.join(entered, "part", "left_anti").union(labels).drop("is_new")
+            offers = passed_on(labels.where("is_new"), exits)
+            if (ways := next(shortcuts, None)) is not None:
+                offers = offers.union(passed_on(labels, ways))

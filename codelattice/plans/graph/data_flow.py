@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from codelattice.model import ASSIGNMENT_TYPES
 from codelattice.operators.keyed import broadcast_if_small, splittable, with_endpoint
-from codelattice.operators.traversal import nearest_origins
+from codelattice.operators.traversal import nearest_origins, reversed_arcs
 from codelattice.plans.graph.structure import PLACE_COLUMNS, stored_graph
-from codelattice.session import counted_checkpoint
+from codelattice.session import checkpoint, counted_checkpoint
 from codelattice.sources.tables import read_nodes, read_table
 
 # Calls that bring in outside input, and calls that execute what they are given.
@@ -90,7 +90,11 @@ def tainted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("id", "file_path", "start_line", "code")
         .distinct()
     )
-    tainted = nearest_origins(graph.arcs, graph.seeds("is_origin"), keep=None).where("hops > 0")
+    # Each origin is followed by itself, so first drop all steps that lead to no sink at all.
+    leading = nearest_origins(reversed_arcs(graph.arcs), graph.seeds("is_sink"), arc_length=0)
+    arcs = graph.arcs.join(leading.selectExpr("id AS target_id"), "target_id", "left_semi")
+    origins = graph.seeds("is_origin").join(leading, "id", "left_semi")
+    tainted = nearest_origins(checkpoint(arcs), origins, keep=None).where("hops > 0")
     return tainted.join(sinks, "id").selectExpr(
         "origin AS origin_id",
         "id AS sink_id",

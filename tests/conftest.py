@@ -1,7 +1,6 @@
 """The Spark session, the data sets, and the results of jobs on them."""
 
 import inspect
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -11,7 +10,8 @@ import pytest
 
 from codelattice.sources.filesystem import Folder
 from tests.support.awkward_tables import awkward_tables
-from tests.support.tables import collect, plan_of, start_test_session, write_tables
+from tests.support.executions import Executions
+from tests.support.tables import collect, sample_tables, start_test_session, write_tables
 
 BUILT_DATA_SETS = {"awkward": awkward_tables, "empty": dict}
 CONCURRENT_JOBS = 5
@@ -31,12 +31,17 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = start_test_session()
+def spark(tmp_path_factory):
+    session = start_test_session(Executions.settings(tmp_path_factory.mktemp("events")))
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def executions(spark):
+    return Executions(spark)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
@@ -48,27 +53,28 @@ def locate(tmp_path_factory) -> Callable[[str], str]:
         name: write_tables(tmp_path_factory.mktemp(name), **build())
         for name, build in BUILT_DATA_SETS.items()
     }
-    return lambda name: built.get(name) or os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return lambda name: built.get(name) or sample_tables(name)
 
 
 @dataclass(frozen=True)
 class Result:
-    """What a job returned, by which plan, what it read and where it wrote."""
+    """What a job returned, under which tag it ran, what it read and where it wrote."""
 
     rows: list[dict]
-    plan: str
+    tag: str
     data_dir: str
     output: Path
 
 
 @pytest.fixture(scope="session")
-def results(request, spark, locate, tmp_path_factory):
+def results(request, spark, executions, locate, tmp_path_factory):
     """Runs each job once per data set, several at a time, since small jobs mostly wait."""
 
     def run(job, data_dir, output):
         writes = "output_dir" in inspect.signature(job).parameters
-        rows = job(spark, data_dir, **({"output_dir": str(output)} if writes else {}))
-        return Result(collect(rows), plan_of(rows), data_dir, output)
+        with executions.tagged() as tag:
+            rows = job(spark, data_dir, **({"output_dir": str(output)} if writes else {}))
+            return Result(collect(rows), tag, data_dir, output)
 
     wanted = dict.fromkeys(
         (item.callspec.params["job"], item.callspec.params["data_set"])

@@ -1,6 +1,7 @@
 """Writing input tables, and reading and comparing rows."""
 
 import json
+import os
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -22,7 +23,14 @@ _ARROW_TYPES = {
 }
 
 
-def start_test_session():
+def sample_tables(name):
+    """The folder of a given data set, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def start_test_session(settings=None):
     """A local session in a zone that is off UTC by half an hour and changes its clocks in March."""
     return build_session(
         {
@@ -35,6 +43,7 @@ def start_test_session():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            **(settings or {}),
         }
     )
 
@@ -108,10 +117,10 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def query(data_dir, statement):
+def query(data_dir, statement, tables=SCHEMAS):
     """Run SQL in an in-process DuckDB that sees the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(database.sql(statement)).to_pylist()
 

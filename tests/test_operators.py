@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from codelattice.operators.components import connected_components, strong_components
 from codelattice.operators.sequences import consecutive_runs, with_neighbours
-from codelattice.operators.traversal import build_graph, nearest_origins
+from codelattice.operators.traversal import build_graph, nearest_origins, reversed_arcs
 from tests.support.brute_force import distances
 
 
@@ -117,6 +117,43 @@ def test_nearest_origins(example, keep):
     assert sorted(found.select("id", "hops", "origin").collect()) == expected
 
 
+def scattered_chain(spark, hops):
+    """A path on which nearly every arc runs between two parts, with a leaf on every vertex."""
+    steps = spark.range(hops).selectExpr("string(id) AS source_id", "string(id + 1) AS target_id")
+    arcs = steps.union(steps.selectExpr("source_id", "'leaf ' || source_id"))
+    vertices = arcs.selectExpr("explode(array(source_id, target_id)) AS id").distinct()
+    return build_graph(vertices, arcs, homes=[F.lit("one file")], max_part_arcs=40)
+
+
+def test_a_path_across_parts_takes_logarithmically_many_jobs(spark, executions):
+    jobs = []
+    for hops in (30, 1000):
+        graph = scattered_chain(spark, hops)
+        assert graph.arcs.where("source_part != target_part").count() > 1.5 * hops
+        with executions.tagged() as tag:
+            found = nearest_origins(graph.arcs, graph.seeds("id = '0'")).collect()
+        assert len(found) == 2 * hops + 1
+        assert all(row.hops == int(row.id.split()[-1]) + ("leaf" in row.id) for row in found)
+        jobs.append(executions.jobs(tag))
+    assert jobs[1] <= min(2 * jobs[0], 150)
+
+
+def test_a_path_is_also_quick_against_the_direction_of_its_tree(spark, executions):
+    graph = scattered_chain(spark, 200)
+    with executions.tagged() as tag:
+        found = nearest_origins(reversed_arcs(graph.arcs), graph.seeds("id = '200'"), keep=None)
+    assert sorted(row.hops + int(row.id) for row in found.collect()) == [200] * 201
+    assert executions.jobs(tag) <= 150
+
+
+def test_a_long_path_is_contracted_in_few_jobs(spark, executions):
+    graph = scattered_chain(spark, 1000)
+    with executions.tagged() as tag:
+        found = connected_components(graph)
+    assert found.groupBy("component").count().collect() == [("0", 2001)]
+    assert executions.jobs(tag) <= 150
+
+
 def test_connected_components(example):
     expected = [(vertex, min(reached)) for vertex, reached in example.reach(both_ways=True).items()]
     found = connected_components(example.graph).select("id", "component")
