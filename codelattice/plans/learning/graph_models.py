@@ -1,14 +1,13 @@
 """Unsupervised models of the stored graph: families of files, and vectors for functions."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, PCA, Normalizer, StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.model import FUNCTION_TYPES
 from codelattice.operators.keyed import splittable, with_endpoint
+from codelattice.operators.latent_vectors import latent_vectors
 from codelattice.operators.syntax import NODE_TYPES
 from codelattice.plans.graph.structure import nearest_functions, syntax_graph
 from codelattice.session import checkpoint, counted_checkpoint
@@ -16,12 +15,12 @@ from codelattice.sources.tables import read_edges, read_nodes
 
 CLUSTERS = 8
 EMBEDDING_SIZE = 32
+PATTERN_SLOTS = 16_384
 
 _SEED = 1
 _FILES_PER_TASK = 200_000
 # Types that Python's grammar lacks share this many coordinates while clusters are searched.
 _SLOTS_FOR_OTHER_TYPES = 64
-_PATTERN_SLOTS = 256
 
 
 def _as_vectors(cells: DataFrame, keys: list[str], size: int) -> DataFrame:
@@ -88,13 +87,16 @@ def _edge_patterns() -> Column:
 
 
 def function_embeddings(
-    spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE
+    spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE, width: int = PATTERN_SLOTS
 ) -> DataFrame:
     """Learn a unit vector for each stored function, such that similar code has a large dot product.
 
     A function is the bag of patterns of the AST, CFG, DFG and CALL edges that end inside it.
-    Patterns are hashed, weighted by TF-IDF and projected onto their principal components, as in
-    latent semantic analysis. ``edges`` says how much evidence a vector rests on.
+    Patterns are hashed into a sparse vector, weighted by TF-IDF and projected as in latent semantic
+    analysis. ``edges`` says how much evidence a vector rests on.
+
+    :param width: the slots for structural patterns. Called names have as many of their own, so
+        however many there are, they cannot blur the structure.
     """
     graph = syntax_graph(spark, data_dir)
     types = graph.vertices.select("id", "type")
@@ -107,27 +109,15 @@ def function_embeddings(
         .select(F.col("target_function_id").alias("id"), F.posexplode(_edge_patterns()))
         .union(functions.selectExpr("id", "-1", "type"))
     )
+    slot = F.expr(f"pmod(hash(col), {width}) + if(pos = 1, {width}, 0) AS slot")
     cells = checkpoint(
-        patterns.groupBy("id", F.pmod(F.hash("col"), F.lit(_PATTERN_SLOTS)).alias("slot")).agg(
+        patterns.groupBy("id", slot).agg(
             F.log1p(F.count("*")).alias("value"), F.expr("count_if(pos = 0) AS edges")
         )
     )
-    bags = checkpoint(_as_vectors(cells, ["id"], _PATTERN_SLOTS))
-
-    embedded = bags.withColumn("embedding", F.array_repeat(F.lit(0.0), size))
-    if len(bags.take(2)) > 1:
-        stages = [
-            IDF(inputCol="features", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="scaled"),
-            StandardScaler(inputCol="scaled", outputCol="centred", withMean=True, withStd=False),
-            PCA(k=size, inputCol="centred", outputCol="projected"),
-            Normalizer(inputCol="projected", outputCol="unit"),
-        ]
-        fitted = Pipeline(stages=stages).fit(bags).transform(bags)
-        embedded = fitted.withColumn("embedding", vector_to_array("unit"))
     return (
         functions.join(cells.groupBy("id").agg(F.sum("edges").alias("edges")), "id")
-        .join(embedded, "id")
+        .join(latent_vectors(cells, 2 * width, size, _SEED), "id")
         .select("id", "file_path", "name", "edges", "embedding")
     )
 

@@ -188,3 +188,9 @@ def test_the_most_similar_functions_are_of_the_same_family(spark, tmp_path):
         (function,) = file.find(ast.FunctionDef)
         similar = graph_models.most_similar(embeddings, function.id, count=4)
         assert [row.name for row in similar.collect()] == [function.name] * 4
+
+
+def test_a_single_function_gets_a_unit_vector_too(spark, tmp_path):
+    data_dir = write_tables(tmp_path, graph_nodes=[{"id": "f", "type": "FunctionDef"}])
+    (row,) = graph_models.function_embeddings(spark, data_dir, size=4, width=8).collect()
+    assert len(row.embedding) == 4 and np.linalg.norm(row.embedding) == pytest.approx(1)
