@@ -7,7 +7,6 @@ are windows over one file's nodes, which are never more than the parser has held
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,59 +106,74 @@ CALL = EdgeKind(
 ALL_KINDS = (AST, CFG, DFG, CALL)
 
 
+def _columns_for(kinds: Sequence[EdgeKind]) -> dict[str, NodeColumn]:
+    return {name: column for kind in kinds for name, column in kind.columns.items()}
+
+
+def _ids_for(kinds: Sequence[EdgeKind]) -> dict[str, Column]:
+    """An ancestor's tree path is a prefix of the node's, so its id needs no join."""
+    return {"id": node_id("file_path", "ast_path")} | {
+        name: node_id("file_path", leading_segments("ast_path", F.expr(f"{depth} + 1")))
+        for kind in kinds
+        for name, depth in kind.ancestor_ids.items()
+    }
+
+
 def identified_nodes(
-    files: DataFrame, *attributes: str, kinds: Sequence[EdgeKind] = ALL_KINDS, **options
+    files: DataFrame, *attributes: str, kinds: Sequence[EdgeKind] = (), **options
 ) -> DataFrame:
-    """The table of ``syntax_nodes`` with ``id`` and all that the given kinds of edges need.
-
-    An ancestor's tree path is a prefix of the node's, so its id needs no join.
-    """
-    columns, ids = {}, {"id": node_id("file_path", "ast_path")}
-    for kind in kinds:
-        columns |= kind.columns
-        for name, depth in kind.ancestor_ids.items():
-            ids[name] = node_id("file_path", leading_segments("ast_path", F.expr(f"{depth} + 1")))
-    return syntax_nodes(files, "ast_path", *attributes, **options, **columns).withColumns(ids)
+    """The table of ``syntax_nodes`` with ``id`` and all that the given kinds of edges need."""
+    nodes = syntax_nodes(files, "ast_path", *attributes, **options, **_columns_for(kinds))
+    return nodes.withColumns(_ids_for(kinds))
 
 
 def _edge_id() -> Column:
     return uuid5(edge_name("file_path", "source_id", "target_id", "type"))
 
 
-def edges_of(nodes: DataFrame, kinds: Sequence[EdgeKind] = ALL_KINDS) -> DataFrame:
-    """The edges between ``identified_nodes``. Each kind reads just its own rows and columns."""
-
-    def of_kind(kind: EdgeKind) -> DataFrame:
-        involved = nodes.where(has_type(kind.node_types)) if kind.node_types else nodes
-        return involved.withColumn("source_id", kind.source(["file_path"])).selectExpr(
-            "file_path", "source_id", "id AS target_id", f"'{kind.type}' AS type", *kind.details
-        )
-
-    edges = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(of_kind, kinds))
-    linked = edges.withColumn("source_id", once(F.col("source_id"))).where("source_id IS NOT NULL")
-    return linked.select(_edge_id().alias("id"), "*")
+def edges_of(nodes: DataFrame, kind: EdgeKind) -> DataFrame:
+    """The edges of one kind between ``identified_nodes``."""
+    involved = nodes.where(has_type(kind.node_types)) if kind.node_types else nodes
+    return (
+        involved.withColumn("source_id", kind.source(["file_path"]))
+        .withColumn("type", F.lit(kind.type))
+        .selectExpr("file_path", "source_id", "id AS target_id", "type", *kind.details)
+        .withColumn("source_id", once(F.col("source_id")))
+        .where("source_id IS NOT NULL")
+        .select(_edge_id().alias("id"), "*")
+    )
 
 
-def graph_elements(files: DataFrame, keys: Sequence[str] = ("file_path",)) -> DataFrame:
+def graph_elements(
+    files: DataFrame, *attributes: str, keys: Sequence[str] = ("file_path",), **options
+) -> DataFrame:
     """All nodes and edges in a single pass, for files or for versions that ``keys`` tell apart.
 
-    Rows have the keys, ``element`` ('node' or 'edge') and ``id``. Edges also have ``source_id``,
-    ``target_id``, ``type`` and ``callee``. The rows stay partitioned by file, so comparing its
-    versions needs no further shuffle.
+    Rows have the keys, ``element`` ('node' or 'edge'), ``id``, ``type``, and the ``seq`` of the
+    node or the edge's target. Edges also have ``source_id``, ``target_id`` and ``callee``. Nodes
+    have the ``attributes``, and what the options of ``syntax_nodes`` add. The one shuffle comes
+    before any id is made. The rows then stay partitioned by file, so checking its graph or
+    comparing its versions needs no further one.
     """
+    columns = _columns_for(ALL_KINDS)
+    nodes = syntax_nodes(files, "ast_path", *attributes, keys=keys, **options, **columns)
+    helpers = {"seq", "type", "ast_path", *keys, *columns}.difference(attributes)
+    details = [name for name in nodes.columns if name not in helpers]
     incoming = ", ".join(
         f"'edge', `{kind.type}`, id, '{kind.type}', {'callee' if kind is CALL else 'NULL'}"
+        + ", NULL" * len(details)
         for kind in ALL_KINDS
     )
+    more = "".join(f", {name}" for name in details)
     elements = f"""
-        stack({len(ALL_KINDS) + 1}, {incoming}, 'node', NULL, NULL, NULL, NULL)
-        AS (element, source_id, target_id, type, callee)
+        stack({len(ALL_KINDS) + 1}, {incoming}, 'node', NULL, NULL, type, NULL{more})
+        AS (element, source_id, target_id, type, callee{more})
     """
     return (
-        identified_nodes(files, keys=keys)
-        .repartition("file_path")
+        nodes.repartition("file_path")
+        .withColumns(_ids_for(ALL_KINDS))
         .withColumns({kind.type: kind.source(keys) for kind in ALL_KINDS})
-        .selectExpr(*keys, "id", elements)
+        .selectExpr(*keys, "seq", "id", elements)
         .where("element = 'node' OR source_id IS NOT NULL")
         .withColumn("id", F.coalesce(_edge_id(), "id"))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codelattice.functions.evaluation import once
-from codelattice.functions.times import format_iso, parse_iso
+from codelattice.functions.json_values import typed, with_json_object
+from codelattice.functions.times import format_iso
 from codelattice.model import (
     EDGES,
     IDENTIFYING_FIELDS,
@@ -18,42 +19,17 @@ from codelattice.model import (
 
 _FIELD_TYPES = {name: kind for fields in PAYLOAD_FIELDS.values() for name, kind in fields.items()}
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "columnNameOfCorruptRecord": "malformed",
-}
 
-
-def with_json_object(rows: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
-    """Add a struct or map parsed from the text; null unless that is one whole JSON object.
-
-    Spark's parser stops reading after the first value and keeps what it has of a broken one.
-    Wrapping the text in an array that must be closed exposes cut text and trailing text alike.
-    """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    envelope = f"items array<{schema}>, closed boolean, malformed string"
-    parsed = once(F.from_json(wrapped, envelope, _STRICT_JSON))
-    whole = "_json.closed AND _json.malformed IS NULL AND size(_json.items) = 1"
-    return (
-        rows.withColumn("_json", parsed)
-        .withColumn(name, F.expr(f"CASE WHEN {whole} THEN _json.items[0] END"))
-        .drop("_json")
-    )
-
-
-def _typed(name: str) -> Column:
+def _field(name: str) -> Column:
     if name in PROPERTY_KEYS:
-        properties = F.expr("nullif(_payload.properties, '{}')")
-        return F.get_json_object(properties, f"$.{PROPERTY_KEYS[name]}")
-    if _FIELD_TYPES[name] == "timestamp":
-        return parse_iso(F.col(f"_payload.{name}"))
-    return F.expr(f"try_cast(_payload.{name} AS {_FIELD_TYPES[name]})")
+        member = F.try_variant_get("_payload.properties", f"$.{PROPERTY_KEYS[name]}", "variant")
+    else:
+        member = F.col(f"_payload.{name}")
+    return typed(member, _FIELD_TYPES[name]).alias(name)
 
 
 def _is_event_of(topic: str) -> str:
-    present = (f"_payload.{name} IS NOT NULL" for name in IDENTIFYING_FIELDS[topic])
+    present = (f"_fields.{name} IS NOT NULL" for name in IDENTIFYING_FIELDS[topic])
     return " AND ".join([f"topic = '{topic}'", *present])
 
 
@@ -61,25 +37,24 @@ def decode(log: DataFrame, fields: Sequence[str], topics: Sequence[str] = TOPICS
     """Add ``problem`` and the given payload fields to every row of a log.
 
     ``problem`` is null for an event of one of the topics. Otherwise it is 'no_value',
-    'not_object' or 'unidentified', and all fields are null. A field that is missing or cannot be
-    read as its declared type is null without affecting the others.
+    'not_object' or 'unidentified', and all fields are null. A field that is missing or has another
+    JSON type than declared is null without affecting the others.
     """
     identifying = [name for topic in topics for name in IDENTIFYING_FIELDS[topic]]
-    members = {"properties" if name in PROPERTY_KEYS else name for name in (*fields, *identifying)}
-    schema = ", ".join(f"{name} string" for name in sorted(members))
+    needed = dict.fromkeys((*fields, *identifying))
+    members = sorted({"properties" if name in PROPERTY_KEYS else name for name in needed})
     identified = " OR ".join(map(_is_event_of, topics))
     problem = f"""
         CASE WHEN msg_value IS NULL THEN 'no_value'
              WHEN _payload IS NULL THEN 'not_object'
              WHEN NOT ({identified}) THEN 'unidentified' END
     """
-    usable = F.col("problem").isNull()
-    typed = F.struct(*(F.when(usable, _typed(name)).alias(name) for name in dict.fromkeys(fields)))
+    usable = (f"if(problem IS NULL, _fields.{n}, NULL) AS {n}" for n in dict.fromkeys(fields))
     return (
-        with_json_object(log, F.col("msg_value"), f"struct<{schema}>", "_payload")
+        with_json_object(log, F.col("msg_value"), members, "_payload")
+        .withColumn("_fields", once(F.struct(*map(_field, needed))))
         .withColumn("problem", once(F.expr(problem)))
-        .withColumn("_fields", once(typed))
-        .select(*log.columns, "problem", "_fields.*")
+        .select(*log.columns, "problem", *map(F.expr, usable))
     )
 
 
@@ -103,31 +78,34 @@ def node_properties(name_is_shown: Column, const_value: Column) -> Column:
     )
 
 
-def encode(records: DataFrame, topic: str, origin_file: Column) -> DataFrame:
-    """Messages ``topic, msg_key, msg_value, origin_file`` for the records of one topic.
+def payload(topic: str, columns: Sequence[str]) -> Column:
+    """A record as JSON: those of the topic's fields that are among its columns, nulls included.
 
-    The payload holds those of the topic's fields that the records have, with nulls written out.
     Node records bring their ``properties``; an edge has them only if it has a callee.
     """
     members = [
         format_iso(name).alias(name) if kind == "timestamp" else name
         for name, kind in PAYLOAD_FIELDS[topic].items()
-        if name in records.columns and name not in PROPERTY_KEYS
+        if name in columns and name not in PROPERTY_KEYS
     ]
 
-    def payload(*more: Column | str) -> Column:
+    def with_members(*more: Column | str) -> Column:
         return F.to_json(F.struct(*members, *more), {"ignoreNullFields": "false"})
 
     if topic == NODES:
-        value = payload("properties")
-    elif topic == EDGES:
-        with_callee = payload(F.struct("callee").alias("properties"))
-        value = F.when(F.col("callee").isNotNull(), with_callee).otherwise(payload())
-    else:
-        value = payload()
-    return records.select(
-        F.lit(topic).alias("topic"),
-        F.col("id").alias("msg_key"),
-        value.alias("msg_value"),
-        origin_file.alias("origin_file"),
-    )
+        return with_members("properties")
+    if topic == EDGES:
+        with_callee = with_members(F.struct("callee").alias("properties"))
+        return F.when(F.col("callee").isNotNull(), with_callee).otherwise(with_members())
+    return with_members()
+
+
+def as_messages(records: DataFrame, topic: Column, value: Column, origin_file: Column) -> DataFrame:
+    """Records as rows of ``topic, msg_key, msg_value, origin_file``, keyed by their ``id``."""
+    columns = records.select(topic, "id", value, origin_file)
+    return columns.toDF("topic", "msg_key", "msg_value", "origin_file")
+
+
+def encode(records: DataFrame, topic: str, origin_file: Column) -> DataFrame:
+    """The messages for the records of one topic."""
+    return as_messages(records, F.lit(topic), payload(topic, records.columns), origin_file)

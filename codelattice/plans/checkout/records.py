@@ -21,14 +21,14 @@ SHORT_HASH_LENGTH = 12
 
 def _nodes(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     files = source_files(read_checkout(spark, data_dir))
-    nodes = edges.identified_nodes(files, *attributes, kinds=())
+    nodes = edges.identified_nodes(files, *attributes)
     return nodes.select("id", "file_path", "type", *attributes)
 
 
 def _edges(spark: SparkSession, data_dir: str, kind: edges.EdgeKind) -> DataFrame:
     files = source_files(read_checkout(spark, data_dir))
     nodes = edges.identified_nodes(files, kinds=[kind], types=kind.node_types)
-    return edges.edges_of(nodes, [kind])
+    return edges.edges_of(nodes, kind)
 
 
 def extract_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

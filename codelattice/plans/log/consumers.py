@@ -3,13 +3,14 @@
 In a consumer's folder, ``offsets/N`` plans batch N and ``commits/N`` marks it as done.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codelattice.functions.evaluation import once
+from codelattice.functions.json_values import typed, with_json_object
 from codelattice.functions.paths import first_segment
 from codelattice.model import PARTITION
 from codelattice.operators.keyed import broadcast_if_small, latest_per_key
-from codelattice.operators.messages import with_json_object
 from codelattice.operators.offsets import tally_messages, word_of
 from codelattice.operators.sequences import with_neighbours
 from codelattice.session import counted_checkpoint
@@ -45,9 +46,18 @@ def _readable_batches(files: DataFrame) -> DataFrame:
         forall(map_values(offsets), ends -> forall(map_entries(ends),
             entry -> try_cast(entry.key AS int) IS NOT NULL AND entry.value IS NOT NULL))
     """
-    schema = "map<string, map<string, bigint>>"
-    parsed = with_json_object(_batches(files), F.col("offsets_json"), schema, "offsets")
-    return parsed.where(all_integers).select("consumer", "batch_id", "committed", "offsets")
+
+    def integers(_topic: Column, ends: Column) -> Column:
+        return F.transform_values(ends, lambda _partition, end: typed(end, "bigint"))
+
+    nested = F.try_parse_json("offsets_json").try_cast("map<string, map<string, variant>>")
+    return (
+        with_json_object(_batches(files), F.col("offsets_json"), [], "whole")
+        .where("whole IS NOT NULL")
+        .withColumn("offsets", once(F.transform_values(nested, integers)))
+        .where(all_integers)
+        .select("consumer", "batch_id", "committed", "offsets")
+    )
 
 
 def _end_offsets(batches: DataFrame) -> DataFrame:

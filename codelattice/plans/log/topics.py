@@ -5,25 +5,27 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codelattice.functions.json_values import is_present, with_json_object
 from codelattice.model import EDGES, LOG_ORDER, METADATA, NODES, PARTITION, TOPICS
 from codelattice.operators.keyed import broadcast_if_small, latest_per_key, with_expected_rows
-from codelattice.operators.messages import events, with_json_object
+from codelattice.operators.messages import events
 from codelattice.operators.offsets import tallied_offsets, tally_messages
 from codelattice.operators.sequences import with_neighbours
 from codelattice.session import counted_checkpoint
 from codelattice.sources.filesystem import output_folder
+from codelattice.sources.message_log import LogDump, LogSource
 from codelattice.sources.snapshots import write_snapshot
 from codelattice.sources.tables import LOG_COLUMNS, read_payloads, read_table
 
 logger = logging.getLogger(__name__)
 
 SAMPLED_TOPICS = (NODES, EDGES, METADATA)
+MANDATORY_FIELDS = ("schema_version", "event_time")
 
 
-def missing_topics(broker_topics: DataFrame) -> list[str]:
+def missing_topics(log: LogSource) -> list[str]:
     """The topics that the parser needs and the broker does not list."""
-    required = broker_topics.where(F.col("topic").isin(*TOPICS))
-    (listed,) = required.agg(F.collect_set("topic")).first()
+    listed = log.listed_topics()
     return [topic for topic in TOPICS if topic not in listed]
 
 
@@ -50,7 +52,7 @@ def verify_topic_offsets(
     topic that the broker does not list is logged as an error.
     """
     broker_topics = read_table(spark, data_dir, "broker_topics")
-    for topic in missing_topics(broker_topics):
+    for topic in missing_topics(LogDump(spark, data_dir)):
         logger.error("the broker does not list the required topic %s", topic)
     declared = broker_topics.where("num_partitions > 0").selectExpr(
         "topic", "explode(sequence(0, num_partitions - 1)) AS partition_id", "true AS declared"
@@ -65,6 +67,13 @@ def verify_topic_offsets(
     return write_snapshot(report, output_folder(spark, output_dir) / "topic_offsets", "csv")
 
 
+def with_mandatory_fields(messages: DataFrame) -> DataFrame:
+    """Add ``has_schema_version`` and ``has_event_time``, true for any value but JSON null."""
+    parsed = with_json_object(messages, F.col("msg_value"), MANDATORY_FIELDS, "payload")
+    flags = {f"has_{name}": is_present(F.col(f"payload.{name}")) for name in MANDATORY_FIELDS}
+    return parsed.withColumns(flags).drop("payload")
+
+
 def first_messages(log: DataFrame) -> DataFrame:
     """The first message of each sampled topic, and whether it has the two mandatory fields.
 
@@ -83,13 +92,7 @@ def first_messages(log: DataFrame) -> DataFrame:
         for topic, partition, offset in positions
     )
     found = log.where(is_first or "false").select(*PARTITION, "msg_offset", "msg_key", "msg_value")
-    firsts = with_expected_rows(found.distinct(), "topic", SAMPLED_TOPICS)
-    fields = "struct<schema_version string, event_time string>"
-    return with_json_object(firsts, F.col("msg_value"), fields, "payload").selectExpr(
-        *firsts.columns,
-        "payload.schema_version IS NOT NULL AS has_schema_version",
-        "payload.event_time IS NOT NULL AS has_event_time",
-    )
+    return with_mandatory_fields(with_expected_rows(found.distinct(), "topic", SAMPLED_TOPICS))
 
 
 def sample_topic_messages(

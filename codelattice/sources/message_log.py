@@ -1,24 +1,32 @@
 """Message logs: Kafka, or Parquet files with the same columns where there is no broker."""
 
-import sys
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codelattice.model import PARTITION, TOPICS
-from codelattice.session import use_all_cores
+from codelattice.model import METADATA, PARTITION, TOPICS
+from codelattice.operators.keyed import broadcast_if_small
+from codelattice.session import counted_checkpoint, use_all_cores
 from codelattice.sources.filesystem import Folder
 from codelattice.sources.snapshots import current_version, read_snapshot, versions, write_snapshot
-from codelattice.sources.tables import LOG_COLUMNS, SCHEMAS, no_rows, stream_files, table_pattern
+from codelattice.sources.tables import (
+    LOG_COLUMNS,
+    SCHEMAS,
+    no_rows,
+    read_table,
+    stream_files,
+    table_pattern,
+)
 
 ORIGIN_HEADER = "origin_file"
 
 _POSITION = "topic string, partition_id int, msg_offset bigint"
-# Fewer slices than this would be hashed unevenly onto the tasks of a small session.
-_MIN_SLICES = 64
+# Spark's increasing ids have the number of the split above so many bits for the row in it.
+_ROW_BITS = 33
 
 
 class LogSource(Protocol):
@@ -30,12 +38,18 @@ class LogSource(Protocol):
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
         """The messages of the topics (by default all), from the earliest that is still there."""
 
+    def listed_topics(self) -> list[str]:
+        """Those of the four topics that exist."""
+
 
 class MessageLog(LogSource, Protocol):
     """A log that can also be written to."""
 
     def append(self, messages: DataFrame) -> None:
-        """Publish rows of ``topic, msg_key, msg_value, origin_file`` on the four topics."""
+        """Publish rows of ``topic, msg_key, msg_value, origin_file`` on the four topics.
+
+        They are read more than once, and must come from stored tables without a shuffle.
+        """
 
 
 def _stream_topics(
@@ -60,6 +74,11 @@ class LogDump:
         messages = _stream_topics(self.spark, self._pattern(), topics, self.batch_bytes)
         return use_all_cores(messages, "msg_offset", scan=self.read())
 
+    def listed_topics(self) -> list[str]:
+        listed = read_table(self.spark, self.data_dir, "broker_topics")
+        (names,) = listed.where(F.col("topic").isin(*TOPICS)).agg(F.collect_set("topic")).first()
+        return [topic for topic in TOPICS if topic in names]
+
     def _pattern(self) -> str:
         return table_pattern(self.data_dir, "topic_log")
 
@@ -68,12 +87,14 @@ class LogDump:
 class FolderLog:
     """A log in a folder, with one Parquet segment per append and one writer at a time.
 
-    A stream takes whole segments. Their files are filled by key hash, so smaller batches would
-    part most edges from their nodes and leave them pending until the last one.
+    A segment's files hold the messages as they were given, so those of one source file stay
+    together. A stream takes at most ``batch_bytes`` of them at a time, and few edges are parted
+    from their nodes.
     """
 
     folder: Folder
     partitions: int = 6
+    batch_bytes: int | None = None
 
     def read(self) -> DataFrame:
         spark = self.folder.spark
@@ -82,7 +103,10 @@ class FolderLog:
         return spark.read.schema(SCHEMAS["topic_log"]).parquet(self._pattern())
 
     def stream(self, topics: Sequence[str] = ()) -> DataFrame:
-        return _stream_topics(self.folder.spark, self._pattern(), topics, batch_bytes=sys.maxsize)
+        return _stream_topics(self.folder.spark, self._pattern(), topics, self.batch_bytes)
+
+    def listed_topics(self) -> list[str]:
+        return list(TOPICS) if current_version(self.folder) else []
 
     def append(self, messages: DataFrame) -> None:
         self.add_segment(self._with_positions(messages))
@@ -114,29 +138,33 @@ class FolderLog:
     def _with_positions(self, messages: DataFrame) -> DataFrame:
         """Give each message its key's partition and the next free offset there.
 
-        A partition is numbered by many tasks at once. It is cut into slices, and each slice
-        starts where the sizes of the slices before it say. Counting reads the keys only.
+        No message is shuffled. A first pass counts the keys of each split by topic and partition.
+        Running totals of these counts then say where each split's share of a partition starts.
         """
-        slices = max(int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SLICES)
-        # Slices are numbered through all topics and partitions, as one number sorts fastest.
-        number = f"array_position(array{TOPICS}, topic) * {self.partitions} + partition_id"
+        lane = f"array_position(array{TOPICS}, topic) * {self.partitions} + partition_id"
         placed = messages.withColumn(
             "partition_id", F.expr(f"int(pmod(xxhash64(msg_key), {self.partitions}))")
-        ).withColumn("slice", F.expr(f"({number}) * {slices} + pmod(hash(msg_key), {slices})"))
+        ).withColumn("lane", F.expr(lane))
 
-        so_far = F.sum("count").over(Window.partitionBy(*PARTITION).orderBy("slice"))
-        starts = (
-            placed.groupBy(*PARTITION, "slice")
+        in_partition = F.sum("count").over(Window.partitionBy("lane").orderBy("split"))
+        in_split = F.sum("count").over(Window.partitionBy("split").orderBy("lane"))
+        shifts, splits = counted_checkpoint(
+            placed.withColumn("split", F.spark_partition_id())
+            .groupBy(*PARTITION, "lane", "split")
             .count()
             .join(self._last_offsets(), list(PARTITION), "left")
-            .select("slice", (so_far + F.expr("nvl(msg_offset + 1, 0) - count")).alias("start"))
+            .withColumn("shift", in_partition + F.expr("nvl(msg_offset + 1, 0)"))
+            .withColumn("shift", F.col("shift") - in_split)
+            .groupBy("split")
+            .agg(F.map_from_entries(F.collect_list(F.struct("lane", "shift"))).alias("shifts"))
         )
-        rank = F.row_number().over(Window.partitionBy("slice").orderBy(F.lit(0)))
-        # At most topics x partitions x slices rows, whatever the number of messages.
         return (
-            placed.withColumn("rank", rank)
-            .join(F.broadcast(starts), "slice", "left")
-            .selectExpr("*", "start + rank - 1 AS msg_offset", "current_timestamp() AS logged_at")
+            placed.sortWithinPartitions("lane")
+            .withColumn("row", F.monotonically_increasing_id())
+            .withColumn("split", F.shiftright("row", _ROW_BITS).cast("int"))
+            .join(broadcast_if_small(shifts, splits), "split", "left")
+            .withColumn("msg_offset", F.col("row") % 2**_ROW_BITS + F.expr("shifts[lane]"))
+            .withColumn("logged_at", F.current_timestamp())
         )
 
 
@@ -204,4 +232,21 @@ class KafkaLog:
         return from_kafka_records(reader.load(format="kafka", **self.source_options(topics)))
 
     def append(self, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.save(format="kafka", **self.sink_options())
+        """Send the metadata last, since it tells consumers that a file's run is complete."""
+        is_metadata = F.col("topic") == METADATA
+        for some in (messages.where(~is_metadata), messages.where(is_metadata)):
+            self.send(to_kafka_records(some))
+
+    def send(self, records: DataFrame) -> None:
+        """Write records to the broker, and return when it has them all."""
+        records.write.save(format="kafka", **self.sink_options())
+
+    def listed_topics(self) -> list[str]:
+        jvm = self.spark._jvm
+        settings = jvm.java.util.Properties()
+        for name, value in self.source_options().items():
+            if name.startswith("kafka."):
+                settings.put(name.removeprefix("kafka."), value)
+        with closing(jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)) as admin:
+            names = admin.listTopics().names().get()
+            return [topic for topic in TOPICS if topic in names]

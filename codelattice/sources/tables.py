@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.functions.paths import with_slashes
-from codelattice.session import use_all_cores
+from codelattice.session import shuffle_partitions, use_all_cores
 
 SCHEMAS = {
     "repo_files": "path string, content binary, modified_at timestamp",
+    "service_files": "path string, content binary, modified_at timestamp",
     "file_edits": "edit_id bigint, file_path string, content binary, edited_at timestamp",
     "parse_requests": "request_id bigint, path string, requested_at timestamp",
     "broker_topics": (
@@ -73,6 +74,17 @@ def read_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(with_slashes("path").alias("file_path"), "content")
 
 
+def read_joint_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkout together with the service packages, whose files win where a path is in both."""
+    base, services = (
+        read_table(spark, data_dir, name).select(with_slashes("path").alias("file_path"), "content")
+        for name in ("repo_files", "service_files")
+    )
+    tasks = shuffle_partitions(spark)
+    base, services = (files.repartition(tasks, "file_path") for files in (base, services))
+    return base.join(services, "file_path", "left_anti").union(services)
+
+
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log for a job that decodes much of it. Neighbouring offsets stay together."""
     return use_all_cores(read_table(spark, data_dir, "topic_log"), F.shiftright("msg_offset", 8))

@@ -1,13 +1,25 @@
 """What all streaming jobs share: a folder, a checkpoint in it, and two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from codelattice.session import sql_settings
 from codelattice.sources.filesystem import Folder
 
+# The monitors remember every event that they have seen, which is more than a heap can hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A stream copies the session's settings as it starts; no other start may undo them meanwhile.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Consumer[Source](ABC):
@@ -32,10 +44,17 @@ class Consumer[Source](ABC):
         """The job's stream with its sink, but without trigger and checkpoint."""
 
     def start(self, source: Source, interval: str | None = None) -> StreamingQuery:
-        """Run a batch at every interval; without one, process what is there and stop."""
+        """Run a batch at every interval; without one, process what is there and stop.
+
+        Any state is kept in RocksDB, unless the session has chosen a state store of its own.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(source).option("checkpointLocation", self.checkpoint_folder.path)
-        return writer.trigger(**trigger).start()
+        spark = self.output.spark
+        with _STARTING:
+            state = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+            with sql_settings(spark, state):
+                return writer.trigger(**trigger).start()
 
     def catch_up(self, source: Source) -> Self:
         """Process all input that is there now, in as many batches as that takes."""

@@ -1,8 +1,8 @@
 """Stateful views of the log: distinct events, throughput, error bursts and complete runs.
 
 Messages can be weeks late and must still count, so these streams have no watermark. Their state
-is spread by key over the executors, in RocksDB if the session comes from ``build_session``. Only
-the rows that a batch changed are written out.
+is spread by key over the executors and kept on disk, in RocksDB. Only the rows that a batch changed
+are written out.
 """
 
 from abc import abstractmethod

@@ -106,6 +106,12 @@ CHECKOUT = {
     "pkg/notes.txt": "valid = 'python'\n",
 }
 
+SERVICES = {
+    "pkg\\sub.py": "def replaced(a):\n    while a:\n        a -= 1\n",
+    "svc/stray.py": "def f(a):\n    if a:\n        break\n    return 1\n",
+    "svc/unreadable.py": None,
+}
+
 EDITS = [
     ("third/a.py", "from . import b\nadded = 1\n"),
     ("pkg/windows.py", EVERY_CONSTRUCT),

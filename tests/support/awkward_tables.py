@@ -10,7 +10,7 @@ from random import Random
 from codelattice.functions.ids import NAMESPACE
 from codelattice.model import EDGES, ERRORS, METADATA, NODES
 from codelattice.plans.log.consumers import BLOCK_BITS
-from tests.support.awkward_checkout import CHECKOUT, EDITS, REQUESTS
+from tests.support.awkward_checkout import CHECKOUT, EDITS, REQUESTS, SERVICES
 from tests.support.tables import at, message
 
 _FILES = ["p/a.py", "p/A.py", "p/sub/b.py", "q/c.py", "q//d.py", "/e.py", "é.py", None]
@@ -38,6 +38,9 @@ NOT_OBJECTS = [
     '{"id": "n1", "file_path": "p/a.py"} trailing',
     '{"id": "n1", "file_path": "p/a.py"}, {"id": "n2"}',
     '{"id": "n1", "file_path": "p/a.py"}]}',
+    '{"id": "n1", "file_path": "p/a.py"}],"x":[1',
+    '{"id": "n1", "file_path": "p/a.py"}],"closed":true}',
+    '{"id": "n1", "file_path": "p/a.py"},{"_seal":"0"}]',
     "{'id': 'n1', 'file_path': 'p/a.py'}",
     '{"id": "n1", "file_path": "p/a.py", "code": "\\q"}',
     '{"id": "n1", "file_path": "p/a.py", "code": "raw\nbreak"}',
@@ -213,6 +216,9 @@ def awkward_tables(seed=7):
         "repo_files": [
             {"path": path, "content": _as_bytes(text)} for path, text in CHECKOUT.items()
         ],
+        "service_files": [
+            {"path": path, "content": _as_bytes(text)} for path, text in SERVICES.items()
+        ],
         "file_edits": [*edits, late, edits[0]],
         "parse_requests": [
             {"request_id": number, "path": path, "requested_at": at()}

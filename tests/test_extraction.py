@@ -4,12 +4,15 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
-from codelattice.model import EDGES, ERRORS, METADATA, NODES, Stamp
-from codelattice.operators.extraction import extract_graph, graph_messages, graph_sizes, validated
+from codelattice.model import EDGES, ERRORS, METADATA, NODES, CheckFailed, Stamp
+from codelattice.operators import extraction
+from codelattice.operators.extraction import extract_graph, graph_messages, graph_sizes, run_summary
 from codelattice.operators.syntax import syntax_nodes
 from codelattice.plans.checkout.discovery import summarise
 from codelattice.plans.checkout.publishing import dry_run
+from codelattice.plans.checkout.replay import compare_extractions
 from tests.support.tables import at
 
 DECORATED = """\
@@ -66,20 +69,25 @@ def test_huge_integers_are_printed(spark):
     assert nodes.where("type = 'Constant'").first().const_value == "1" + "0" * 5000
 
 
-@pytest.mark.parametrize("damage", ["repeated node", "repeated edge", "lost node"])
-def test_an_invalid_graph_sends_only_an_error(spark, folder, damage):
+def tamper(monkeypatch, step, change):
+    """Make a step of the extraction return changed rows, as a faulty parser would."""
+    sound = getattr(extraction, step)
+    monkeypatch.setattr(extraction, step, lambda *arguments: change(sound(*arguments)))
+
+
+IN_BAD_FILE = "file_path = 'bad.py' AND type ="
+DAMAGES = {
+    "repeated node": lambda rows: rows.union(rows.where(f"{IN_BAD_FILE} 'Constant'")),
+    "repeated edge": lambda rows: rows.union(rows.where(f"{IN_BAD_FILE} 'CFG'")),
+    "lost node": lambda rows: rows.where(f"({IN_BAD_FILE} 'Constant') IS NOT TRUE"),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGES)
+def test_an_invalid_graph_sends_only_an_error(spark, folder, monkeypatch, damage):
+    tamper(monkeypatch, "parsed_elements", DAMAGES[damage])
     graph = extract_graph(files_of(spark, good="x = 1", bad="y = 2"), folder.stage)
-    nodes, edges = graph.nodes, graph.edges
-    victim = "file_path = 'bad.py' AND type IN ('Constant', 'CFG')"
-    if damage == "repeated node":
-        nodes = nodes.union(nodes.where(victim))
-    elif damage == "repeated edge":
-        edges = edges.union(edges.where(victim))
-    else:
-        nodes = nodes.where(f"NOT ({victim})")
-
-    checked = validated(graph._replace(nodes=nodes, edges=edges))
-    messages = graph_messages(checked, Stamp()).collect()
+    messages = graph_messages(graph, Stamp()).collect()
     topics = {row.topic for row in messages if row.origin_file == "good.py"}
     assert topics == {NODES, EDGES, METADATA}
     (error,) = [row for row in messages if row.origin_file == "bad.py"]
@@ -88,11 +96,47 @@ def test_an_invalid_graph_sends_only_an_error(spark, folder, damage):
 
 def test_a_dry_run_shows_one_payload_per_topic(spark, caplog):
     with caplog.at_level(logging.INFO, "codelattice"):
-        summary = dry_run(files_of(spark, a="", b="x = 1", c="("), Stamp(at(), "9.9")).first()
-    assert summary == (3, 2, 1, 6, 6)
-    samples = [text for text in caplog.messages if '"schema_version":"9.9"' in text]
+        outcomes = dry_run(files_of(spark, a="", b="x = 1", c="("), Stamp(at(), "9.9"))
+    assert run_summary(outcomes).first() == (3, 2, 1, 6, 6)
+    *samples, failure = [text for text in caplog.messages if '"schema_version":"9.9"' in text]
     assert [text.split()[2].rstrip(":") for text in samples] == [EDGES, METADATA, NODES]
     assert all('"event_time":"2025-03-01T00:00:00Z"' in text for text in samples)
+    assert failure.startswith("c.py failed") and '"error_type":"SyntaxError"' in failure
+
+
+def test_a_dry_run_rejects_and_names_a_file_with_an_invalid_graph(spark, monkeypatch, caplog):
+    tamper(monkeypatch, "parsed_elements", DAMAGES["lost node"])
+    with caplog.at_level(logging.INFO, "codelattice"):
+        outcomes = dry_run(files_of(spark, good="x = 1", bad="y = 2"), Stamp())
+    assert run_summary(outcomes).first() == (2, 1, 1, 5, 6)
+    assert any(text.startswith("bad.py failed") and "invalid" in text for text in caplog.messages)
+
+
+def verdicts(spark):
+    compared = compare_extractions(files_of(spark, good="x = 1", bad="y = 2", broken="("))
+    return {row.file_path: (row.stable, row.valid) for row in compared.collect()}
+
+
+def in_bad_file(column, value):
+    changed = F.expr(f"if(file_path = 'bad.py', {value}, {column})")
+    return lambda rows: rows.withColumn(column, changed)
+
+
+def test_comparing_two_runs_catches_an_invalid_graph(spark, monkeypatch):
+    tamper(monkeypatch, "parsed_elements", DAMAGES["repeated edge"])
+    assert verdicts(spark) == {"good.py": (True, True), "bad.py": (True, False)}
+
+
+def test_comparing_two_runs_catches_a_metadata_id_that_depends_on_the_time(spark, monkeypatch):
+    tamper(monkeypatch, "metadata_records", in_bad_file("id", "string(event_time)"))
+    assert verdicts(spark) == {"good.py": (True, True), "bad.py": (False, True)}
+
+
+@pytest.mark.parametrize("field", ["schema_version", "event_time"])
+def test_comparing_two_runs_catches_a_missing_stamp(spark, monkeypatch, field):
+    tamper(monkeypatch, "stamped", in_bad_file(field, "NULL"))
+    with pytest.raises(CheckFailed, match="lack"):
+        verdicts(spark)
 
 
 @pytest.mark.parametrize(("lines", "mean"), [(1, 0.0), (3, 0.2), (5, 0.2), (7, 0.4), (-3, -0.2)])

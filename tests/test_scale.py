@@ -1,9 +1,14 @@
 """Properties of the plans that only matter, and would only fail, on large or skewed data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from codelattice.catalog import JOBS
+from codelattice.model import Stamp
+from codelattice.operators.classification import source_files
+from codelattice.operators.extraction import extract_graph, graph_messages
 from codelattice.operators.keyed import (
     MAX_BROADCAST_ROWS,
     broadcast_if_small,
@@ -12,6 +17,9 @@ from codelattice.operators.keyed import (
 )
 from codelattice.plans.checkout import records
 from codelattice.plans.log.file_history import error_summary
+from codelattice.sources.filesystem import Folder
+from codelattice.sources.message_log import FolderLog
+from codelattice.sources.tables import read_checkout
 from tests.support.tables import on, plan_of
 
 
@@ -36,8 +44,10 @@ def skewed(cluster):
 
 
 @on(*JOBS.values())
-def test_no_job_pairs_all_rows(result):
-    assert "CartesianProduct" not in result.plan and "NestedLoopJoin" not in result.plan
+def test_no_plan_of_any_job_pairs_all_rows_or_calls_python_row_by_row(result, executions):
+    operators = executions.operators(result.tag)
+    assert "Scan" in operators
+    assert not operators & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize(
@@ -59,6 +69,26 @@ def test_extraction_parses_once_and_rarely_shuffles(cluster, locate, extraction,
     assert not any("sha1" in line for line in plan.splitlines() if "Filter " in line)
 
 
+def test_publishing_shuffles_the_nodes_once_and_no_payload_at_all(cluster, locate, tmp_path):
+    folder, plans = Folder(cluster, str(tmp_path)), []
+
+    class PlannedLog(FolderLog):
+        def add_segment(self, rows):
+            plans.append(rows._jdf.queryExecution().explainString(formatted))
+
+    def stage(rows):
+        plans.append(plan_of(rows))
+        return folder.stage(rows.limit(50))
+
+    formatted = cluster._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    graph = extract_graph(source_files(read_checkout(cluster, locate("sf0.01"))), stage)
+    PlannedLog(folder / "log").append(graph_messages(graph, Stamp()))
+    extraction, numbering = plans
+    assert extraction.count("Exchange") == extraction.count("MapInArrow") == 1
+    exchanges = re.findall(r"\) \w*Exchange\nInput .*", numbering)
+    assert exchanges and "msg_value" in numbering and "msg_value" not in "".join(exchanges)
+
+
 def test_log_jobs_scan_only_their_topic_and_columns_and_parse_once(spark, locate):
     plan = plan_of(error_summary(spark, locate("sf0.01")))
     assert "EqualTo(topic,cpg-errors)" in plan

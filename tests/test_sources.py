@@ -11,7 +11,7 @@ from codelattice.plans.checkout.discovery import read_file_list, save_file_list,
 from codelattice.plans.log.topics import offset_ranges
 from codelattice.session import shared_folder
 from codelattice.sources.filesystem import scratch_folder
-from codelattice.sources.keyed_table import KeyedTable, keep_latest
+from codelattice.sources.keyed_table import MAX_PROBED_VALUES, KeyedTable, keep_latest
 from codelattice.sources.message_log import (
     FolderLog,
     KafkaLog,
@@ -103,6 +103,33 @@ def test_a_keyed_table_keeps_the_latest_rows_through_compactions(spark, folder):
     assert sorted(table.read_unmerged().collect()) == sorted(latest.items())
 
 
+def test_a_removed_row_is_gone_until_a_later_one_comes(spark, folder):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "key string, version int")
+
+    merge = keep_latest(["key"], ["version", "removed"])
+    table = KeyedTable(folder, "key string, version int, removed boolean", merge, indexed="key")
+    table.upsert(rows(("a", 1), ("b'", 1), ("c", 1)))
+    table.remove(table.read().where("key != 'c'"))
+    table.compact()
+    table.upsert(rows(("a", 1), ("b'", 2)))
+    assert sorted(table.read().collect()) == [("b'", 2), ("c", 1)]
+    wanted = rows(("a", 0), ("b'", 0), ("z", 0)).select("key")
+    for counted in (3, MAX_PROBED_VALUES + 1):
+        assert table.find(wanted, counted).collect() == [("b'", 2)]
+
+
+def test_a_search_for_few_keys_skips_the_row_groups_without_them(spark, folder):
+    table = KeyedTable(folder, "key string", lambda rows: rows, indexed="key")
+    keys = spark.range(80_000, numPartitions=8).selectExpr("md5(string(id)) AS key")
+    table.upsert(keys)
+    absent = spark.range(-100, 0).selectExpr("md5(string(id)) AS key")
+    found = table.find(absent.union(keys.limit(1)), 101)
+    assert len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 10_000
+
+
 def test_a_folder_log_numbers_each_partition_without_gaps(spark, folder):
     def messages(value):
         topic = f"if(id % 3 = 0, '{NODES}', '{EDGES}') AS topic"
@@ -134,6 +161,19 @@ def test_messages_survive_the_mapping_to_and_from_kafka_records(spark):
     assert received.select(sent.columns).collect() == sent.collect()
 
 
+def test_kafka_gets_the_metadata_after_everything_else(spark):
+    sent = []
+
+    class RecordingLog(KafkaLog):
+        def send(self, records):
+            sent.append({row.topic for row in records.collect()})
+
+    rows = [(topic, "key", "{}", "a.py") for topic in (METADATA, NODES, EDGES)]
+    messages = spark.createDataFrame(rows, ["topic", "msg_key", "msg_value", "origin_file"])
+    RecordingLog(spark, "broker.invalid:9092").append(messages)
+    assert sent == [{NODES, EDGES}, {METADATA}]
+
+
 def test_kafka_is_read_from_the_start_and_past_expired_offsets(spark):
     options = KafkaLog(spark, "broker.invalid:9092").source_options([METADATA])
     wanted = {"subscribe": METADATA, "startingOffsets": "earliest", "failOnDataLoss": "false"}

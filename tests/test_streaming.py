@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from codelattice.model import EDGES, ERRORS, METADATA, NODES
+from codelattice.model import EDGES, ERRORS, METADATA, NODES, Stamp
+from codelattice.plans.checkout.publishing import publish
 from codelattice.sources.filesystem import Folder
-from codelattice.sources.message_log import LogDump, log_in
+from codelattice.sources.message_log import FolderLog, LogDump, log_in
 from codelattice.sources.tables import SCHEMAS, stream_files
 from codelattice.sql import equivalent_sql, expand_sql
 from codelattice.streaming import monitors, sinks
@@ -117,14 +118,14 @@ def test_an_edge_waits_for_its_nodes_across_a_crash(spark, folder, tmp_path):
     deliver(tmp_path, [message(EDGES, 0, edge), message(EDGES, 1, edge | {"target_id": "never"})])
     deliver(tmp_path, [message(NODES, 0, {"id": "a"})])
     sink.catch_up(log)
-    assert (sink.edges.read().count(), sink.pending().count()) == (0, 2)
+    assert (sink.edges.read().count(), sink.pending.read().count()) == (0, 2)
 
     deliver(tmp_path, [message(NODES, 1, {"id": "b"})])
     with pytest.raises(StreamingQueryException):
         cut_off(sinks.GraphSink)(folder).catch_up(log)
     sink.catch_up(log)
     assert [row.target_id for row in sink.edges.read().collect()] == ["b"]
-    assert [row.target_id for row in sink.pending().collect()] == ["never"]
+    assert [row.target_id for row in sink.pending.read().collect()] == ["never"]
 
 
 def test_a_batch_that_is_run_again_counts_once(spark, folder, tmp_path):
@@ -157,12 +158,49 @@ def test_a_running_sink_picks_up_a_log_that_did_not_exist_at_its_start(spark, fo
         running.stop()
 
 
-def test_the_files_of_one_append_reach_a_sink_together(spark, folder, monkeypatch):
-    monkeypatch.setattr("codelattice.sources.tables.BATCH_BYTES_PER_CORE", 1)
-    rows = [message(NODES, offset, {"id": str(offset)}) for offset in range(9)]
-    log = log_in(folder)
-    log.add_segment(spark.createDataFrame(arrow_table("topic_log", rows)).repartition(3))
-    assert sinks.NodeSink(folder).catch_up(log).committed_batch() == 0
+def test_one_append_is_consumed_in_several_batches_with_no_edge_left_waiting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.files.minPartitionNum", 4)
+    output = Folder(session, str(tmp_path))
+    files = session.range(24).selectExpr(
+        "id || '.py' AS file_path", "'def f(a):\n b = a\n return g(b)' AS text", "0L AS size_bytes"
+    )
+    publish(files, FolderLog(output / "log"), Stamp())
+
+    whole = sinks.GraphSink(output / "whole").catch_up(FolderLog(output / "log"))
+    cut = sinks.GraphSink(output / "cut").catch_up(FolderLog(output / "log", batch_bytes=1))
+    assert whole.committed_batch() == 0 and cut.committed_batch() >= 3
+    assert cut.pending.is_new() and cut.edges.read().count() == 24 * 22
+    assert_same_rows(collect(cut.nodes.read()), collect(whole.nodes.read()))
+    assert_same_rows(collect(cut.edges.read()), collect(whole.edges.read()))
+
+
+def test_an_unrelated_batch_rewrites_no_pending_edge(spark, folder, tmp_path):
+    def edge(offset, target):
+        return message(EDGES, offset, {"id": f"e{offset}", "source_id": "a", "target_id": target})
+
+    def written_after(*messages):
+        deliver(tmp_path, list(messages))
+        sink.catch_up(LogDump(spark, str(tmp_path)))
+        return sorted((row.id, bool(row.removed)) for row in sink.pending.read_unmerged().collect())
+
+    sink = sinks.GraphSink(folder)
+    assert written_after(message(NODES, 0, {"id": "a"}), edge(0, "never")) == [("e0", False)]
+    assert written_after(edge(1, "a"), edge(2, "late")) == [("e0", False), ("e2", False)]
+    released = written_after(message(NODES, 1, {"id": "late"}))
+    assert released == [("e0", False), ("e2", False), ("e2", True)]
+    assert sorted(row.id for row in sink.edges.read().collect()) == ["e1", "e2"]
+
+
+def test_a_monitor_keeps_its_state_on_disk_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    deliver(tmp_path, [message(NODES, 0, {"id": "a", "event_time": at()})])
+    monitor = monitors.DistinctEvents(Folder(session, str(tmp_path)))
+    running = monitor.start(LogDump(session, str(tmp_path)))
+    running.awaitTermination()
+    assert "rocksdbSstFileSize" in running.lastProgress["stateOperators"][0]["customMetrics"]
+    assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_sink_can_split_hot_keys_in_its_batches(spark, folder, tmp_path):
