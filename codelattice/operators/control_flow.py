@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codelattice.model import FUNCTION_TYPES
+from codelattice.operators.flow_graphs import feasible_edges
+from codelattice.operators.groups import map_groups
 from codelattice.operators.syntax import STATEMENT_TYPES, NodeColumn, enclosing, has_type, nearest
 
 _CLAUSES = ("ExceptHandler", "match_case")
@@ -30,6 +32,7 @@ FLOW_COLUMNS = {
     "always_entered": NodeColumn("always_entered"),
     "flow_seq": nearest(FLOW_BODIES),
     "outer_steps": enclosing(STEP_TYPES),
+    "may_be_swallowed": nearest(STEP_TYPES, "may_swallow"),
 }
 
 _LOOPS = ("For", "AsyncFor", "While")
@@ -51,6 +54,7 @@ _FRAME = f"""
             ELSE first_final END,
         'on_loop_jump', if(parent_type IN {_LOOPS} AND field = 'body', parent_seq, NULL),
         'on_error', if(field = 'body', first_handler, NULL),
+        'swallows', may_be_swallowed IS TRUE,
         'on_exit', if(parent_seq = flow_seq, -parent_seq - 1, NULL),
         'cleanup', if(field = 'finalbody', NULL, first_final),
         'cleanup_end', -parent_seq - 1
@@ -59,27 +63,38 @@ _FRAME = f"""
 
 
 class _Departure(NamedTuple):
-    """A way to leave a step, in SQL: when, how control travels, the edge's kind and its source."""
+    """A way to leave a step, in SQL: when, how control travels, the edge's kind and its source.
+
+    ``after`` is a step that control must have come to in the ordinary way before.
+    """
 
     condition: str
     mode: str = "'next'"
     kind: str = "'next'"
     point: str = "seq"
+    after: str = "int(NULL)"
 
 
+_MAY_RAISE = f"type NOT IN {('ExceptHandler', *_NO_IMPLICIT_RAISE)}"
+_UNMATCHED = "type = 'ExceptHandler' AND is_last AND can_fail"
 _DEPARTURES = (
     _Departure(f"type NOT IN {_JUMPS + _TESTS + _WRAPPERS + _CLAUSES}"),
     _Departure(f"type IN {_JUMPS}", mode="lower(type)", kind="lower(type)"),
     _Departure(f"type IN {_TESTS} AND NOT has_else AND can_fail", kind="'false'"),
     _Departure("type = 'match_case' AND is_last AND can_fail", kind="'false'"),
-    _Departure("type = 'ExceptHandler' AND is_last AND can_fail", mode="'raise'", kind="'false'"),
-    _Departure("has_finally", point="-seq - 1"),
+    _Departure(_UNMATCHED, mode="'raise'", kind="'false'"),
+    _Departure("own_final IS NOT NULL", point="-seq - 1", after="own_final"),
     _Departure(
-        f"""type = 'Assert' OR type NOT IN {("ExceptHandler", *_NO_IMPLICIT_RAISE)}
+        f"""type = 'Assert' OR {_MAY_RAISE}
             AND exists(frames, f -> f.on_error IS NOT NULL OR f.cleanup IS NOT NULL)""",
         mode="'raise'",
         kind="'exception'",
     ),
+    _Departure(
+        f"{_MAY_RAISE} OR type = 'Raise' OR {_UNMATCHED}",
+        mode="'swallow'",
+        kind="if(type = 'ExceptHandler', 'false', 'swallow')",
+    ),
 )
 
 
@@ -104,7 +119,7 @@ def _with_siblings(steps: DataFrame) -> DataFrame:
 
 
 def _entries(steps: DataFrame) -> DataFrame:
-    """Edges from a header into its blocks, and from a clause that did not match to the next."""
+    """Routes from a header into its blocks, and from a clause that did not match to the next."""
     is_entered = f"""
         CASE WHEN field = 'cases' THEN true
              WHEN field = 'handlers' THEN elder IS NOT NULL
@@ -118,7 +133,11 @@ def _entries(steps: DataFrame) -> DataFrame:
              ELSE 'true' END AS kind
     """
     return steps.where(is_entered).selectExpr(
-        "file_path", "flow_seq", "coalesce(elder, parent_seq) AS source", "seq AS target", kind
+        "file_path",
+        "flow_seq",
+        "array(coalesce(elder, parent_seq)) AS sources",
+        "array(seq) AS targets",
+        kind,
     )
 
 
@@ -126,62 +145,74 @@ def _with_frames(steps: DataFrame) -> DataFrame:
     """Each step with its ``frames``, innermost first. Their number is its depth of nesting."""
     levels = F.expr("explode(array_prepend(filter(outer_steps, s -> s > flow_seq), seq))")
     # Among the steps at or below a level, the level's own step comes first in pre-order.
-    frame = F.first("frame").over(Window.partitionBy("file_path", "level").orderBy("seq"))
+    below = Window.partitionBy("file_path", "level").orderBy("seq")
+    whole = below.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    frame = F.first("frame").over(whole)
+    final = F.min(F.expr("if(parent_seq = level, first_final, NULL)")).over(whole)
     traits = (
         "array_contains(filled_fields, 'orelse') AS has_else",
-        "array_contains(filled_fields, 'finalbody') AS has_finally",
         "always_entered IS NOT TRUE AS can_fail",
         "sibling IS NULL AS is_last",
     )
     return (
         steps.withColumn("frame", F.expr(_FRAME))
         .withColumn("level", levels)
-        .withColumn("frame", frame)
+        .withColumns({"frame": frame, "final": final})
         .groupBy("file_path", "seq", "flow_seq", "type", *map(F.expr, traits))
-        .agg(F.sort_array(F.collect_list("frame"), asc=False).alias("frames"))
+        .agg(
+            F.sort_array(F.collect_list("frame"), asc=False).alias("frames"),
+            F.expr("min(final) FILTER (WHERE level = seq) AS own_final"),
+        )
     )
 
 
 def _exits(steps: DataFrame) -> DataFrame:
-    """Edges that leave a step, by way of every ``finally`` block between it and its target."""
+    """Routes that leave a step, by way of every ``finally`` block between it and its target."""
     departures = f"""
         stack({len(_DEPARTURES)}, {", ".join(sql for way in _DEPARTURES for sql in way)})
-        AS (applies, mode, kind, point)
+        AS (applies, mode, kind, point, after)
     """
     stops = """
-        transform(frames, f -> CASE mode WHEN 'next' THEN f.on_next
-                                         WHEN 'return' THEN f.on_exit
-                                         WHEN 'raise' THEN coalesce(f.on_error, f.on_exit)
-                                         ELSE f.on_loop_jump END)
+        transform(frames, f -> CASE WHEN mode = 'next' THEN f.on_next
+                                    WHEN mode = 'return' THEN f.on_exit
+                                    WHEN mode IN ('break', 'continue') THEN f.on_loop_jump
+                                    ELSE coalesce(f.on_error, f.on_exit) END)
+    """
+    first_stop = "int(array_position(transform(stops, stop -> stop IS NOT NULL), true)) - 1"
+    # Any context manager on the way to its handler may swallow an exception.
+    levels = """
+        if(mode = 'swallow', transform(frames, (f, i) -> if(f.swallows AND i < first_stop, i, -1)),
+                             array(first_stop))
     """
-    level = "int(array_position(transform(stops, stop -> stop IS NOT NULL), true)) - 1"
-    # A break goes on from its loop as if that had ended.
-    after_loop = "filter(frames, (f, i) -> i > level AND f.on_next IS NOT NULL)[0].on_next"
+    # A break or a swallowed exception goes on as if the loop or the ``with`` had ended.
+    after_block = "filter(frames, (f, i) -> i > level AND f.on_next IS NOT NULL)[0].on_next"
+    last_stop = f"if(mode IN ('break', 'swallow'), {after_block}, stops[level])"
     passed = "filter(frames, (f, i) -> mode != 'next' AND i < level AND f.cleanup IS NOT NULL)"
     return (
         _with_frames(steps)
         .selectExpr("file_path", "flow_seq", "frames", departures)
         .where("applies")
         .withColumn("stops", F.expr(stops))
-        .withColumn("level", F.expr(level))
+        .withColumn("first_stop", F.expr(first_stop))
+        .withColumn("level", F.explode(F.expr(levels)))
         .where("level >= 0")
-        .withColumn("last_stop", F.expr(f"if(mode = 'break', {after_loop}, stops[level])"))
         .withColumn("passed", F.expr(passed))
-        .withColumn("source", F.expr("array_prepend(passed.cleanup_end, point)"))
-        .withColumn("target", F.expr("array_append(passed.cleanup, last_stop)"))
-        .selectExpr("*", "posexplode(arrays_zip(source, target)) AS (hop_no, hop)")
-        .selectExpr("file_path", "flow_seq", "hop.*", "if(hop_no = 0, kind, mode) AS kind")
-        .distinct()
+        .withColumn("sources", F.expr("array_prepend(passed.cleanup_end, point)"))
+        .withColumn("targets", F.expr(f"array_append(passed.cleanup, {last_stop})"))
+        .select("file_path", "flow_seq", "sources", "targets", "kind", "mode", "after")
     )
 
 
 def control_flow(nodes: DataFrame) -> DataFrame:
     """The edges ``file_path, flow_seq, source, target, kind`` between the steps of a node table.
 
-    ``nodes`` has the FLOW_COLUMNS and is read twice. The kinds are 'entry', 'next', 'true',
-    'false', 'break', 'continue', 'return', 'raise' and, from an ``assert`` or from any step under
-    a ``try``, 'exception'. Other steps get no edge for the exceptions that they might raise, and
-    context managers are assumed not to swallow any.
+    ``reachable`` says whether control can get to the source. ``nodes`` has the FLOW_COLUMNS and is
+    read twice. The kinds are 'entry', 'next', 'true', 'false', 'break', 'continue', 'return' and
+    'raise'; 'exception' from an ``assert`` or from any step under a ``try``; and 'swallow' from a
+    step under a ``with`` to what follows that, unless its context managers are known to let
+    exceptions through. Other steps get no edge for the exceptions that they might raise.
     """
     steps = _with_siblings(nodes.where(has_type(STEP_TYPES)).repartition("file_path"))
-    return _entries(steps).unionByName(_exits(steps))
+    routes = _exits(steps).unionByName(_entries(steps), allowMissingColumns=True)
+    schema = "source int, target int, kind string, reachable boolean"
+    return map_groups(routes, ["file_path", "flow_seq"], [], feasible_edges, schema)

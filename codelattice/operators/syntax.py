@@ -28,8 +28,10 @@ _ATTRIBUTE_TYPES = {
     **dict.fromkeys(("type", "slot", "ast_path", "code", "name", "const_value"), StringType()),
     **dict.fromkeys(("context", "callee", "module", "bound_as", "statement_path"), StringType()),
     **dict.fromkeys(("has_docstring", "always_entered"), BooleanType()),
+    **dict.fromkeys(("may_swallow", "needed_unread"), BooleanType()),
     **dict.fromkeys(("names", "filled_fields"), ArrayType(StringType())),
-    "chain": ArrayType(IntegerType()),
+    **dict.fromkeys(("chain", "scopes"), ArrayType(IntegerType())),
+    "tree_digest": StringType(),
 }
 _PARSE_ERRORS = (FileNotFoundError, SyntaxError, ValueError, RecursionError, MemoryError)
 _BATCH_ROWS = 4096

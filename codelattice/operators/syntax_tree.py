@@ -6,6 +6,8 @@ every analysis are derived from these lists with DataFrame operations.
 
 import ast
 import decimal
+import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterable
 from functools import cached_property
@@ -32,6 +34,14 @@ _span_of = attrgetter("lineno", "col_offset", "end_lineno", "end_col_offset")
 
 _DOCUMENTED = (ast.Module, ast.ClassDef, ast.FunctionDef, ast.AsyncFunctionDef)
 
+_COMPREHENSIONS = (ast.ListComp, ast.SetComp, ast.DictComp, ast.GeneratorExp)
+# The slots below which names belong to the node's own scope.
+_SCOPED_SLOTS = {f"{kind.__name__}.body" for kind in (*_DOCUMENTED, ast.Lambda)} | {
+    slot for kind in _COMPREHENSIONS for _, slot in SLOTS[kind]
+}
+# Context managers of the standard library that never swallow an exception.
+_TRANSPARENT_MANAGERS = {"open", "closing", "nullcontext", "redirect_stdout", "redirect_stderr"}
+
 
 def _pre_order(root: ast.AST, entered: Container[type]) -> list[_Entry]:
     """Each node with its parent's position and its slot there. The stack allows any depth."""
@@ -93,6 +103,52 @@ def _always_entered(node: ast.AST) -> bool:
     return False
 
 
+def _called_name(node: ast.AST) -> str:
+    is_named = type(node) is ast.Call and type(node.func) in _NAME_FIELDS
+    return _identifier(node.func) if is_named else ""
+
+
+def _may_swallow(node: ast.With | ast.AsyncWith) -> bool:
+    return any(_called_name(item.context_expr) not in _TRANSPARENT_MANAGERS for item in node.items)
+
+
+def _tree_digest(root: ast.AST) -> str:
+    """A hash of a tree without its positions, and without how its constants were spelled."""
+    digest, waiting = hashlib.sha256(), [root]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, ast.AST):
+            text = ""
+            waiting += [getattr(value, field) for field in value._fields if field != "kind"]
+        elif type(value) is list:
+            text = len(value)
+            waiting += value
+        else:
+            text = hex(value) if type(value) is int else ascii(value)
+        digest.update(f"{type(value).__name__} {text}\n".encode())
+    return digest.hexdigest()
+
+
+def _names_in_strings(root: ast.Module) -> set[str]:
+    """The names that a module lists in ``__all__`` or uses in quoted annotations."""
+    holders = []
+    for node in ast.walk(root):
+        match node:
+            case (
+                ast.Assign(targets=[ast.Name("__all__"), *_])
+                | ast.AugAssign(ast.Name("__all__"))
+                | ast.AnnAssign(ast.Name("__all__"))
+                | ast.Call(ast.Attribute(ast.Name("__all__")))
+            ):
+                holders.append(node)
+            case ast.arg() | ast.AnnAssign() if node.annotation:
+                holders.append(node.annotation)
+            case ast.FunctionDef() | ast.AsyncFunctionDef() if node.returns:
+                holders.append(node.returns)
+    parts = (part for holder in holders for part in ast.walk(holder) if type(part) is ast.Constant)
+    return set(re.findall(r"\w+", " ".join(p.value for p in parts if type(p.value) is str)))
+
+
 def _attribute(name: str) -> cached_property:
     return cached_property(lambda tree: [getattr(node, name, None) for node in tree.nodes])
 
@@ -128,10 +184,7 @@ class FlatTree:
     name = _only_for(_NAME_FIELDS, _identifier)
     const_value = _only_for([ast.Constant], lambda node: _printed(node.value))
     context = _only_for([ast.Name], lambda node: type(node.ctx).__name__)
-    callee = _only_for(
-        [ast.Call],
-        lambda node: _identifier(node.func) if type(node.func) in _NAME_FIELDS else "",
-    )
+    callee = _only_for([ast.Call], _called_name)
     names = _only_for(
         [ast.Import, ast.ImportFrom, ast.Global, ast.Nonlocal],
         lambda node: [getattr(item, "name", item) for item in node.names],
@@ -144,6 +197,8 @@ class FlatTree:
         _DOCUMENTED, lambda node: ast.get_docstring(node, clean=False) is not None
     )
     always_entered = _only_for([ast.While, ast.ExceptHandler, ast.match_case], _always_entered)
+    may_swallow = _only_for([ast.With, ast.AsyncWith], _may_swallow)
+    tree_digest = _only_for([ast.ClassDef, ast.FunctionDef, ast.AsyncFunctionDef], _tree_digest)
     filled_fields = _only_for(
         ast.stmt.__subclasses__(),
         lambda node: [field for field in node._fields if getattr(node, field)],
@@ -175,6 +230,40 @@ class FlatTree:
             last[parent] = max(last[parent], last[position])
         return last
 
+    @cached_property
+    def scopes(self) -> list[list[int]]:
+        """The positions of the nodes whose scopes are around each node, innermost first.
+
+        The scope of a definition's type parameters has the negated position of the definition.
+        """
+        chains = [[]]
+        for parent, slot in zip(self.parent_seq[1:], self.slot[1:]):
+            holder, outer, chain = self.nodes[parent], self.parent_seq[parent], chains[parent]
+            if slot in ("arguments.defaults", "arguments.kw_defaults") or (
+                slot == "comprehension.iter" and holder is self.nodes[outer].generators[0]
+            ):
+                chain = chains[outer]
+            is_generic = getattr(holder, "type_params", None)
+            if is_generic and not slot.endswith((".decorator_list", ".name")):
+                chain = [-parent, *chain]
+            chains.append([parent, *chain] if slot in _SCOPED_SLOTS else chain)
+        return chains
+
+    @cached_property
+    def needed_unread(self) -> list[bool | None]:
+        """Whether an imported name serves a purpose even if no expression reads it."""
+        named = _names_in_strings(self.nodes[0])
+
+        def is_needed(alias: ast.alias, statement: ast.stmt) -> bool:
+            is_directive = getattr(statement, "module", None) == "__future__"
+            bound = alias.asname or alias.name.partition(".")[0]
+            return is_directive or alias.asname == alias.name or bound in named
+
+        return [
+            is_needed(node, self.nodes[parent]) if node.__class__ is ast.alias else None
+            for node, parent in zip(self.nodes, self.parent_seq)
+        ]
+
     def _paths(self, positions: Iterable[int]) -> list[str | None]:
         """Segments ``Type[name]@span`` from the root down; twins get ``#1``, ``#2`` and so on."""
         paths, twins = [None] * len(self.nodes), {}

@@ -1,33 +1,38 @@
 """Where names are read and bound, which variable each means, and which bindings reach a read."""
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codelattice.model import FUNCTION_TYPES
 from codelattice.operators.control_flow import FLOW_BODIES, STEP_TYPES
 from codelattice.operators.groups import map_groups
 from codelattice.operators.syntax import NodeColumn, enclosing, has_type, nearest
+from codelattice.session import checkpoint
 
 _COMPREHENSIONS = ("ListComp", "SetComp", "DictComp", "GeneratorExp")
 _ACTIVATIONS = (*FLOW_BODIES, "Lambda.body")
 _NAMED_BINDERS = (*FUNCTION_TYPES, "ClassDef", "arg", "ExceptHandler", "MatchAs", "MatchStar")
+_TYPE_PARAMETERS = ("TypeVar", "ParamSpec", "TypeVarTuple")
 _MAY_BE_SKIPPED = ("BoolOp", "IfExp.body", "IfExp.orelse", *_COMPREHENSIONS)
+_DECLARATIONS = ("Global", "Nonlocal")
 
-ACCESS_TYPES = ("Name", "alias", "MatchMapping", "Global", "Nonlocal", *_NAMED_BINDERS)
+ACCESS_TYPES = ("Name", "alias", "MatchMapping", *_DECLARATIONS, *_NAMED_BINDERS, *_TYPE_PARAMETERS)
 
 # What ``variable_accesses`` needs in the node table, besides the FLOW_COLUMNS.
 ACCESS_COLUMNS = {
     **{name: NodeColumn(name) for name in ("name", "names", "bound_as", "context")},
-    "scopes": enclosing((*_ACTIVATIONS, *_COMPREHENSIONS)),
+    **{name: NodeColumn(name) for name in ("scopes", "last_seq")},
     "activation": nearest(_ACTIVATIONS),
+    "running_in": nearest([slot for slot in _ACTIVATIONS if slot != "ClassDef.body"]),
+    "classes": enclosing(["ClassDef.body"]),
     "signature_of": nearest([f"{kind}.args" for kind in (*FUNCTION_TYPES, "Lambda")]),
-    "target_of": nearest(["comprehension.target"]),
-    "iterable_of": enclosing(["comprehension.iter"]),
     "bound_after": nearest(["NamedExpr.target", "withitem", "match_case.pattern"], "last_seq"),
     "annotated": nearest(["AnnAssign.target"], "filled_fields"),
     "skippable_in": nearest(_MAY_BE_SKIPPED),
@@ -35,6 +40,8 @@ ACCESS_COLUMNS = {
 }
 
 _END_OF_STEP = 2**31 - 1
+# Stands for a binding where a variable has none.
+_UNBOUND = -1
 
 _VARIABLE_NAMES = """
     CASE WHEN type IN ('Global', 'Nonlocal') THEN names
@@ -71,9 +78,11 @@ def variable_accesses(nodes: DataFrame) -> DataFrame:
     """Each read, binding and deletion of a variable, with the ``scope`` that owns the variable.
 
     Names are resolved as Python does: in the innermost scope that binds them, skipping classes
-    further out, and following ``global`` and ``nonlocal``. The module owns all other names.
-    ``in_flow`` is true if the access runs as part of the owning scope's own statements,
-    and ``on_entry`` if it runs when its loop is entered, not each time around.
+    further out, and following ``global`` and ``nonlocal``. The module owns all other names. A
+    class reads the module's variable while its own is unbound, which is a second, ``fallback``
+    read. ``in_flow`` is true if the access runs at a known ``step`` of the owning scope, as a read
+    in a class body does too. ``on_entry`` is true if it runs when its loop is entered, not each
+    time around. The name of an ``except`` clause is bound ``until`` the clause's last node.
     """
     own_step = f"if(type IN {STEP_TYPES}, seq, outer_steps[0])"
     accesses = (
@@ -82,40 +91,49 @@ def variable_accesses(nodes: DataFrame) -> DataFrame:
         .withColumn("effect", F.explode(F.expr(_EFFECTS)))
         .where("variable != '*'")
         .selectExpr(
-            *("file_path", "seq", "variable", "effect", "target_of", "iterable_of"),
+            *("file_path", "seq", "variable", "effect", "running_in", "classes"),
             _MOMENT,
             _SCOPES,
             f"{own_step} AS step",
             "starts_loop IS NOT NULL AS on_entry",
+            "if(type = 'ExceptHandler', last_seq, NULL) AS until",
             "if(type = 'arg', signature_of, activation) AS activation",
             "if(type = 'arg', signature_of = outer_steps[0], activation = flow_seq) AS has_flow",
+            "array_min(filter(classes, class -> class > running_in)) AS class_step",
         )
     )
-    classes = nodes.where("type = 'ClassDef'").selectExpr(
-        "file_path", "seq AS scope", "true AS is_class"
-    )
     owners = (
         accesses.where("effect != 'read'")
         .groupBy("file_path", F.col("scopes")[0].alias("scope"), "variable")
         .agg(
             F.expr("any(effect = 'global') AS is_global"),
             F.expr("any(effect = 'nonlocal') AS is_nonlocal"),
-            F.expr("min(target_of) AS clause"),
         )
         .where("NOT is_nonlocal")
-        .join(classes.hint("merge"), ["file_path", "scope"], "left")
     )
-    identity = ["file_path", "seq", "variable", "effect", "step", "on_entry", "moment"]
+    identity = [name for name in accesses.columns if name not in ("scopes", "classes")]
+    in_place = "effect = 'read' AND scope = running_in AND class_step IS NOT NULL"
     return (
         accesses.where("effect IN ('read', 'bind', 'offer', 'unbind')")
         .withColumn("scope", F.explode("scopes"))
+        .withColumn("is_class", F.array_contains("classes", F.col("scope")))
+        .where("NOT is_class OR scope = array_max(scopes)")
         .join(owners.hint("merge"), ["file_path", "scope", "variable"], "left")
         .where("is_global IS NOT NULL OR scope = 0")
-        .where("is_class IS NULL OR scope = activation")
-        .where("array_contains(iterable_of, clause) IS NOT TRUE")
-        .groupBy(*identity, "activation", "has_flow")
-        .agg(F.expr("max_by(if(is_global, 0, scope), scope) AS scope"))
-        .selectExpr(*identity, "scope", "has_flow AND scope = activation AS in_flow")
+        .groupBy(identity)
+        .agg(
+            F.expr("max_by(if(is_global, 0, scope), array(abs(scope), scope)) AS owner"),
+            F.expr("any(is_class AND NOT is_global) AS in_class"),
+        )
+        .withColumn("may_fall_back", F.expr("effect = 'read' AND in_class AND owner > 0"))
+        .selectExpr("*", "explode(if(may_fall_back, array(owner, 0), array(owner))) AS scope")
+        .selectExpr(
+            *("file_path", "scope", "variable", "seq", "effect", "moment", "until"),
+            f"if({in_place}, class_step, step) AS step",
+            f"on_entry AND NOT ({in_place}) AS on_entry",
+            f"has_flow AND scope = activation OR {in_place} AS in_flow",
+            "scope != owner AS fallback",
+        )
     )
 
 
@@ -124,8 +142,9 @@ class _Scope:
 
     def __init__(self, rows: Iterator[tuple]):
         self.successors, self.accesses = defaultdict(list), defaultdict(list)
-        self.bindings, self.reaching = defaultdict(list), defaultdict(int)
-        for step, on_entry, _, effect, seq, variable, target, carries in rows:
+        self.bindings, self.reaching = defaultdict(lambda: [_UNBOUND]), defaultdict(int)
+        clauses = []
+        for step, on_entry, _, effect, seq, variable, until, target, carries in rows:
             if target is not None:
                 self.successors[step].append((target, on_entry, carries))
                 continue
@@ -133,21 +152,42 @@ class _Scope:
             self.accesses[step, on_entry].append((effect, seq, variable, len(earlier)))
             if effect in ("bind", "offer"):
                 earlier.append(seq)
+            if until is not None:
+                clauses.append((range(seq + 1, until + 1), variable))
         widths = map(len, self.bindings.values())
         self.offsets = dict(zip(self.bindings, accumulate(widths, initial=0)))
 
+        self.clauses_around, points = defaultdict(list), sorted(self.successors, key=_node_of)
+        for body, variable in clauses:
+            first, stop = (bisect_left(points, n, key=_node_of) for n in (body.start, body.stop))
+            for point in points[first:stop]:
+                self.clauses_around[point].append((body, variable))
+
+    def _field(self, live: int, variable: str) -> int:
+        return (live >> self.offsets[variable]) & ((1 << len(self.bindings[variable])) - 1)
+
     def run(self, step: int, on_entry: bool, live: int) -> int:
         """The bindings in force after a step. Notes those that its reads see."""
         for effect, seq, variable, index in self.accesses.get((step, on_entry), ()):
-            offset = self.offsets[variable]
-            old = (live >> offset) & ((1 << len(self.bindings[variable])) - 1)
+            old = self._field(live, variable)
             if effect == "read":
                 self.reaching[seq, variable] |= old
             else:
-                new = {"bind": 1 << index, "offer": old | 1 << index, "unbind": 0}[effect]
-                live ^= (old ^ new) << offset
+                new = {"bind": 1 << index, "offer": old | 1 << index, "unbind": 1}[effect]
+                live ^= (old ^ new) << self.offsets[variable]
         return live
 
+    def leave(self, step: int, target: int, live: int) -> int:
+        """Unbind the names of the ``except`` clauses that an arc leads out of."""
+        for body, variable in self.clauses_around.get(step, ()):
+            if _node_of(target) not in body:
+                live ^= (self._field(live, variable) ^ 1) << self.offsets[variable]
+        return live
+
+
+def _node_of(point: int) -> int:
+    return max(point, -point - 1)
+
 
 def _solve_scope(rows: Iterator[tuple]) -> Iterator[tuple]:
     """The fixed point of reaching definitions. Sets are stored only where paths meet."""
@@ -155,7 +195,7 @@ def _solve_scope(rows: Iterator[tuple]) -> Iterator[tuple]:
     ways_in = Counter(arc[0] for arcs in scope.successors.values() for arc in arcs)
     # The flow's own node has the lowest number of all steps; points without a node are negative.
     start = min((step for step in scope.successors if step >= 0), default=0)
-    merged, waiting = {}, [(start, 0)]
+    merged, waiting = {}, [(start, sum(1 << offset for offset in scope.offsets.values()))]
     while waiting:
         step, before = heappop(waiting)
         if merged.get(step, before) != before:
@@ -163,6 +203,7 @@ def _solve_scope(rows: Iterator[tuple]) -> Iterator[tuple]:
         after = scope.run(step, False, before)
         for target, enters, carries in scope.successors[step]:
             live = {"before": before, "after": after, "either": before | after}[carries]
+            live = scope.leave(step, target, live)
             live = scope.run(target, True, live) if enters else live
             if ways_in[target] > 1:
                 live |= merged.get(target, 0)
@@ -178,17 +219,27 @@ def _solve_scope(rows: Iterator[tuple]) -> Iterator[tuple]:
             yield variable, scope.bindings[variable][index], seq
 
 
-def reaching_bindings(accesses: DataFrame, flow: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows ``file_path, variable, source, target, via`` from a binding to a read that it reaches.
+class Reach(NamedTuple):
+    """Which bindings reach which reads. Both tables have ``file_path``, ``scope`` and ``variable``.
 
-    ``via`` is 'flow' if a path of the scope's control flow leads from one to the other without
-    another binding. A nested function can run at any time, so its reads see all bindings of an
-    outer variable, and its bindings reach all reads; then ``via`` is 'scope'.
+    ``by_flow`` has a binding ``source`` and a read ``target`` if a path of the scope's control flow
+    leads from one to the other without another binding. A nested function can run at any time, so
+    its reads see all bindings of an outer variable, and its bindings reach all reads. Rather than
+    all those pairs, ``by_scope`` has each access ``seq`` that is in one, with ``is_read`` and
+    ``nested``.
     """
+
+    by_flow: DataFrame
+    by_scope: DataFrame
+
+
+def reaching_bindings(accesses: DataFrame, flow: DataFrame, nodes: DataFrame) -> Reach:
+    """Solve each scope's flow for the bindings in force at its reads."""
     # A loop that ends or a clause that does not match binds nothing; a failing step may not have.
     carries = """
         CASE WHEN kind = 'false' AND type IN ('For', 'AsyncFor', 'ExceptHandler') THEN 'before'
-             WHEN kind = 'exception' OR kind = 'false' AND type = 'match_case' THEN 'either'
+             WHEN kind = 'false' AND type = 'match_case' THEN 'either'
+             WHEN kind IN ('exception', 'swallow') THEN 'either'
              ELSE 'after' END AS carries
     """
     goes_forward = "greatest(source, -source - 1) < target AS on_entry"
@@ -197,27 +248,37 @@ def reaching_bindings(accesses: DataFrame, flow: DataFrame, nodes: DataFrame) ->
         "file_path", "flow_seq AS scope", "source AS step", goes_forward, "target", carries
     )
     work = accesses.where("in_flow").select(
-        "file_path", "scope", "step", "on_entry", "moment", "effect", "seq", "variable"
+        "file_path", "scope", "step", "on_entry", "moment", "effect", "seq", "variable", "until"
+    )
+    solved = checkpoint(
+        map_groups(
+            work.unionByName(arcs, allowMissingColumns=True),
+            keys=["file_path", "scope"],
+            order=["moment", "seq"],
+            function=_solve_scope,
+            schema="variable string, source int, target int",
+        )
     )
-    by_flow = map_groups(
-        work.unionByName(arcs, allowMissingColumns=True),
-        keys=["file_path", "scope"],
-        order=["moment", "seq"],
-        function=_solve_scope,
-        schema="variable string, source int, target int",
+
+    read = ["file_path", "scope", "seq"]
+    unbound = solved.where(f"source = {_UNBOUND} AND scope > 0")
+    unused_fallbacks = accesses.where("fallback").join(
+        unbound.selectExpr("file_path", "target AS seq"), ["file_path", "seq"], "left_anti"
     )
+    by_flow = solved.where(f"source != {_UNBOUND}").withColumnRenamed("target", "seq")
+    by_flow = by_flow.join(unused_fallbacks, read, "left_anti").withColumnRenamed("seq", "target")
 
-    def pairs(bindings: str, reads: str) -> DataFrame:
-        variable = ["file_path", "scope", "variable"]
-        sources = accesses.where(f"effect IN ('bind', 'offer') AND {bindings}")
-        targets = accesses.where(f"effect = 'read' AND {reads}")
-        return sources.selectExpr(*variable, "seq AS source").join(
-            targets.selectExpr(*variable, "seq AS target").hint("merge"), variable
-        )
+    def exists(condition: str) -> str:
+        return f"any({condition}) OVER (PARTITION BY file_path, scope, variable)"
 
-    by_scope = pairs("true", "NOT in_flow").union(pairs("NOT in_flow", "in_flow"))
-    return (
-        by_flow.withColumn("via", F.lit("flow"))
-        .unionByName(by_scope.withColumn("via", F.lit("scope")))
-        .drop("scope")
+    def has_partner(side: str) -> str:
+        return f"if(nested, {exists(side)}, {exists(f'{side} AND nested')})"
+
+    is_linked = f"if(is_read, {has_partner('NOT is_read')}, {has_partner('is_read')})"
+    by_scope = (
+        accesses.where("effect != 'unbind'")
+        .join(unused_fallbacks.select(read), read, "left_anti")
+        .selectExpr(*read, "variable", "effect = 'read' AS is_read", "NOT in_flow AS nested")
+        .withColumn("is_linked", F.expr(is_linked))
     )
+    return Reach(by_flow, by_scope.where("is_linked").drop("is_linked"))

@@ -4,31 +4,29 @@ Spark estimates a node table to be as small as the text that it came from. Joins
 therefore hinted to merge, so that it is never broadcast.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.functions.ids import edge_name, node_id, uuid5
 from codelattice.model import FUNCTION_TYPES
 from codelattice.operators.classification import source_files
 from codelattice.operators.control_flow import FLOW_COLUMNS, STEP_TYPES, control_flow
+from codelattice.operators.flow_graphs import control_dependences
+from codelattice.operators.groups import map_groups
 from codelattice.operators.syntax import NodeColumn, has_type, syntax_nodes
-from codelattice.operators.traversal import ARC_COLUMNS, nearest_origins
 from codelattice.operators.variables import (
     ACCESS_COLUMNS,
     ACCESS_TYPES,
+    Reach,
     reaching_bindings,
     variable_accesses,
 )
 from codelattice.session import checkpoint
-from codelattice.sources.tables import read_checkout
+from codelattice.sources.tables import read_checkout, read_joint_checkout
 
 
-def _nodes(
-    spark: SparkSession, data_dir: str, types: tuple[str, ...], columns: dict[str, NodeColumn]
-) -> DataFrame:
-    files = source_files(read_checkout(spark, data_dir))
+def _nodes(checkout: DataFrame, types: tuple[str, ...], **columns: NodeColumn) -> DataFrame:
+    files = source_files(checkout)
     nodes = syntax_nodes(files, "name", "ast_path", "line", types=types, **columns)
     return checkpoint(nodes.withColumn("id", node_id("file_path", "ast_path")).drop("ast_path"))
 
@@ -43,13 +41,15 @@ def _with_ends(edges: DataFrame, points: DataFrame) -> DataFrame:
     return edges
 
 
-def branching_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each function's control flow with branches, loops, jumps and exception handling.
+def _functions(steps: DataFrame) -> DataFrame:
+    functions = steps.where(has_type(FUNCTION_TYPES)).selectExpr(
+        "file_path", "seq AS flow_seq", "id AS function_id", "name AS function_name"
+    )
+    return functions.hint("merge")
 
-    Edges join the ids of ``extract_nodes``. A flow starts at the function's node and ends at a
-    point of type 'Exit'. All paths through a ``finally`` block meet in a 'FinallyEnd' point.
-    """
-    steps = _nodes(spark, data_dir, STEP_TYPES, FLOW_COLUMNS)
+
+def _in_functions(edges: DataFrame, steps: DataFrame) -> DataFrame:
+    """The edges inside functions, with the function and both ends described."""
     is_function = has_type(FUNCTION_TYPES)
     ends = steps.where(is_function | F.array_contains("filled_fields", "finalbody")).withColumns(
         {
@@ -59,51 +59,68 @@ def branching_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
             "line": F.lit(None),
         }
     )
-    functions = steps.where(is_function).selectExpr(
-        "file_path", "seq AS flow_seq", "id AS function_id", "name AS function_name"
-    )
-    edges = control_flow(steps).join(functions.hint("merge"), ["file_path", "flow_seq"])
-    return _with_ends(edges, steps.unionByName(ends)).select(
+    inside = edges.join(_functions(steps), ["file_path", "flow_seq"])
+    return _with_ends(inside, steps.unionByName(ends))
+
+
+def _is_raised() -> Column:
+    """Whether an edge of a ``kind`` is taken because of an exception."""
+    return F.col("kind").isin("raise", "exception", "swallow")
+
+
+def branching_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each function's control flow with branches, loops, jumps and exception handling.
+
+    Edges join the ids of ``extract_nodes``. A flow starts at the function's node and ends at a
+    point of type 'Exit'. All paths through a ``finally`` block meet in a 'FinallyEnd' point.
+    ``raised`` marks the edges that only an exception takes.
+    """
+    steps = _nodes(read_checkout(spark, data_dir), STEP_TYPES, **FLOW_COLUMNS)
+    return _in_functions(control_flow(steps), steps).select(
         uuid5(edge_name("file_path", "source_id", "target_id", "kind")).alias("id"),
-        *("file_path", "function_id", "function_name", "kind"),
+        *("file_path", "function_id", "function_name", "kind", _is_raised().alias("raised")),
         *("source_id", "source_type", "source_line"),
         *("target_id", "target_type", "target_line"),
     )
 
 
-def unreachable_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the statements that no path from the start of their function leads to."""
-    edges = checkpoint(branching_flow_edges(spark, data_dir).drop("id"))
-    # A flow stays within its function, so each function is a part of its own.
-    part = "xxhash64(function_id)"
-    arcs = edges.selectExpr("source_id", "target_id", part, part).toDF(*ARC_COLUMNS)
-    starts = edges.where("kind = 'entry'").selectExpr(
-        f"{part} AS part", "source_id AS id", "source_id AS origin", "0 AS hops"
+def control_dependence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each branching step of a function to the steps whose execution it directly decides.
+
+    This covers the service packages too. The flow is that of ``branching_flow_edges``, with no
+    exceptions but those of ``raise`` statements. ``scope_id`` is the id of the function.
+    """
+    steps = _nodes(read_joint_checkout(spark, data_dir), STEP_TYPES, **FLOW_COLUMNS)
+    types = steps.selectExpr("file_path", "seq AS source", "type").hint("merge")
+    arcs = (
+        control_flow(steps)
+        .where("kind != 'entry'")
+        .join(types, ["file_path", "source"], "left")
+        .where(~_is_raised() | (F.col("type") == "Raise"))
+        .selectExpr("file_path", "flow_seq", "source", "target", "-flow_seq - 1 AS exit")
     )
-    reached = nearest_origins(arcs, starts).selectExpr("origin AS function_id", "id AS source_id")
-    return (
-        edges.where("source_type != 'FinallyEnd'")
-        .join(reached, reached.columns, "left_anti")
-        .selectExpr(
-            "source_id AS id",
-            *("file_path", "function_id", "function_name"),
-            "source_type AS type",
-            "source_line AS line",
-        )
-        .distinct()
+    flow = ["file_path", "flow_seq"]
+    decided = map_groups(arcs, flow, [], control_dependences, "source int, target int")
+    return _in_functions(decided, steps).selectExpr(
+        "file_path", "function_id AS scope_id", "source_id", "target_id"
     )
 
 
-class _DataFlow(NamedTuple):
-    nodes: DataFrame
-    accesses: DataFrame
-    links: DataFrame
+def unreachable_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the statements that no path from the start of their function leads to."""
+    steps = _nodes(read_checkout(spark, data_dir), STEP_TYPES, **FLOW_COLUMNS)
+    reached = control_flow(steps).where("reachable").selectExpr("file_path", "target AS seq")
+    return (
+        steps.join(reached.hint("merge"), reached.columns, "left_anti")
+        .join(_functions(steps), ["file_path", "flow_seq"])
+        .select("id", "file_path", "function_id", "function_name", "type", "line")
+    )
 
 
-def _data_flow(spark: SparkSession, data_dir: str) -> _DataFlow:
-    nodes = _nodes(spark, data_dir, STEP_TYPES + ACCESS_TYPES, FLOW_COLUMNS | ACCESS_COLUMNS)
+def _data_flow(checkout: DataFrame, **more: NodeColumn) -> tuple[DataFrame, DataFrame, Reach]:
+    nodes = _nodes(checkout, STEP_TYPES + ACCESS_TYPES, **FLOW_COLUMNS, **ACCESS_COLUMNS, **more)
     accesses = checkpoint(variable_accesses(nodes))
-    return _DataFlow(nodes, accesses, reaching_bindings(accesses, control_flow(nodes), nodes))
+    return nodes, accesses, reaching_bindings(accesses, control_flow(nodes), nodes)
 
 
 def reaching_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,35 +128,58 @@ def reaching_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bindings are assignments of every form, parameters, imports, definitions and the targets of
     ``for``, ``with``, ``except`` and ``case``. Both ends are ids of ``extract_nodes``.
+
+    A row with ``via`` 'flow' is one link. Links to or from nested functions, of which a variable
+    can have millions, meet in its ``variable_id`` instead: there is one row with ``via`` 'scope'
+    for each definition and one for each use, and two of these are linked if either is ``nested``.
+    ``as_pairs`` spells them out.
     """
-    nodes, _, links = _data_flow(spark, data_dir)
-    return _with_ends(links, nodes).selectExpr(
-        "file_path",
-        "variable AS name",
-        "source_id AS definition_id",
-        "source_type AS definition_type",
-        "source_line AS definition_line",
-        "target_id AS use_id",
-        "target_line AS use_line",
-        "via",
+    nodes, _, reach = _data_flow(read_checkout(spark, data_dir))
+    variable = uuid5(F.concat_ws(":", "file_path", "scope", "variable")).alias("variable_id")
+    shared = "file_path", variable, F.col("variable").alias("name")
+    by_flow = _with_ends(reach.by_flow, nodes).select(
+        *shared,
+        *("source_id", "source_type", "source_line", "target_id", "target_line"),
+        F.lit("flow"),
+        F.lit(False),
+    )
+    by_scope = reach.by_scope.join(nodes.hint("merge"), ["file_path", "seq"]).select(
+        *shared,
+        *(F.expr(f"if(is_read, NULL, {c}) AS definition_{c}") for c in ("id", "type", "line")),
+        *(F.expr(f"if(is_read, {c}, NULL) AS use_{c}") for c in ("id", "line")),
+        F.lit("scope").alias("via"),
+        "nested",
     )
+    return by_scope.union(by_flow)
+
+
+def as_pairs(links: DataFrame) -> DataFrame:
+    """Rows of ``reaching_definitions``, such as those of one file, with one row for every link."""
+    uses = links.where("definition_id IS NULL").selectExpr(
+        "variable_id", "use_id", "use_line", "nested AS use_nested"
+    )
+    definitions = links.where("use_id IS NULL").drop("use_id", "use_line")
+    pairs = definitions.join(uses, "variable_id").where("nested OR use_nested")
+    return links.where("via = 'flow'").union(pairs.select(links.columns)).drop("nested")
 
 
 def unread_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find unused imports, and the parameters and local values of functions that are never read.
 
-    Other names of modules and classes are left out, since code elsewhere may use them.
+    Other names of modules and classes are left out, since code elsewhere may use them. So are
+    imports from ``__future__``, those of the form ``x as x``, and those that ``__all__`` or a
+    quoted annotation names.
     """
-    nodes, accesses, links = _data_flow(spark, data_dir)
-    functions = nodes.where(has_type(FUNCTION_TYPES)).selectExpr(
-        "file_path", "seq AS scope", "name AS function_name"
-    )
-    read = links.selectExpr("file_path", "source AS seq")
+    checkout = read_checkout(spark, data_dir)
+    nodes, accesses, reach = _data_flow(checkout, needed_unread=NodeColumn("needed_unread"))
+    functions = _functions(nodes).withColumnRenamed("flow_seq", "scope")
+    read = reach.by_scope.where("NOT is_read").select("file_path", "seq")
+    read = read.union(reach.by_flow.select("file_path", "source"))
     return (
         accesses.where("effect IN ('bind', 'offer')")
         .join(read, read.columns, "left_anti")
         .join(nodes.hint("merge"), read.columns)
-        .join(functions.hint("merge"), ["file_path", "scope"], "left")
-        .where("type = 'alias' OR function_name IS NOT NULL")
+        .join(functions, ["file_path", "scope"], "left")
+        .where("if(type = 'alias', NOT needed_unread, function_name IS NOT NULL)")
         .selectExpr("id", "file_path", "function_name", "variable AS name", "type", "line")
     )

@@ -11,13 +11,15 @@ from random import Random
 import pytest
 
 from codelattice.plans.code.flow import (
+    as_pairs,
     branching_flow_edges,
+    control_dependence_edges,
     reaching_definitions,
     unreachable_statements,
     unread_bindings,
 )
 from tests.support.brute_force import checkout_of, distances
-from tests.support.tables import collect, on, write_checkout
+from tests.support.tables import assert_same_rows, collect, on, read_rows, write_checkout
 
 JUMPS = """\
 def f(items):
@@ -81,6 +83,82 @@ def f(used, spare):
     return lambda: (kept, sys)
 """
 
+SUBTLE = """\
+import os
+class A:
+    os = os
+x = 1
+class B:
+    y = x
+    z = [x for _ in y]
+x = 2
+T = 1
+def generic[T](a: T, b=T):
+    return T
+def swallowed():
+    x = None
+    with suppress(E):
+        x = g()
+    return x
+def handled():
+    try:
+        g()
+    except E as e:
+        h(e)
+    return e
+def nested(os):
+    class C:
+        before = os
+        os = 1
+        after = os
+"""
+
+NEEDED = """\
+from __future__ import annotations
+import spare, listed, added, quoted
+from m import public as public
+__all__ = ["listed"]
+__all__.append("added")
+value: "list[quoted.Thing]" = "spare"
+"""
+
+DEAD = """\
+def swallowed(d):
+    with suppress(KeyError):
+        return d["a"]
+    return 0
+def cleaned():
+    try:
+        try:
+            return 1
+        finally:
+            c()
+    finally:
+        c()
+    dead()
+def read(path):
+    with open(path) as file:
+        return file.read()
+    dead()
+"""
+
+DECISIONS = """\
+def f(a):
+    if a:
+        return 1
+    for b in a:
+        if b:
+            g()
+        h()
+    return 2
+def endless(a):
+    while True:
+        if a:
+            g()
+"""
+
+SHARED_GLOBAL = "s = 0\n" + "def f():\n    global s\n    s = s + 1\n" * 300
+
 
 class RandomProgram:
     """A function whose statements report their line, and whose values are their line."""
@@ -108,7 +186,9 @@ class RandomProgram:
             if kind == "assign":
                 self._add(depth, "{name} = value{call}")
             elif kind == "with":
-                self._clause(depth, "with nullcontext(value{call}) as {name}:", in_loop)
+                swallowing = ", suppress(KeyError)" * (self.exceptions and len(self.lines) % 2)
+                header = "with nullcontext(value{call}) as {name}" + swallowing + ":"
+                self._clause(depth, header, in_loop)
             elif kind == "try":
                 self._clause(depth, "try:", in_loop)
                 if handled := self.random.random() < 0.7:
@@ -160,6 +240,7 @@ class RandomProgram:
                 yield line
 
         names = {"value": value, "coin": coin, "items": items, "nullcontext": nullcontext}
+        names["suppress"] = suppress
         exec(self.text, names)
         while plans:
             plan, taken, trace = plans.pop(), [], [1]
@@ -198,12 +279,14 @@ PROGRAMS = {f"{seed}.py": RandomProgram(seed, exceptions=seed % 2) for seed in r
 @pytest.fixture(scope="module")
 def analysed(spark, tmp_path_factory):
     texts = {path: program.text for path, program in PROGRAMS.items()}
-    texts |= {"jumps.py": JUMPS, "scopes.py": SCOPES, "unused.py": UNUSED}
+    texts |= {"jumps.py": JUMPS, "scopes.py": SCOPES, "unused.py": UNUSED, "subtle.py": SUBTLE}
+    texts |= {"needed.py": NEEDED, "dead.py": DEAD, "decisions.py": DECISIONS}
     data_dir = write_checkout(tmp_path_factory.mktemp("programs"), texts)
     jobs = (branching_flow_edges, reaching_definitions, unreachable_statements, unread_bindings)
-    found = {job: defaultdict(list) for job in jobs}
+    found = {job: defaultdict(list) for job in (*jobs, control_dependence_edges)}
     for job, per_file in found.items():
-        for row in collect(job(spark, data_dir)):
+        rows = job(spark, data_dir)
+        for row in collect(as_pairs(rows) if job is reaching_definitions else rows):
             per_file[row["file_path"]].append(row)
     return found
 
@@ -246,7 +329,7 @@ def test_jumps_and_their_kinds(analysed):
     }
     expected = """
         1 entry 2; 2 true 3; 2 false 10; 3 true 4; 3 false 5; 4 continue 2; 5 next 6; 6 break 8;
-        8 next FinallyEnd; FinallyEnd next 2; FinallyEnd break 11; 10 return Exit; 11 true 12;
+        8 next FinallyEnd; FinallyEnd break 11; 10 return Exit; 11 true 12;
         12 next 13; 13 true 14; 13 false 15; 14 raise Exit; 15 true 16; 16 next 11; 17 next Exit
     """
     assert edges == {edge.strip() for edge in expected.split(";")}
@@ -267,6 +350,76 @@ def test_scopes(analysed):
     assert [" ".join(map(str, link)) for link in links] == [e.strip() for e in expected.split(";")]
 
 
+def test_class_bodies_type_parameters_swallowed_exceptions_and_handler_names(analysed):
+    links = {
+        f"{row['use_line']} {row['name']} {row['definition_line']}"
+        for row in analysed[reaching_definitions]["subtle.py"]
+    }
+    expected = """
+        3 os 1; 6 x 4; 7 x 4; 7 y 6; 10 T 10; 10 T 9; 11 T 10; 16 x 13; 16 x 15; 21 e 20;
+        25 os 1; 27 os 26
+    """
+    assert links == {link.strip() for link in expected.split(";")}
+    unread = {(row["line"], row["name"]) for row in analysed[unread_bindings]["subtle.py"]}
+    assert unread == {(10, "a"), (10, "b"), (23, "os"), (24, "C")}
+
+
+def test_imports_that_serve_without_being_read_are_not_reported(analysed):
+    assert [row["name"] for row in analysed[unread_bindings]["needed.py"]] == ["spare"]
+
+
+def test_dead_code_after_finally_and_live_code_after_a_swallowed_exception(analysed):
+    assert sorted(row["line"] for row in analysed[unreachable_statements]["dead.py"]) == [13, 17]
+
+
+def test_a_much_shared_global_gives_a_row_per_access_and_loses_no_link(spark, tmp_path):
+    links = reaching_definitions(spark, write_checkout(tmp_path, {"shared.py": SHARED_GLOBAL}))
+    links = spark.createDataFrame(links.toArrow())
+    assert links.count() == 301 + 300 and as_pairs(links).distinct().count() == 301 * 300
+
+
+def test_control_dependence_of_branches_loops_and_early_returns(analysed):
+    edges = analysed[branching_flow_edges]["decisions.py"]
+    lines = {edge["source_id"]: edge["source_line"] for edge in edges}
+    rows = analysed[control_dependence_edges]["decisions.py"]
+    found = sorted((lines[row["source_id"]], lines[row["target_id"]]) for row in rows)
+    assert found == [(2, 3), (2, 4), (2, 8), (4, 4), (4, 5), (4, 7), (5, 6), (11, 12)]
+
+
+def test_control_dependence_follows_its_definition(analysed):
+    for path in PROGRAMS:
+        edges, successors = analysed[branching_flow_edges][path], defaultdict(set)
+        for edge in edges:
+            if edge["kind"] != "entry" and (not edge["raised"] or edge["source_type"] == "Raise"):
+                successors[edge["source_id"]].add(edge["target_id"])
+        (end,) = {edge["target_id"] for edge in edges if edge["target_type"] == "Exit"}
+        # A finally block that only exceptions enter has no way on but out.
+        for point in set().union(*successors.values()) - {end, *successors}:
+            successors[point] = {end}
+        unavoidable = {
+            (step, start)
+            for step in successors
+            for start in successors
+            if end not in distances(start, successors | {step: ()})
+        }
+        expected = [
+            {"file_path": path, "scope_id": edges[0]["function_id"], "source_id": x, "target_id": y}
+            for x, following in successors.items()
+            for y in successors
+            if len(following) > 1 and any((y, z) in unavoidable for z in following)
+            if x == y or (y, x) not in unavoidable
+        ]
+        assert_same_rows(analysed[control_dependence_edges][path], expected)
+
+
+@on(control_dependence_edges)
+def test_control_dependence_covers_the_service_files_too(result):
+    assert len({(row["source_id"], row["target_id"]) for row in result.rows}) == len(result.rows)
+    files = read_rows(result.data_dir, "service_files")
+    services = {file["path"].replace("\\", "/") for file in files}
+    assert not services or services & {row["file_path"] for row in result.rows}
+
+
 @on(branching_flow_edges)
 def test_every_function_has_a_flow_between_its_own_nodes(result):
     nodes = {node.id: node for file in checkout_of(result.data_dir).source for node in file.nodes}
@@ -283,7 +436,10 @@ def test_every_function_has_a_flow_between_its_own_nodes(result):
 @on(reaching_definitions)
 def test_definitions_and_uses_are_nodes_of_one_file(result):
     nodes = {node.id: node for file in checkout_of(result.data_dir).source for node in file.nodes}
-    assert len({(row["definition_id"], row["use_id"]) for row in result.rows}) == len(result.rows)
+    links = {(row["variable_id"], row["definition_id"], row["use_id"]) for row in result.rows}
+    assert len(links) == len(result.rows)
     for row in result.rows:
-        definition, use = nodes[row["definition_id"]], nodes[row["use_id"]]
-        assert definition.file is use.file and (use.type, use.name) == ("Name", row["name"])
+        ends = [nodes[row[end]] for end in ("definition_id", "use_id") if row[end]]
+        assert len(ends) == (2 if row["via"] == "flow" else 1)
+        assert {node.file.path for node in ends} == {row["file_path"]}
+        assert not row["use_id"] or (ends[-1].type, ends[-1].name) == ("Name", row["name"])
