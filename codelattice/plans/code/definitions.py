@@ -1,4 +1,4 @@
-"""The classes and functions of the source files: an index, their complexity, and clones."""
+"""The classes and functions of the source files: an index, changes, complexity and clones."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from codelattice.model import FUNCTION_TYPES
 from codelattice.operators.classification import source_files
 from codelattice.operators.keyed import lookup
 from codelattice.operators.syntax import enclosing, nearest, syntax_nodes
+from codelattice.plans.checkout.changes import changed_versions
 from codelattice.session import checkpoint
 from codelattice.sources.tables import read_checkout
 
@@ -30,6 +31,11 @@ BRANCH_TYPES = (
 MIN_CLONE_NODES = 20
 
 
+def _qualified_name() -> Column:
+    names = F.regexp_extract_all("ast_path", F.lit(rf"/(?:{'|'.join(DEFINITION_TYPES)})\[(.+?)]"))
+    return F.array_join(names, ".").alias("qualified_name")
+
+
 def symbol_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index every class, method and function with its qualified name, parent and lines."""
     definitions = syntax_nodes(
@@ -40,14 +46,13 @@ def symbol_index(spark: SparkSession, data_dir: str) -> DataFrame:
         parent_type=nearest(DEFINITION_TYPES, "type"),
     )
     kind = "if(type = 'ClassDef', 'class', if(parent_type = 'ClassDef', 'method', 'function'))"
-    names = F.regexp_extract_all("ast_path", F.lit(rf"/(?:{'|'.join(DEFINITION_TYPES)})\[(.+?)]"))
     parent_path = leading_segments("ast_path", F.col("parent_depth") + 1)
     return definitions.select(
         node_id("file_path", "ast_path").alias("id"),
         "file_path",
         F.expr(kind).alias("kind"),
         "name",
-        F.array_join(names, ".").alias("qualified_name"),
+        _qualified_name(),
         node_id("file_path", parent_path).alias("parent_id"),
         "start_line",
         "end_line",
@@ -55,6 +60,42 @@ def symbol_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def symbol_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which definitions the edits added, removed, modified or moved, and map their ids.
+
+    Definitions are paired by qualified name and then in source order. Positions, comments and
+    layout are no modification. A file with a version that does not parse is left out.
+    """
+    _, versions = changed_versions(spark, data_dir)
+    keys = ["file_path", "is_new"]
+    definitions = syntax_nodes(
+        versions, "ast_path", "tree_digest", keys=keys, types=DEFINITION_TYPES, failures=True
+    )
+    namesakes = Window.partitionBy(*keys, "qualified_name").orderBy("seq")
+    sides = (
+        F.expr(f"max({column}) FILTER (WHERE is_new = {is_new}) AS {side}_{column}")
+        for side, is_new in (("old", False), ("new", True))
+        for column in ("id", "tree_digest")
+    )
+    change = """
+        CASE WHEN old_id IS NULL THEN 'added'
+             WHEN new_id IS NULL THEN 'removed'
+             WHEN old_tree_digest != new_tree_digest THEN 'modified'
+             WHEN old_id != new_id THEN 'moved'
+             ELSE 'unchanged' END AS change
+    """
+    own_id = node_id("file_path", "ast_path").alias("id")
+    return (
+        definitions.select(*keys, "seq", "error_type", "tree_digest", _qualified_name(), own_id)
+        .withColumn("failures", F.count("error_type").over(Window.partitionBy("file_path")))
+        .where("failures = 0")
+        .withColumn("occurrence", F.row_number().over(namesakes))
+        .groupBy("file_path", "qualified_name", "occurrence")
+        .agg(*sides)
+        .selectExpr("file_path", "qualified_name", "occurrence", change, "old_id", "new_id")
+    )
+
+
 def function_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each function's size, calls, cyclomatic complexity and nesting.
 

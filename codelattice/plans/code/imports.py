@@ -1,6 +1,6 @@
 """The dependency graph between the modules of a checkout, and what follows from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.functions.paths import leading_segments, segments
@@ -8,11 +8,14 @@ from codelattice.operators.classification import is_python_file, python_files, w
 from codelattice.operators.components import strong_components
 from codelattice.operators.keyed import lookup, with_endpoints
 from codelattice.operators.pagerank import page_rank
-from codelattice.operators.syntax import syntax_nodes
+from codelattice.operators.syntax import nearest, syntax_nodes
 from codelattice.operators.traversal import Graph, build_graph, nearest_origins, reversed_arcs
-from codelattice.plans.checkout.changes import detect_changed_files
-from codelattice.session import checkpoint
-from codelattice.sources.tables import read_checkout
+from codelattice.plans.checkout.changes import detect_changed_files, with_edits
+from codelattice.plans.code.definitions import DEFINITION_TYPES
+from codelattice.session import checkpoint, use_all_cores
+from codelattice.sources.tables import read_checkout, read_table
+
+_INNER_SCOPES = (*DEFINITION_TYPES, "Lambda", "ListComp", "SetComp", "DictComp", "GeneratorExp")
 
 
 def _modules(files: DataFrame) -> DataFrame:
@@ -27,15 +30,26 @@ def _modules(files: DataFrame) -> DataFrame:
     )
 
 
+def _folders_kept() -> Column:
+    return F.size(segments("file_path")) - F.col("level")
+
+
+def _starts_below_root() -> Column:
+    return (F.coalesce("level", F.lit(0)) == 0) | (_folders_kept() > 0)
+
+
+def _source_module() -> Column:
+    """The module ``m`` of ``from m import x`` as a path from the root; null for a plain import."""
+    start = F.when(F.col("level") > 0, leading_segments("file_path", _folders_kept()))
+    return F.nullif(F.concat_ws("/", start, F.translate("module", ".", "/")), F.lit(""))
+
+
 def _mentions(files: DataFrame) -> DataFrame:
     """Each imported name as the module that it may be, and the module that it may be part of."""
     statements = syntax_nodes(files, "module", "level", "names", types=["Import", "ImportFrom"])
-    folders_kept = F.size(segments("file_path")) - F.col("level")
-    start = F.when(F.col("level") > 0, leading_segments("file_path", folders_kept))
-    parent = F.concat_ws("/", start, F.translate("module", ".", "/"))
     return (
-        statements.where(start.isNull() | (folders_kept > 0))
-        .select("file_path", F.nullif(parent, F.lit("")).alias("parent"), F.explode("names"))
+        statements.where(_starts_below_root())
+        .select("file_path", _source_module().alias("parent"), F.explode("names"))
         .selectExpr(
             "file_path AS importer",
             "if(col = '*', parent, concat_ws('/', parent, replace(col, '.', '/'))) AS itself",
@@ -67,6 +81,78 @@ def import_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_imports(read_checkout(spark, data_dir))
 
 
+def _interfaces(files: DataFrame) -> DataFrame:
+    """The root, the ``from`` imports and the ``offered`` top-level names of ``with_edits`` files.
+
+    Rows say whether they hold ``before`` and ``after`` the edits; an unchanged file is parsed once.
+    """
+    versions = files.selectExpr(
+        "file_path",
+        """stack(2, existed, as_before, old_content, false, exists AND NOT as_before, content)
+           AS (before, after, content)""",
+    ).where("before OR after")
+    nodes = syntax_nodes(
+        with_text(versions),
+        *("module", "level", "names", "name", "bound_as", "context"),
+        keys=["file_path", "before", "after"],
+        types=["Module", "ImportFrom", "alias", "Name", *DEFINITION_TYPES],
+        inside=nearest(_INNER_SCOPES),
+    )
+    offered = """
+        if(inside IS NULL AND (type != 'Name' OR context = 'Store'),
+           coalesce(bound_as, substring_index(name, '.', 1)), NULL) AS offered
+    """
+    return nodes.selectExpr(
+        "file_path", "before", "after", "type", "module", "level", "names", offered
+    ).where("type IN ('Module', 'ImportFrom') OR offered IS NOT NULL")
+
+
+def _with_provider(imports: DataFrame, files: DataFrame, interfaces: DataFrame) -> DataFrame:
+    """Add the file that is the ``provider`` of each imported name, and whether that ``works``."""
+    modules = _modules(files)
+    rows = imports.withColumn("itself", F.concat_ws("/", "parent", "name"))
+    for reading in ("itself", "parent"):
+        rows = lookup(rows, modules.toDF(reading, f"{reading}_file"), reading, "left")
+    rows = rows.selectExpr("*", "coalesce(itself_file, nullif(parent_file, importer)) AS provider")
+    interfaces = interfaces.withColumnRenamed("file_path", "provider")
+    parsed = interfaces.groupBy("provider").agg(F.expr("any(offered <=> '*') AS has_star"))
+    offers = interfaces.selectExpr("provider", "offered AS name", "true AS is_offered").distinct()
+    rows = lookup(lookup(rows, parsed, "provider", "left"), offers, ["provider", "name"], "left")
+    works = "has_star IS NOT NULL AND (itself_file IS NOT NULL OR has_star OR is_offered IS TRUE)"
+    return rows.selectExpr(*imports.columns, "provider", f"{works} AS works")
+
+
+def broken_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each ``from m import x`` of the edited checkout that worked before the edits, but fails.
+
+    An import works if the file ``m.x`` parses or, without one, if ``m`` parses and binds ``x`` at
+    its top level or has a star import there. ``provider`` is the file that used to supply the
+    name, and ``reason`` says whether that was 'deleted', is 'unparsable' or had the 'name_removed'.
+    """
+    edits = read_table(spark, data_dir, "file_edits")
+    files = checkpoint(with_edits(read_checkout(spark, data_dir), edits))
+    interfaces = checkpoint(_interfaces(use_all_cores(files, "file_path")))
+    as_written = F.concat_ws("", F.repeat(F.lit("."), "level"), "module").alias("module")
+    imports = (
+        interfaces.where(F.expr("after AND type = 'ImportFrom'") & _starts_below_root())
+        .select("file_path", as_written, _source_module(), F.explode("names"))
+        .toDF("importer", "module", "parent", "name")
+        .where("name != '*'")
+        .distinct()
+    )
+    before = _with_provider(imports, files.where("existed"), interfaces.where("before"))
+    worked = before.where("works").selectExpr(*imports.columns, "provider AS file_path")
+    after = _with_provider(worked, files.where("exists"), interfaces.where("after"))
+    parsable = interfaces.where("after AND type = 'Module'").selectExpr("file_path", "true parses")
+    reason = "if(NOT exists, 'deleted', if(parses, 'name_removed', 'unparsable'))"
+    return (
+        after.where("NOT works")
+        .join(files.select("file_path", "exists"), "file_path")
+        .join(parsable, "file_path", "left")
+        .selectExpr("importer", "module", "name", "file_path AS provider", f"{reason} AS reason")
+    )
+
+
 def _import_arcs(checkout: DataFrame) -> DataFrame:
     return resolve_imports(checkout).selectExpr("importer AS source_id", "imported AS target_id")
 

@@ -7,7 +7,7 @@ import pytest
 
 from codelattice.plans.code import definitions, imports
 from tests.support.brute_force import FUNCTIONS, checkout_of
-from tests.support.tables import assert_same_rows, on
+from tests.support.tables import assert_same_rows, at, collect, on, write_tables
 
 DEFINITIONS = (ast.ClassDef, *FUNCTIONS)
 BRANCHES = {"If", "IfExp", "For", "AsyncFor", "While", "ExceptHandler", "match_case"}
@@ -47,6 +47,130 @@ def test_symbol_index(result):
     assert_same_rows(result.rows, expected)
 
 
+def symbols(file):
+    """A file's definitions by qualified name and occurrence."""
+    seen, numbered = Counter(), {}
+    for node in file.find(DEFINITIONS):
+        names = [outer.name for outer in [node, *node.ancestors] if outer.is_a(DEFINITIONS)]
+        seen[name := ".".join(reversed(names))] += 1
+        numbered[name, seen[name]] = node
+    return numbered
+
+
+@on(definitions.symbol_changes)
+def test_symbol_changes(result):
+    def change(old, new):
+        if not old or not new:
+            return "removed" if old else "added"
+        if ast.dump(old.syntax) != ast.dump(new.syntax):
+            return "modified"
+        return "unchanged" if old.id == new.id else "moved"
+
+    expected = []
+    for kind, *versions in checkout_of(result.data_dir).changes:
+        is_broken = any(file.content is not None and file.error_type for file in versions)
+        if kind not in ("absent", "unchanged") and not is_broken:
+            before, after = map(symbols, versions)
+            for key in before | after:
+                old, new = before.get(key), after.get(key)
+                row = versions[0].path, *key, change(old, new), old and old.id, new and new.id
+                expected.append(row)
+    assert Counter(tuple(row.values()) for row in result.rows) == Counter(expected)
+
+
+def edited_checkout(folder, before, edits):
+    return write_tables(
+        folder,
+        repo_files=[{"path": path, "content": text.encode()} for path, text in before.items()],
+        file_edits=[
+            {"edit_id": n, "file_path": path, "content": text and text.encode(), "edited_at": at()}
+            for n, (path, text) in enumerate(edits.items())
+        ],
+    )
+
+
+def test_layout_is_no_modification_but_the_type_of_a_constant_is(spark, tmp_path):
+    old = "def a(): 1\ndef b(): u'x', 0x10\nclass C:\n def m(s): 1\ndef a(): 2\n"
+    new = "def a(): 1\n\ndef b():  # moved\n  ('x', 16)\nclass C:\n def m(s): True\ndef d(): 1\n"
+    data_dir = edited_checkout(tmp_path, {"x.py": old}, {"x.py": new})
+    rows = definitions.symbol_changes(spark, data_dir).collect()
+    assert sorted(row[1:4] for row in rows) == [
+        ("C", 1, "modified"),
+        ("C.m", 1, "modified"),
+        ("a", 1, "unchanged"),
+        ("a", 2, "removed"),
+        ("b", 1, "moved"),
+        ("d", 1, "added"),
+    ]
+
+
+def test_each_way_to_break_an_import(spark, tmp_path):
+    user = """if a:
+    from .lib import kept, lost as alias, hidden, never
+    from p import gone, stays, moved
+    from p.broken import x
+    from p.starred import x
+    from ..p.lib import lost
+"""
+    before = {"p/user.py": user, "p/lib.py": "kept = lost = hidden = 1", "p/__init__.py": ""}
+    before |= dict.fromkeys((f"p/{name}.py" for name in ("gone", "stays", "moved")), "")
+    before |= {"p/broken.py": "x = 1", "p/starred.py": "x = 1"}
+    edits = {
+        "p/lib.py": "import kept.sub\ndef f(): hidden = 1\n[lost for lost in ()]",
+        "p/__init__.py": "class moved: pass",
+        "p/broken.py": "x = (",
+        "p/starred.py": "from other import *",
+        "p/gone.py": None,
+        "p/moved.py": None,
+    }
+    rows = collect(imports.broken_imports(spark, edited_checkout(tmp_path, before, edits)))
+    assert sorted(tuple(row.values()) for row in rows) == [
+        ("p/user.py", ".lib", "hidden", "p/lib.py", "name_removed"),
+        ("p/user.py", ".lib", "lost", "p/lib.py", "name_removed"),
+        ("p/user.py", "p", "gone", "p/gone.py", "deleted"),
+        ("p/user.py", "p.broken", "x", "p/broken.py", "unparsable"),
+    ]
+
+
+@on(imports.broken_imports)
+def test_broken_imports(result):
+    inner = (*DEFINITIONS, ast.Lambda, ast.ListComp, ast.SetComp, ast.DictComp, ast.GeneratorExp)
+
+    def bound(node):
+        if node.is_a(ast.alias):
+            return node.syntax.asname or node.name.split(".")[0]
+        is_stored = node.is_a(ast.Name) and node.children[0].is_a(ast.Store)
+        return node.name if is_stored or node.is_a(DEFINITIONS) else None
+
+    def working_provider(files, importer, parts, name):
+        def module(stem):
+            return files.get(f"{stem}/__init__.py") or files.get(f"{stem}.py")
+
+        if file := module("/".join([*parts, name])):
+            return None if file.error_type else file.path
+        if (file := module("/".join(parts))) and file.path != importer:
+            if {name, "*"} & {bound(node) for node in file.nodes if not node.nearest(inner)}:
+                return file.path
+        return None
+
+    checkout, expected = checkout_of(result.data_dir), set()
+    before = {file.path: file for file in checkout.python}
+    after = before | {new.path: new.content is not None and new for _, _, new in checkout.changes}
+    for alias in (alias for file in filter(None, after.values()) for alias in file.find(ast.alias)):
+        statement, importer = alias.ancestors[0].syntax, alias.file.path
+        if not isinstance(statement, ast.ImportFrom) or alias.name == "*":
+            continue
+        start = importer.split("/")[: -statement.level] if statement.level else []
+        about = importer, start + (statement.module or "").replace(".", " ").split(), alias.name
+        provider = (start or not statement.level) and working_provider(before, *about)
+        if provider and not working_provider(after, *about):
+            now = after[provider]
+            reason = "deleted" if not now else "unparsable" if now.error_type else "name_removed"
+            module = "." * statement.level + (statement.module or "")
+            expected.add((importer, module, alias.name, provider, reason))
+    assert sorted(tuple(row.values()) for row in result.rows) == sorted(expected)
+
+
 @on(definitions.function_complexity)
 def test_function_complexity(result):
     expected = []
