@@ -5,7 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from codelattice.plans.checkout import changes, discovery, loading, publishing, records, replay
+from codelattice.plans.checkout import (
+    changes,
+    discovery,
+    loading,
+    publishing,
+    records,
+    refresh,
+    replay,
+)
 from codelattice.plans.code import definitions, flow, imports
 from codelattice.plans.graph import calls, data_flow, structure
 from codelattice.plans.learning import graph_models, source_models
@@ -19,14 +27,14 @@ from codelattice.plans.log import (
     topics,
     traffic,
 )
-from codelattice.plans.store import inspection, inventory, maintenance
+from codelattice.plans.store import inspection, inventory, maintenance, verification
 from codelattice.streaming import incremental, monitors, sinks
 
 _MODULES = (
-    *(discovery, records, publishing, changes, loading, replay),
+    *(discovery, records, publishing, changes, loading, refresh, replay),
     *(definitions, imports, flow),
     *(topics, decoding, audits, emissions, arrivals, file_history, traffic, consumers),
-    *(inspection, inventory, maintenance),
+    *(inspection, inventory, maintenance, verification),
     *(calls, structure, data_flow),
     *(source_models, graph_models),
     *(sinks, monitors, incremental),

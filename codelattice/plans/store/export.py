@@ -1,24 +1,68 @@
 """Live stores as input tables, so that every batch job can run on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from codelattice.model import TOPICS
+from codelattice.model import PARTITION, TOPICS
 from codelattice.operators.keyed import with_expected_rows
 from codelattice.plans.checkout.loading import Stores
 from codelattice.sources.filesystem import Folder
+from codelattice.sources.message_log import FolderLog, MessageLog
 from codelattice.sources.source_folder import read_folder
 from codelattice.sources.tables import SCHEMAS, no_rows
-from codelattice.streaming.consumer import Consumer
+from codelattice.streaming.sinks import EventSink
 
 
-def _checkpoint_files(name: str, consumer: Consumer) -> DataFrame:
-    files = read_folder(consumer.folder.spark, consumer.checkpoint_folder.path, suffix="")
-    return files.selectExpr(
+def _end_offsets(sink: EventSink, log: FolderLog) -> DataFrame:
+    """For each ``listing`` of files that a sink took, the ``offsets`` that it had then come to.
+
+    They are written as a broker's would be. A batch may take a segment's files in any order, so
+    they count the messages read; at the end of a segment that is the next offset.
+    """
+    listings = sink.folder.spark.read.schema("path string, batchId bigint").json(
+        (sink.checkpoint_folder / "sources/0").path
+    )
+    taken = listings.where("path IS NOT NULL").selectExpr(
+        "substring_index(path, '/', -1) AS file", "batchId AS listing"
+    )
+    counts = (
+        log.read()
+        .where(F.col("topic").isin(*sink.topics))
+        .groupBy(*PARTITION, F.col("_metadata.file_name").alias("file"))
+        .count()
+        .join(taken.distinct(), "file")
+        .groupBy(*PARTITION, "listing")
+        .agg(F.sum("count").alias("count"))
+    )
+    in_order = Window.partitionBy(*PARTITION).orderBy("listing")
+    last = taken.agg(F.max("listing")).first()[0]
+    unchanged_until = F.coalesce(F.lead("listing").over(in_order) - 1, F.lit(last))
+    return (
+        counts.withColumns({"end": F.sum("count").over(in_order), "until": unchanged_until})
+        .withColumn("listing", F.explode(F.sequence("listing", "until")))
+        .groupBy("listing", "topic")
+        .agg(F.expr("map_from_entries(collect_list((partition_id, end))) AS ends"))
+        .groupBy("listing")
+        .agg(F.expr("to_json(map_from_entries(collect_list((topic, ends)))) AS offsets"))
+    )
+
+
+def _checkpoint_files(name: str, sink: EventSink, log: MessageLog) -> DataFrame:
+    """A sink's checkpoint. One over a folder log counts files; these are turned into offsets."""
+    files = read_folder(sink.folder.spark, sink.checkpoint_folder.path, suffix="").selectExpr(
         f"'{name}/' || file_path AS path",
         "try_validate_utf8(content) AS content",
         "current_timestamp() AS modified_at",
     )
+    if not isinstance(log, FolderLog) or not (sink.checkpoint_folder / "sources/0").names():
+        return files
+    position = r'\{"logOffset":(\d+)\}'
+    translated = F.regexp_replace("content", F.lit(position), F.coalesce("offsets", F.lit("{}")))
+    return (
+        files.withColumn("listing", F.regexp_extract("content", position, 1).try_cast("bigint"))
+        .join(_end_offsets(sink, log), "listing", "left")
+        .select("path", translated.alias("content"), "modified_at")
+    )
 
 
 def _topics_in_use(log: DataFrame) -> DataFrame:
@@ -44,7 +88,7 @@ def export_tables(stores: Stores, target: Folder, checkout: DataFrame | None = N
             stores.metadata.documents.read().withColumn("doc_id", F.monotonically_increasing_id())
         ],
         "checkpoint_files": [
-            _checkpoint_files(name, sink)
+            _checkpoint_files(name, sink, stores.log)
             for name, sink in sinks.items()
             if sink.checkpoint_folder.names()
         ],
