@@ -119,5 +119,6 @@ def standard_templates() -> list[Template]:
     for code, (category, terms) in _CREATIVE_COMMONS.items():
         about = f"CC-{code}-4.0", category
         names.append((*about, f"cc {code} 4", f"CC {code} 4.0"))
-        names.append((*about, f"{terms} 4", f"a Creative Commons {terms} 4.0 International License"))
+        full_name = f"a Creative Commons {terms} 4.0 International License"
+        names.append((*about, f"{terms} 4", full_name))
     return templates + [Template(*about, f"under {name}") for *about, name in names]

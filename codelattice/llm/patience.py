@@ -25,8 +25,8 @@ def _anchors(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     """The longest chain of items that both have once; else the first of the rarest common item."""
     here, there = Counter(one), Counter(other)
     places = {item: index for index, item in enumerate(other) if here[item] == 1 == there[item]}
-    if places:
-        return longest_increasing([(i, places[item]) for i, item in enumerate(one) if item in places])
+    if unique := [(index, places[item]) for index, item in enumerate(one) if item in places]:
+        return longest_increasing(unique)
     common = [item for item in here if item in there]
     if not common:
         return []

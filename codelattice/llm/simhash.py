@@ -38,7 +38,8 @@ class HammingIndex:
 
     Two fingerprints within the radius differ in at most ``radius // 4`` bits in one of their four
     blocks. So each is stored under all keys that near to each of its blocks, and a query looks up
-    four keys. (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing".)
+    four keys. (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
+    hashing".)
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):

@@ -79,7 +79,7 @@ def _with_margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained scorer. Without examples of both kinds it has no trees, only their ``base_rate``."""
+    """A trained scorer. Without examples of both kinds it has only their ``base_rate``."""
 
     base_rate: float
     lexicon: Lexicon | None = None
@@ -127,7 +127,8 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         .mapInArrow(_term_counts, schema)
         .groupBy("term")
         .agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
-        .withColumns({"clean": sum(map(F.col, _CELLS[::2])), "toxic": sum(map(F.col, _CELLS[1::2]))})
+        .withColumn("clean", sum(map(F.col, _CELLS[::2])))
+        .withColumn("toxic", sum(map(F.col, _CELLS[1::2])))
     )
     counts, base = measured_checkpoint(
         counts, "(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(clean + toxic), 0) + 2)"

@@ -81,7 +81,8 @@ def undisguised_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     codes, cleaned = np.frombuffer(data, np.uint8), without_signs(data)
     signs = _positions(data, LOOKALIKES)
     opens = np.diff(signs, prepend=-2) > 1
-    enclosed = _is_letter(codes[signs[opens] - 1]) & _is_letter(codes[signs[np.roll(opens, -1)] + 1])
+    firsts, lasts = signs[opens], signs[np.roll(opens, -1)]
+    enclosed = _is_letter(codes[firsts - 1]) & _is_letter(codes[lasts + 1])
     disguised = signs[enclosed[np.cumsum(opens) - 1]]
     cleaned[disguised] = _AS_LETTERS[codes[disguised]]
     triples = np.flatnonzero((codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2]))
