@@ -9,26 +9,32 @@ prefix tokens. (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2
 Equal sets are joined as one. Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codelattice.llm.arrays import ranges
 from codelattice.llm.corpus import identified_texts, read_documents
 from codelattice.llm.shingle_sets import shingle_sets
 from codelattice.llm.words import SHINGLE_WORDS
 from codelattice.operators.contraction import linked_components, renamed
-from codelattice.operators.keyed import broadcast_if_small, lookup
+from codelattice.operators.groups import map_groups
+from codelattice.operators.keyed import broadcast_if_small, lookup, splittable
 from codelattice.session import checkpoint, counted_checkpoint
 from codelattice.sources.filesystem import Folder, scratch_folder
 
 # Comparing so many tokens of two sets costs about as much as one match in a posting list.
 _TOKENS_PER_MATCH = 8
-_POSTING = ("position", "doc_id", "size", "matches")
+_LINKS = "left_id bigint, right_id bigint, intersection bigint, union bigint"
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class JoinSettings:
     :param threshold: the least Jaccard similarity of a link, above 0 and up to 1.
     :param shingle_words: how many consecutive words make a shingle.
     :param max_matches: the most prefix tokens that a document may demand of its partners.
-    :param tile_postings: a longer posting list is split over several tasks.
+    :param tile_sets: a posting list or a group with more sets is split over several tasks.
     :param batch_bytes: how much text a task shingles at once. The frequency count exchanges one
         message per batch and bucket, so raise it with the executors' memory for a large corpus.
     """
@@ -46,7 +52,7 @@ class JoinSettings:
     threshold: float = 0.75
     shingle_words: int = SHINGLE_WORDS
     max_matches: int = 8
-    tile_postings: int = 256
+    tile_sets: int = 128
     batch_bytes: int = 4 << 20
 
     def __post_init__(self):
@@ -83,8 +89,65 @@ def cheapest_matches(frequencies: np.ndarray, size: int, overlap: int, max_match
     return 1 + int(np.argmin(scanned + candidates * size / _TOKENS_PER_MATCH))
 
 
-def _side(side: str, of: str = "") -> list[str]:
-    return [f"{of}{name} AS {side}_{name}" for name in _POSTING]
+def _reach[T: (np.ndarray, Column)](size: T | int, overlap: T, ratio: Fraction) -> T:
+    """The size of the largest partner that so much overlap suffices for.
+
+    A larger partner needs more overlap, and so a shorter prefix. Each prefix token thus has a
+    reach, from the overlap that is still possible if it is the last of the matches demanded.
+    """
+    part, whole = ratio.as_integer_ratio()
+    return overlap * (part + whole) / part - size
+
+
+def _search_tile(rows: Iterator[tuple], ratio: Fraction) -> Iterator[tuple]:
+    """Index the prefixes of some members of a group, and yield one link to them for each seeker.
+
+    Candidates are verified in the order of their prefix matches, until the first one holds.
+    """
+    part, whole = ratio.as_integer_ratio()
+
+    def prefix(size: int, matches: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = tokens[: len(tokens) - ceil(size * ratio) + matches]
+        missed = np.maximum(np.arange(len(own)) + 1 - matches, 0)
+        return own, _reach(size, len(tokens) - missed, ratio)
+
+    sides = groupby(rows, itemgetter(0))
+    are_seekers, members = next(sides)
+    if are_seekers:
+        return
+    _, ids, sizes, demands, sets = zip(*members)
+    prefixes, reaches = zip(*map(prefix, sizes, demands, sets))
+    holders = np.repeat(np.arange(len(ids)), list(map(len, prefixes)))
+    order = np.argsort(index := np.concatenate(prefixes))
+    index, holders, reaches = index[order], holders[order], np.concatenate(reaches)[order]
+    sizes = np.array(sizes)
+
+    for _, seeker, size, matches, tokens in next(sides, (True, ()))[1]:
+        own, own_reaches = prefix(size, matches, tokens)
+        firsts = np.searchsorted(index, own)
+        counts = np.searchsorted(index, own, "right") - firsts
+        met = ranges(firsts, counts)
+        met = met[(reaches[met] >= size) & (np.repeat(own_reaches, counts) >= sizes[holders[met]])]
+        meetings = np.bincount(holders[met], minlength=len(ids))
+        candidates = np.flatnonzero(meetings >= np.minimum(demands, matches))
+        for member in candidates[np.argsort(-meetings[candidates], kind="stable")]:
+            common = len(np.intersect1d(tokens, sets[member], assume_unique=True))
+            union = size + int(sizes[member]) - common
+            if common * whole >= union * part:
+                yield *sorted((seeker, ids[member])), common, union
+                break
+
+
+def _tiles(count: str, tile_sets: int) -> Column:
+    return F.ceil(F.col(count) / tile_sets)
+
+
+def _one_tile(key: str, tiles: Column) -> Column:
+    return F.pmod(F.xxhash64(key), tiles)
+
+
+def _all_tiles(tiles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), tiles - 1))
 
 
 class _Join:
@@ -94,16 +157,17 @@ class _Join:
         self.settings, self.stage = settings, scratch.stage_and_release
         self.part, self.whole = settings.ratio.as_integer_ratio()
         texts = identified_texts(documents)
-        everyone = self.stage(
-            shingle_sets(texts, settings.shingle_words, settings.ratio, settings.batch_bytes)
-        )
+        options = settings.shingle_words, settings.ratio, settings.batch_bytes
+        everyone = self.stage(shingle_sets(texts, *options))
         listed = everyone.where("digest IS NOT NULL")
         firsts = listed.groupBy("digest").agg(F.min("doc_id").alias("first"))
         copies = lookup(listed, firsts, "digest").where("doc_id != first")
         copies, count = counted_checkpoint(copies.select("doc_id", "first"))
-        self.sets = listed.join(broadcast_if_small(copies, count), "doc_id", "left_anti")
         alone = everyone.selectExpr("doc_id", "size AS n_shingles", "doc_id AS representative_id")
         self.members = renamed(alone, "representative_id", copies, count)
+        distinct = listed.join(broadcast_if_small(copies, count), "doc_id", "left_anti")
+        matches = self._matches().alias("matches")
+        self.sets = self.stage(distinct.select("doc_id", "size", matches, "tokens"))
         self.postings = self.stage(self._shared_postings())
 
     def _matches(self) -> Column:
@@ -123,85 +187,120 @@ class _Join:
         """
         overlap = f"(size * {self.part} + {self.whole - 1}) div {self.whole}"
         prefix = f"slice(tokens, 1, int(size(tokens) - {overlap}) + matches)"
+        possible = F.expr("shared - greatest(index + 1 - matches, 0)")
         postings = (
-            self.sets.withColumn("matches", self._matches())
-            .withColumn("unshared", F.expr("size - size(tokens)"))
+            self.sets.withColumn("shared", F.size("tokens").cast("bigint"))
             .selectExpr("*", f"posexplode({prefix}) AS (index, token)")
-            .selectExpr("token", "unshared + index AS position", "doc_id", "size", "matches")
+            .withColumn("position", F.expr("size - shared + index"))
+            .withColumn("reach", _reach(F.col("size"), possible, self.settings.ratio))
+            .select("token", "position", "doc_id", "size", "matches", "reach")
         )
         heads = postings.groupBy("token").agg(
-            F.count("*").alias("length"), F.min(F.struct(*_POSTING)).alias("leader")
-        )
-        return lookup(postings, heads.where("length > 1"), "token")
-
-    def _within_prefixes(self, one: str, other: str) -> Column:
-        """Whether a token lies in the prefixes of two sets, for the overlap that the pair needs."""
-        scale = self.part + self.whole
-        overlap = f"(({one}size + {other}size) * {self.part} + {scale - 1}) div {scale}"
-        return F.expr(
-            f"""least({one}size, {other}size) >= {overlap}
-            AND least({one}size - {one}position, {other}size - {other}position)
-                + least({one}matches, {other}matches) > {overlap}"""
+            F.count("*").alias("length"), F.min(F.struct(postings.columns[1:])).alias("leader")
         )
+        return lookup(postings, heads.where("length > 1").drop("length"), "token")
 
-    def meetings_with_leaders(self) -> DataFrame:
-        """Each posting as side ``a`` with the leader of its list as side ``b``."""
-        followers = self.postings.where("doc_id != leader.doc_id")
-        return followers.selectExpr(*_side("a"), *_side("b", of="leader."))
+    def _wanted(self, meetings: DataFrame) -> DataFrame:
+        """The pairs of a ``doc_id`` and a ``group`` that meet in enough prefix tokens.
+
+        A meeting is a posting with the ``smallest``, ``largest``, ``farthest`` reach and ``fewest``
+        matches of those sets of a group that have the token.
+        """
+        fitting = f"""
+            reach >= smallest AND farthest >= size
+            AND size * {self.whole} >= smallest * {self.part}
+            AND largest * {self.whole} >= size * {self.part}
+        """
+        pairs = meetings.where(fitting).groupBy("doc_id", "group")
+        enough = F.expr("count(*) >= min(least(matches, fewest)) AS enough")
+        return pairs.agg(enough).where("enough").drop("enough")
 
-    def meetings_across(self, groups: DataFrame | None = None, counted: int = 0) -> DataFrame:
-        """The postings ``a`` and ``b`` of a token that are not in one of the ``groups`` already.
+    def _links(self, wanted: DataFrame, groups: DataFrame) -> DataFrame:
+        """At least one link from each ``doc_id`` to the ``group`` that it wants, if there is any.
 
-        One of the two is outside the leader's group, so a list of linked sets costs nothing. And
-        the smaller set has the token early enough for a partner of its own size, so a passage that
-        many sets have late in their prefixes costs nothing either. The postings that seek partners
-        are copied to every tile of their list.
+        ``groups`` has the ``group`` of every set and its number of ``members``. Sets travel to the
+        tiles of a grid of members and seekers, so no pair is ever a row.
         """
-        postings = self.postings.selectExpr(
-            "*",
-            "doc_id AS group",
-            "leader.doc_id AS leading",
-            f"ceil(length / {self.settings.tile_postings}) AS tiles",
-        ).withColumn("early", self._within_prefixes("", ""))
-        if groups is not None:
-            for column in ("group", "leading"):
-                postings = renamed(postings, column, groups, counted)
+        wanted, count = counted_checkpoint(wanted)
+        demand = wanted.groupBy("group").agg(F.count("*").alias("seekers"))
+        sought, sought_count = counted_checkpoint(
+            groups.join(broadcast_if_small(splittable(demand), count), "group")
+        )
+        grids = sought.where("doc_id = group").drop("doc_id")
+        wanted = wanted.join(broadcast_if_small(grids, sought_count), "group")
+        rows, columns = (_tiles(side, self.settings.tile_sets) for side in ("members", "seekers"))
+        members = (
+            self.sets.join(broadcast_if_small(sought, sought_count), "doc_id")
+            .withColumns({"row": _one_tile("doc_id", rows), "is_seeker": F.lit(False)})
+            .withColumn("column", _all_tiles(columns))
+        )
         seekers = (
-            postings.where("group != leading")
-            .withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-            .withColumn("early", F.expr("explode(if(early, array(true, false), array(true)))"))
-            .selectExpr("token", "tile", "early", "group AS a_group", *_side("a"))
+            self.sets.join(broadcast_if_small(wanted, count), "doc_id")
+            .withColumns({"column": _one_tile("doc_id", columns), "is_seeker": F.lit(True)})
+            .withColumn("row", _all_tiles(rows))
         )
-        others = postings.withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)")).selectExpr(
-            "token", "tile", "early", "leading", "group AS b_group", *_side("b")
+        tile = ["group", "row", "column"]
+        both = members.unionByName(seekers).select(*tile, "is_seeker", *self.sets.columns)
+        search = partial(_search_tile, ratio=self.settings.ratio)
+        return self.stage(map_groups(both, tile, ["is_seeker"], search, _LINKS).drop(*tile))
+
+    def singletons(self) -> DataFrame:
+        """Every set as a group of its own."""
+        return self.sets.selectExpr("doc_id", "doc_id AS group", "1L AS members")
+
+    def grouped(self, names: DataFrame, counted: int) -> DataFrame:
+        """Every set with the ``group`` that the names put it in, and its number of ``members``."""
+        groups = renamed(self.singletons(), "group", names, counted).drop("members")
+        return lookup(groups, groups.groupBy("group").agg(F.count("*").alias("members")), "group")
+
+    def links_to_leaders(self) -> DataFrame:
+        """The links between sets and the leaders of enough of their posting lists."""
+        meetings = self.postings.where("doc_id != leader.doc_id").selectExpr(
+            "*",
+            "leader.doc_id AS group",
+            "leader.size AS smallest",
+            "leader.size AS largest",
+            "leader.reach AS farthest",
+            "leader.matches AS fewest",
         )
-        met = others.join(seekers, ["token", "tile", "early"])
-        return met.where("a_group != b_group AND (b_group = leading OR a_doc_id < b_doc_id)")
-
-    def verified(self, meetings: DataFrame) -> DataFrame:
-        """The links among the pairs that met often enough, by a comparison of their whole sets."""
-        pairs = (
-            meetings.where(self._within_prefixes("a_", "b_"))
-            .selectExpr(
-                "least(a_doc_id, b_doc_id) AS left_id",
-                "greatest(a_doc_id, b_doc_id) AS right_id",
-                "a_size + b_size AS sizes",
-                "least(a_matches, b_matches) AS matches",
-            )
-            .groupBy("left_id", "right_id", "sizes", "matches")
-            .count()
-            .where("count >= matches")
+        return self._links(self._wanted(meetings), self.singletons())
+
+    def links_between(self, groups: DataFrame) -> DataFrame:
+        """At least one link between any two of the groups that have one.
+
+        A group is a single entry in a posting list, and only the sets of lesser groups seek it out.
+        So a list of linked sets costs nothing. And the smaller of two sets has their token early
+        enough for a partner of its own size, so a passage that many sets have late in their
+        prefixes costs nothing either.
+        """
+        groups, count = counted_checkpoint(groups)
+        postings = self.postings.drop("leader").join(broadcast_if_small(groups, count), "doc_id")
+        entries = postings.groupBy("token", "group", "members").agg(
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+            F.max("reach").alias("farthest"),
+            F.min("matches").alias("fewest"),
         )
-        for side in ("left", "right"):
-            tokens = self.sets.selectExpr(f"doc_id AS {side}_id", f"tokens AS {side}_tokens")
-            pairs = pairs.join(tokens, f"{side}_id")
-        common = "bigint(size(array_intersect(left_tokens, right_tokens)))"
-        measured = self.stage(
-            pairs.selectExpr(
-                "left_id", "right_id", f"{common} AS intersection", "sizes - intersection AS union"
-            )
+        lists = entries.groupBy("token").agg(
+            F.count("*").alias("entries"), F.max(F.struct("members", "group")).group.alias("top")
+        )
+        contested, count = counted_checkpoint(lists.where("entries > 1"))
+        contested = broadcast_if_small(contested, count)
+        tiles = _tiles("entries", self.settings.tile_sets)
+        entries = entries.join(contested, "token").withColumns(
+            {"tile": _one_tile("group", tiles), "early": F.expr("farthest >= smallest")}
+        )
+        kinds_sought = F.expr("if(reach >= size, array(true, false), array(true))")
+        seekers = (
+            postings.join(contested, "token")
+            .where("group != top")
+            .withColumn("tile", _all_tiles(tiles))
+            .withColumn("early", F.explode(kinds_sought))
+            .withColumnsRenamed({"group": "own_group", "members": "own_members"})
         )
-        return measured.where(F.col("intersection") * self.whole >= F.col("union") * self.part)
+        met = seekers.join(entries, ["token", "tile", "early"])
+        lesser = "own_members < members OR own_members = members AND own_group < group"
+        return self._links(self._wanted(met.where(lesser)), groups)
 
 
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
@@ -212,7 +311,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     """
     with scratch_folder(documents.sparkSession) as scratch:
         join = _Join(documents, settings, scratch)
-        links = join.verified(join.meetings_across())
+        links = join.links_between(join.singletons())
         return SimilarPairs(checkpoint(join.members), checkpoint(links))
 
 
@@ -225,13 +324,13 @@ def similar_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()
     are ignored, and no documents give no rows.
 
     Sets are first compared with the leaders of their posting lists, which unites a family of near
-    copies at linear cost. Then all candidates between the resulting groups are verified.
+    copies at linear cost. Then each set is tried against every other group that it could join.
     """
     with scratch_folder(documents.sparkSession) as scratch:
         join = _Join(documents, settings, scratch)
-        links = join.verified(join.meetings_with_leaders()).select("left_id", "right_id")
+        links = join.links_to_leaders().select("left_id", "right_id")
         families = linked_components(links, scratch)
-        bridges = join.verified(join.meetings_across(*families)).select("left_id", "right_id")
+        bridges = join.links_between(join.grouped(*families)).select("left_id", "right_id")
         for end in bridges.columns:
             bridges = renamed(bridges, end, *families)
         members = join.members.withColumnRenamed("representative_id", "component_id")
