@@ -158,7 +158,7 @@ class _Join:
         self.part, self.whole = settings.ratio.as_integer_ratio()
         texts = identified_texts(documents)
         options = settings.shingle_words, settings.ratio, settings.batch_bytes
-        everyone = self.stage(shingle_sets(texts, *options))
+        everyone = self.stage(shingle_sets(texts, *options, scratch))
         listed = everyone.where("digest IS NOT NULL")
         firsts = listed.groupBy("digest").agg(F.min("doc_id").alias("first"))
         copies = lookup(listed, firsts, "digest").where("doc_id != first")

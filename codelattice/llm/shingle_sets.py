@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from codelattice.llm.arrays import bounds_of, flat, lists, pack, run_bounds, text_slices, unpack
 from codelattice.llm.corpus import shuffle_partitions
 from codelattice.llm.words import shingle_hashes, spaced_words
+from codelattice.sources.filesystem import Folder
 
 # An owner is the index of a token's one document in the batch, or minus the number of several.
 # The ledger goes from a batch back to itself: its documents, and the owners of the latter tokens.
@@ -135,7 +136,7 @@ def _ordered_sets(messages: pa.Table, least_shared: Fraction) -> pa.Table:
 
 
 def shingle_sets(
-    texts: DataFrame, shingle_words: int, least_shared: Fraction, batch_bytes: int
+    texts: DataFrame, shingle_words: int, least_shared: Fraction, batch_bytes: int, scratch: Folder
 ) -> DataFrame:
     """For every row of ``identified_texts``, its ``doc_id`` and the ``size`` of its shingle set.
 
@@ -157,5 +158,6 @@ def shingle_sets(
     # Sorted rows make a task that is run again cut the very same batches.
     requests = texts.sortWithinPartitions("doc_id").mapInArrow(send, schema)
     by_bucket = requests.repartitionById(tasks, "bucket").groupBy("bucket")
-    replies = by_bucket.applyInArrow(_replies, schema)
+    # The requests are far larger than all that follows, so their disk is given back first.
+    replies = scratch.stage_and_release(by_bucket.applyInArrow(_replies, schema))
     return replies.groupBy("batch").applyInArrow(ordered_sets, from_arrow_schema(_SETS))
