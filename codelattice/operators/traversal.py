@@ -126,16 +126,14 @@ def _search_part(rows: Iterator[tuple], keep: int, arc_length: int) -> Iterator[
                     heappush(queue, (hops + arc_length, origin, successor, True))
 
 
-def _first_few(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int) -> DataFrame:
-    # Spark applies this limit in each task before the shuffle, so a hub is not a hot key.
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
-
-
 def _best_labels(labels: DataFrame, keep: int | None) -> DataFrame:
     if keep != 1:
         labels = labels.groupBy("part", "id", "origin").agg(F.min("hops").alias("hops"))
-    return labels if keep is None else _first_few(labels, ["part", "id"], ["hops", "origin"], keep)
+    if keep is None:
+        return labels
+    # Spark applies this limit in each task before the shuffle, so a hub is not a hot key.
+    rank = F.row_number().over(Window.partitionBy("part", "id").orderBy("hops", "origin"))
+    return labels.withColumn("rank", rank).where(F.col("rank") <= keep).drop("rank")
 
 
 def _shortcuts(arcs: DataFrame, scratch: Folder) -> Iterator[DataFrame]:
@@ -152,9 +150,11 @@ def _shortcuts(arcs: DataFrame, scratch: Folder) -> Iterator[DataFrame]:
     )
 
     def thinned(some: DataFrame) -> DataFrame:
-        keys, order = ["near", "near_part", "forward"], [F.xxhash64("near", "far")]
-        proper = some.where("near != far").distinct()
-        return scratch.stage(_first_few(proper, keys, order, _SHORTCUTS_PER_VERTEX))
+        at_vertex = Window.partitionBy("near", "near_part", "forward")
+        rank = F.dense_rank().over(at_vertex.orderBy(F.xxhash64("near", "far")))
+        ranked = some.where("near != far").withColumn("rank", rank)
+        few = ranked.where(F.col("rank") <= _SHORTCUTS_PER_VERTEX).drop("rank")
+        return scratch.stage(few.distinct())
 
     walks, length = thinned(walks), 1
     while True:
