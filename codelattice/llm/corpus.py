@@ -53,8 +53,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in map(str.lower, rows.columns):
         name += "_"
     return name
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Over how many tasks the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from codelattice.llm.corpus import shuffle_partitions
+from codelattice.session import shuffle_partitions
 
 # The pieces of a run: each with the hash digit that its keys share, and its encoded entries.
 type Pieces = Iterable[tuple[int, bytes]]

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codelattice.llm.corpus import one_row_per_id, read_corpus_table, shuffle_partitions
+from codelattice.llm.corpus import one_row_per_id, read_corpus_table
+from codelattice.session import shuffle_partitions
 
 # Weights are rounded to so many parts. Percentages and all fractions down to tenths stay exact.
 RESOLUTION = 50_400

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from codelattice.llm.arrays import bounds_of, flat, lists, pack, run_bounds, text_slices, unpack
-from codelattice.llm.corpus import shuffle_partitions
 from codelattice.llm.words import shingle_hashes, spaced_words
+from codelattice.session import shuffle_partitions
 from codelattice.sources.filesystem import Folder
 
 # An owner is the index of a token's one document in the batch, or minus the number of several.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.llm.arrays import bounds_of, lists, run_bounds, text_bytes, text_slices
-from codelattice.llm.corpus import identified_texts, read_documents, shuffle_partitions
+from codelattice.llm.corpus import identified_texts, read_documents
 from codelattice.llm.merge_tree import MergeTree, Pieces
 from codelattice.llm.suffix_runs import (
     Suffixes,
@@ -27,7 +27,7 @@ from codelattice.llm.suffix_runs import (
     repeated_spans,
 )
 from codelattice.llm.suffix_sampling import STEP, Anchors, WindowShape, anchors_from, hash_at
-from codelattice.session import measured_checkpoint
+from codelattice.session import measured_checkpoint, shuffle_partitions
 from codelattice.sources.filesystem import output_folder
 
 MAX_HOT_SEEDS = 100_000

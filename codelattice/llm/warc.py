@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from codelattice.llm.corpus import one_row_per_id, read_pages, shuffle_partitions, whole_text
+from codelattice.llm.corpus import one_row_per_id, read_pages, whole_text
 from codelattice.llm.warc_records import Page, Record, info_member, page_member, parse_records
 from codelattice.operators.groups import rows_of
 from codelattice.operators.keyed import lookup
-from codelattice.session import checkpoint, measured_checkpoint
+from codelattice.session import checkpoint, measured_checkpoint, shuffle_partitions
 from codelattice.sources.filesystem import Folder, output_folder
 
 MAX_SHARDS = 99_999
