@@ -151,27 +151,25 @@ def graph_elements(
 
     Rows have the keys, ``element`` ('node' or 'edge'), ``id``, ``type``, and the ``seq`` of the
     node or the edge's target. Edges also have ``source_id``, ``target_id`` and ``callee``. Nodes
-    have the ``attributes``, and what the options of ``syntax_nodes`` add. The one shuffle comes
-    before any id is made. The rows then stay partitioned by file, so checking its graph or
-    comparing its versions needs no further one.
+    have a struct ``node`` of the ``attributes`` and of what the options of ``syntax_nodes`` add.
+    The one shuffle comes before any id is made. The rows then stay partitioned by file, so
+    checking its graph or comparing its versions needs no further one.
     """
     columns = _columns_for(ALL_KINDS)
     nodes = syntax_nodes(files, "ast_path", *attributes, keys=keys, **options, **columns)
     helpers = {"seq", "type", "ast_path", *keys, *columns}.difference(attributes)
-    details = [name for name in nodes.columns if name not in helpers]
+    details = F.struct([name for name in nodes.columns if name not in helpers])
     incoming = ", ".join(
-        f"'edge', `{kind.type}`, id, '{kind.type}', {'callee' if kind is CALL else 'NULL'}"
-        + ", NULL" * len(details)
+        f"'edge', `{kind.type}`, id, '{kind.type}', {'callee' if kind is CALL else 'NULL'}, NULL"
         for kind in ALL_KINDS
     )
-    more = "".join(f", {name}" for name in details)
     elements = f"""
-        stack({len(ALL_KINDS) + 1}, {incoming}, 'node', NULL, NULL, type, NULL{more})
-        AS (element, source_id, target_id, type, callee{more})
+        stack({len(ALL_KINDS) + 1}, {incoming}, 'node', NULL, NULL, type, NULL, node)
+        AS (element, source_id, target_id, type, callee, node)
     """
     return (
         nodes.repartition("file_path")
-        .withColumns(_ids_for(ALL_KINDS))
+        .withColumns(_ids_for(ALL_KINDS) | {"node": details if attributes else F.lit(None)})
         .withColumns({kind.type: kind.source(keys) for kind in ALL_KINDS})
         .selectExpr(*keys, "seq", "id", elements)
         .where("element = 'node' OR source_id IS NOT NULL")

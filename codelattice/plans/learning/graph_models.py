@@ -39,7 +39,7 @@ def _assign_clusters(shares: DataFrame, clusters: int) -> DataFrame:
     profiles = _as_vectors(cells, ["file_path"], known + _SLOTS_FOR_OTHER_TYPES)
     profiles, files = counted_checkpoint(profiles)
     if not files:
-        return profiles.selectExpr("file_path", "0 AS cluster_id")
+        return profiles.selectExpr("file_path", "0 AS cluster_id").limit(0)
     # The seed picks rows by their place, so that place must depend on the data alone.
     placed = profiles.repartition(clusters + files // _FILES_PER_TASK, "file_path")
     # The default block solver fails if there are fewer distinct profiles than clusters.

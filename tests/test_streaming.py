@@ -171,7 +171,7 @@ def test_one_append_is_consumed_in_several_batches_with_no_edge_left_waiting(spa
     whole = sinks.GraphSink(output / "whole").catch_up(FolderLog(output / "log"))
     cut = sinks.GraphSink(output / "cut").catch_up(FolderLog(output / "log", batch_bytes=1))
     assert whole.committed_batch() == 0 and cut.committed_batch() >= 3
-    assert cut.pending.is_new() and cut.edges.read().count() == 24 * 22
+    assert cut.pending.is_new() and cut.edges.read().count() == 24 * (14 + 7 + 1 + 1)
     assert_same_rows(collect(cut.nodes.read()), collect(whole.nodes.read()))
     assert_same_rows(collect(cut.edges.read()), collect(whole.edges.read()))
 
