@@ -42,11 +42,6 @@ def current_version(folder: Folder) -> str | None:
     return max(versions(folder), default=None)
 
 
-def superseded_versions(folder: Folder) -> list[str]:
-    """The paths of all versions but the current one."""
-    return [(folder / name).path for name in versions(folder)[:-1]]
-
-
 def current_path(folder: Folder) -> str:
     """Where the current version lies."""
     version = current_version(folder)

@@ -1,7 +1,7 @@
 """Plain SQL statements of what jobs return, for checking them with DuckDB.
 
-A job's statement is the file ``JOB_NAME.sql`` in the job's package. It reads the input tables as
-views of the same names. ``{{path}}`` in a statement stands for another file of this package.
+A job's statement is the file ``JOB_NAME.sql`` beside the job's module. It reads the input tables
+as views of the same names. ``{{path}}`` in a statement stands for another file of this package.
 """
 
 import re
@@ -22,5 +22,5 @@ def expand_sql(statement: str) -> str:
 
 def equivalent_sql(job: Callable) -> str | None:
     """The statement that returns the same rows as the job, if SQL can express them."""
-    file = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = files(job.__module__) / f"{job.__name__}.sql"
     return expand_sql(file.read_text(encoding="utf-8")) if file.is_file() else None
