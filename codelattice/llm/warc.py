@@ -225,7 +225,8 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
     # A response looks itself up; a null key would send all of them to one task.
     keyed = records.withColumn("original", F.coalesce("refers_to_record", "record_id"))
-    return keyed.join(responses, "original", "left").selectExpr(
+    # Spark takes the records to be as small as their manifest, and would broadcast them.
+    return keyed.join(responses.hint("merge"), "original", "left").selectExpr(
         "page_id",
         "payload_bytes",
         "payload_digest",
