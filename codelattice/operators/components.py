@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from codelattice.operators.contraction import linked_components, renamed
 from codelattice.operators.groups import map_groups
-from codelattice.operators.keyed import lookup, with_endpoints
+from codelattice.operators.keyed import broadcast_if_small, lookup, with_endpoints
 from codelattice.operators.traversal import ARC_COLUMNS, Graph, nearest_origins, reversed_arcs
-from codelattice.session import checkpoint
+from codelattice.session import checkpoint, counted_checkpoint
 from codelattice.sources.filesystem import Folder, scratch_folder
 
 
@@ -57,6 +57,27 @@ def _cycles_in_part(arcs: Iterator[tuple]) -> Iterator[tuple]:
             yield from ((member, leader) for member in members)
 
 
+def _arcs_for_cycles(arcs: DataFrame) -> DataFrame:
+    """Drop the arcs out of parts that nothing enters, and into parts that nothing leaves.
+
+    This peels the layers off the small graph of the parts, which is much cheaper than a search.
+    It goes on while a round removes a fifth of the links, so there are logarithmically few.
+    """
+    ends = ["source_part", "target_part"]
+    crossing = arcs.where("source_part != target_part")
+    links, count = counted_checkpoint(crossing.select(ends).distinct())
+    while before := count:
+        passable = links
+        for end, other_end in (ends, ends[::-1]):
+            parts = broadcast_if_small(links.select(other_end).toDF(end), count)
+            passable = passable.join(parts, end, "left_semi")
+        links, count = counted_checkpoint(passable)
+        if 5 * count > 4 * before:
+            break
+    kept = crossing.join(broadcast_if_small(links, count), ends, "left_semi")
+    return checkpoint(arcs.where("source_part = target_part").unionByName(kept))
+
+
 def _pivots_around(arcs: DataFrame, crossing: DataFrame) -> DataFrame:
     """Per vertex, the least pivot that reaches it (``before``) and that it reaches (``after``).
 
@@ -111,10 +132,11 @@ def strong_components(graph: Graph) -> DataFrame:
 
     One row per member ``id``, with ``component`` (the group's smallest id) and its ``size``.
     """
-    inner = graph.arcs.where("source_part = target_part").drop("target_part")
+    arcs = _arcs_for_cycles(graph.arcs)
+    inner = arcs.where("source_part = target_part").drop("target_part")
     members = map_groups(inner, ["source_part"], [], _cycles_in_part, "id string, leader string")
     with scratch_folder(inner.sparkSession) as scratch:
-        found = list(_components_across_parts(graph.arcs, scratch))
+        found = list(_components_across_parts(arcs, scratch))
     if found:
         across = reduce(DataFrame.union, found)
         members = members.join(across, "id", "left_anti").select(across.columns).union(across)
