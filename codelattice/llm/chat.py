@@ -11,6 +11,8 @@ a backslash after its first character, and so does anything that looks like such
 can then forge a turn, all other text stays as it is, and the turns can be read back exactly.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ BEGIN, ROLE_OPEN, ROLE_CLOSE, JOINT, END = "<s>", "<|", "|>\n", "<|+|>", "</s>\n
 # A first character that is followed by backslashes, if any, and the rest of a control string.
 _CONTROL = r"(<(?=\\*+(?:\||/?s>))|\|(?=\\*+>)|\[(?=\\*+/?INST\]))"
 
+# Appending to an array copies it, so an aggregation that builds one runs over chunks of this size.
+_CHUNK = 128
+
 
 def escaped(text: Column) -> Column:
     """The text without any control string."""
@@ -33,21 +38,37 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL + r"\\", "$1")
 
 
-def _messages(turns: Column) -> Column:
-    """Merge adjacent turns of one role into a ``role`` and its ``texts``."""
+def _chunked_indexes(items: Column) -> Column:
+    """The indexes of a non-empty array, in chunks."""
+
+    def chunk(first: Column) -> Column:
+        return F.sequence(first, F.least(first + _CHUNK, F.size(items)) - 1)
+
+    return F.transform(F.sequence(F.lit(0), F.size(items) - 1, F.lit(_CHUNK)), chunk)
+
 
-    def note_change(firsts: Column, index: Column) -> Column:
-        goes_on = F.get(turns, index).role.eqNullSafe(turns[index - 1].role)
-        return F.when(goes_on, firsts).otherwise(F.concat(firsts, F.array(index)))
+def _message_bounds(turns: Column) -> Column:
+    """The index of every turn that changes the role, and last the number of turns."""
 
-    def cut(firsts: Column) -> Column:
-        def message(stop: Column, number: Column) -> Column:
-            own = F.slice(turns, firsts[number] + 1, stop - firsts[number])
-            return F.struct(turns[stop - 1].role.alias("role"), own.text.alias("texts"))
+    def note_change(bounds: Column, index: Column) -> Column:
+        goes_on = F.get(turns, index + 1).role.eqNullSafe(turns[index].role)
+        return F.when(goes_on, bounds).otherwise(F.concat(bounds, F.array(index + 1)))
 
-        return F.transform(F.slice(firsts, 2, F.size(firsts)), message)
+    def changes(indexes: Column) -> Column:
+        return F.aggregate(indexes, F.array().cast("array<int>"), note_change)
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(turns)), F.array(F.lit(0)), note_change, cut)
+    return F.concat(F.array(F.lit(0)), F.flatten(F.transform(_chunked_indexes(turns), changes)))
+
+
+def _messages(turns: Column, bounds: Column) -> Column:
+    """Merge adjacent turns of one role into a ``role`` and its ``texts``."""
+
+    def message(stop: Column, number: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy all turns for every message.
+        texts = F.transform(F.sequence(bounds[number], stop - 1), lambda index: turns[index].text)
+        return F.struct(turns[stop - 1].role.alias("role"), texts.alias("texts"))
+
+    return F.transform(F.slice(bounds, 2, F.size(bounds)), message)
 
 
 def _pieces(message: Column, trained_role: str) -> Column:
@@ -69,20 +90,41 @@ def _rendered(piece: Column) -> Column:
     return F.concat(piece.before, piece.text, piece.after)
 
 
+def _laid_out(
+    items: Column,
+    first: Column,
+    size_of: Callable[[Column], Column],
+    describe: Callable[[Column, Column], Column],
+) -> Column:
+    """Put items end to end from the offset ``first`` on, and describe each at its own offset."""
+
+    def add_end(starts: Column, item: Column) -> Column:
+        return F.concat(starts, F.array(F.element_at(starts, -1) + size_of(item)))
+
+    def described(starts: Column) -> Column:
+        return F.transform(items, lambda item, index: describe(item, starts[index]))
+
+    return F.aggregate(items, F.array(first), add_end, described)
+
+
 def _loss_spans(pieces: Column) -> Column:
-    def add_end(starts: Column, piece: Column) -> Column:
-        end = F.element_at(starts, -1) + F.octet_length(_rendered(piece))
-        return F.concat(starts, F.array(end))
+    def piece_size(index: Column) -> Column:
+        return sum(F.octet_length(pieces[index][field]) for field in ("before", "text", "after"))
+
+    def chunk_size(indexes: Column) -> Column:
+        return F.aggregate(indexes, F.lit(0), lambda total, index: total + piece_size(index))
 
-    def spans(starts: Column) -> Column:
-        def span(piece: Column, index: Column) -> Column:
-            start = starts[index] + F.octet_length(piece.before)
-            stop = start + F.octet_length(piece.text)
-            return F.when(piece.trained, F.struct(start.alias("start"), stop.alias("stop")))
+    def span(index: Column, offset: Column) -> Column:
+        piece = pieces[index]
+        start = offset + F.octet_length(piece.before)
+        stop = start + F.octet_length(piece.text)
+        return F.when(piece.trained, F.struct(start.alias("start"), stop.alias("stop")))
 
-        return F.array_compact(F.transform(pieces, span))
+    def spans(indexes: Column, offset: Column) -> Column:
+        return _laid_out(indexes, offset, piece_size, span)
 
-    return F.aggregate(pieces, F.array(F.lit(len(BEGIN))), add_end, spans)
+    by_chunk = _laid_out(_chunked_indexes(pieces), F.lit(len(BEGIN)), chunk_size, spans)
+    return F.array_compact(F.flatten(by_chunk))
 
 
 def format_chats(
@@ -113,7 +155,8 @@ def format_chats(
     return (
         turns.groupBy("conv_id", part.cast("bigint").alias("part"))
         .agg(F.transform(F.sort_array(F.collect_list(entry)), made_safe).alias("turns"))
-        .withColumn("messages", _messages(F.col("turns")))
+        .withColumn("bounds", _message_bounds(F.col("turns")))
+        .withColumn("messages", _messages(F.col("turns"), F.col("bounds")))
         .withColumn("pieces", pieces)
         .select(
             "conv_id",
@@ -142,23 +185,31 @@ def parsed_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(halves, turns_of))
 
 
+def masked_text(formatted: Column, loss_spans: Column) -> Column:
+    """All text under the loss mask, unescaped and in order."""
+
+    def read_from(data: Column) -> Column:
+        def stretch(span: Column) -> Column:
+            return unescaped(F.substr(data, span.start + 1, span.stop - span.start).cast("string"))
+
+        return F.array_join(F.transform(loss_spans, stretch), "")
+
+    # The bytes are bound to a lambda's variable, as each use of a binary column would copy them.
+    return F.transform(F.array(formatted.cast("binary")), read_from)[0]
+
+
 def chat_digests(chats: DataFrame) -> DataFrame:
     """Read the result of ``format_chats`` back, and digest its turns and the text under its mask.
 
     Comparing these with digests of the input proves that formatting lost and added nothing.
     """
 
-    def masked(span: Column) -> Column:
-        stretch = F.substr(F.col("bytes"), span.start + 1, span.stop - span.start)
-        return unescaped(stretch.cast("string"))
-
     def lines(turn: Column) -> Column:
         return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
 
     return (
-        chats.withColumn("bytes", F.col("formatted").cast("binary"))
-        .withColumn("turns", parsed_turns(F.col("formatted")))
-        .withColumn("loss", F.array_join(F.transform("loss_spans", masked), ""))
+        chats.withColumn("turns", parsed_turns(F.col("formatted")))
+        .withColumn("loss", masked_text(F.col("formatted"), F.col("loss_spans")))
         .select(
             "conv_id",
             F.size("turns").cast("bigint").alias("n_turns"),
@@ -166,7 +217,7 @@ def chat_digests(chats: DataFrame) -> DataFrame:
             F.length("loss").cast("bigint").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
             F.length("formatted").cast("bigint").alias("formatted_chars"),
-            F.octet_length("bytes").cast("bigint").alias("formatted_bytes"),
+            F.octet_length("formatted").cast("bigint").alias("formatted_bytes"),
             "n_messages",
         )
     )

@@ -65,3 +65,14 @@ def test_a_long_conversation_can_be_cut_into_parts(spark):
         (0, "<s><|user|>\n0<|+|>1<|+|>2</s>\n"),
         (1, "<s><|user|>\n3<|+|>4</s>\n"),
     ]
+
+
+def test_messages_and_masks_are_whole_in_conversations_of_every_length(spark):
+    random = Random(16)
+    rows = [
+        (length, turn, random.choice(["user", "assistant", "assistant"]), "é" * (turn % 4))
+        for length in (1, 127, 128, 129, 256, 257, 200_000)
+        for turn in range(length)
+    ]
+    rows += [(0, turn, "assistant", str(turn)) for turn in range(1_000)]
+    assert_round_trip(table(spark, rows, TURNS), [dict(zip(TURNS, row)) for row in rows])
