@@ -2,13 +2,14 @@
 
 Every window of a document that is about as long as some item gets a SimHash fingerprint. A
 multi-index search returns all item fingerprints within a Hamming radius, and each such candidate
-is verified by the exact weighted Jaccard similarity of its shingles. The documents are never
-shuffled: the benchmark comes to them, in blocks of bounded size.
+is verified by the exact weighted Jaccard similarity of its shingles. The benchmark comes to the
+documents in blocks of bounded size, one block for each pass over them.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from codelattice.llm.arrays import lists, ranges, text_slices
-from codelattice.llm.corpus import read_corpus_table, read_documents, whole_text
+from codelattice.llm.corpus import read_corpus_table, read_documents, unused_name, whole_text
 from codelattice.llm.simhash import HammingIndex, window_fingerprints
 from codelattice.llm.words import SHINGLE_WORDS, Words, plain_words
-from codelattice.session import measured_checkpoint
+from codelattice.operators.keyed import splittable
+from codelattice.session import checkpoint, measured_checkpoint
 
 _STEP_WORDS = 8192
 _LEAKS = pa.list_(
@@ -37,8 +39,9 @@ class LeakSettings:
     :param threshold: the least weighted Jaccard similarity of an item and a window of its size.
     :param shingle_words: how many consecutive words make a shingle.
     :param radius: how many of the 64 fingerprint bits may differ in a candidate.
-    :param block_words: how many benchmark words are indexed and broadcast together. A larger
-        benchmark is searched block by block, with the same result.
+    :param block_words: how many benchmark words are indexed and broadcast together. No task holds
+        more. A larger benchmark gives the same result, at the cost of a pass over the documents
+        for each further block and one join with what these passes found.
     """
 
     threshold: float = 0.75
@@ -154,19 +157,36 @@ def _benchmark_blocks(benchmark: DataFrame, settings: LeakSettings) -> Iterator[
             yield BenchmarkBlock(members, weighed, settings)
 
 
-def _leaks_from(blocks: list[Broadcast], text: Column) -> Column:
+def _leaks_from(block: Broadcast) -> Column:
     def search(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for part in text_slices(texts):
-            words = plain_words(texts[part])
-            for block in blocks:
-                for index, leak in block.value.leaks(words):
-                    found[part.start + index].append(leak)
-        for leaks in found:
-            leaks.sort(key=lambda leak: (-leak[1], leak))
+            for index, leak in block.value.leaks(plain_words(texts[part])):
+                found[part.start + index].append(leak)
         return pa.array(found, _LEAKS)
 
-    return F.arrow_udf(search, from_arrow_type(_LEAKS))(text)
+    return F.arrow_udf(search, from_arrow_type(_LEAKS))(whole_text())
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _leaking_texts(documents: DataFrame, block: BenchmarkBlock) -> DataFrame:
+    """The ``digest`` and ``leaks`` of the texts with items of a block, which is then let go."""
+    shared = documents.sparkSession.sparkContext.broadcast(block)
+    try:
+        texts = documents.select(_text_digest().alias("digest"), _leaks_from(shared).alias("leaks"))
+        return checkpoint(texts.where("size(leaks) > 0").distinct())
+    finally:
+        shared.destroy()
+
+
+def _most_similar_first(leaks: Column) -> Column:
+    def ranked(leak: Column) -> Column:
+        return F.struct((-leak.similarity).alias("rank"), leak.alias("leak"))
+
+    return F.array_distinct(F.sort_array(F.transform(leaks, ranked)).leak)
 
 
 def with_benchmark_leaks(
@@ -186,9 +206,25 @@ def with_benchmark_leaks(
     replaced. A null or empty text has no leaks. Items without an id or shorter than a shingle are
     ignored, and a repeated item counts once.
     """
-    share = documents.sparkSession.sparkContext.broadcast
-    blocks = [share(block) for block in _benchmark_blocks(benchmark, settings)]
-    return documents.withColumn(column, _leaks_from(blocks, whole_text()))
+    blocks, passes = _benchmark_blocks(benchmark, settings), []
+    block = next(blocks, None)
+    if block is None:
+        return documents.withColumn(column, F.array().cast(from_arrow_type(_LEAKS)))
+    for following in blocks:
+        passes.append(_leaking_texts(documents, block))
+        block = following
+    # The last pass is the one that produces the rows.
+    leaks = _leaks_from(documents.sparkSession.sparkContext.broadcast(block))
+    if not passes:
+        return documents.withColumn(column, _most_similar_first(leaks))
+    digest, earlier = (unused_name(documents, f"{column.lower()}_{end}") for end in ("of", "found"))
+    found = reduce(DataFrame.union, passes).groupBy(F.col("digest").alias(digest))
+    found = splittable(found.agg(F.flatten(F.collect_list("leaks")).alias(earlier)))
+    return (
+        documents.join(found, _text_digest() == F.col(digest), "left")
+        .withColumn(column, _most_similar_first(F.concat(leaks, F.coalesce(earlier, F.array()))))
+        .drop(digest, earlier)
+    )
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

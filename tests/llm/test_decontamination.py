@@ -99,3 +99,20 @@ def test_empty_tables(spark):
     text = [(1, "one two three four five")]
     assert with_benchmark_leaks(table(spark, []), table(spark, text, ITEMS)).isEmpty()
     assert with_benchmark_leaks(table(spark, text), table(spark, [], ITEMS)).first().leaks == []
+
+
+def test_the_leaks_of_many_blocks_come_together_in_every_copy_of_a_text(spark):
+    random = Random(12)
+    items = [(item_id, prose(random, 30)) for item_id in range(12)]
+    everything = " ".join(text for _, text in reversed(items))
+    rows = [(1, everything), (1, everything), (None, everything), (2, None), (3, items[5][1])]
+    documents = with_extras(table(spark, rows), "leaks digest leaks_of leaks_found")
+    tables = documents, table(spark, items, ITEMS)
+    found = with_benchmark_leaks(*tables, LeakSettings(block_words=130))
+    assert found.columns == documents.columns
+    assert tuples(found, "doc_id", "leaks.item_id") == [
+        *[(doc_id, list(range(12))) for doc_id in (None, 1, 1)],
+        (2, []),
+        (3, [5]),
+    ]
+    assert tuples(found) == tuples(with_benchmark_leaks(*tables))
