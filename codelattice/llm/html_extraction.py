@@ -38,8 +38,8 @@ _CONTENT_BONUS = 25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _SHORT_CHARS, _PROSE_CHARS = 25, 80
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.75
-_WORD = re.compile("[a-z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_WORD, _CAPITAL = re.compile("[a-z]+"), re.compile("(?=[A-Z][a-z])")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -55,8 +55,16 @@ class _Paragraph:
 
 
 def _hints(element: Element) -> list[str]:
-    attributes = element.attributes
-    return _WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    """The words of an element's classes and id. A name in camel case counts whole and in parts.
+
+    The id of a heading is usually made of its text, and says nothing about its purpose.
+    """
+    names = element.attributes.get("class", "")
+    if element.tag not in HEADINGS and "id" in element.attributes:
+        names += f" {element.attributes['id']}"
+    if names != names.lower():
+        names = f"{names} {_CAPITAL.sub(' ', names)}".lower()
+    return _WORD.findall(names)
 
 
 def _totals(elements: list[Element], amounts: list[tuple[Element, int]]) -> list[int]:
@@ -79,10 +87,13 @@ def _clutter(tree: PageTree) -> list[bool]:
         attributes = element.attributes
         if not attributes and element.tag != "form":
             return element.tag in CLUTTER_TAGS
-        if element.tag in CLUTTER_TAGS or attributes.get("role") in CLUTTER_ROLES:
+        if element.tag in CLUTTER_TAGS or attributes.get("role", "").lower() in CLUTTER_ROLES:
             return True
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             return True
+        # In a listing, classes such as "comment" only colour the code.
+        if element.parent.block.tag == "pre" or element.parent.tag == "code":
+            return False
         # A form or a class like "with-sidebar" may well wrap the whole page.
         wraps_page = landmarks[element.index] and 2 * chars[element.index] > chars[0]
         suspect = element.tag == "form" or not CLUTTER_WORDS.isdisjoint(_hints(element))

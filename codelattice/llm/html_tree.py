@@ -31,6 +31,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in UNRENDERED}
 
 
@@ -56,6 +57,16 @@ class Text:
     in_link: bool
 
 
+def _decoded(raw: str) -> str:
+    """Text with its character references decoded.
+
+    Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
+    """
+    if "&#" in raw:
+        raw = _LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", raw)
+    return html.unescape(raw)
+
+
 class PageTree:
     """The ``elements`` and ``texts`` of a page in page order. Element 0 holds all others."""
 
@@ -80,7 +91,7 @@ class PageTree:
         self._add_text(page[position:])
 
     def _add_text(self, raw: str) -> None:
-        value = html.unescape(raw)
+        value = _decoded(raw)
         if not value.isspace():
             self._breaks = 0
         self.texts.append(Text(value, self._open[-1], self._run, self._open_tags["a"] > 0))
@@ -99,8 +110,8 @@ class PageTree:
             self._end(tag)
         if tag in VOID or tag in ("html", "head") or attributes.endswith("/") and tag == "svg":
             return
-        pairs = _ATTRIBUTE.findall(attributes.lower()) if attributes else ()
-        values = {name: double or single or bare for name, double, single, bare in pairs}
+        pairs = _ATTRIBUTE.findall(attributes) if attributes else ()
+        values = {name.lower(): double or single or bare for name, double, single, bare in pairs}
         element = Element(tag, values, self._open[-1], len(self.elements))
         element.block = element if tag in BLOCKS else element.parent.block
         self.elements.append(element)

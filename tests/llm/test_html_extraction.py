@@ -83,3 +83,21 @@ def test_odd_rows(spark):
         (4, "\n".join([PROSE] * 20_000)),
     ]
     assert with_main_text(table(spark, [], PAGES)).isEmpty()
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    references = f"&#{'9' * 5_000}; &#{'0' * 5_000}233; &#{'0' * 5_000};"
+    assert main_text(f"<p>Odd signs: {references}</p>") == "Odd signs: \ufffd é \ufffd"
+
+
+def test_clutter_is_known_by_names_in_camel_case_too():
+    names = ("commentList", "cookieBanner", "SideBar", "ADVERT")
+    clutter = "".join(f'<div CLASS="{name}"><p>Not, at, all, wanted.</p></div>' for name in names)
+    page = f'<article><p>The story itself.</p>{clutter}<p role="Alert">No.</p></article>'
+    assert main_text(page) == "The story itself."
+
+
+def test_anchors_of_headings_and_colours_of_code_are_no_clutter():
+    listing = '<pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
+    page = f'<article><h2 id="related-work">Related work</h2><p>See below.</p>{listing}</article>'
+    assert main_text(page) == "Related work\nSee below.\nx = 1 # one"
