@@ -1,16 +1,17 @@
 """Finding benchmark items that have leaked into documents.
 
-Every window of a document that is about as long as some item gets a SimHash fingerprint. A
-multi-index search returns all item fingerprints within a Hamming radius, and each such candidate
-is verified by the exact weighted Jaccard similarity of its shingles. The benchmark comes to the
-documents in blocks of bounded size, one block for each pass over them.
+Every window of a document that is as long as a shingle gets a SimHash fingerprint. A multi-index
+search returns all item fingerprints within a Hamming radius. So many windows of each item are
+indexed that no leak can avoid them all, and the text around each hit is verified by the exact
+weighted Jaccard similarity of its shingles. The benchmark comes to the documents in blocks of
+bounded size, one block for each pass over them.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
+from math import ceil, lcm
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from codelattice.llm.arrays import lists, ranges, text_slices
+from codelattice.llm.arrays import lists, text_slices
 from codelattice.llm.corpus import read_corpus_table, read_documents, unused_name, whole_text
 from codelattice.llm.simhash import HammingIndex, window_fingerprints
 from codelattice.llm.words import SHINGLE_WORDS, Words, plain_words
@@ -38,7 +39,8 @@ class LeakSettings:
 
     :param threshold: the least weighted Jaccard similarity of an item and a window of its size.
     :param shingle_words: how many consecutive words make a shingle.
-    :param radius: how many of the 64 fingerprint bits may differ in a candidate.
+    :param radius: how many of the 64 fingerprint bits may differ in a candidate. Every radius
+        finds all leaks, and a smaller one searches a large benchmark faster.
     :param block_words: how many benchmark words are indexed and broadcast together. No task holds
         more. A larger benchmark gives the same result, at the cost of a pass over the documents
         for each further block and one join with what these passes found.
@@ -50,19 +52,67 @@ class LeakSettings:
     block_words: int = 1_000_000
 
 
-def window_size(words: int) -> int:
-    """The length of an item, rounded down to three binary digits and so by less than a fifth.
+def _shingles(hashes: np.ndarray, size: int) -> list[tuple]:
+    words = hashes.view(np.int64).tolist()
+    return list(zip(*(words[offset:] for offset in range(size))))
 
-    Items of any lengths then need only four sizes of window for each doubling of the length. All
-    windows of that size in the item are indexed, so a literal copy always has distance 0.
-    """
-    dropped = max(words.bit_length() - 3, 0)
-    return words >> dropped << dropped
 
+def _stretches(hits: list[int], reach: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of each run of words that are within reach of some ascending hits."""
+    start, stop = max(hits[0] - reach, 0), hits[0] + reach
+    for hit in hits:
+        if hit - reach > stop:
+            yield start, stop
+            start = hit - reach
+        stop = hit + reach
+    yield start, stop
 
-def _shingles(hashes: np.ndarray, size: int) -> Counter:
-    words = hashes.view(np.int64).tolist()
-    return Counter(zip(*(words[offset:] for offset in range(size))))
+
+class _Item:
+    """The weighted shingles of an item.
+
+    A shingle that ``n`` items have weighs ``1 / n``, so a common preamble counts for little. A
+    repeated shingle counts as often as it occurs. Weights are scaled to whole numbers, so that no
+    rounding in their sums decides a leak.
+    """
+
+    def __init__(self, words: np.ndarray, holders: dict[tuple, int], settings: LeakSettings):
+        self.settings, self.window = settings, len(words)
+        self.shingles = _shingles(words, settings.shingle_words)
+        self.counts = Counter(self.shingles)
+        self.unit = lcm(*(holders.get(shingle, 1) for shingle in self.counts))
+        self.weights = {shingle: self.unit // holders.get(shingle, 1) for shingle in self.counts}
+        self.total = sum(map(self.weights.get, self.shingles))
+
+    def anchors(self) -> list[int]:
+        """Where the rarest shingles begin: so many that all others stay below the threshold."""
+        places = {shingle: at for at, shingle in enumerate(self.shingles)}
+        chosen, rest = [], self.total
+        for shingle in sorted(places, key=self.weights.get, reverse=True):
+            chosen.append(places[shingle])
+            rest -= self.weights[shingle] * self.counts[shingle]
+            if rest / self.total < self.settings.threshold:
+                break
+        return chosen
+
+    def best_window(self, text: np.ndarray, hits: list[int]) -> tuple[float, int]:
+        """The similarity and first word of the best of all windows around the hits.
+
+        That is the weight of the shingles that both have, over that of those that either has.
+        """
+        best, span = (0.0, 0), len(self.shingles)
+        for start, stop in _stretches(hits, self.window):
+            start = max(start - span, 0)
+            shingles = _shingles(text[start : stop + span], self.settings.shingle_words)
+            for begin in range(start or 1 - span, min(stop, start + len(shingles))):
+                seen = Counter(shingles[max(begin - start, 0) : begin - start + span])
+                both, either = (
+                    sum(self.weights.get(shingle, self.unit) * n for shingle, n in counts.items())
+                    for counts in (seen & self.counts, seen | self.counts)
+                )
+                if both / either > best[0]:
+                    best = both / either, max(begin, 0)
+        return best
 
 
 class BenchmarkBlock:
@@ -72,56 +122,35 @@ class BenchmarkBlock:
         self.settings, self.item_ids = settings, items["item_ids"].to_pylist()
         self.items = [words.view(np.uint64).copy() for words in items["words"].to_numpy()]
         counted = zip(shared["shingle"].to_pylist(), shared["items"].to_pylist())
-        self.weights = {tuple(shingle): 1 / count for shingle, count in counted}
-        by_size = defaultdict(list)
-        for item, words in enumerate(self.items):
-            by_size[window_size(len(words))].append(item)
-        self.indexes, self.origins = {}, {}
-        for size, members in by_size.items():
-            prints = [next(window_fingerprints(self.items[item], [size])) for item in members]
-            counts = np.array(list(map(len, prints)))
-            self.indexes[size] = HammingIndex(np.concatenate(prints), settings.radius)
-            self.origins[size] = np.stack((np.repeat(members, counts), ranges(0, counts)))
-
-    def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
-        """Each text, item, and word of the text at which the item would begin."""
-        found, sizes = set(), list(self.indexes)
+        self.holders = {tuple(shingle): count for shingle, count in counted}
+        prints = [
+            next(window_fingerprints(words, [settings.shingle_words]))[self._item(item).anchors()]
+            for item, words in enumerate(self.items)
+        ]
+        self.index = HammingIndex(np.concatenate(prints), settings.radius)
+        self.origins = np.repeat(np.arange(len(prints)), list(map(len, prints)))
+
+    def _item(self, item: int) -> _Item:
+        return _Item(self.items[item], self.holders, self.settings)
+
+    def _candidates(self, words: Words) -> dict[tuple[int, int], list[int]]:
+        """For a text and an item, the words at which a window is near an anchor, in order."""
+        found, size = defaultdict(list), self.settings.shingle_words
         for start in range(0, len(words.hashes), _STEP_WORDS):
-            stretch = words.hashes[start : start + _STEP_WORDS + max(sizes) - 1]
-            for size, prints in zip(sizes, window_fingerprints(stretch, sizes)):
-                at, stored = self.indexes[size].search(prints[:_STEP_WORDS])
-                at += start
-                text = np.searchsorted(words.bounds, at, "right") - 1
-                item, offset = self.origins[size][:, stored]
-                placed = np.column_stack((text, item, at - offset - words.bounds[text]))
-                found.update(map(tuple, placed[at + size <= words.bounds[text + 1]].tolist()))
+            stretch = words.hashes[start : start + _STEP_WORDS + size - 1]
+            at, stored = self.index.search(next(window_fingerprints(stretch, [size])))
+            at += start
+            texts = np.searchsorted(words.bounds, at, "right") - 1
+            placed = np.column_stack((texts, self.origins[stored], at - words.bounds[texts]))
+            for text, item, hit in placed[at + size <= words.bounds[texts + 1]].tolist():
+                found[text, item].append(hit)
         return found
 
-    def similarity(self, item: np.ndarray, window: np.ndarray) -> float:
-        """The weight of the shingles that both have, over that of the shingles that either has.
-
-        A shingle that ``n`` items have weighs ``1 / n``, so a common preamble counts for little.
-        Any other shingle weighs 1, and a repeated shingle counts as often as it occurs.
-        """
-        wanted, seen = (_shingles(words, self.settings.shingle_words) for words in (item, window))
-        both = either = 0.0
-        for shingle, count in wanted.items():
-            weight, found = self.weights.get(shingle, 1.0), seen.pop(shingle, 0)
-            both += weight * min(count, found)
-            either += weight * max(count, found)
-        return both / (either + seen.total())
-
     def leaks(self, words: Words) -> Iterator[tuple[int, tuple]]:
         """The index of a text and its best window for an item, where that reaches the threshold."""
-        best = {}
-        for text, item, begin in sorted(self._candidates(words)):
-            first, so_far = max(begin, 0), best.get((text, item), (0.0,))[0]
-            if so_far < 1:
-                window = words.of_text(text)[first : begin + len(self.items[item])]
-                if (similarity := self.similarity(self.items[item], window)) > so_far:
-                    best[text, item] = similarity, first
-        for (text, item), (similarity, first) in best.items():
-            if similarity >= self.settings.threshold:
+        for (text, item), hits in self._candidates(words).items():
+            similarity, first = self._item(item).best_window(words.of_text(text), hits)
+            if similarity and similarity >= self.settings.threshold:
                 yield from ((text, (item_id, similarity, first)) for item_id in self.item_ids[item])
 
 
@@ -199,8 +228,7 @@ def with_benchmark_leaks(
 
     The column is an array of ``item_id``, ``similarity`` and ``first_word`` (from 0), most similar
     first and then by id. Of equally good windows the first counts. Case, punctuation and spacing
-    do not matter. A literal copy is always found, and an edited one if a fingerprint stays within
-    the radius.
+    do not matter. Every window that reaches the threshold is found.
 
     Every row stays, with its other columns, whatever its id; a column of the same name is
     replaced. A null or empty text has no leaks. Items without an id or shorter than a shingle are

@@ -49,7 +49,7 @@ def test_the_sample_corpus(spark, corpus, texts):
             assert shingle_set(items[row["item_id"]]) & shingle_set(text)
 
 
-def test_nearly_all_edited_copies_above_the_threshold_are_found_in_blocks_too(spark):
+def test_all_edited_copies_above_the_threshold_are_found_in_blocks_too(spark):
     random = Random(9)
     items = {item_id: prose(random, random.randrange(20, 120)) for item_id in range(150)}
     documents, similarities = [], {}
@@ -66,10 +66,24 @@ def test_nearly_all_edited_copies_above_the_threshold_are_found_in_blocks_too(sp
         return {leak["item_id"]: leak["similarity"] for row in rows for leak in row["leaks"]}
 
     leaks, wanted = found(), {i: value for i, value in similarities.items() if value >= 0.75}
-    assert leaks.items() <= wanted.items() and len(leaks) >= 0.97 * len(wanted)
+    assert leaks == wanted
     assert found(block_words=3_000) == leaks
 
 
+def test_every_copy_with_a_replaced_end_is_found(spark):
+    # The items and their damaged copies are made up for the test.
+    random = Random(13)
+    items = list(enumerate(prose(random, size) for size in (16, 20, 24, 32, 40, 48, 56) * 5))
+    documents = []
+    for item_id, item in items:
+        words = item.split()
+        cut = len(words) // 10
+        for kept in words[cut:], words[:-cut]:
+            documents.append((item_id, " ".join([prose(random, 30), *kept, prose(random, 30)])))
+    found = with_benchmark_leaks(table(spark, documents), table(spark, items, ITEMS))
+    assert tuples(found, "doc_id", "leaks.item_id") == [(i, [i]) for i, _ in documents]
+
+
 def test_a_preamble_that_many_items_share_is_no_leak(spark):
     random = Random(10)
     preamble = prose(random, 100)
