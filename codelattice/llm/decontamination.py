@@ -3,11 +3,11 @@
 Every window of a document that is as long as a shingle gets a SimHash fingerprint. A multi-index
 search returns all item fingerprints within a Hamming radius. So many windows of each item are
 indexed that no leak can avoid them all, and the text around each hit is verified by the exact
-weighted Jaccard similarity of its shingles. The benchmark comes to the documents in blocks of
-bounded size, one block for each pass over them.
+weighted share of the item's shingles that it contains. The benchmark comes to the documents in
+blocks of bounded size, one block for each pass over them.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -37,19 +37,21 @@ _LEAKS = pa.list_(
 class LeakSettings:
     """What counts as a leak.
 
-    :param threshold: the least weighted Jaccard similarity of an item and a window of its size.
+    :param threshold: the least share of an item's shingle weight that one window must contain.
     :param shingle_words: how many consecutive words make a shingle.
     :param radius: how many of the 64 fingerprint bits may differ in a candidate. Every radius
         finds all leaks, and a smaller one searches a large benchmark faster.
     :param block_words: how many benchmark words are indexed and broadcast together. No task holds
         more. A larger benchmark gives the same result, at the cost of a pass over the documents
         for each further block and one join with what these passes found.
+    :param slack: by what share a window is longer than the item, to allow for inserted words.
     """
 
     threshold: float = 0.75
     shingle_words: int = SHINGLE_WORDS
     radius: int = 7
     block_words: int = 1_000_000
+    slack: float = 0.25
 
 
 def _shingles(hashes: np.ndarray, size: int) -> list[tuple]:
@@ -77,11 +79,11 @@ class _Item:
     """
 
     def __init__(self, words: np.ndarray, holders: dict[tuple, int], settings: LeakSettings):
-        self.settings, self.window = settings, len(words)
+        self.settings, self.window = settings, len(words) + ceil(settings.slack * len(words))
         self.shingles = _shingles(words, settings.shingle_words)
         self.counts = Counter(self.shingles)
-        self.unit = lcm(*(holders.get(shingle, 1) for shingle in self.counts))
-        self.weights = {shingle: self.unit // holders.get(shingle, 1) for shingle in self.counts}
+        unit = lcm(*(holders.get(shingle, 1) for shingle in self.counts))
+        self.weights = {shingle: unit // holders.get(shingle, 1) for shingle in self.counts}
         self.total = sum(map(self.weights.get, self.shingles))
 
     def anchors(self) -> list[int]:
@@ -96,23 +98,28 @@ class _Item:
         return chosen
 
     def best_window(self, text: np.ndarray, hits: list[int]) -> tuple[float, int]:
-        """The similarity and first word of the best of all windows around the hits.
-
-        That is the weight of the shingles that both have, over that of those that either has.
-        """
-        best, span = (0.0, 0), len(self.shingles)
+        """The greatest share of the weight in a window around the hits, and where it begins."""
+        size, most, first = self.settings.shingle_words, 0, 0
         for start, stop in _stretches(hits, self.window):
-            start = max(start - span, 0)
-            shingles = _shingles(text[start : stop + span], self.settings.shingle_words)
-            for begin in range(start or 1 - span, min(stop, start + len(shingles))):
-                seen = Counter(shingles[max(begin - start, 0) : begin - start + span])
-                both, either = (
-                    sum(self.weights.get(shingle, self.unit) * n for shingle, n in counts.items())
-                    for counts in (seen & self.counts, seen | self.counts)
-                )
-                if both / either > best[0]:
-                    best = both / either, max(begin, 0)
-        return best
+            held, missing, weight = deque(), dict(self.counts), 0
+            for at, shingle in enumerate(_shingles(text[start:stop], size), start):
+                if shingle not in missing:
+                    continue
+                held.append((at, shingle))
+                missing[shingle] -= 1
+                if missing[shingle] >= 0:
+                    weight += self.weights[shingle]
+                # Let go of what has left the window, and of what it holds more often than the item.
+                while held[0][0] < at + size - self.window or missing[held[0][1]] < 0:
+                    _, oldest = held.popleft()
+                    missing[oldest] += 1
+                    if missing[oldest] > 0:
+                        weight -= self.weights[oldest]
+                if weight > most:
+                    most, first = weight, held[0][0]
+            if most == self.total:
+                break
+        return most / self.total, first
 
 
 class BenchmarkBlock:
@@ -226,9 +233,11 @@ def with_benchmark_leaks(
 ) -> DataFrame:
     """Add the items of ``benchmark`` (``item_id``, ``text``) that each row's whole text contains.
 
-    The column is an array of ``item_id``, ``similarity`` and ``first_word`` (from 0), most similar
-    first and then by id. Of equally good windows the first counts. Case, punctuation and spacing
-    do not matter. Every window that reaches the threshold is found.
+    The column is an array of ``item_id``, ``similarity`` and ``first_word``, most similar first and
+    then by id. The similarity is the share of the item's shingle weight that the best window holds,
+    and ``first_word`` (from 0) is where those shingles begin. Of equally good windows the first
+    counts. Case, punctuation and spacing do not matter. Every window that reaches the threshold is
+    found, be it a whole copy, a partial quote or an edited one.
 
     Every row stays, with its other columns, whatever its id; a column of the same name is
     replaced. A null or empty text has no leaks. Items without an id or shorter than a shingle are

@@ -3,7 +3,9 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, groupby
+from math import ceil
 
 
 def sha256(data: str | bytes) -> str:
@@ -38,6 +40,29 @@ def jaccard_groups(texts: dict[int, str | None], percent: int = 75, size: int =
     return [{"doc_id": i, "n_shingles": len(sets[i]), "component_id": smallest[i]} for i in sets]
 
 
+def contained_shares(texts: dict[int, str], items: dict[int, str]) -> dict[tuple, float]:
+    """For a text and an item, the most of its weight in any window that is a quarter longer."""
+
+    def shingles(text):
+        words = text.split()
+        return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+
+    def weight(counts):
+        return sum(Fraction(count, holders[shingle]) for shingle, count in counts.items())
+
+    holders = Counter(shingle for item in items.values() for shingle in set(shingles(item)))
+    shares = {}
+    for item_id, item in items.items():
+        wanted, span = Counter(shingles(item)), ceil(1.25 * len(item.split())) - 4
+        for doc_id, text in texts.items():
+            seen = shingles(text)
+            if wanted.keys() & seen:
+                windows = (Counter(seen[start : start + span]) for start in range(len(seen)))
+                most = max(weight(wanted & window) for window in windows)
+                shares[doc_id, item_id] = float(most / weight(wanted))
+    return shares
+
+
 def without_repeats(texts: dict[int, str | None], length: int = 50) -> list[dict]:
     seen, rows = set(), []
     for doc_id in sorted(texts):

@@ -8,8 +8,8 @@ import pytest
 
 from codelattice.llm.decontamination import LeakSettings, benchmark_leaks, with_benchmark_leaks
 from codelattice.llm.simhash import HammingIndex, window_fingerprints
-from tests.llm.brute_force import shingle_set
-from tests.llm.support import by_id, prose, table, tuples, with_extras
+from tests.llm.brute_force import contained_shares, shingle_set
+from tests.llm.support import by_id, edited, prose, table, tuples, with_extras
 from tests.support.tables import collect, read_rows
 
 ITEMS = {"item_id": pa.int64(), "text": pa.string()}
@@ -57,7 +57,7 @@ def test_all_edited_copies_above_the_threshold_are_found_in_blocks_too(spark):
         words = item.split()
         words[random.randrange(len(words))] = "changed"
         original, copy = shingle_set(item), shingle_set(" ".join(words))
-        similarities[item_id] = len(original & copy) / len(original | copy)
+        similarities[item_id] = len(original & copy) / len(original)
         documents.append((item_id, " ".join([prose(random, 40), *words, prose(random, 40)])))
 
     def found(**settings):
@@ -84,6 +84,53 @@ def test_every_copy_with_a_replaced_end_is_found(spark):
     assert tuples(found, "doc_id", "leaks.item_id") == [(i, [i]) for i, _ in documents]
 
 
+def test_partial_quotes_and_edited_short_items_are_leaks(spark):
+    # The items and their damaged copies are made up for the test.
+    random = Random(14)
+    long, short = prose(random, 59).split(), prose(random, 24).split()
+    quotes = [
+        long[5:53],
+        [*short[:12], "changed", *short[13:]],
+        [*long[:20], "changed", *long[21:40], "changed", *long[41:]],
+        [*long[:30], *["inserted"] * 15, *long[30:]],
+        [*long[:30], *["inserted"] * 60, *long[30:]],
+        long[:45],
+    ]
+    texts = [" ".join([prose(random, 40), *quote, prose(random, 40)]) for quote in quotes]
+    items = table(spark, enumerate(map(" ".join, (long, short))), ITEMS)
+    found = by_id(with_benchmark_leaks(table(spark, enumerate(texts)), items))
+    assert [[tuple(leak.values()) for leak in row["leaks"]] for row in found] == [
+        [(0, 44 / 55, 40)],
+        [(1, 15 / 20, 40)],
+        [(0, 45 / 55, 40)],
+        [(0, 51 / 55, 40)],
+        [],
+        [],
+    ]
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.75])
+def test_the_leaks_are_those_of_a_search_of_all_windows(spark, threshold):
+    # The items and their damaged copies are made up for the test.
+    random = Random(15)
+    preamble, refrain = prose(random, 20), prose(random, 6)
+    starts = ["", preamble, f"{refrain} {refrain} {refrain}"] * 8
+    items = dict(enumerate(f"{start} {prose(random, random.randrange(5, 50))}" for start in starts))
+    copies = [edited(random, item, edits) for item in items.values() for edits in range(5)]
+    texts = {
+        doc_id: f"{copy} {prose(random, random.randrange(90))} {random.choice(copies)}"
+        for doc_id, copy in enumerate(copies)
+    }
+    tables = table(spark, texts.items()), table(spark, items.items(), ITEMS)
+    found = {
+        (row["doc_id"], leak["item_id"]): leak["similarity"]
+        for row in collect(with_benchmark_leaks(*tables, LeakSettings(threshold)))
+        for leak in row["leaks"]
+    }
+    shares = contained_shares(texts, items)
+    assert found == {pair: share for pair, share in shares.items() if share >= threshold}
+
+
 def test_a_preamble_that_many_items_share_is_no_leak(spark):
     random = Random(10)
     preamble = prose(random, 100)
