@@ -6,52 +6,105 @@ due by ``ceil((k + 1) / w)``. Giving every slot to the released block with the e
 meets all deadlines. So after any number ``t`` of slots, every source is less than one block away
 from ``w * t``. (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress".)
 
-Weights are whole shares of a period, after which the schedule repeats. Only that period is planned
-in one place; each document then finds its slot by arithmetic.
+Weights are not rounded. How many blocks each source has had at any slot can be worked out without
+scheduling the slots before it, so tasks schedule ranges of slots independently.
 """
 
 import heapq
-from bisect import bisect_left
-from collections.abc import Mapping
-from dataclasses import dataclass
-from math import gcd, inf
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from math import gcd, inf, lcm
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codelattice.llm.corpus import one_row_per_id, read_corpus_table
 from codelattice.session import shuffle_partitions
+from codelattice.sources.tables import column_names
 
-# Weights are rounded to so many parts. Percentages and all fractions down to tenths stay exact.
-RESOLUTION = 50_400
-MAX_SOURCES = 50_000
-
+_STEP_SLOTS = 65_536
 _LANE_DOCUMENTS = 100_000
 _LANES_PER_TASK = 4
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
+_SLOT_SCHEMA = (
+    "stream string, weight double, block bigint, release bigint, deadline bigint, slot bigint"
+)
 
 
 def whole_shares(weights: Mapping[str, float]) -> dict[str, int]:
-    """The smallest whole numbers in the proportions of positive weights, to the RESOLUTION."""
-    total = sum(weights.values())
-    shares = {name: max(round(RESOLUTION * weights[name] / total), 1) for name in sorted(weights)}
+    """The smallest whole numbers in the exact proportions of positive weights, as they print."""
+    exact = {name: Fraction(str(weights[name])) for name in sorted(weights)}
+    scale = lcm(*(weight.denominator for weight in exact.values()))
+    shares = {name: int(weight * scale) for name, weight in exact.items()}
     divisor = gcd(*shares.values())
     return {name: share // divisor for name, share in shares.items()}
 
 
-def pfair_slots(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one period. Of equal deadlines, the smaller name goes first."""
+def _window(block: int, share: int, period: int) -> tuple[int, int]:
+    """The release and the deadline of a block."""
+    return block * period // share, -(-(block + 1) * period // share)
+
+
+def _backlogs(shares: Mapping[str, int], start: int, stop: int) -> np.ndarray:
+    """How many released blocks still wait after each slot. No slot is ever idle."""
+    period, earlier, releases = sum(shares.values()), 0, []
+    for share in shares.values():
+        first, last = (-(-slot * share // period) for slot in (start, stop))
+        earlier += first
+        releases += [scaled // share for scaled in range(first * period, last * period, period)]
+    released = np.bincount(np.array(releases, np.int64) - start, minlength=stop - start)
+    return earlier - start + np.cumsum(released - 1)
+
+
+def blocks_within(shares: Mapping[str, int], slots: int) -> dict[str, int]:
+    """How many blocks each source has in so many slots.
+
+    Only a block that is released before their end and due after it is in doubt. Such blocks yield
+    to all others, so one of them gets a slot only when they would else outnumber the backlog.
+    """
+    period = sum(shares.values())
+    served = {name: slots * share // period for name, share in shares.items()}
+    doubtful = sorted(
+        (*_window(served[name], share, period), name)
+        for name, share in shares.items()
+        if slots * share % period
+    )
+    releases = np.array([release for release, _, _ in doubtful], np.int64)
+    least, step = np.full(len(doubtful), len(doubtful)), max(_STEP_SLOTS, len(shares))
+    for start in range(releases.min(initial=slots), slots, step):
+        stop = min(start + step, slots)
+        latest = np.searchsorted(releases, np.arange(start, stop), "right") - 1
+        np.minimum.at(least, latest, _backlogs(shares, start, stop))
+    waiting = []
+    for (_, deadline, name), backlog in zip(doubtful, least):
+        heapq.heappush(waiting, (deadline, name))
+        while len(waiting) > backlog:
+            served[heapq.heappop(waiting)[1]] += 1
+    return served
+
+
+def pfair_slots(
+    shares: Mapping[str, int], served: Mapping[str, int] | None = None, stop: int | None = None
+) -> dict[str, list[int]]:
+    """The slots of each source, after the blocks ``served`` and before ``stop``.
+
+    By default these are the slots of one period. Of equal deadlines, the smaller name goes first.
+    """
     period, slots = sum(shares.values()), {name: [] for name in shares}
-    waiting, released = sorted((0, name) for name in shares), []
-    for slot in range(period):
+    served = served or dict.fromkeys(shares, 0)
+
+    def next_block(name: str) -> tuple[int, int, str]:
+        return *_window(served[name] + len(slots[name]), shares[name], period), name
+
+    waiting, released = sorted(map(next_block, shares)), []
+    for slot in range(sum(served.values()), period if stop is None else stop):
         while waiting and waiting[0][0] <= slot:
-            _, name = heapq.heappop(waiting)
-            deadline = -(-(len(slots[name]) + 1) * period // shares[name])
-            heapq.heappush(released, (deadline, name))
+            heapq.heappush(released, heapq.heappop(waiting)[1:])
         _, name = heapq.heappop(released)
         slots[name].append(slot)
-        heapq.heappush(waiting, (len(slots[name]) * period // shares[name], name))
+        heapq.heappush(waiting, next_block(name))
     return slots
 
 
@@ -67,24 +120,41 @@ def tempered_weights(
     return {name: min(r ** (1 / temperature), r * max_epochs) for name, r in relative.items()}
 
 
-@dataclass(frozen=True)
-class _Schedule:
-    slots: dict[str, list[int]]
+def _scheduled_range(shares: Mapping[str, int], start: int, stop: int) -> Iterator[pa.RecordBatch]:
+    period, served = sum(shares.values()), blocks_within(shares, start)
+    step = max(_STEP_SLOTS, len(shares))
+    for begin in range(start, stop, step):
+        rows = []
+        for name, own in pfair_slots(shares, served, min(begin + step, stop)).items():
+            share = shares[name]
+            for block, slot in enumerate(own, served[name]):
+                rows.append((name, share / period, block, *_window(block, share, period), slot))
+            served[name] += len(own)
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), names=column_names(_SLOT_SCHEMA))
+
+
+def _schedule(spark: SparkSession, shares: Mapping[str, int], start: int, stop: int) -> DataFrame:
+    """One row for each slot from ``start`` to ``stop``, with the block that it holds."""
+    tasks = max(min(-(-(stop - start) // _STEP_SLOTS), shuffle_partitions(spark)), 1)
+    bounds = [start + (stop - start) * task // tasks for task in range(tasks + 1)]
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for task in batch["id"].to_pylist():
+                yield from _scheduled_range(shares, bounds[task], bounds[task + 1])
 
-    @property
-    def period(self) -> int:
-        return max(sum(map(len, self.slots.values())), 1)
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(schedule, _SLOT_SCHEMA)
 
-    def slots_until(self, blocks: Mapping[str, int]) -> int:
-        """After how many slots each source has had at least so many blocks."""
-        period = self.period
-        lasts = ((divmod(blocks[name] - 1, len(own)), own) for name, own in self.slots.items())
-        return max((turns * period + own[rest] + 1 for (turns, rest), own in lasts), default=0)
 
-    def blocks_within(self, slots: int) -> dict[str, int]:
-        """How many blocks each source has in so many slots."""
-        turns, rest = divmod(slots, self.period)
-        return {name: turns * len(own) + bisect_left(own, rest) for name, own in self.slots.items()}
+def _slots_until(spark: SparkSession, shares: Mapping[str, int], lasts: Mapping[str, int]) -> int:
+    """After how many slots each source has had its last block."""
+    if not lasts:
+        return 0
+    period = sum(shares.values())
+    releases, deadlines = zip(*(_window(lasts[name], shares[name], period) for name in lasts))
+    ending = _schedule(spark, shares, max(releases), max(deadlines))
+    placed = ending.join(_table(spark, list(lasts.items()), "block"), ["stream", "block"])
+    return placed.agg(F.max("slot")).first()[0] + 1
 
 
 def _table(spark: SparkSession, rows: list[tuple], *numbers: str) -> DataFrame:
@@ -148,43 +218,41 @@ def mix_sources(
         "doc_id",
         F.coalesce("source", F.lit("")).alias("stream"),
         F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("bigint").alias("size"),
-        F.struct("*").alias("row"),
     )
-    found = rows.groupBy("stream").agg(F.count("*"), F.sum("size")).take(MAX_SOURCES + 1)
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"cannot mix more than {MAX_SOURCES} sources")
+    found = rows.groupBy("stream").agg(F.count("*"), F.sum("size")).collect()
     totals = {name: total for name, _, total in found}
     weights = tempered_weights(totals) if weights is None else weights
     shares = whole_shares({name: weights[name] for name in totals if weights.get(name)})
-    schedule = _Schedule(pfair_slots(shares))
     if slots is None:
-        slots = schedule.slots_until({name: -(-totals[name] // block_size) for name in shares})
-    blocks, period = schedule.blocks_within(slots), schedule.period
+        lasts = {name: (totals[name] - 1) // block_size for name in shares}
+        slots = _slots_until(spark, shares, lasts)
+    period = sum(shares.values())
+    released = {name: -(-slots * share // period) for name, share in shares.items()}
 
     lanes = _LANES_PER_TASK * shuffle_partitions(spark)
     per_lane = min(1 + sum(count for _, count, _ in found) // lanes, _LANE_DOCUMENTS)
     streams = [
-        (name, shares[name], total, blocks[name] * block_size, 1 + count // per_lane)
+        (name, total, released[name] * block_size, 1 + count // per_lane)
         for name, count, total in found
         if name in shares
     ]
-    turns = [(name, *turn) for name, own in schedule.slots.items() for turn in enumerate(own)]
-    rows = rows.join(_table(spark, streams, "share", "total", "quota", "lanes"), "stream")
+    rows = rows.join(_table(spark, streams, "total", "quota", "lanes"), "stream")
+    # Spark takes the schedule to be as small as its list of tasks, and would broadcast it.
+    schedule = _schedule(spark, shares, 0, slots).hint("merge")
     return (
         _with_offsets(rows, seed)
         .where("offset < quota")
         .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1 - offset) div total))"))
         .selectExpr("*", "offset + epoch * total AS place", f"place div {block_size} AS block")
-        .withColumn("turn", F.expr("block % share"))
-        .join(_table(spark, turns, "turn", "first_slot"), ["stream", "turn"])
-        .withColumn("slot", F.expr(f"block div share * {period} + first_slot"))
+        .join(schedule, ["stream", "block"])
+        .join(unique.select("doc_id", F.struct("*").alias("row")), "doc_id")
         .selectExpr(
             "row.*",
-            f"share / {period} AS weight",
+            "weight",
             "epoch",
             "block",
-            f"block * {period} div share AS release",
-            f"((block + 1) * {period} + share - 1) div share AS deadline",
+            "release",
+            "deadline",
             "slot",
             f"slot * {block_size} + place % {block_size} AS position",
         )

@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from codelattice.llm.mixing import mix_sources, pfair_slots, source_mixture, tempered_weights
+from codelattice.llm.mixing import (
+    blocks_within,
+    mix_sources,
+    pfair_slots,
+    source_mixture,
+    tempered_weights,
+)
 from tests.llm.support import by_id, table, with_extras
 
 SOURCES = {"doc_id": pa.int64(), "source": pa.string()}
@@ -34,6 +40,32 @@ def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
     assert greatest_lag([name for _, name in slots] * 2, weights) < 1
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.dictionaries(st.text("abc"), st.integers(1, 40), min_size=1, max_size=9))
+def test_the_schedule_can_be_taken_up_at_any_slot(shares):
+    whole = pfair_slots(shares)
+    for start in range(sum(shares.values()) + 1):
+        served = {name: sum(slot < start for slot in own) for name, own in whole.items()}
+        assert blocks_within(shares, start) == served
+        assert pfair_slots(shares, served) == {name: whole[name][served[name] :] for name in whole}
+
+
+def test_a_long_mixture_keeps_to_the_exact_weights_even_of_a_rare_source(spark):
+    weights = {"hot": 700_003, "small": 299_995, "tiny": 2}
+    mixture = mix_sources(table(spark, ROWS, SOURCES), weights, block_size=1, slots=200_000)
+    rows = mixture.select("slot", "source").toArrow().sort_by("slot")
+    assert rows["slot"].to_pylist() == list(range(200_000))
+    shares = {name: weight / 1_000_000 for name, weight in weights.items()}
+    assert greatest_lag(rows["source"].to_pylist(), shares) < 1
+
+
+def test_very_many_sources_are_all_placed(spark):
+    documents = spark.range(60_000).selectExpr("id AS doc_id", "string(id) AS source")
+    rows = mix_sources(documents, block_size=1).toArrow()
+    for column in "doc_id", "position":
+        assert sorted(rows[column].to_pylist()) == list(range(60_000))
+
+
 def test_the_mixture_is_fair_complete_and_the_same_for_any_partitioning(spark):
     rows = by_id(mix_sources(table(spark, ROWS, SOURCES), WEIGHTS, block_size=3), "position")
     assert [row["position"] for row in rows] == list(range(len(rows)))
