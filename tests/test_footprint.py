@@ -8,8 +8,9 @@ import pytest
 from codelattice.model import EDGES, NODES, CheckFailed
 from codelattice.plans.checkout import loading
 from codelattice.plans.checkout.loading import Stores
+from codelattice.plans.checkout.refresh import refresh_stores
 from codelattice.sources.message_log import FolderLog
-from tests.support.tables import write_checkout
+from tests.support.tables import at, write_checkout, write_tables
 
 
 def made_up_files(count):
@@ -47,3 +48,17 @@ def test_stores_are_counted_and_checked_whole_in_passes(spark, folder, tmp_path,
     verdict = "'nodes': 38, 'edges': 90, 'repeated_ids': 0, 'missing_nodes': 19"
     with pytest.raises(CheckFailed, match=verdict):
         stores.check()
+
+
+def test_a_refresh_in_passes_removes_all_that_is_outdated(spark, tmp_path, two_passes):
+    files = [{"path": path, "content": text.encode()} for path, text in made_up_files(3).items()]
+    edits = [
+        {"edit_id": number, "file_path": f"m{number}.py", "content": content, "edited_at": at()}
+        for number, content in enumerate([b"x = 1", None])
+    ]
+    refreshed = refresh_stores(spark, write_tables(tmp_path, repo_files=files, file_edits=edits))
+    assert sorted(refreshed.select("file_path", "outcome", "nodes", "edges").collect()) == [
+        ("m0.py", "refreshed", 5, 6),
+        ("m1.py", "deleted", 0, 0),
+        ("m2.py", "unchanged", 19, 30),
+    ]
