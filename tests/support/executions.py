@@ -1,5 +1,6 @@
 """What Spark really ran, according to its event log."""
 
+import json
 import re
 import uuid
 from collections import Counter, defaultdict
@@ -8,6 +9,7 @@ from pathlib import Path
 
 _TAG = re.compile(rb"tagged-[0-9a-f]{32}")
 _OPERATOR = re.compile(rb'"nodeName":"(\w+)')
+_EXCHANGE = re.compile(rb'"simpleString":"Exchange ([^"]*)')
 _UNREAD_EVENTS = (
     "SparkListenerStageSubmitted",
     "SparkListenerStageCompleted",
@@ -35,6 +37,7 @@ class Executions:
     def __init__(self, spark):
         self._context, self._position = spark.sparkContext, 0
         self._jobs, self._operators = Counter(), defaultdict(set)
+        self._exchanges, self._tasks = defaultdict(list), defaultdict(set)
 
     @contextmanager
     def tagged(self):
@@ -54,6 +57,16 @@ class Executions:
         self._read_on()
         return self._operators[tag]
 
+    def shuffle_keys(self, tag: str) -> set[str]:
+        """The names of all columns by which a plan deals rows out."""
+        self._read_on()
+        return set(re.findall(r"(\w+)#\d+", " ".join(self._exchanges[tag])))
+
+    def tasks(self, tag: str, operator: str) -> set[int]:
+        """The numbers of tasks of the stages that have an operator."""
+        self._read_on()
+        return self._tasks[tag, operator]
+
     def _read_on(self):
         self._context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
         (log,) = Path(self._context.getConf().get("spark.eventLog.dir")).glob("local-*")
@@ -68,3 +81,11 @@ class Executions:
         if tag := _TAG.search(event):
             self._jobs[tag[0].decode()] += event.startswith(b'{"Event":"SparkListenerJobStart"')
             self._operators[tag[0].decode()].update(map(bytes.decode, _OPERATOR.findall(event)))
+            self._exchanges[tag[0].decode()] += map(bytes.decode, _EXCHANGE.findall(event))
+            if event.startswith(b'{"Event":"SparkListenerJobStart"'):
+                self._note_stages(tag[0].decode(), json.loads(event)["Stage Infos"])
+
+    def _note_stages(self, tag: str, stages: list[dict]):
+        for stage in stages:
+            for scope in filter(None, (rdd.get("Scope") for rdd in stage["RDD Info"])):
+                self._tasks[tag, json.loads(scope)["name"]].add(stage["Number of Tasks"])

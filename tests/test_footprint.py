@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from codelattice.model import EDGES, NODES, CheckFailed
-from codelattice.plans.checkout import loading
+from codelattice.plans.checkout import loading, replay
 from codelattice.plans.checkout.loading import Stores
 from codelattice.plans.checkout.refresh import refresh_stores
 from codelattice.sources.message_log import FolderLog
@@ -62,3 +62,16 @@ def test_a_refresh_in_passes_removes_all_that_is_outdated(spark, tmp_path, two_p
         ("m1.py", "deleted", 0, 0),
         ("m2.py", "unchanged", 19, 30),
     ]
+
+
+def test_two_runs_are_compared_without_shuffling_their_graphs(spark, tmp_path, monkeypatch):
+    def planned(records, keys, mentions=replay.id_mentions):
+        plans.append(plan_of(mentions(records, keys).groupBy("id", "file_path").count()))
+        return mentions(records, keys)
+
+    plans = []
+    monkeypatch.setattr(replay, "id_mentions", planned)
+    compared = replay.verify_stable_ids(spark, write_checkout(tmp_path, made_up_files(5)))
+    assert compared.drop("file_path", "metadata_id").collect() == [(19, 19, 30, 30, True, True)] * 5
+    (of_graphs,) = [plan for plan in plans if "FileScan" in plan]
+    assert "Exchange" not in of_graphs
