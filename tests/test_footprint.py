@@ -9,6 +9,8 @@ from codelattice.model import EDGES, NODES, CheckFailed
 from codelattice.plans.checkout import loading, replay
 from codelattice.plans.checkout.loading import Stores
 from codelattice.plans.checkout.refresh import refresh_stores
+from codelattice.sources import keyed_table
+from codelattice.sources.keyed_table import KeyedTable, keep_latest
 from codelattice.sources.message_log import FolderLog
 from tests.support.tables import at, write_checkout, write_tables
 
@@ -75,3 +77,18 @@ def test_two_runs_are_compared_without_shuffling_their_graphs(spark, tmp_path, m
     assert compared.drop("file_path", "metadata_id").collect() == [(19, 19, 30, 30, True, True)] * 5
     (of_graphs,) = [plan for plan in plans if "FileScan" in plan]
     assert "Exchange" not in of_graphs
+
+
+def test_replays_do_not_copy_large_runs_until_there_are_too_many(spark, folder, monkeypatch):
+    def deliver(version):
+        table.upsert(spark.range(9).selectExpr("id AS key", f"{version} AS version"))
+
+    monkeypatch.setattr(keyed_table, "LARGE_RUN_BYTES", 1)
+    monkeypatch.setattr(keyed_table, "MAX_LARGE_RUNS", 3)
+    merge = keep_latest(["key"], ["version"])
+    table = KeyedTable(folder, "key bigint, version int", merge, max_runs=1, merge_batches=False)
+    for version in range(4):
+        assert table.superseded() == []
+        deliver(version)
+        assert sorted(table.read().collect()) == [(key, version) for key in range(9)]
+    assert table.superseded()
