@@ -5,14 +5,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from codelattice.model import EDGES, NODES, CheckFailed
-from codelattice.plans.checkout import loading, replay
+from codelattice.model import EDGES, NODES, CheckFailed, Stamp
+from codelattice.operators.classification import source_files
+from codelattice.plans.checkout import loading, publishing, replay
 from codelattice.plans.checkout.loading import Stores
 from codelattice.plans.checkout.refresh import refresh_stores
+from codelattice.plans.log.topics import offset_ranges
 from codelattice.sources import keyed_table
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
 from codelattice.sources.message_log import FolderLog
-from tests.support.tables import at, write_checkout, write_tables
+from codelattice.sources.tables import read_checkout
+from tests.support.tables import at, plan_of, write_checkout, write_tables
 
 
 def made_up_files(count):
@@ -92,3 +95,22 @@ def test_replays_do_not_copy_large_runs_until_there_are_too_many(spark, folder,
         deliver(version)
         assert sorted(table.read().collect()) == [(key, version) for key in range(9)]
     assert table.superseded()
+
+
+def test_publishing_stages_no_ids_and_shuffles_no_nodes(spark, folder, tmp_path):
+    plans = []
+
+    class PlannedLog(FolderLog):
+        def append(self, messages):
+            plans.append(plan_of(messages))
+            staged = pq.read_schema(messages.inputFiles()[0].removeprefix("file:"))
+            assert "ast_path" in staged.names and "id" not in staged.names
+            super().append(messages)
+
+    checkout = read_checkout(spark, write_checkout(tmp_path / "tables", made_up_files(9)))
+    log = PlannedLog(folder / "log")
+    publishing.publish(source_files(checkout), log, Stamp())
+    assert "Bucketed: true" in plans[0] and "Exchange" not in plans[0]
+    ranges = offset_ranges(log.read()).collect()
+    assert sum(row.present for row in ranges) == 9 * (19 + 30 + 1)
+    assert all(row.begin_offset == 0 and row.messages == row.present for row in ranges)
