@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from codelattice.model import EDGES, NODES, CheckFailed, Stamp
+from codelattice.operators import extraction
 from codelattice.operators.classification import source_files
 from codelattice.plans.checkout import loading, publishing, replay
 from codelattice.plans.checkout.loading import Stores
@@ -114,3 +115,16 @@ def test_publishing_stages_no_ids_and_shuffles_no_nodes(spark, folder, tmp_path)
     ranges = offset_ranges(log.read()).collect()
     assert sum(row.present for row in ranges) == 9 * (19 + 30 + 1)
     assert all(row.begin_offset == 0 and row.messages == row.present for row in ranges)
+
+
+def test_a_dry_run_validates_the_nodes_where_they_lie(spark, tmp_path, monkeypatch):
+    def planned(elements, keys, check=extraction.with_copies):
+        checked = check(elements, keys)
+        plans.append(plan_of(checked))
+        return checked
+
+    plans = []
+    monkeypatch.setattr(extraction, "with_copies", planned)
+    summary = publishing.parse_dry_run(spark, write_checkout(tmp_path, made_up_files(3)))
+    assert summary.collect() == [(3, 3, 0, 57, 90)]
+    assert "Bucketed: true" in plans[0] and "Exchange" not in plans[0]
