@@ -12,7 +12,7 @@ from codelattice.plans.checkout import loading, publishing, replay
 from codelattice.plans.checkout.loading import Stores
 from codelattice.plans.checkout.refresh import refresh_stores
 from codelattice.plans.log.topics import offset_ranges
-from codelattice.sources import keyed_table
+from codelattice.sources import file_buckets, keyed_table
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
 from codelattice.sources.message_log import FolderLog
 from codelattice.sources.tables import read_checkout
@@ -128,3 +128,19 @@ def test_a_dry_run_validates_the_nodes_where_they_lie(spark, tmp_path, monkeypat
     summary = publishing.parse_dry_run(spark, write_checkout(tmp_path, made_up_files(3)))
     assert summary.collect() == [(3, 3, 0, 57, 90)]
     assert "Bucketed: true" in plans[0] and "Exchange" not in plans[0]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Ten of the made-up files then need twelve tasks, more than the session would give them."""
+    monkeypatch.setattr(file_buckets, "TEXT_BYTES_PER_TASK", 30)
+
+
+def test_requested_files_get_tasks_by_their_size(spark, executions, tmp_path, small_tasks):
+    files = [{"path": path, "content": text.encode()} for path, text in made_up_files(20).items()]
+    requests = [{"request_id": n, "path": f"m{n}.py", "requested_at": at()} for n in range(10)]
+    tables = write_tables(tmp_path, repo_files=files, parse_requests=requests)
+    with executions.tagged() as tag:
+        outcomes = publishing.reparse_requested_files(spark, tables)
+    assert outcomes.select("nodes", "edges").collect() == [(19, 30)] * 10
+    assert executions.tasks(tag, "MapInArrow") == {12} and 12 in executions.tasks(tag, "Window")
