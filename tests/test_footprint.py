@@ -16,6 +16,7 @@ from codelattice.sources import file_buckets, keyed_table
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
 from codelattice.sources.message_log import FolderLog
 from codelattice.sources.tables import read_checkout
+from codelattice.streaming.incremental import stream_incremental_parse
 from tests.support.tables import at, plan_of, write_checkout, write_tables
 
 
@@ -144,3 +145,18 @@ def test_requested_files_get_tasks_by_their_size(spark, executions, tmp_path, sm
         outcomes = publishing.reparse_requested_files(spark, tables)
     assert outcomes.select("nodes", "edges").collect() == [(19, 30)] * 10
     assert executions.tasks(tag, "MapInArrow") == {12} and 12 in executions.tasks(tag, "Window")
+
+
+def edits_of(files):
+    return [
+        {"edit_id": number, "file_path": path, "content": text.encode(), "edited_at": at()}
+        for number, (path, text) in enumerate(files.items())
+    ]
+
+
+def test_a_batch_of_edits_gets_tasks_by_its_size(spark, executions, tmp_path, small_tasks):
+    tables = write_tables(tmp_path, file_edits=edits_of(made_up_files(10)))
+    with executions.tagged() as tag:
+        states = stream_incremental_parse(spark, tables)
+    assert states.select("nodes", "edges").collect() == [(19, 30)] * 10
+    assert executions.tasks(tag, "MapInArrow") == {12} and 12 in executions.tasks(tag, "Window")
