@@ -166,12 +166,11 @@ def graph_elements(
     :param stage: stores the nodes, which are small without ids, so that a file is parsed once
         however often the result is read. If it keeps them in ``tasks`` buckets, none is shuffled.
     """
-    columns = _columns_for(ALL_KINDS)
-    if stage:
-        tasks = tasks or parsing_tasks(files)
+    columns, tasks = _columns_for(ALL_KINDS), tasks or parsing_tasks(files)
+    if stage or tasks > files.sparkSession.sparkContext.defaultParallelism:
         files = files.repartition(tasks, "file_path")
     nodes = syntax_nodes(files, "ast_path", *attributes, keys=keys, **options, **columns)
-    nodes = stage(nodes).repartition(tasks, "file_path") if stage else nodes.repartition("file_path")
+    nodes = (stage(nodes) if stage else nodes).repartition(tasks, "file_path")
     helpers = {"seq", "type", "ast_path", *keys, *columns}.difference(attributes)
     details = F.struct([name for name in nodes.columns if name not in helpers])
     incoming = ", ".join(

@@ -9,6 +9,7 @@ from codelattice.model import EDGES, NODES, CheckFailed, Stamp
 from codelattice.operators import extraction
 from codelattice.operators.classification import source_files
 from codelattice.plans.checkout import loading, publishing, replay
+from codelattice.plans.checkout.changes import graph_delta
 from codelattice.plans.checkout.loading import Stores
 from codelattice.plans.checkout.refresh import refresh_stores
 from codelattice.plans.log.topics import offset_ranges
@@ -160,3 +161,11 @@ def test_a_batch_of_edits_gets_tasks_by_its_size(spark, executions, tmp_path, sm
         states = stream_incremental_parse(spark, tables)
     assert states.select("nodes", "edges").collect() == [(19, 30)] * 10
     assert executions.tasks(tag, "MapInArrow") == {12} and 12 in executions.tasks(tag, "Window")
+
+
+def test_versions_are_compared_in_tasks_by_their_size(spark, executions, tmp_path, small_tasks):
+    tables = write_tables(tmp_path, file_edits=edits_of(made_up_files(10)))
+    with executions.tagged() as tag:
+        delta = graph_delta(spark, tables)
+    assert delta.select("added_nodes", "added_edges").collect() == [(19, 30)] * 10
+    assert executions.tasks(tag, "MapInArrow") == executions.tasks(tag, "Window") == {12}
