@@ -203,7 +203,7 @@ def _exits(steps: DataFrame) -> DataFrame:
     )
 
 
-def control_flow(nodes: DataFrame) -> DataFrame:
+def control_flow(nodes: DataFrame, tasks: int) -> DataFrame:
     """The edges ``file_path, flow_seq, source, target, kind`` between the steps of a node table.
 
     ``reachable`` says whether control can get to the source. ``nodes`` has the FLOW_COLUMNS and is
@@ -211,8 +211,10 @@ def control_flow(nodes: DataFrame) -> DataFrame:
     'raise'; 'exception' from an ``assert`` or from any step under a ``try``; and 'swallow' from a
     step under a ``with`` to what follows that, unless its context managers are known to let
     exceptions through. Other steps get no edge for the exceptions that they might raise.
+
+    :param tasks: over how many the files are spread. Nodes in as many buckets are not shuffled.
     """
-    steps = _with_siblings(nodes.where(has_type(STEP_TYPES)).repartition("file_path"))
+    steps = _with_siblings(nodes.where(has_type(STEP_TYPES)).repartition(tasks, "file_path"))
     routes = _exits(steps).unionByName(_entries(steps), allowMissingColumns=True)
     schema = "source int, target int, kind string, reachable boolean"
-    return map_groups(routes, ["file_path", "flow_seq"], [], feasible_edges, schema)
+    return map_groups(routes, ["file_path", "flow_seq"], [], feasible_edges, schema, tasks)

@@ -31,12 +31,14 @@ def map_groups(
     order: Sequence[str],
     function: Callable[[Iterator[tuple]], Iterable[tuple]],
     schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Replace each group's rows by the keys plus what ``function`` yields for them.
 
     The function gets the other columns as a stream of tuples in the given order, and yields
     tuples that match ``schema``. Unlike ``applyInPandas``, this neither loads a group at once nor
     builds a table for each, which would cost more than the work on a group of a hundred rows.
+    The groups are spread over so many ``tasks``, or else as the session spreads any shuffle.
     """
     keyed = rows.select(*keys, *(name for name in rows.columns if name not in keys))
     width = len(keys)
@@ -51,4 +53,5 @@ def map_groups(
             arrays = list(map(pa.array, zip(*chunk), arrow_schema.types))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return keyed.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, result)
+    spread = keyed.repartition(tasks, *keys) if tasks else keyed.repartition(*keys)
+    return spread.sortWithinPartitions(*keys, *order).mapInArrow(run, result)

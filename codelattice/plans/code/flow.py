@@ -1,9 +1,13 @@
 """Real control flow and data flow, where the graph's plain CFG and DFG edges are too coarse.
 
 Spark estimates a node table to be as small as the text that it came from. Joins with one are
-therefore hinted to merge, so that it is never broadcast.
+therefore hinted to merge, so that it is never broadcast. They all stay within a file, and run in
+the buckets in which the node table is staged.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +25,34 @@ from codelattice.operators.variables import (
     reaching_bindings,
     variable_accesses,
 )
-from codelattice.session import checkpoint
+from codelattice.session import checkpoint, sql_settings
+from codelattice.sources.file_buckets import FileBuckets, parsing_tasks
+from codelattice.sources.filesystem import COMPACT_PARQUET, output_folder, scratch_folder
 from codelattice.sources.tables import read_checkout, read_joint_checkout
 
+# Statements and names are few among all nodes, so a task can take more text than for a whole graph.
+_TEXT_SCALE = 4
+# Lets a join on the file and further columns use buckets that go by the file alone.
+_JOIN_IN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+@contextmanager
+def _nodes(
+    checkout: DataFrame, types: tuple[str, ...], **columns: NodeColumn
+) -> Iterator[tuple[DataFrame, FileBuckets]]:
+    """The node table of the source files and its buckets, for the length of a block."""
+    spark, files = checkout.sparkSession, source_files(checkout)
+    with scratch_folder(spark) as scratch, sql_settings(spark, _JOIN_IN_BUCKETS):
+        buckets = FileBuckets(scratch, parsing_tasks(files, _TEXT_SCALE))
+        files = buckets.deal(files)
+        nodes = syntax_nodes(files, "name", "ast_path", "line", types=types, **columns)
+        nodes = nodes.withColumn("id", node_id("file_path", "ast_path")).drop("ast_path")
+        yield buckets.stage(nodes), buckets
 
-def _nodes(checkout: DataFrame, types: tuple[str, ...], **columns: NodeColumn) -> DataFrame:
-    files = source_files(checkout)
-    nodes = syntax_nodes(files, "name", "ast_path", "line", types=types, **columns)
-    return checkpoint(nodes.withColumn("id", node_id("file_path", "ast_path")).drop("ast_path"))
+
+def _kept(result: DataFrame) -> DataFrame:
+    """Store a result, so that it outlives the node table."""
+    return output_folder(result.sparkSession).stage(result, **COMPACT_PARQUET)
 
 
 def _with_ends(edges: DataFrame, points: DataFrame) -> DataFrame:
@@ -75,13 +99,14 @@ def branching_flow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     point of type 'Exit'. All paths through a ``finally`` block meet in a 'FinallyEnd' point.
     ``raised`` marks the edges that only an exception takes.
     """
-    steps = _nodes(read_checkout(spark, data_dir), STEP_TYPES, **FLOW_COLUMNS)
-    return _in_functions(control_flow(steps), steps).select(
-        uuid5(edge_name("file_path", "source_id", "target_id", "kind")).alias("id"),
-        *("file_path", "function_id", "function_name", "kind", _is_raised().alias("raised")),
-        *("source_id", "source_type", "source_line"),
-        *("target_id", "target_type", "target_line"),
-    )
+    with _nodes(read_checkout(spark, data_dir), STEP_TYPES, **FLOW_COLUMNS) as (steps, buckets):
+        edges = _in_functions(control_flow(steps, buckets.count), steps).select(
+            uuid5(edge_name("file_path", "source_id", "target_id", "kind")).alias("id"),
+            *("file_path", "function_id", "function_name", "kind", _is_raised().alias("raised")),
+            *("source_id", "source_type", "source_line"),
+            *("target_id", "target_type", "target_line"),
+        )
+        return _kept(edges)
 
 
 def control_dependence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,37 +115,45 @@ def control_dependence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     This covers the service packages too. The flow is that of ``branching_flow_edges``, with no
     exceptions but those of ``raise`` statements. ``scope_id`` is the id of the function.
     """
-    steps = _nodes(read_joint_checkout(spark, data_dir), STEP_TYPES, **FLOW_COLUMNS)
-    types = steps.selectExpr("file_path", "seq AS source", "type").hint("merge")
-    arcs = (
-        control_flow(steps)
-        .where("kind != 'entry'")
-        .join(types, ["file_path", "source"], "left")
-        .where(~_is_raised() | (F.col("type") == "Raise"))
-        .selectExpr("file_path", "flow_seq", "source", "target", "-flow_seq - 1 AS exit")
-    )
-    flow = ["file_path", "flow_seq"]
-    decided = map_groups(arcs, flow, [], control_dependences, "source int, target int")
-    return _in_functions(decided, steps).selectExpr(
-        "file_path", "function_id AS scope_id", "source_id", "target_id"
-    )
+    checkout = read_joint_checkout(spark, data_dir)
+    with _nodes(checkout, STEP_TYPES, **FLOW_COLUMNS) as (steps, buckets):
+        types = steps.selectExpr("file_path", "seq AS source", "type").hint("merge")
+        arcs = (
+            control_flow(steps, buckets.count)
+            .where("kind != 'entry'")
+            .join(types, ["file_path", "source"], "left")
+            .where(~_is_raised() | (F.col("type") == "Raise"))
+            .selectExpr("file_path", "flow_seq", "source", "target", "-flow_seq - 1 AS exit")
+        )
+        flow, schema = ["file_path", "flow_seq"], "source int, target int"
+        decided = map_groups(arcs, flow, [], control_dependences, schema, buckets.count)
+        edges = _in_functions(decided, steps).selectExpr(
+            "file_path", "function_id AS scope_id", "source_id", "target_id"
+        )
+        return _kept(edges)
 
 
 def unreachable_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the statements that no path from the start of their function leads to."""
-    steps = _nodes(read_checkout(spark, data_dir), STEP_TYPES, **FLOW_COLUMNS)
-    reached = control_flow(steps).where("reachable").selectExpr("file_path", "target AS seq")
-    return (
-        steps.join(reached.hint("merge"), reached.columns, "left_anti")
-        .join(_functions(steps), ["file_path", "flow_seq"])
-        .select("id", "file_path", "function_id", "function_name", "type", "line")
-    )
+    with _nodes(read_checkout(spark, data_dir), STEP_TYPES, **FLOW_COLUMNS) as (steps, buckets):
+        flow = control_flow(steps, buckets.count)
+        reached = flow.where("reachable").selectExpr("file_path", "target AS seq")
+        return _kept(
+            steps.join(reached.hint("merge"), reached.columns, "left_anti")
+            .join(_functions(steps), ["file_path", "flow_seq"])
+            .select("id", "file_path", "function_id", "function_name", "type", "line")
+        )
 
 
-def _data_flow(checkout: DataFrame, **more: NodeColumn) -> tuple[DataFrame, DataFrame, Reach]:
-    nodes = _nodes(checkout, STEP_TYPES + ACCESS_TYPES, **FLOW_COLUMNS, **ACCESS_COLUMNS, **more)
-    accesses = checkpoint(variable_accesses(nodes))
-    return nodes, accesses, reaching_bindings(accesses, control_flow(nodes), nodes)
+@contextmanager
+def _data_flow(
+    checkout: DataFrame, **more: NodeColumn
+) -> Iterator[tuple[DataFrame, DataFrame, Reach]]:
+    columns = FLOW_COLUMNS | ACCESS_COLUMNS | more
+    with _nodes(checkout, STEP_TYPES + ACCESS_TYPES, **columns) as (nodes, buckets):
+        accesses = checkpoint(variable_accesses(nodes))
+        flow = control_flow(nodes, buckets.count)
+        yield nodes, accesses, reaching_bindings(accesses, flow, nodes)
 
 
 def reaching_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,23 +167,23 @@ def reaching_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     for each definition and one for each use, and two of these are linked if either is ``nested``.
     ``as_pairs`` spells them out.
     """
-    nodes, _, reach = _data_flow(read_checkout(spark, data_dir))
     variable = uuid5(F.concat_ws(":", "file_path", "scope", "variable")).alias("variable_id")
     shared = "file_path", variable, F.col("variable").alias("name")
-    by_flow = _with_ends(reach.by_flow, nodes).select(
-        *shared,
-        *("source_id", "source_type", "source_line", "target_id", "target_line"),
-        F.lit("flow"),
-        F.lit(False),
-    )
-    by_scope = reach.by_scope.join(nodes.hint("merge"), ["file_path", "seq"]).select(
-        *shared,
-        *(F.expr(f"if(is_read, NULL, {c}) AS definition_{c}") for c in ("id", "type", "line")),
-        *(F.expr(f"if(is_read, {c}, NULL) AS use_{c}") for c in ("id", "line")),
-        F.lit("scope").alias("via"),
-        "nested",
-    )
-    return by_scope.union(by_flow)
+    with _data_flow(read_checkout(spark, data_dir)) as (nodes, _, reach):
+        by_flow = _with_ends(reach.by_flow, nodes).select(
+            *shared,
+            *("source_id", "source_type", "source_line", "target_id", "target_line"),
+            F.lit("flow"),
+            F.lit(False),
+        )
+        by_scope = reach.by_scope.join(nodes.hint("merge"), ["file_path", "seq"]).select(
+            *shared,
+            *(F.expr(f"if(is_read, NULL, {c}) AS definition_{c}") for c in ("id", "type", "line")),
+            *(F.expr(f"if(is_read, {c}, NULL) AS use_{c}") for c in ("id", "line")),
+            F.lit("scope").alias("via"),
+            "nested",
+        )
+        return _kept(by_scope.union(by_flow))
 
 
 def as_pairs(links: DataFrame) -> DataFrame:
@@ -170,16 +203,16 @@ def unread_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     imports from ``__future__``, those of the form ``x as x``, and those that ``__all__`` or a
     quoted annotation names.
     """
-    checkout = read_checkout(spark, data_dir)
-    nodes, accesses, reach = _data_flow(checkout, needed_unread=NodeColumn("needed_unread"))
-    functions = _functions(nodes).withColumnRenamed("flow_seq", "scope")
-    read = reach.by_scope.where("NOT is_read").select("file_path", "seq")
-    read = read.union(reach.by_flow.select("file_path", "source"))
-    return (
-        accesses.where("effect IN ('bind', 'offer')")
-        .join(read, read.columns, "left_anti")
-        .join(nodes.hint("merge"), read.columns)
-        .join(functions, ["file_path", "scope"], "left")
-        .where("if(type = 'alias', NOT needed_unread, function_name IS NOT NULL)")
-        .selectExpr("id", "file_path", "function_name", "variable AS name", "type", "line")
-    )
+    checkout, needed = read_checkout(spark, data_dir), NodeColumn("needed_unread")
+    with _data_flow(checkout, needed_unread=needed) as (nodes, accesses, reach):
+        functions = _functions(nodes).withColumnRenamed("flow_seq", "scope")
+        read = reach.by_scope.where("NOT is_read").select("file_path", "seq")
+        read = read.union(reach.by_flow.select("file_path", "source"))
+        return _kept(
+            accesses.where("effect IN ('bind', 'offer')")
+            .join(read, read.columns, "left_anti")
+            .join(nodes.hint("merge"), read.columns)
+            .join(functions, ["file_path", "scope"], "left")
+            .where("if(type = 'alias', NOT needed_unread, function_name IS NOT NULL)")
+            .selectExpr("id", "file_path", "function_name", "variable AS name", "type", "line")
+        )

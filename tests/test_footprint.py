@@ -12,6 +12,7 @@ from codelattice.plans.checkout import loading, publishing, replay
 from codelattice.plans.checkout.changes import graph_delta
 from codelattice.plans.checkout.loading import Stores
 from codelattice.plans.checkout.refresh import refresh_stores
+from codelattice.plans.code import flow
 from codelattice.plans.log.topics import offset_ranges
 from codelattice.sources import file_buckets, keyed_table
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
@@ -169,3 +170,12 @@ def test_versions_are_compared_in_tasks_by_their_size(spark, executions, tmp_pat
         delta = graph_delta(spark, tables)
     assert delta.select("added_nodes", "added_edges").collect() == [(19, 30)] * 10
     assert executions.tasks(tag, "MapInArrow") == executions.tasks(tag, "Window") == {12}
+
+
+def test_control_flow_gets_tasks_by_the_size_of_the_files(spark, executions, tmp_path, small_tasks):
+    files = dict.fromkeys(made_up_files(50), "def f(a):\n if a:\n  return 1")
+    with executions.tagged() as tag:
+        edges = flow.control_dependence_edges(spark, write_checkout(tmp_path, files)).collect()
+    assert sorted(row.file_path for row in edges) == sorted(files)
+    assert executions.tasks(tag, "MapInArrow") == {12}
+    assert min(executions.tasks(tag, "Window")) >= 12
