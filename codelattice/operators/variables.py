@@ -14,7 +14,7 @@ from codelattice.model import FUNCTION_TYPES
 from codelattice.operators.control_flow import FLOW_BODIES, STEP_TYPES
 from codelattice.operators.groups import map_groups
 from codelattice.operators.syntax import NodeColumn, enclosing, has_type, nearest
-from codelattice.session import checkpoint
+from codelattice.sources.file_buckets import FileBuckets
 
 _COMPREHENSIONS = ("ListComp", "SetComp", "DictComp", "GeneratorExp")
 _ACTIVATIONS = (*FLOW_BODIES, "Lambda.body")
@@ -233,8 +233,13 @@ class Reach(NamedTuple):
     by_scope: DataFrame
 
 
-def reaching_bindings(accesses: DataFrame, flow: DataFrame, nodes: DataFrame) -> Reach:
-    """Solve each scope's flow for the bindings in force at its reads."""
+def reaching_bindings(
+    accesses: DataFrame, flow: DataFrame, nodes: DataFrame, buckets: FileBuckets
+) -> Reach:
+    """Solve each scope's flow for the bindings in force at its reads.
+
+    The solution is staged in the ``buckets`` of the accesses and nodes, to be joined with them.
+    """
     # A loop that ends or a clause that does not match binds nothing; a failing step may not have.
     carries = """
         CASE WHEN kind = 'false' AND type IN ('For', 'AsyncFor', 'ExceptHandler') THEN 'before'
@@ -250,21 +255,22 @@ def reaching_bindings(accesses: DataFrame, flow: DataFrame, nodes: DataFrame) ->
     work = accesses.where("in_flow").select(
         "file_path", "scope", "step", "on_entry", "moment", "effect", "seq", "variable", "until"
     )
-    solved = checkpoint(
-        map_groups(
-            work.unionByName(arcs, allowMissingColumns=True),
-            keys=["file_path", "scope"],
-            order=["moment", "seq"],
-            function=_solve_scope,
-            schema="variable string, source int, target int",
-        )
+    solved = map_groups(
+        work.unionByName(arcs, allowMissingColumns=True),
+        keys=["file_path", "scope"],
+        order=["moment", "seq"],
+        function=_solve_scope,
+        schema="variable string, source int, target int",
+        tasks=buckets.count,
     )
+    solved = buckets.stage(buckets.deal(solved))
 
     read = ["file_path", "scope", "seq"]
-    unbound = solved.where(f"source = {_UNBOUND} AND scope > 0")
+    unbound = solved.where(f"source = {_UNBOUND} AND scope > 0").hint("merge")
     unused_fallbacks = accesses.where("fallback").join(
         unbound.selectExpr("file_path", "target AS seq"), ["file_path", "seq"], "left_anti"
     )
+    unused_fallbacks = unused_fallbacks.select(read).hint("merge")
     by_flow = solved.where(f"source != {_UNBOUND}").withColumnRenamed("target", "seq")
     by_flow = by_flow.join(unused_fallbacks, read, "left_anti").withColumnRenamed("seq", "target")
 
@@ -277,7 +283,7 @@ def reaching_bindings(accesses: DataFrame, flow: DataFrame, nodes: DataFrame) ->
     is_linked = f"if(is_read, {has_partner('NOT is_read')}, {has_partner('is_read')})"
     by_scope = (
         accesses.where("effect != 'unbind'")
-        .join(unused_fallbacks.select(read), read, "left_anti")
+        .join(unused_fallbacks, read, "left_anti")
         .selectExpr(*read, "variable", "effect = 'read' AS is_read", "NOT in_flow AS nested")
         .withColumn("is_linked", F.expr(is_linked))
     )

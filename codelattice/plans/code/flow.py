@@ -25,7 +25,7 @@ from codelattice.operators.variables import (
     reaching_bindings,
     variable_accesses,
 )
-from codelattice.session import checkpoint, sql_settings
+from codelattice.session import sql_settings
 from codelattice.sources.file_buckets import FileBuckets, parsing_tasks
 from codelattice.sources.filesystem import COMPACT_PARQUET, output_folder, scratch_folder
 from codelattice.sources.tables import read_checkout, read_joint_checkout
@@ -151,9 +151,9 @@ def _data_flow(
 ) -> Iterator[tuple[DataFrame, DataFrame, Reach]]:
     columns = FLOW_COLUMNS | ACCESS_COLUMNS | more
     with _nodes(checkout, STEP_TYPES + ACCESS_TYPES, **columns) as (nodes, buckets):
-        accesses = checkpoint(variable_accesses(nodes))
+        accesses = buckets.stage(buckets.deal(variable_accesses(nodes)))
         flow = control_flow(nodes, buckets.count)
-        yield nodes, accesses, reaching_bindings(accesses, flow, nodes)
+        yield nodes, accesses, reaching_bindings(accesses, flow, nodes, buckets)
 
 
 def reaching_definitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,3 +179,12 @@ def test_control_flow_gets_tasks_by_the_size_of_the_files(spark, executions, tmp
     assert sorted(row.file_path for row in edges) == sorted(files)
     assert executions.tasks(tag, "MapInArrow") == {12}
     assert min(executions.tasks(tag, "Window")) >= 12
+
+
+def test_reads_meet_their_definitions_in_the_buckets_of_their_files(spark, executions, tmp_path):
+    tables = write_checkout(tmp_path, made_up_files(4))
+    with executions.tagged() as tag:
+        links = flow.reaching_definitions(spark.newSession(), tables)
+        found = links.select("name", "definition_line", "use_line").collect()
+    assert sorted(found) == [("a", 1, 2)] * 4 + [("x", 2, 3)] * 4
+    assert executions.shuffle_keys(tag) == {"path", "file_path", "flow_seq", "scope"}
