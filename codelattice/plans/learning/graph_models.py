@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codelattice.model import FUNCTION_TYPES
-from codelattice.operators.keyed import splittable, with_endpoint
+from codelattice.operators.keyed import with_endpoint, with_endpoints
 from codelattice.operators.latent_vectors import latent_vectors
 from codelattice.operators.syntax import NODE_TYPES
-from codelattice.plans.graph.structure import nearest_functions, syntax_graph
+from codelattice.plans.graph.structure import PLACE_COLUMNS, nearest_functions, stored_graph
 from codelattice.session import checkpoint, counted_checkpoint
 from codelattice.sources.tables import read_edges, read_nodes
 
@@ -21,6 +21,8 @@ _SEED = 1
 _FILES_PER_TASK = 200_000
 # Types that Python's grammar lacks share this many coordinates while clusters are searched.
 _SLOTS_FOR_OTHER_TYPES = 64
+# Any 64-bit number has at most so many digits in base 36.
+_KEY_DIGITS = 13
 
 
 def _as_vectors(cells: DataFrame, keys: list[str], size: int) -> DataFrame:
@@ -86,6 +88,18 @@ def _edge_patterns() -> Column:
     return F.array_compact(F.array(shape, F.expr("'calls ' || nullif(callee, '')")))
 
 
+def _with_short_keys(nodes: DataFrame) -> DataFrame:
+    """Give each node a ``key`` of a few bytes, to stand for its id in the many joins that follow.
+
+    The keys of functions sort as their ids do, since the smaller one wins among equally near ones.
+    """
+    is_function = F.coalesce(F.col("type").isin(*FUNCTION_TYPES), F.lit(False))
+    number = F.conv(F.monotonically_increasing_id(), 10, 36)
+    padded = F.concat(F.lit("f"), F.lpad(number, _KEY_DIGITS, "0"))
+    functions = nodes.where(is_function).orderBy("id").withColumn("key", padded)
+    return checkpoint(functions.union(nodes.where(~is_function).withColumn("key", number)))
+
+
 def function_embeddings(
     spark: SparkSession, data_dir: str, size: int = EMBEDDING_SIZE, width: int = PATTERN_SLOTS
 ) -> DataFrame:
@@ -98,14 +112,19 @@ def function_embeddings(
     :param width: the slots for structural patterns. Called names have as many of their own, so
         however many there are, they cannot blur the structure.
     """
-    graph = syntax_graph(spark, data_dir)
-    types = graph.vertices.select("id", "type")
-    inside = nearest_functions(graph).join(types, "id").select("id", "type", "function_id")
-    edges = read_edges(spark, data_dir, "type", "callee")
-    edges = with_endpoint(edges, splittable(inside), "target")
-    functions = graph.vertices.where(F.col("type").isin(*FUNCTION_TYPES))
+    nodes = _with_short_keys(read_nodes(spark, data_dir, "type", "name", *PLACE_COLUMNS))
+    edges = checkpoint(
+        with_endpoints(read_edges(spark, data_dir, "type", "callee"), nodes).selectExpr(
+            *("source_key AS source_id", "target_key AS target_id"),
+            *("source_type", "target_type", "type", "callee"),
+        )
+    )
+    nodes = nodes.withColumnRenamed("id", "stored_id").withColumnRenamed("key", "id")
+    graph = stored_graph(nodes.select("id", "type", *PLACE_COLUMNS), edges.where("type = 'AST'"))
+    inside = nearest_functions(graph).select("id", "function_id")
+    functions = nodes.where(F.col("type").isin(*FUNCTION_TYPES))
     patterns = (
-        with_endpoint(edges, types, "source")
+        with_endpoint(edges, inside, "target")
         .select(F.col("target_function_id").alias("id"), F.posexplode(_edge_patterns()))
         .union(functions.selectExpr("id", "-1", "type"))
     )
@@ -118,7 +137,7 @@ def function_embeddings(
     return (
         functions.join(cells.groupBy("id").agg(F.sum("edges").alias("edges")), "id")
         .join(latent_vectors(cells, 2 * width, size, _SEED), "id")
-        .select("id", "file_path", "name", "edges", "embedding")
+        .selectExpr("stored_id AS id", "file_path", "name", "edges", "embedding")
     )
 
 

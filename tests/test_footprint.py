@@ -13,6 +13,7 @@ from codelattice.plans.checkout.changes import graph_delta
 from codelattice.plans.checkout.loading import Stores
 from codelattice.plans.checkout.refresh import refresh_stores
 from codelattice.plans.code import flow
+from codelattice.plans.learning import graph_models
 from codelattice.plans.log.topics import offset_ranges
 from codelattice.sources import file_buckets, keyed_table
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
@@ -188,3 +189,22 @@ def test_reads_meet_their_definitions_in_the_buckets_of_their_files(spark, execu
         found = links.select("name", "definition_line", "use_line").collect()
     assert sorted(found) == [("a", 1, 2)] * 4 + [("x", 2, 3)] * 4
     assert executions.shuffle_keys(tag) == {"path", "file_path", "flow_seq", "scope"}
+
+
+def test_functions_are_searched_by_short_keys_that_keep_their_order(spark, tmp_path, monkeypatch):
+    def searched(graph, search=graph_models.nearest_functions):
+        keys.extend(row.id for row in graph.vertices.collect())
+        return search(graph)
+
+    # A made-up graph in which all functions are equally near to one node.
+    keys, functions = [], [f"{number:040d}" for number in reversed(range(50))]
+    nodes = [{"id": name, "type": "FunctionDef", "file_path": "a.py"} for name in functions]
+    nodes.append({"id": "shared", "type": None, "file_path": "a.py"})
+    edges = [{"id": n, "source_id": n, "target_id": "shared", "type": "AST"} for n in functions]
+    monkeypatch.setattr(graph_models, "nearest_functions", searched)
+    tables = write_tables(tmp_path, graph_nodes=nodes, graph_edges=edges)
+    embedded = graph_models.function_embeddings(spark, tables, size=2, width=8)
+    assert dict(embedded.select("id", "edges").collect()) == {
+        name: len(edges) if name == min(functions) else 0 for name in functions
+    }
+    assert len(set(keys)) == 51 and max(map(len, keys)) <= 14
