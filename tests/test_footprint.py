@@ -1,11 +1,12 @@
 """What keeps the disk of a job and the memory of its tasks small on large checkouts."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from codelattice.model import EDGES, NODES, CheckFailed, Stamp
+from codelattice.model import EDGES, NODES, TOPICS, CheckFailed, Stamp
 from codelattice.operators import extraction
 from codelattice.operators.classification import source_files
 from codelattice.plans.checkout import loading, publishing, replay
@@ -16,6 +17,7 @@ from codelattice.plans.code import flow
 from codelattice.plans.learning import graph_models
 from codelattice.plans.log.topics import offset_ranges
 from codelattice.sources import file_buckets, keyed_table
+from codelattice.sources.filesystem import Folder
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
 from codelattice.sources.message_log import FolderLog
 from codelattice.sources.tables import read_checkout
@@ -150,6 +152,41 @@ def test_requested_files_get_tasks_by_their_size(spark, executions, tmp_path, sm
     assert executions.tasks(tag, "MapInArrow") == {12} and 12 in executions.tasks(tag, "Window")
 
 
+def test_contents_stream_past_a_bounded_number_of_wanted_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "PATHS_PER_TASK", 2, raising=False)
+    files = made_up_files(30)
+    paths = [*list(files)[:21], "gone.py"]
+    wanted = spark.createDataFrame([(path,) for path in paths], "file_path string")
+    fetched = publishing.fetch(read_checkout(spark, write_checkout(tmp_path, files)), wanted)
+    texts = sorted((row.file_path, row.text) for row in fetched.collect())
+    assert texts == sorted((path, files.get(path)) for path in paths)
+    assert "Sort" not in plan_of(fetched) and "LeftOuter, BuildLeft" in plan_of(fetched)
+    assert fetched.rdd.getNumPartitions() == 12
+
+
+@pytest.mark.parametrize("evaluation", ["CODEGEN_ONLY", "NO_CODEGEN"])
+def test_messages_are_numbered_in_their_order_without_a_sort(spark, tmp_path, evaluation):
+    plans, session = [], spark.newSession()
+    session.conf.set("spark.sql.codegen.factoryMode", evaluation)
+
+    class PlannedLog(FolderLog):
+        def add_segment(self, rows):
+            plans.append(plan_of(rows))
+            super().add_segment(rows)
+
+    topic = f"array{TOPICS}[int(id % {len(TOPICS)})] AS topic"
+    columns = ("string(id) AS msg_key", "'{}' AS msg_value", "'a.py' AS origin_file")
+    log = PlannedLog(Folder(session, str(tmp_path)))
+    for start in (0, 600):
+        log.append(session.range(start, start + 600, numPartitions=3).selectExpr(topic, *columns))
+    offsets = defaultdict(list)
+    for row in sorted(log.read().collect(), key=lambda row: int(row.msg_key)):
+        offsets[row.topic, row.partition_id].append(row.msg_offset)
+    assert len(offsets) == len(TOPICS) * log.partitions and sum(map(len, offsets.values())) == 1200
+    assert all(numbers == list(range(len(numbers))) for numbers in offsets.values())
+    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+
+
 def edits_of(files):
     return [
         {"edit_id": number, "file_path": path, "content": text.encode(), "edited_at": at()}
