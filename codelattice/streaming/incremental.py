@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from codelattice.model import EDIT_ORDER, Stamp
 from codelattice.operators.classification import is_python_file, with_text
 from codelattice.operators.extraction import with_status
-from codelattice.operators.keyed import broadcast_if_small, latest_per_key
+from codelattice.operators.keyed import broadcast_if_small, latest_per_key, narrowed_to
 from codelattice.plans.checkout.publishing import publish
-from codelattice.session import checkpoint, counted_checkpoint, use_all_cores
+from codelattice.session import checkpoint, counted_checkpoint
+from codelattice.sources.file_buckets import tasks_for_text
 from codelattice.sources.filesystem import output_folder
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
 from codelattice.sources.message_log import MessageLog, log_in
@@ -22,6 +23,23 @@ _FILE_STATE = (
     "file_path string, edit_id bigint, edited_at timestamp, status string, error_type string, "
     "sha256 string, nodes bigint, edges bigint"
 )
+# A task that only sorts contents can take so many times the text of one that parses them.
+_TEXT_SCALE = 16
+
+
+def _with_content(chosen: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each chosen edit once, with its content, in as many tasks as their ``size`` calls for.
+
+    Rows are dealt out by edit, not by file, so a file that is saved often crowds no task.
+    """
+    count, size = chosen.agg(F.count("*"), F.sum("size")).first()
+    edit = F.struct("file_path", *EDIT_ORDER).alias("edit")
+    wanted = chosen.select(edit)
+    found = narrowed_to(edits.select(edit, "content"), wanted, count)
+    tasks = tasks_for_text(edits.sparkSession, size or 0, _TEXT_SCALE)
+    wanted, found = (side.repartition(tasks, "edit") for side in (wanted, found))
+    copies = found.join(wanted.hint("shuffle_hash"), "edit")
+    return checkpoint(copies.dropDuplicates(["edit"]).select("edit.*", "content"))
 
 
 @dataclass(frozen=True)
@@ -45,7 +63,11 @@ class IncrementalParser(Consumer[DataFrame]):
         return source.where(is_python_file()).writeStream.foreachBatch(self.store)
 
     def store(self, edits: DataFrame, batch_id: int) -> None:
-        fresh = self._newer_than_stored(latest_per_key(edits, ["file_path"], EDIT_ORDER))
+        # Edits are chosen without their contents, which would otherwise all have to be sorted.
+        size = "octet_length(file_path) + nvl(octet_length(content), 0L) AS size"
+        headers = edits.selectExpr("file_path", *EDIT_ORDER, size)
+        chosen = self._newer_than_stored(latest_per_key(headers, ["file_path"], EDIT_ORDER))
+        fresh = _with_content(chosen, edits)
         states = fresh.where("content IS NULL").selectExpr(
             "file_path",
             *EDIT_ORDER,
@@ -57,8 +79,7 @@ class IncrementalParser(Consumer[DataFrame]):
         )
         saved = fresh.where("content IS NOT NULL")
         if not saved.isEmpty():
-            files = with_text(use_all_cores(saved, "file_path"))
-            outcomes = publish(files, self.log, Stamp(), carry=EDIT_ORDER)
+            outcomes = publish(with_text(saved), self.log, Stamp(), carry=EDIT_ORDER)
             states = states.union(with_status(outcomes).select(states.columns))
         self.files.upsert(states)
 

@@ -21,6 +21,7 @@ from codelattice.sources.filesystem import Folder
 from codelattice.sources.keyed_table import KeyedTable, keep_latest
 from codelattice.sources.message_log import FolderLog
 from codelattice.sources.tables import read_checkout
+from codelattice.streaming import incremental
 from codelattice.streaming.incremental import stream_incremental_parse
 from tests.support.tables import at, plan_of, write_checkout, write_tables
 
@@ -202,6 +203,28 @@ def test_a_batch_of_edits_gets_tasks_by_its_size(spark, executions, tmp_path, sm
     assert executions.tasks(tag, "MapInArrow") == {12} and 12 in executions.tasks(tag, "Window")
 
 
+def test_only_the_contents_of_latest_edits_are_sorted(
+    spark, executions, tmp_path, monkeypatch, small_tasks
+):
+    def ranked(rows, *arguments, latest=incremental.latest_per_key):
+        columns.extend(rows.columns)
+        return latest(rows, *arguments)
+
+    columns, edits = [], edits_of(made_up_files(10))
+    earlier = [edits[0] | {"edit_id": -n, "content": b"z = 0\n" * 99} for n in range(1, 50)]
+    edits[1]["edited_at"] = None
+    tables = write_tables(tmp_path, file_edits=[*edits, *earlier, *edits[:2]])
+    monkeypatch.setattr(incremental, "latest_per_key", ranked)
+    monkeypatch.setattr(incremental, "_TEXT_SCALE", 1, raising=False)
+    with executions.tagged() as tag:
+        states = stream_incremental_parse(spark, tables)
+    assert sorted(states.select("edit_id", "nodes", "edges").collect()) == [
+        (number, 19, 30) for number in range(10)
+    ]
+    assert columns and "content" not in columns
+    assert 14 in executions.tasks(tag, "SortAggregate")
+
+
 def test_versions_are_compared_in_tasks_by_their_size(spark, executions, tmp_path, small_tasks):
     tables = write_tables(tmp_path, file_edits=edits_of(made_up_files(10)))
     with executions.tagged() as tag:
